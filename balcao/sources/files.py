@@ -1,0 +1,44 @@
+"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+from balcao.session import scratch_path
+
+
+class Location:
+    """A path on whichever file system its scheme names: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
+    def read_bytes(self) -> bytes:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def write_bytes(self, content: bytes) -> None:
+        stream = self._files.create(self._path, True)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
+
+
+class ScratchFolder(Location):
+    """A new folder in the shared scratch space: the only kind of path that this library deletes."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, scratch_path(spark, label))
+
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
