@@ -62,3 +62,13 @@ def utc_instant(wall_clock: ColumnOrName) -> Column:
     """The instant that a zoneless timestamp means in UTC. A cast would apply the session's zone."""
     since_epoch = as_column(wall_clock) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
+
+
+def utc_date(instant: ColumnOrName) -> Column:
+    """The date of an instant in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
+def utc_hour(instant: ColumnOrName) -> Column:
+    """The start of the UTC clock hour in which an instant lies."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / 3_600) * 3_600)

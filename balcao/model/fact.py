@@ -15,13 +15,18 @@ ORDER_MARKER = "quantidade_pedidos"
 
 
 def sales_fact(trusted: DataFrame) -> DataFrame:
-    """One fact row per trusted row, with one item of each order marked so that orders can be summed.
+    """One fact row per trusted row. Marking comes first, which keeps the hashed keys out of its shuffle."""
+    return fact_rows(with_order_marker(trusted))
+
+
+def with_order_marker(items: DataFrame) -> DataFrame:
+    """Mark one item of each order, so that summing the marks counts orders.
 
     The mark goes to the order's smallest SKU. The other columns settle ties, so a rebuild marks the
-    same row. Marking comes first, which keeps the three hashed keys out of the shuffle.
+    same row.
     """
-    ties = [name for name in TRUSTED.columns if name not in ITEM_KEY]
-    return fact_rows(mark_first_row(trusted, ["cod_pedido"], ["cod_material", *ties], ORDER_MARKER))
+    ties = [name for name in items.columns if name not in ITEM_KEY]
+    return mark_first_row(items, ["cod_pedido"], ["cod_material", *ties], ORDER_MARKER)
 
 
 def fact_rows(trusted: DataFrame) -> DataFrame:

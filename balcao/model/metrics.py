@@ -1,6 +1,6 @@
 """The sales metrics, computed exactly from fact rows at any grain."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +44,10 @@ RATIOS = {
 METRICS = (*SUMS, ITEM_COUNT, *DISTINCT_COUNTS, *RATIOS)
 
 
-def base_metrics(metrics: Collection[str]) -> set[str]:
-    """The sums and counts from which these metrics follow."""
-    return {part for name in metrics for part in (RATIOS[name][:2] if name in RATIOS else [name])}
+def base_metrics(metrics: Collection[str], ratios: Mapping[str, Ratio] = RATIOS) -> set[str]:
+    """The metrics themselves, with each ratio replaced by its two parts."""
+    parts = {name: (quotient.numerator, quotient.denominator) for name, quotient in ratios.items()}
+    return {part for name in metrics for part in parts.get(name, [name])}
 
 
 def counted_members(metrics: Collection[str]) -> list[str]:

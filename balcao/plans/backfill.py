@@ -11,9 +11,8 @@ from balcao.model.trusted import clean_sales
 from balcao.operators.frames import stack
 from balcao.plans.run import Run
 from balcao.sources import schemas
-from balcao.sources.appends import partitions_of
 from balcao.sources.tables import TRUSTED
-from balcao.sources.warehouse import Warehouse
+from balcao.sources.warehouse import Warehouse, partitions_of
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame, start: date, run: Run) -> None:

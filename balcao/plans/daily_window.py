@@ -7,9 +7,8 @@ from balcao.functions.periods import PERIOD_FLAGS
 from balcao.marts.daily import daily_mart
 from balcao.model.star import Star
 from balcao.plans.run import Run
-from balcao.sources.appends import partitions_of
 from balcao.sources.tables import DAILY_MART
-from balcao.sources.warehouse import Warehouse, in_partitions
+from balcao.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 
 def replace_daily_window(warehouse: Warehouse, run: Run) -> None:

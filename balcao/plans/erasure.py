@@ -16,9 +16,8 @@ from balcao.operators.joins import LookupTable
 from balcao.plans.run import trusted_table
 from balcao.session import run_concurrently
 from balcao.sources import tables
-from balcao.sources.appends import partitions_of
 from balcao.sources.tables import Table
-from balcao.sources.warehouse import Warehouse, in_partitions
+from balcao.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 CUSTOMER_COLUMNS = ("cpf_hash", "id_cliente")
 

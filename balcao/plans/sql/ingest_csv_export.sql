@@ -6,12 +6,16 @@ judged AS (
         WHEN f[1] = 'cod_un_negocio' THEN 'header'
         WHEN len(f) IS DISTINCT FROM 29 THEN 'field_count'
         WHEN list_contains(
-            [x IS NULL OR (x ~ '\d{4}-\d\d-\d\d' AND try_strptime(x, '%Y-%m-%d') IS NOT NULL) FOR x IN f[6:6]]
-            || [x IS NULL OR (x ~ '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d' AND try_strptime(x, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
-                FOR x IN f[7:7]]
-            || [x IS NULL OR (x ~ '-?\d+' AND try_cast(x AS INT) IS NOT NULL) FOR x IN [f[19], f[20], f[22], f[23]]]
-            || [x IS NULL OR (x ~ '-?\d+' AND try_cast(x AS BIGINT) IS NOT NULL) FOR x IN f[28:28]]
-            || [x IS NULL OR (x ~ '-?\d+(\.\d\d?)?' AND try_cast(x AS DECIMAL(18, 2)) IS NOT NULL)
+            [x IS NULL OR (x SIMILAR TO '\d{4}-\d\d-\d\d' AND try_strptime(x, '%Y-%m-%d') IS NOT NULL)
+             FOR x IN [f[6]]]
+            || [x IS NULL OR (x SIMILAR TO '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'
+                              AND try_strptime(x, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+                FOR x IN [f[7]]]
+            || [x IS NULL OR (x SIMILAR TO '-?\d+' AND try_cast(x AS INT) IS NOT NULL)
+                FOR x IN [f[19], f[20], f[22], f[23]]]
+            || [x IS NULL OR (x SIMILAR TO '-?\d+' AND try_cast(x AS BIGINT) IS NOT NULL)
+                FOR x IN [f[28]]]
+            || [x IS NULL OR (x SIMILAR TO '-?\d+(\.\d\d?)?' AND try_cast(x AS DECIMAL(18, 2)) IS NOT NULL)
                 FOR x IN [f[24], f[25], f[26], f[29]]],
             false) THEN 'bad_value'
         ELSE 'loaded' END AS situacao,

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -63,10 +63,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and evaluate small aggregates over the rows in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    """Like :func:`materialize`, and evaluate numeric aggregates over the rows in the same pass."""
+    # An `Observation` would do, but in Spark 4.1 it leaves the session unserialisable, after which
+    # no fitted MLlib regression can score rows in it.
+    name = f"observed_{uuid.uuid4().hex}"
+    observed = rows.observe(name, *(value.alias(key) for key, value in aggregates.items()))
+    stored = materialize(observed)
+    return stored, json.loads(observed._jdf.queryExecution().observedMetrics().apply(name).json())
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 
 from balcao.operators.merge import within_range_of
 from balcao.sources.tables import Table
-from balcao.sources.warehouse import Warehouse, in_partitions
-
-
-def partitions_of(table: Table, rows: DataFrame) -> list:
-    """The partitions of the table in which these rows fall."""
-    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+from balcao.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 
 def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:

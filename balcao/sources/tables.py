@@ -228,6 +228,14 @@ DIMENSIONS = (CALENDAR, PRODUCTS, CUSTOMERS, CHANNELS, PLACES)
 MARTS = (DAILY_MART, MONTHLY_MART, CUSTOMER_MART, PRODUCT_MART, COUPON_MART)
 CORE_TABLES = (TRUSTED, *DIMENSIONS, FACT, *MARTS)
 
+CUSTOMER_SKETCHES = Table(
+    "esbocos_de_clientes",
+    "mart",
+    {"dt_venda": "date", "marca": "string", "itens": "bigint", "esboco": "binary"},
+    grain=("dt_venda", "marca"),
+    cluster_by=("dt_venda", "marca"),
+)
+
 # What the loads could not use, with the reason in `motivo`.
 
 _REJECTION = {"motivo": "string", "dt_execucao": "date"}

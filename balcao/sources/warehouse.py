@@ -4,8 +4,10 @@ import json
 from collections.abc import Iterable
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from balcao.session import set_unless_configured
 from balcao.sources.files import Location, ScratchFolder
@@ -24,6 +26,20 @@ def in_partitions(table: Table, partitions: Iterable[Any]) -> Column:
     return F.col(table.partition_by).cast("string").isin(sorted(map(str, partitions)))
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list:
+    """The partitions of the table in which these rows fall."""
+    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
+
+
+def _suit_many_partitions(spark: SparkSession) -> None:
+    """Adjust two of Spark's defaults that are slow for tables with a folder per day."""
+    # List the folders with one task per core instead of one task per folder.
+    tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
+    set_unless_configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+    # A small write costs by the file and not by the byte, so it should still use every core.
+    set_unless_configured(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+
+
 class Warehouse:
     """Reads and writes the tables under one root folder. One job at a time may write to a table.
 
@@ -36,9 +52,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # By default Spark lists a partitioned table with one task per folder.
-        tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
-        set_unless_configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+        _suit_many_partitions(spark)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -64,6 +78,9 @@ class Warehouse:
         untouched = self._scan(table, self.path(table)).where(~in_partitions(table, pending["partitions"]))
         return untouched.unionByName(staged)
 
+    def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        return {table: self.read(table) for table in tables}
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like :meth:`read`, for a table that only comes to be with its first rows."""
         if self.exists(table):
@@ -71,6 +88,15 @@ class Warehouse:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items())
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
+    def schema_on_disk(self, path: str) -> StructType:
+        """Every column found in any file under ``path``; none for a partitioned table without rows."""
+        try:
+            return self.spark.read.option("mergeSchema", "true").parquet(path).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return StructType()
+
     def register_views(self) -> None:
         """Make the twelve core tables available to ``spark.sql`` under their names."""
         for table in CORE_TABLES:
@@ -99,12 +125,10 @@ class Warehouse:
         rows = self._conform(table, rows)
         staged = ScratchFolder(self.spark, table.name)
         change = {"staged": staged.path, "partitions": None}
-        if partitions is None:
-            rows.write.parquet(staged.path)
-        else:
-            observation = Observation()
-            rows.observe(observation, F.collect_set(table.partition_by).alias("filled")).write.parquet(staged.path)
-            named, filled = set(map(str, partitions)), set(map(str, observation.get["filled"]))
+        rows.write.parquet(staged.path)
+        if partitions is not None:
+            named = set(map(str, partitions))
+            filled = set(map(str, partitions_of(table, self._scan(table, staged.path))))
             change.update(partitions=sorted(named | filled), emptied=sorted(named - filled))
         self._overwrite_from_staged(table)
         self._set_pending(table, change)

@@ -1,0 +1,12 @@
+"""Finding the ready-made queries."""
+
+from collections.abc import Callable
+from importlib import import_module
+
+from balcao.expected import sql_files
+
+
+def queries_with_sql() -> dict[str, Callable]:
+    """Each query function that has a SQL statement of the same name in its package."""
+    modules = {name: import_module(f"balcao.{path.parents[1].name}.queries") for name, path in sql_files().items()}
+    return {name: getattr(module, name) for name, module in modules.items() if hasattr(module, name)}
