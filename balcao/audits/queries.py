@@ -78,7 +78,7 @@ def refresh_drift(
 
 
 def late_change_profile(spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """How long after the sale changes arrive, to judge whether the look-back suffices."""
+    """How long after the sale changes arrive, to see whether the look-back suffices."""
     return reconciliation.change_delays(raw.FEED.load(spark, data_dir), lookback_days)
 
 

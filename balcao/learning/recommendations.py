@@ -71,7 +71,7 @@ def _associations(purchases: DataFrame) -> DataFrame:
     """
     timeline = Window.partitionBy("cpf_hash").orderBy("dt_venda", F.xxhash64("cpf_hash", "cod_material"))
     following = F.array(*(F.lead("cod_material", step).over(timeline) for step in range(1, CONTEXT + 1)))
-    meetings = purchases.withColumn("seguintes", following).select("cod_material", F.explode("seguintes").alias("outro"))
+    meetings = purchases.withColumn("seguintes", following).selectExpr("cod_material", "explode(seguintes) AS outro")
     both_ways = having(meetings, "outro").selectExpr(
         "stack(2, cod_material, outro, outro, cod_material) AS (cod_material, parceiro)"
     )

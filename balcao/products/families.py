@@ -12,9 +12,8 @@ from balcao.session import materialize
 
 def families(trusted: DataFrame) -> DataFrame:
     """Each SKU with its family: all SKUs chained to it by shared parents, named after the smallest."""
-    placements = materialize(
-        having(trusted, "cod_material").groupBy("cod_material", "cod_material_pai").agg(valid_revenue().alias("receita"))
-    )
+    by_parent = having(trusted, "cod_material").groupBy("cod_material", "cod_material_pai")
+    placements = materialize(by_parent.agg(valid_revenue().alias("receita")))
     roots = connected_components(links_through(placements, "cod_material", "cod_material_pai"))
     members = lookup(placements, roots.withColumnRenamed("node", "cod_material"), ["cod_material"]).withColumn(
         "familia", F.coalesce("root", "cod_material")

@@ -48,7 +48,8 @@ def find_products(catalogue: DataFrame, search: str) -> DataFrame:
 
 def sales_of_named_products(trusted: DataFrame, catalogue: DataFrame, search: str) -> DataFrame:
     """Orders and revenue in either form of the products that match a search; 0 for unsold ones."""
-    found = LookupTable(find_products(catalogue, search).select("cod_material", "nome_produto", "marca"), ["cod_material"])
+    matches = find_products(catalogue, search).select("cod_material", "nome_produto", "marca")
+    found = LookupTable(matches, ["cod_material"])
     sales = sales_by_presentation(found.attach(trusted, "left_semi"))
     return found.table.join(sales, "cod_material", "left").select(
         *found.table.columns,

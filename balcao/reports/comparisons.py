@@ -37,8 +37,9 @@ def yesterday_against_last_year(daily: DataFrame, channel_group: str) -> DataFra
             tally("pedidos", year_ago).alias("pedidos_ly"),
         )
     )
-    changes = {f"variacao_{name}_pct": percent_change(f"{name}_ontem", f"{name}_ly") for name in ("faturamento", "pedidos")}
-    return totals.withColumns(changes)
+    return totals.withColumns(
+        {f"variacao_{name}_pct": percent_change(f"{name}_ontem", f"{name}_ly") for name in ("faturamento", "pedidos")}
+    )
 
 
 def scorecard(star: Star) -> DataFrame:

@@ -41,8 +41,9 @@ def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
 
 def _is_allowed() -> Column:
     allowed = F.coalesce(F.col("metrica").isin(*DAILY_METRICS), F.lit(False))
-    for optional, names in (("periodo", PERIOD_FLAGS), ("agrupar_por", REQUEST_FIELDS), ("filtro_campo", REQUEST_FIELDS)):
-        allowed &= F.coalesce(F.col(optional).isin(*names), F.lit(True))
+    optional = {"periodo": PERIOD_FLAGS, "agrupar_por": REQUEST_FIELDS, "filtro_campo": REQUEST_FIELDS}
+    for column, names in optional.items():
+        allowed &= F.coalesce(F.col(column).isin(*names), F.lit(True))
     return allowed
 
 

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
+import json
 import tempfile
 import threading
 import uuid

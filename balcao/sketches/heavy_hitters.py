@@ -21,11 +21,8 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     """
     most = math.ceil(2 / share)
     counters = math.ceil(COUNTERS_PER_VALUE / share)
-    branches = (
-        rows.select(*columns, merge_branch())
-        .groupBy("_branch")
-        .agg(F.count("*").alias("_rows"), *(F.expr(f"approx_top_k_accumulate({c}, {counters}) AS {c}") for c in columns))
-    )
+    sketches = (F.expr(f"approx_top_k_accumulate({c}, {counters}) AS {c}") for c in columns)
+    branches = rows.select(*columns, merge_branch()).groupBy("_branch").agg(F.count("*").alias("_rows"), *sketches)
     leaders = (F.expr(f"approx_top_k_estimate(approx_top_k_combine({c}, {counters}), {most}) AS {c}") for c in columns)
     merged = branches.groupBy(F.lit(0).alias("_all")).agg(F.sum("_rows").alias("_rows"), *leaders)
     values = merged.unpivot("_rows", list(columns), "campo", "valores").select("_rows", "campo", F.inline("valores"))

@@ -22,7 +22,11 @@ def keep_item_milestones(feed: DataFrame, warehouse: Warehouse, interval: str |
     Rows are filed under the day of their last event, so a batch rewrites only days with open items.
     """
     happened = F.col("ts_evento")
-    milestones = {"ts_aprovado": F.col("flg_aprovada") == 1, "ts_faturado": is_valid_sale(), "ts_cancelado": is_cancelled()}
+    milestones = {
+        "ts_aprovado": F.col("flg_aprovada") == 1,
+        "ts_faturado": is_valid_sale(),
+        "ts_cancelado": is_cancelled(),
+    }
     items = (
         feed.withColumn("ts_evento", utc_instant("ts_evento"))
         .groupBy(*ITEM_KEY)

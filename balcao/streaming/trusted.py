@@ -58,7 +58,8 @@ def _upsert(warehouse: Warehouse, events: DataFrame) -> None:
     if items.is_empty:
         return
     stored = warehouse.read(STREAMED_TRUSTED)
-    matched = lookup(within_range_of(stored, items.table, "cod_pedido"), items.table.select(*ITEM_KEY), ITEM_KEY, "left_semi")
+    keys = items.table.select(*ITEM_KEY)
+    matched = lookup(within_range_of(stored, keys, "cod_pedido"), keys, ITEM_KEY, "left_semi")
     dates = partitions_of(TRUSTED, matched.select("dt_venda").union(items.table.select("earliest.dt_venda")))
     current = stored.where(in_partitions(TRUSTED, dates))
     new_items = items.table.join(current.select(*ITEM_KEY).distinct(), list(ITEM_KEY), "left_anti")
