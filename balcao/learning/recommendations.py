@@ -1,10 +1,9 @@
 """SKUs to offer each customer, from what other customers bought around the same purchases."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.model.rules import having, valid_sales
-from balcao.operators.frames import stack
 from balcao.operators.joins import LookupTable, lookup
 from balcao.operators.ranking import running_totals, top_per_group
 from balcao.session import materialize, run_concurrently
@@ -18,8 +17,8 @@ MIN_STRENGTH = 0.02
 # How much a SKU's share of all purchases counts beside its associations.
 POPULARITY_WEIGHT = 2.0
 
-# Scores are summed as decimals, so that ties break the same way on every run.
-_SCORE = "decimal(18,12)"
+# Strengths are summed as whole numbers of these units, so that ties break the same way on every run.
+_STRENGTH_UNITS = 10**9
 
 
 def recommend(history: DataFrame, count: int) -> DataFrame:
@@ -38,30 +37,38 @@ def recommend(history: DataFrame, count: int) -> DataFrame:
         history.sparkSession,
         [
             lambda: LookupTable(_associations(purchases), ["cod_material"]),
-            lambda: LookupTable(_popularity(purchases), ["cod_material"]),
+            lambda: LookupTable(_popularity(purchases), ["sku"]),
         ],
     )
-    associated = associations.attach(purchases, "inner").selectExpr("cpf_hash", "parceiro AS cod_material", "forca")
-    # Whatever a customer owns, that many plus `count` popular SKUs include `count` unowned ones.
-    places = purchases.groupBy("cpf_hash").count().select(
-        "cpf_hash", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("lugar")
-    )
-    popular = lookup(places, popularity.table.select("lugar", "cod_material"), ["lugar"], "inner")
+    # A customer with n SKUs finds `count` unowned ones among the n + `count` most popular. Their first
+    # purchase brings in the leading places, and each further purchase one more.
+    turn = F.greatest(F.col("lugar") - count, F.lit(1)).cast("int")
+    popular = popularity.table.groupBy(turn.alias("vez")).agg(F.collect_list(_offer("sku")).alias("populares"))
+    numbered = purchases.withColumn("vez", F.row_number().over(Window.partitionBy("cpf_hash").orderBy("cod_material")))
+    suggested = (F.coalesce(name, F.array()) for name in ("parceiros", "populares"))
+    offers = F.concat(F.array(_offer("cod_material", owned=True)), *suggested)
+    # From the numbering on, rows stay partitioned by customer, so candidates are not shuffled.
     candidates = (
-        stack([associated, popular, purchases])
-        .groupBy("cpf_hash", "cod_material")
-        .agg(F.coalesce(F.sum("forca"), F.lit(0)).alias("forca"), F.count("dt_venda").alias("compras"))
-        .where(F.col("compras") == 0)
+        lookup(associations.attach(numbered), popular, ["vez"])
+        .select("cpf_hash", F.inline(offers))
+        .groupBy("cpf_hash", "sku")
+        .agg(F.sum("forca").alias("forca"), F.bool_or("comprado").alias("comprado"))
+        .where("NOT comprado")
     )
-    scored = popularity.attach(candidates).withColumn("nota", F.col("forca") + POPULARITY_WEIGHT * F.col("fatia"))
-    best = top_per_group(scored, ["cpf_hash"], [F.desc("nota"), "cod_material"], count, "posicao")
-    return best.select("cpf_hash", "posicao", "cod_material", "nota")
+    score = F.col("forca") / _STRENGTH_UNITS + POPULARITY_WEIGHT * F.col("fatia")
+    scored = popularity.attach(candidates).withColumn("nota", score)
+    best = top_per_group(scored, ["cpf_hash"], [F.desc("nota"), "sku"], count, "posicao")
+    return best.selectExpr("cpf_hash", "posicao", "sku AS cod_material", "nota")
+
+
+def _offer(sku: str, strength: str = "0L", owned: bool = False) -> Column:
+    return F.expr(f"struct({sku} AS sku, {strength} AS forca, {owned} AS comprado)")
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    buyers = purchases.groupBy("cod_material").count()
-    ranked = running_totals(buyers, [], [F.desc("count"), "cod_material"], {"skus": F.lit(1), "count": F.col("count")})
-    return ranked.selectExpr("cod_material", "running_skus AS lugar", "count / group_count AS fatia")
+    buyers = purchases.groupBy(F.col("cod_material").alias("sku")).count()
+    ranked = running_totals(buyers, [], [F.desc("count"), "sku"], {"skus": F.lit(1), "count": F.col("count")})
+    return ranked.selectExpr("sku", "running_skus AS lugar", "count / group_count AS fatia")
 
 
 def _associations(purchases: DataFrame) -> DataFrame:
@@ -79,4 +86,5 @@ def _associations(purchases: DataFrame) -> DataFrame:
     totals = counts.groupBy("cod_material").agg(F.sum("count").alias("encontros"))
     strength = F.col("count") / (F.col("encontros") + SMOOTHING)
     strong = lookup(counts, totals, ["cod_material"]).where(strength >= MIN_STRENGTH)
-    return strong.select("cod_material", "parceiro", strength.cast(_SCORE).alias("forca"))
+    in_units = strong.withColumn("forca", F.floor(strength * _STRENGTH_UNITS))
+    return in_units.groupBy("cod_material").agg(F.collect_list(_offer("parceiro", "forca")).alias("parceiros"))

@@ -42,7 +42,7 @@ def with_segments(measures: DataFrame, segments: int) -> DataFrame:
         return customers.withColumn("segmento", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
-    starts = (partial(_fit, assembler.transform(cells), segments, seed) for seed in range(STARTS))
+    starts = (partial(_fit, assembler.transform(cells), min(segments, count), seed) for seed in range(STARTS))
     model = min(run_concurrently(measures.sparkSession, starts), key=lambda fitted: fitted.summary.trainingCost)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster][::-1]))

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balcao.functions.numeric import tally
 from balcao.operators.frames import stack
 
 
@@ -16,26 +17,48 @@ def exact_cube(
     ``level`` has a bit set for each field left out, the first field being the highest bit.
 
     For four fields and two distinct counts, Spark's own cube shuffles 48 copies of every row. Here sums
-    are rolled up from the finest cells. For distinct counts, the cells of each counted value (no more
-    than the cube has) are brought together, and their subtotals are told apart within the task.
+    are rolled up from the finest cells, and each counted value is shuffled once with the set of its
+    cells, which is no larger than the result. It then adds 1 to every subtotal that they reach.
+    Subtotals go by 64-bit codes meanwhile; should two ever share one, the job fails and does not miscount.
     """
-    cells = rows.groupBy(*fields).agg(*(F.sum(name).alias(name) for name in sums))
-    members = rows.select(*fields, F.posexplode(F.array(*distinct.values())).alias("_kind", "_member"))
-    member_cells = members.where(F.col("_member").isNotNull()).distinct().repartition("_member")
-    counts = _at_every_level(member_cells, fields, level).distinct().groupBy(level, *fields, "_kind").count()
-    counted = (
-        F.coalesce(F.sum(F.when(F.col("_kind") == kind, F.col("count"))), F.lit(0)).alias(name)
-        for kind, name in enumerate(distinct)
+    hashes = ", ".join(f"xxhash64({position}, {field})" for position, field in enumerate(fields))
+    cell = F.expr(f"array({hashes})")
+    codes = _subtotal_codes("_cell", len(fields))
+
+    cells = rows.groupBy(*fields).agg(*(F.sum(name).alias(name) for name in sums)).withColumn("_cell", cell)
+    labels = (F.when(F.col(level).bitwiseAND(bit) == 0, F.col(f)).alias(f) for f, bit in _bits(fields).items())
+    subtotals = (
+        cells.selectExpr("*", f"posexplode({codes}) AS ({level}, _code)")
+        .groupBy("_code", F.struct(level, *labels).alias("_labels"))
+        .agg(*(F.sum(name).alias(name) for name in sums))
+    )
+
+    counts = (
+        rows.select(cell.alias("_cell"), F.posexplode(F.array(*distinct.values())).alias("_kind", "_member"))
+        .where(F.col("_member").isNotNull())
+        .groupBy("_member", "_kind")
+        .agg(F.collect_set("_cell").alias("_cells"))
+        .selectExpr("_kind", f"explode(array_distinct(flatten(transform(_cells, _cell -> {codes})))) AS _code")
+        .groupBy("_code", "_kind")
+        .count()
     )
-    parts = stack([_at_every_level(cells, fields, level), counts])
-    return parts.groupBy(level, *fields).agg(*(F.sum(name).alias(name) for name in sums), *counted)
-
-
-def _at_every_level(rows: DataFrame, fields: Sequence[str], level: str) -> DataFrame:
-    """Each row once per subset of the fields. Unlike grouping sets, this keeps the rows' partitioning."""
-    copies = rows.withColumn(level, F.explode(F.sequence(F.lit(0), F.lit(2 ** len(fields) - 1))))
-    kept = {
-        field: F.when(F.col(level).bitwiseAND(1 << bit) == 0, F.col(field))
-        for bit, field in enumerate(reversed(fields))
-    }
-    return copies.withColumns(kept)
+
+    only_labels = F.when(F.count("_labels") == 1, F.max("_labels")).otherwise(F.raise_error("Subtotal codes collide."))
+    cube = stack([subtotals, counts]).groupBy("_code")
+    return cube.agg(
+        only_labels.alias("_labels"),
+        *(F.max(name).alias(name) for name in sums),
+        *(tally("count", F.col("_kind") == kind).alias(name) for kind, name in enumerate(distinct)),
+    ).select("_labels.*", *sums, *distinct)
+
+
+def _bits(fields: Sequence) -> dict:
+    """The bit of the level that says that a field is left out."""
+    return {field: 1 << (len(fields) - 1 - position) for position, field in enumerate(fields)}
+
+
+def _subtotal_codes(cell: str, size: int) -> str:
+    """SQL for the code of a cell's subtotal at each level: the XOR of the hashes of the fields kept."""
+    bits = _bits(range(size))
+    kept = ([f"{cell}[{field}]" for field, bit in bits.items() if not level & bit] for level in range(2**size))
+    return f"array({', '.join(' ^ '.join(hashes) or '0L' for hashes in kept)})"

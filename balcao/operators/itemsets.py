@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from balcao.operators.frames import stack
 from balcao.operators.joins import LookupTable, lookup
 from balcao.operators.ranking import top_per_group
-from balcao.session import materialize
+from balcao.session import materialize, shuffle_partitions
 
 # About the most items that are ever held in one array when pairs are counted.
 BLOCK_SIZE = 500
@@ -115,7 +115,7 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
     """Pairs from two different blocks of one basket, with the block pairs dealt out over all tasks."""
-    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(blocks.sparkSession)
     earlier = F.explode(F.sequence(F.lit(0), F.col("block") - 1))
     left = blocks.where(F.col("block") > 0).select("basket", "block", "items", earlier.alias("partner"))
     right = blocks.select("basket", F.col("block").alias("partner"), F.col("items").alias("others"))

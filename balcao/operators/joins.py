@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from balcao.session import materialize_observing
+from balcao.session import materialize_observing, shuffle_partitions
 
 # A key on more rows than this session setting allows is spread over many tasks.
 HOT_KEY_ROWS_SETTING = "spark.balcao.hotKeyRows"
@@ -17,6 +17,7 @@ HOT_KEY_ROWS = 25_000
 # Only so many of the heaviest keys are spread; any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
+_SALTS_PER_TASK = 4
 _FIELD_BYTES = 16
 
 
@@ -62,16 +63,17 @@ class LookupTable:
         """Join ``rows`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
             return self._join(rows, F.broadcast(self.table), self.keys, how)
+        # The hint keeps the optimiser from broadcasting after all on an estimate that is too low.
         is_hot = hot_key_test(rows, self.keys)
         if is_hot is None:
-            return self._join(rows, self.table, self.keys, how)
+            return self._join(rows, self.table.hint("merge"), self.keys, how)
         # Salting by input partition separates even identical rows, and unlike a random salt it
         # sends each row to the same place when a lost task runs again.
-        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
         salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
         last_salt = F.when(is_hot, salts - 1).otherwise(0)
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-        return self._join(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
+        return self._join(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.columns import ColumnOrName, flag, nulls_last
-from balcao.operators.joins import hot_key_test, join_null_safe, lookup
+from balcao.operators.joins import hot_key_test, join_null_safe
 from balcao.session import materialize
 
 
@@ -58,9 +58,10 @@ def mark_first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], m
     if is_hot is None:
         return rows.withColumn(marker, by_window)
     crowded = materialize(rows.where(is_hot).withColumn("_row", F.monotonically_increasing_id()))
-    elected = crowded.groupBy(*keys).agg(F.min_by("_row", F.struct(*order, "_row")).alias("_first"))
-    marked = lookup(crowded, elected, keys, null_safe=True)
-    marked = marked.withColumn(marker, flag(F.col("_row") == F.col("_first"))).drop("_row", "_first")
+    elected = crowded.groupBy(*keys).agg(F.min_by("_row", F.struct(*order, "_row")).alias("_row"))
+    # One id per hot key, and there are no more than MAX_HOT_KEYS of those.
+    marks = F.broadcast(elected.select("_row", F.lit(1).alias(marker)))
+    marked = crowded.join(marks, "_row", "left").fillna(0, [marker]).drop("_row")
     return rows.where(~is_hot).withColumn(marker, by_window).unionByName(marked)
 
 

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from balcao.session import scratch_path
@@ -20,9 +21,14 @@ class Location:
         return self._files.isFile(self._path)
 
     def read_bytes(self) -> bytes:
+        """The file's content, or nothing if a crash left it at odds with its checksum."""
         stream = self._files.open(self._path)
         try:
             return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+                raise
+            return b""
         finally:
             stream.close()
 

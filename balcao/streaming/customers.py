@@ -8,7 +8,7 @@ from balcao.functions.keys import hash_bucket
 from balcao.model.dimensions import BUSINESS_NAMES, LATEST_ORDER, latest_orders
 from balcao.model.enrichment import ADDRESS
 from balcao.model.trusted import clean_events
-from balcao.session import materialize
+from balcao.session import materialize, shuffle_partitions
 from balcao.sources.tables import LIVE_CUSTOMERS
 from balcao.sources.warehouse import MissingTableError, Warehouse, partitions_of
 from balcao.streaming.runner import replace_rows, start
@@ -16,7 +16,7 @@ from balcao.streaming.runner import replace_rows, start
 
 def seed_customers(trusted: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Store the customers of the sales so far, in as many hash buckets as shuffle partitions by default."""
-    buckets = buckets or int(warehouse.spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or shuffle_partitions(warehouse.spark)
     warehouse.save_state(LIVE_CUSTOMERS.name, {"buckets": buckets})
     warehouse.write(LIVE_CUSTOMERS, _bucketed(latest_orders(trusted), buckets))
 

@@ -3,21 +3,22 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from balcao.operators.joins import HOT_KEY_ROWS_SETTING
 from balcao.session import build_session
 from balcao.sources.warehouse import Warehouse
 from tests.awkward_data import write_awkward_tables, write_empty_tables
-from tests.support import settings
+from tests.support import LARGE_SCALE_PLANS, settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    sizing = {
+    tiny_data = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "8g",
+        # Queries this short end before the JVM's optimising compiler pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", sizing)
+    session = build_session("local[*]", tiny_data)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -29,8 +30,7 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def large_scale_plans(spark) -> Iterator[None]:
-    """Make small inputs take the paths meant for large ones: nothing fits a broadcast, and keys run hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}):
+    with settings(spark, LARGE_SCALE_PLANS):
         yield
 
 

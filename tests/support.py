@@ -1,9 +1,10 @@
 """Helpers for building small inputs and comparing results. All rows built here are made up for the tests."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -14,7 +15,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.model.trusted import clean_sales
+from balcao.operators.joins import HOT_KEY_ROWS_SETTING
 from balcao.sources import schemas
+from balcao.sources.tables import CORE_TABLES, Table
+from balcao.sources.warehouse import Warehouse
+
+# Settings under which small inputs take the paths meant for large ones: no broadcasts, and hot keys.
+LARGE_SCALE_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "5"}
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -124,6 +131,27 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert found == wanted or all(map(_close, found, wanted)), f"\n{found}\nis not\n{wanted}"
 
 
+def contents(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES, stamps: bool = False) -> dict[str, list]:
+    """The rows of stored tables, without their load times unless asked."""
+    return {
+        table.name: tuples(warehouse.read(table), *(table.stored_columns if stamps else table.columns))
+        for table in tables
+    }
+
+
+def data_files(warehouse: Warehouse, table: Table) -> set[str]:
+    """A table's files relative to its folder. A rewrite gives files new names."""
+    folder = Path(warehouse.path(table))
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*.parquet")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

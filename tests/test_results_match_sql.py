@@ -1,31 +1,54 @@
 """Every query that SQL can state must return exactly the rows of its statement."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from importlib import import_module
+
 import pytest
 
-from balcao.expected import expected_sql
-from tests.catalogue import queries_with_sql
-from tests.support import assert_same_rows, run_sql, sample_dir, settings
+from balcao.expected import expected_sql, sql_files
+from tests.support import LARGE_SCALE_PLANS, assert_same_rows, run_sql, sample_dir
+
+
+def queries_with_sql() -> dict[str, Callable]:
+    modules = {name: import_module(f"balcao.{path.parents[1].name}.queries") for name, path in sql_files().items()}
+    return {name: getattr(module, name) for name, module in modules.items() if hasattr(module, name)}
+
 
 QUERIES = queries_with_sql()
 
+# The awkward rows also go through the plans for large data, in a time zone that is half an hour off.
+SESSION_SETTINGS = {
+    "sample": {},
+    "awkward": {**LARGE_SCALE_PLANS, "spark.sql.session.timeZone": "America/St_Johns"},
+    "empty": {},
+}
 
-def check(spark, name: str, data_dir: str) -> int:
-    result = QUERIES[name](spark, data_dir).toArrow()
-    assert_same_rows(result, run_sql(expected_sql(name), data_dir))
-    return result.num_rows
 
+@pytest.fixture(scope="module")
+def folders(awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": sample_dir("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample_tables(spark, name):
-    check(spark, name, sample_dir("sf0.001"))
 
+@pytest.fixture(scope="module")
+def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
+    """The results of the selected cases. One small query leaves most cores idle, so several run at once."""
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_with_large_scale_plans_in_a_foreign_time_zone(spark, name, awkward_dir, large_scale_plans):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
-        assert check(spark, name, awkward_dir) > 0
+    def run(data: str, name: str):
+        session = spark.newSession()
+        for key, value in SESSION_SETTINGS[data].items():
+            session.conf.set(key, value)
+        return QUERIES[name](session, folders[data]).toArrow()
+
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("data", SESSION_SETTINGS)
+def test_query_returns_the_rows_of_its_statement(results, folders, data, name):
+    result = results[data, name].result()
+    assert_same_rows(result, run_sql(expected_sql(name), folders[data]))
+    assert result.num_rows > 0 or data != "awkward"
