@@ -16,6 +16,8 @@ LEVEL_DAYS = 365
 HISTORY_DAYS = 3 * 365
 # With fewer days of history the calendar's effects cannot be told from noise, and the level is the forecast.
 MIN_HISTORY_DAYS = 56
+# Pulls the effects towards none; a month that the history lacks gets none at all.
+RIDGE_PENALTY = 0.05
 
 
 def forecast_by_brand(trusted: DataFrame, period: Period) -> DataFrame:
@@ -23,7 +25,8 @@ def forecast_by_brand(trusted: DataFrame, period: Period) -> DataFrame:
 
     ``referencia`` is the mean daily revenue of the year before. ``previsao`` is the brand's level times a
     calendar factor for trend, weekday and month, which all brands share so that small ones borrow from
-    large ones. The Huber loss keeps a few huge orders from setting a month's factor.
+    large ones. It is fitted to square roots, which aims at the typical day and keeps a few huge orders
+    from setting a month's factor.
     """
     eve = period.first - timedelta(days=1)
     last_year = Period(period.first - timedelta(days=LEVEL_DAYS), eve)
@@ -48,7 +51,7 @@ def forecast_by_brand(trusted: DataFrame, period: Period) -> DataFrame:
     days = brands.withColumn("dt_venda", F.explode(F.sequence("inicio", F.lit(period.last))))
     series = days.join(sold, ["marca", "dt_venda"], "left").withColumn("realizado", as_total("realizado"))
     ahead = _with_calendar_factor(series.where(past & (F.col("nivel") > 0)), series.where(~past), period)
-    forecast = F.col("nivel") * F.greatest("fator", F.lit(0.0))
+    forecast = F.col("nivel") * F.col("fator")
     return ahead.select("marca", "dt_venda", "realizado", "referencia", forecast.alias("previsao"))
 
 
@@ -58,19 +61,15 @@ def _with_calendar_factor(history: DataFrame, ahead: DataFrame, period: Period)
         **{f"dia_{day}": F.expr(f"dayofweek(dt_venda) = {day}") for day in range(1, 8)},
         **{f"mes_{month}": F.expr(f"month(dt_venda) = {month}") for month in range(1, 13)},
     }
-    # A fixed layout makes the fit repeatable to the last digits, whatever else the input holds.
-    tasks = history.sparkSession.sparkContext.defaultParallelism
-    examples = history.select("dt_venda", "nivel", safe_divide("realizado", "nivel").alias("observado"))
+    relative = F.greatest(safe_divide("realizado", "nivel"), F.lit(0.0))
     examples, seen = materialize_observing(
-        examples.repartition(tasks, "dt_venda").sortWithinPartitions(*examples.columns),
+        history.select("dt_venda", "nivel", F.sqrt(relative).alias("raiz")),
         days=F.datediff(F.lit(period.first), F.min("dt_venda")),
-        spread=F.stddev_pop("observado"),
     )
-    if not seen["spread"] or seen["days"] < MIN_HISTORY_DAYS:
+    if (seen["days"] or 0) < MIN_HISTORY_DAYS:
         return ahead.withColumn("fator", F.lit(1.0))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LinearRegression(
-        labelCol="observado", weightCol="nivel", predictionCol="fator", loss="huber", regParam=0.5, tol=1e-5
-    )
+    regression = LinearRegression(labelCol="raiz", weightCol="nivel", solver="normal", regParam=RIDGE_PENALTY)
     model = regression.fit(assembler.transform(examples.withColumns(features)))
-    return model.transform(assembler.transform(ahead.withColumns(features)))
+    predicted = model.transform(assembler.transform(ahead.withColumns(features)))
+    return predicted.withColumn("fator", F.greatest("prediction", F.lit(0.0)) ** 2)

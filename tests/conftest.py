@@ -14,8 +14,6 @@ def spark() -> SparkSession:
     tiny_data = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
-        # Queries this short end before the JVM's optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", tiny_data)

@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from balcao.model.trusted import clean_sales
 from balcao.operators.joins import HOT_KEY_ROWS_SETTING
+from balcao.session import run_concurrently
 from balcao.sources import schemas
 from balcao.sources.tables import CORE_TABLES, Table
 from balcao.sources.warehouse import Warehouse
@@ -133,10 +135,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def contents(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES, stamps: bool = False) -> dict[str, list]:
     """The rows of stored tables, without their load times unless asked."""
-    return {
-        table.name: tuples(warehouse.read(table), *(table.stored_columns if stamps else table.columns))
-        for table in tables
-    }
+
+    def rows(table: Table) -> tuple[str, list]:
+        return table.name, tuples(warehouse.read(table), *(table.stored_columns if stamps else table.columns))
+
+    return dict(run_concurrently(warehouse.spark, (partial(rows, table) for table in tables)))
 
 
 def data_files(warehouse: Warehouse, table: Table) -> set[str]:

@@ -88,23 +88,27 @@ def test_a_refresh_of_changes_within_the_window_equals_a_full_load_and_can_be_re
     assert contents(loaded, stamps=True) == with_stamps
 
 
-@pytest.mark.parametrize("victim", [TRUSTED, FACT, DAILY_MART, tables.MONTHLY_MART], ids=lambda table: table.name)
-def test_a_refresh_that_dies_while_overwriting_a_table_can_be_restarted(spark, loaded, rebuilt, monkeypatch, victim):
-    before, save = contents(loaded), loaded._save
+class DyingWarehouse(Warehouse):
+    """Overwrites one table with a part of its new rows, and then fails."""
 
-    def save_half_and_die(table, rows, *args, **kwargs):
-        save(table, rows.limit(1) if table is victim else rows, *args, **kwargs)
-        if table is victim:
+    def __init__(self, spark, root, victim):
+        super().__init__(spark, root)
+        self.victim = victim
+
+    def _save(self, table, rows, *args, **kwargs):
+        super()._save(table, rows.limit(1) if table is self.victim else rows, *args, **kwargs)
+        if table is self.victim:
             raise InterruptedError
 
-    monkeypatch.setattr(loaded, "_save", save_half_and_die)
-    with pytest.raises(InterruptedError):
-        refresh(loaded, frame(spark, AFTER), Run(NEXT_DAY))
 
-    reopened = Warehouse(spark, loaded.root)
-    assert all(rows in (before[name], rebuilt[name]) for name, rows in contents(reopened).items())
-    refresh(reopened, frame(spark, AFTER), Run(NEXT_DAY))
-    assert contents(reopened) == rebuilt
+def test_a_refresh_that_keeps_dying_in_the_middle_of_a_table_ends_like_an_unbroken_one(spark, loaded, rebuilt):
+    before = contents(loaded)
+    for victim in (TRUSTED, FACT, DAILY_MART, tables.MONTHLY_MART):
+        with pytest.raises(InterruptedError):
+            refresh(DyingWarehouse(spark, loaded.root, victim), frame(spark, AFTER), Run(NEXT_DAY))
+        assert all(rows in (before[name], rebuilt[name]) for name, rows in contents(loaded).items())
+    refresh(loaded, frame(spark, AFTER), Run(NEXT_DAY))
+    assert contents(loaded) == rebuilt
 
 
 def test_a_later_refresh_finishes_the_window_of_one_that_stopped(spark, loaded):
