@@ -1,7 +1,6 @@
 """Whether keys identify what they should: grain, foreign keys, hashed keys and orders."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,7 @@ from balcao.model.dimensions import HASHED_DIMENSIONS, HashedDimension
 from balcao.model.rules import has_item_key, having, valid_revenue
 from balcao.model.star import Star
 from balcao.operators.frames import stack
-from balcao.operators.joins import LookupTable, lookup
-from balcao.session import run_concurrently
+from balcao.operators.joins import lookup, lookup_all
 from balcao.sources.tables import DIMENSIONS, ITEM_KEY, TRUSTED, Table
 
 # What the items of one order should agree on.
@@ -66,14 +64,11 @@ def grain_summary(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def missing_dimension_rows(star: Star) -> DataFrame:
     """Per dimension and month, the fact rows whose key is null or unknown, and their revenue."""
-
-    def known_keys(table: Table) -> LookupTable:
-        keys = star.dimension(table).select(*table.grain).distinct()
-        return LookupTable(keys.withColumn(table.name, F.lit(True)), table.grain)
-
-    items = star.fact
-    for keys in run_concurrently(items.sparkSession, (partial(known_keys, table) for table in DIMENSIONS)):
-        items = keys.attach(items)
+    known_keys = (
+        (star.dimension(table).select(*table.grain, F.lit(True).alias(table.name)).distinct(), table.grain)
+        for table in DIMENSIONS
+    )
+    items = lookup_all(star.fact, known_keys)
     findings = []
     for table in DIMENSIONS:
         no_key, unmatched = F.col(table.grain[0]).isNull(), F.col(table.name).isNull()

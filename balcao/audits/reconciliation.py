@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from balcao.functions.dates import year_month
 from balcao.functions.numeric import percent_change, tally, total, unrounded_percent
 from balcao.functions.periods import Period
-from balcao.model.metrics import sales_metrics
+from balcao.model.metrics import metrics_by_label
 from balcao.model.rules import has_item_key, having, is_cancelled, is_valid_sale
 from balcao.model.star import Star
 from balcao.operators.frames import stack
@@ -105,7 +105,7 @@ def drifted_items(source: DataFrame, table: DataFrame) -> DataFrame:
 def summed_against_exact_counts(monthly: DataFrame, star: Star) -> DataFrame:
     """How far the monthly mart's sums of daily order and customer counts exceed the distinct counts."""
     grain = tables.MONTHLY_MART.grain
-    exact = sales_metrics(star.items(*grain), grain, ["pedidos", "clientes_distintos"])
+    exact = metrics_by_label(star, grain, ["pedidos", "clientes_distintos"])
     exact = exact.withColumnsRenamed({"pedidos": "pedidos_exatos", "clientes_distintos": "clientes_exatos"})
     both = join_null_safe(monthly, exact, grain).selectExpr(
         *grain, "pedidos AS pedidos_mart", "pedidos_exatos", "clientes_distintos AS clientes_mart", "clientes_exatos"

@@ -15,6 +15,8 @@ from balcao.session import materialize_observing
 FEATURE_SLOTS = 4_096
 # The weight of the ridge penalty in examples: it tames rare values and fades as the data grows.
 PENALTY_EXAMPLES = 3.0
+# Further digits depend on the order in which tasks finish, and would make reruns differ.
+DECIMALS = 7
 
 
 def with_probability(training: DataFrame, scored: DataFrame, features: Mapping[str, Column], label: str) -> DataFrame:
@@ -37,4 +39,5 @@ def with_probability(training: DataFrame, scored: DataFrame, features: Mapping[s
     )
     model = regression.fit(hasher.transform(examples))
     predictions = model.transform(hasher.transform(scored.withColumns(inputs)))
-    return predictions.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias("probabilidade"))
+    chance = F.round(vector_to_array(F.col("probability"))[1], DECIMALS)
+    return predictions.select(*scored.columns, chance.alias("probabilidade"))

@@ -51,7 +51,7 @@ def forecast_by_brand(trusted: DataFrame, period: Period) -> DataFrame:
     days = brands.withColumn("dt_venda", F.explode(F.sequence("inicio", F.lit(period.last))))
     series = days.join(sold, ["marca", "dt_venda"], "left").withColumn("realizado", as_total("realizado"))
     ahead = _with_calendar_factor(series.where(past & (F.col("nivel") > 0)), series.where(~past), period)
-    forecast = F.col("nivel") * F.col("fator")
+    forecast = F.round(F.col("nivel") * F.col("fator"), 2)
     return ahead.select("marca", "dt_venda", "realizado", "referencia", forecast.alias("previsao"))
 
 

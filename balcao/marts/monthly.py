@@ -1,5 +1,7 @@
 """The monthly brand mart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from balcao.functions.numeric import percent, percent_change, ratio, tally, total
@@ -21,9 +23,7 @@ COMPARISONS = (
 def monthly_mart(daily: DataFrame, by_campaign: bool = False) -> DataFrame:
     """The daily mart summed per month and brand, and per campaign name if ``by_campaign``.
 
-    Counts are sums of daily counts, so an order counts once per daily row that it touches. Changes
-    compare with the brand's previous and twelfth previous row, which are the previous month and year
-    only if its series has no gaps and is not split by campaign.
+    Counts are sums of daily counts, so an order counts once per daily row that it touches.
     """
     campaign = ["des_ciclo"] if by_campaign else []
     flags = [*MONTH_FLAGS, *YEAR_FLAGS]
@@ -31,16 +31,23 @@ def monthly_mart(daily: DataFrame, by_campaign: bool = False) -> DataFrame:
         *(total(name).alias(name) for name in ("faturamento", "receita_bruta", "desconto_total")),
         *(tally(name).alias(name) for name in ("pedidos", "clientes_distintos", "pedidos_cancelados")),
     )
-    earlier_values = {
-        earlier: rows_back(metric, ["marca"], ["ano_mes", *campaign], steps)
-        for metric, steps, earlier, _ in COMPARISONS
-    }
     ratios = {
-        **{change: percent_change(metric, earlier) for metric, _, earlier, change in COMPARISONS},
         "ticket_medio": ratio("faturamento", "pedidos"),
         "desconto_medio_pct": percent("desconto_total", "receita_bruta"),
-        "share_marca_pct": share_of_total("faturamento", ["ano_mes"]),
     }
-    compared = months.fillna(0, flags).withColumns(earlier_values).withColumns(ratios)
+    compared = with_changes_and_share(months.fillna(0, flags).withColumns(ratios), ["ano_mes", *campaign])
     rest = [name for name in MONTHLY_MART.columns if name not in MONTH_COLUMNS]
     return compared.select(*MONTH_COLUMNS, *campaign, *rest)
+
+
+def with_changes_and_share(months: DataFrame, order: Sequence[str] = ("ano_mes",)) -> DataFrame:
+    """Add each brand's share of the month, and the changes of its revenue and, if given, its orders.
+
+    Changes compare with the brand's previous and twelfth previous row, which are the previous month
+    and year only if its series has no gaps and is not split by campaign.
+    """
+    comparisons = [comparison for comparison in COMPARISONS if comparison[0] in months.columns]
+    earlier_values = {earlier: rows_back(metric, ["marca"], order, steps) for metric, steps, earlier, _ in comparisons}
+    changes = {change: percent_change(metric, earlier) for metric, _, earlier, change in comparisons}
+    share = share_of_total("faturamento", ["ano_mes"])
+    return months.withColumns(earlier_values).withColumns({**changes, "share_marca_pct": share})

@@ -11,7 +11,7 @@ from balcao.marts.daily import daily_mart
 from balcao.marts.media import media_mart
 from balcao.marts.monthly import monthly_mart
 from balcao.marts.product import product_mart
-from balcao.model.metrics import sales_metrics
+from balcao.model.metrics import metrics_by_label
 from balcao.model.queries import as_stored, sales_star
 from balcao.sources import raw
 from balcao.sources.tables import DAILY_MART
@@ -49,6 +49,5 @@ def mart_vendas_cupom(spark: SparkSession, data_dir: str, run_date: date = LOAD_
 
 def mart_valores_midia(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
     """Media investment, attributed revenue and return per channel label and month."""
-    grain = ["ano_mes", "canal_semantico"]
-    sales = sales_metrics(sales_star(spark, data_dir, run_date).items(*grain), grain, ["faturamento"])
+    sales = metrics_by_label(sales_star(spark, data_dir, run_date), ["ano_mes", "canal_semantico"], ["faturamento"])
     return media_mart(sales, raw.MEDIA_COSTS.load(spark, data_dir))

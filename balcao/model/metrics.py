@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.numeric import ratio, tally, total
+from balcao.model.star import Star
 
 
 class Ratio(NamedTuple):
@@ -74,6 +75,11 @@ def sales_metrics(items: DataFrame, by: Sequence[str], metrics: Sequence[str]) -
     return totals.select(*by, *(RATIOS[name].column().alias(name) if name in RATIOS else name for name in metrics))
 
 
+def metrics_by_label(star: Star, labels: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+    """The metrics of all the star's items per combination of dimension labels."""
+    return sales_metrics(star.items(*labels), labels, metrics)
+
+
 def _totals_by_member(items: DataFrame, by: Sequence[str], members: list[str]) -> DataFrame:
     """All sums, and the distinct counts of ``members``. The optimiser prunes those that go unused."""
     copies = items.select("*", F.posexplode(F.array(*members)).alias("_copy", "_member"))

@@ -14,8 +14,7 @@ from balcao.functions.periods import PERIOD_FLAGS
 from balcao.model.dimensions import build_dimension
 from balcao.model.fact import fact_rows
 from balcao.model.rules import is_valid_sale
-from balcao.operators.joins import LookupTable
-from balcao.session import run_concurrently
+from balcao.operators.joins import lookup_all
 from balcao.sources.tables import CALENDAR, CHANNELS, CUSTOMERS, FACT, PLACES, PRODUCTS, Table
 from balcao.sources.warehouse import Warehouse
 
@@ -79,22 +78,20 @@ class Star:
             raise ValueError(f"No dimension has {', '.join(unknown)}.")
         rows = rows.drop(*set(labels).intersection(rows.columns))
         needed = [table for table, offered in LOOKUP_LABELS.items() if offered.keys() & labels]
-        jobs = [partial(self._lookup_table, table, labels) for table in needed]
-        for lookup_table in run_concurrently(rows.sparkSession, jobs):
-            rows = lookup_table.attach(rows)
+        rows = lookup_all(rows, ((self._labels_of(table, labels), table.grain) for table in needed))
         if from_calendar := [label for label in labels if label in CALENDAR_LABELS]:
             # The calendar has one row per day of its span, whatever the volume of sales.
             days = F.broadcast(self.dimension(CALENDAR).select("dt_venda", *from_calendar))
             rows = rows.join(days, "dt_venda", "left")
         return rows
 
-    def _lookup_table(self, table: Table, labels: Sequence[str]) -> LookupTable:
+    def _labels_of(self, table: Table, labels: Sequence[str]) -> DataFrame:
         columns = [F.col(column).alias(label) for label, column in LOOKUP_LABELS[table].items() if label in labels]
-        return LookupTable(self.dimension(table).select(*table.grain, *columns), table.grain)
+        return self.dimension(table).select(*table.grain, *columns)
 
 
 def wide_items(star: Star) -> DataFrame:
     """Each order item with the labels of all five dimensions, for questions that no mart answers."""
     identity = ("cod_pedido", "cod_material", "cpf_hash", "des_cupom", "dt_venda")
     measures = ("receita_liquida", "receita_bruta", "desconto", "flg_combo", "flg_valido", "flg_cancelado")
-    return star.label(star.fact, *LABELS).select(*identity, *LABELS, *measures)
+    return star.items(*LABELS).select(*identity, *LABELS, *measures)

@@ -2,14 +2,14 @@
 
 import operator
 import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from balcao.session import materialize_observing, shuffle_partitions
+from balcao.session import materialize_observing, run_concurrently, shuffle_partitions
 
 # A key on more rows than this session setting allows is spread over many tasks.
 HOT_KEY_ROWS_SETTING = "spark.balcao.hotKeyRows"
@@ -61,6 +61,9 @@ class LookupTable:
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+        row_types, table_types = dict(rows.dtypes), dict(self.table.dtypes)
+        if any(row_types[key] != table_types[key] for key in self.keys):
+            raise TypeError(f"Both sides must have the same types for {', '.join(self.keys)}, to hash alike.")
         if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
             return self._join(rows, F.broadcast(self.table), self.keys, how)
         # The hint keeps the optimiser from broadcasting after all on an estimate that is too low.
@@ -83,6 +86,17 @@ def lookup(
     return LookupTable(table, keys, null_safe).attach(rows, how)
 
 
+def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Left-join several tables, each given with its keys, computing them side by side.
+
+    The largest goes first: if it needs a search for hot keys, that search then has no joins to repeat.
+    """
+    measured = run_concurrently(rows.sparkSession, (partial(LookupTable, table, keys) for table, keys in tables))
+    for table in sorted(measured, key=lambda table: -table.size_in_bytes):
+        rows = table.attach(rows)
+    return rows
+
+
 def _join_plain(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return left.join(right, list(keys), how)
 

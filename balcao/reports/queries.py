@@ -11,9 +11,10 @@ from balcao.defaults import CALENDAR_START, LOAD_DATE
 from balcao.functions.periods import Period, periods
 from balcao.marts.coupon import coupon_mart
 from balcao.marts.daily import daily_mart
-from balcao.marts.queries import mart_vendas_cliente, mart_vendas_mensais
+from balcao.marts.monthly import with_changes_and_share
+from balcao.marts.queries import mart_vendas_cliente
 from balcao.model.fact import with_order_marker
-from balcao.model.metrics import sales_metrics
+from balcao.model.metrics import metrics_by_label
 from balcao.model.queries import cleaned_sales, sales_star
 from balcao.reports import channels, comparisons, orders, rankings
 from balcao.sources.tables import ITEM_KEY
@@ -63,7 +64,9 @@ def best_ticket_category(
 
 def brand_share_this_month(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
     """What share of this month's revenue does each brand hold?"""
-    return rankings.brands_this_month(mart_vendas_mensais(spark, data_dir, run_date))
+    grain = ["ano_mes", "flg_mes_atual", "marca"]
+    months = metrics_by_label(sales_star(spark, data_dir, run_date), grain, ["faturamento"])
+    return rankings.brands_this_month(with_changes_and_share(months))
 
 
 def top_customers_by_favourite(
@@ -82,18 +85,16 @@ def top_spenders_last_month(
 
 def channel_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and net revenue per channel label."""
-    grain = ["canal_semantico", "canal_agrupado"]
-    items = sales_star(spark, data_dir).items(*grain)
-    return channels.revenue_by_channel(sales_metrics(items, grain, ["receita_bruta", "faturamento", "itens_vendidos"]))
+    grain, metrics = ["canal_semantico", "canal_agrupado"], ["receita_bruta", "faturamento", "itens_vendidos"]
+    return channels.revenue_by_channel(metrics_by_label(sales_star(spark, data_dir), grain, metrics))
 
 
 def ai_search_vs_organic(
     spark: SparkSession, data_dir: str, traffic: str = "Google Orgânico", run_date: date = LOAD_DATE
 ) -> DataFrame:
     """How much of each month's revenue comes from AI search, compared with organic search?"""
-    grain = ["ano_mes", "canal_semantico"]
-    items = sales_star(spark, data_dir, run_date).items(*grain)
-    return channels.ai_search_against(sales_metrics(items, grain, ["faturamento"]), traffic)
+    months = metrics_by_label(sales_star(spark, data_dir, run_date), ["ano_mes", "canal_semantico"], ["faturamento"])
+    return channels.ai_search_against(months, traffic)
 
 
 def coupon_channel_revenue(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:

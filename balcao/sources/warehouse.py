@@ -1,6 +1,7 @@
 """The stored tables: plain Parquet folders, ``<root>/<layer>/<table>``, written by Spark's own writers."""
 
 import json
+import secrets
 from collections.abc import Iterable
 from typing import Any
 
@@ -194,5 +195,10 @@ class Warehouse:
             rows = rows.hint("rebalance", *partition)
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*partition, *table.cluster_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", partition_mode)
-        writer.parquet(self.path(table), partitionBy=partition or None)
+        options = {
+            "partitionOverwriteMode": partition_mode,
+            # By default all writes to a folder share one work folder, so an append would also commit
+            # the files that a killed one left there.
+            "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
+        }
+        rows.write.mode(mode).options(**options).parquet(self.path(table), partitionBy=partition or None)

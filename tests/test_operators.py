@@ -40,6 +40,11 @@ def test_lookup_is_a_plain_join(spark, skewed, either_scale, how, null_safe):
     assert_same_rows(lookup(skewed, table, ["key"], how, null_safe), plain)
 
 
+def test_lookup_refuses_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_lookup_broadcasts_by_measured_size(spark, skewed):
     def plan(label_length: int) -> str:
         table = spark.range(100).selectExpr("string(id) AS key", f"repeat('x', {label_length}) AS label")

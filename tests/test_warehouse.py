@@ -109,6 +109,14 @@ def test_appending_unseen_rows(spark, warehouse):
     assert stored(warehouse, BY_DAY) == [11, 21, 22]
 
 
+def test_task_output_left_by_a_killed_append_is_not_added_by_the_next(spark, warehouse):
+    append_unseen(warehouse, BY_DAY, rows(spark, 11))
+    left_behind = f"{warehouse.path(BY_DAY)}/_temporary/0/task_202401010000_0001_m_000000"
+    rows(spark, 21).write.parquet(left_behind, partitionBy="day")
+    append_unseen(warehouse, BY_DAY, rows(spark, 21))
+    assert stored(warehouse, BY_DAY) == [11, 21]
+
+
 def test_a_missing_table(warehouse):
     with pytest.raises(MissingTableError):
         warehouse.read(BY_DAY)
