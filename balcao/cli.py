@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from balcao.audits import keys, privacy, reconciliation, values
@@ -64,12 +65,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     warehouse = Warehouse(spark or build_session(), arguments.warehouse)
     try:
         report = arguments.command(warehouse, arguments)
-    except (MissingTableError, SchemaError, UnanswerableError) as error:
+        if report is not None and arguments.output:
+            report.write.parquet(arguments.output)
+        elif report is not None:
+            report.show(arguments.show, truncate=False)
+    except (AnalysisException, MissingTableError, SchemaError, UnanswerableError) as error:
         raise SystemExit(f"balcao: {error}") from error
-    if report is not None and arguments.output:
-        report.write.parquet(arguments.output)
-    elif report is not None:
-        report.show(arguments.show, truncate=False)
 
 
 def _full_load(warehouse: Warehouse, arguments: Arguments) -> DataFrame:

@@ -23,10 +23,8 @@ def ingest_export(warehouse: Warehouse, lines: DataFrame) -> None:
     loaded = F.col("situacao") == LOADED
     parsed = materialize(parse_lines(lines).withColumn("linha", F.when(~loaded, F.col("linha"))))
     outputs = {IMPORTED_SALES: parsed.where(loaded), SKIPPED_LINES: parsed.where(~loaded)}
-    run_concurrently(
-        warehouse.spark,
-        (partial(append_unseen, warehouse, table, rows.select(*table.columns)) for table, rows in outputs.items()),
-    )
+    appends = (partial(append_unseen, warehouse, table, rows, unique=True) for table, rows in outputs.items())
+    run_concurrently(warehouse.spark, appends)
 
 
 def ingested_lines(warehouse: Warehouse) -> DataFrame:

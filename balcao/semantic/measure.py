@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,8 @@ from balcao.sources.warehouse import Warehouse
 # The fact's own columns that an exact question may use besides the dimensions' labels.
 FACT_FIELDS = ("dt_venda", "cod_material", "cod_material_pai", "cpf_hash", "des_cupom", "flg_combo", "flg_valido")
 
+_PARSERS = {"string": str, "int": int, "date": date.fromisoformat}
+
 
 @dataclass(frozen=True)
 class Question:
@@ -68,8 +71,13 @@ def _rolled_up(mart: Mart, name: str) -> Column:
 
 
 def _filtered(rows: DataFrame, question: Question) -> DataFrame:
+    kinds = dict(rows.dtypes)
     for name, value in question.where.items():
-        rows = rows.where(F.col(name).eqNullSafe(value))
+        try:
+            wanted = None if value is None else _PARSERS[kinds[name]](str(value))
+        except ValueError:
+            raise UnanswerableError(f"{name} is of type {kinds[name]} and cannot equal {value!r}.") from None
+        rows = rows.where(F.col(name).eqNullSafe(wanted))
     return rows
 
 

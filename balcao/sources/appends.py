@@ -7,18 +7,19 @@ from balcao.sources.tables import Table
 from balcao.sources.warehouse import Warehouse, in_partitions, partitions_of
 
 
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, unique: bool = False) -> None:
     """Append the rows whose key the table lacks, each once. Rows with one key must be copies.
 
     The table itself is the memory, so redelivery after any delay and a repeated run add nothing.
-    Copies fall in the same partition, hence only the partitions of ``rows`` are searched.
+    Copies fall in the same partition, hence only the partitions of ``rows`` are searched. ``unique``
+    promises that ``rows`` holds no copies, which saves a shuffle.
     """
-    unseen = rows.distinct()
-    if warehouse.exists(table):
-        stored = warehouse.read(table)
-        if table.partition_by:
-            stored = stored.where(in_partitions(table, partitions_of(table, rows)))
-        seen = within_range_of(stored, rows, table.grain[0]).select(*table.grain)
-        warehouse.append(table, unseen.join(seen, list(table.grain), "left_anti"))
-    else:
-        warehouse.write(table, unseen)
+    once = rows if unique else rows.dropDuplicates(list(table.grain))
+    if not warehouse.exists(table):
+        warehouse.write(table, once)
+        return
+    stored = warehouse.read(table)
+    if table.partition_by:
+        stored = stored.where(in_partitions(table, partitions_of(table, rows)))
+    seen = within_range_of(stored, rows, table.grain[0]).select(*table.grain)
+    warehouse.append(table, once.join(seen, list(table.grain), "left_anti"))

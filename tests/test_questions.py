@@ -114,3 +114,7 @@ def test_the_command_line_reports_faults_plainly(spark, loaded, tmp_path):
         cli.main(["ask", "roi", "--warehouse", loaded.root], spark)
     with pytest.raises(SystemExit, match="has not been written"):
         cli.main(["ask", "faturamento", "--warehouse", str(tmp_path)], spark)
+    with pytest.raises(SystemExit, match="flg_ontem is of type int"):
+        cli.main(["ask", "faturamento", "--where", "flg_ontem=sim", "--warehouse", loaded.root], spark)
+    with pytest.raises(SystemExit, match="does not exist"):
+        cli.main(["ingest", "--input", str(tmp_path / "absent"), "--warehouse", loaded.root], spark)
