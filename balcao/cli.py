@@ -85,6 +85,12 @@ def _refresh(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return table_totals(warehouse)
 
 
+def _propagate(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
+    """bring the other tables up to date from the trusted table's recent days"""
+    refresh(warehouse, None, _run(arguments))
+    return table_totals(warehouse)
+
+
 def _rebuild(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """build dimensions, fact and marts anew from the stored trusted table"""
     rebuild_from_trusted(warehouse, _run(arguments))
@@ -178,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
     sales, feed = "the raw order items", "the change feed"
     add("full-load", _full_load, sales)
     add("refresh", _refresh, sales).add_argument("--lookback-days", type=_days)
+    add("propagate", _propagate, None).add_argument("--lookback-days", type=_days)
     add("rebuild", _rebuild, None)
     add("backfill", _backfill, sales).add_argument("--start", required=True, type=date.fromisoformat)
     options = add("catch-up", _catch_up, feed, dated=False)

@@ -22,6 +22,8 @@ MONTH_NAMES = (
 )
 WEEKDAY_NAMES = ("Domingo", "Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado")
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def date_key(day: ColumnOrName) -> Column:
     """The date as the integer yyyyMMdd."""
@@ -60,10 +62,15 @@ def weekday_name(day: ColumnOrName) -> Column:
 
 def utc_instant(wall_clock: ColumnOrName) -> Column:
     """The instant that a zoneless timestamp means in UTC. A cast would apply the session's zone."""
-    since_epoch = as_column(wall_clock) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    since_epoch = as_column(wall_clock) - F.expr(_EPOCH)
     return F.timestamp_seconds(since_epoch.cast("decimal(18,6)"))
 
 
+def utc_wall_clock(instant: ColumnOrName) -> Column:
+    """What a clock in UTC shows at an instant, as a zoneless timestamp."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr(_EPOCH))
+
+
 def utc_date(instant: ColumnOrName) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -3,13 +3,13 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.defaults import LOAD_DATE
 from balcao.model import dimensions, enrichment
 from balcao.model.fact import sales_fact
 from balcao.model.star import Star, wide_items
 from balcao.model.trusted import clean_sales
-from balcao.plans.run import Run
 from balcao.sources import raw
 from balcao.sources.tables import FACT, TRUSTED, Table
 from balcao.sources.warehouse import Warehouse
@@ -28,7 +28,7 @@ def sales_star(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -
 def as_stored(table: Table, rows: DataFrame) -> DataFrame:
     """Write one table to a new warehouse in its declared layout; returns its stored rows, unstamped."""
     warehouse = Warehouse.in_scratch(rows.sparkSession)
-    warehouse.write(table, Run(LOAD_DATE).stamp(table, rows) if table.stamp else rows)
+    warehouse.write(table, rows.withColumn(table.stamp, F.current_timestamp()) if table.stamp else rows)
     return warehouse.read(table).selectExpr(*table.columns)
 
 

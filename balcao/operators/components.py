@@ -8,9 +8,9 @@ grows with the logarithm of a chain's length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from balcao.files import ScratchFolder
 from balcao.operators.joins import lookup
 from balcao.session import materialize
-from balcao.sources.files import ScratchFolder
 
 
 def links_through(rows: DataFrame, member: str, shared: str) -> DataFrame:

@@ -126,16 +126,11 @@ def _mark_new_orders(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """Mark the first inserted SKU of each order that is new to the fact; the others have their mark."""
     inserted = changes.where(F.col(ACTION) == INSERTED)
     first_items = inserted.groupBy("cod_pedido").agg(F.min("cod_material").alias("cod_material"))
-    stored_orders = within_orders(fact, inserted).select("cod_pedido").distinct()
+    candidates = merge.within_range_of(fact.select("cod_pedido"), inserted, "cod_pedido")
+    stored_orders = lookup(candidates, first_items.select("cod_pedido"), ["cod_pedido"], "left_semi").distinct()
     marks = first_items.join(stored_orders, "cod_pedido", "left_anti").withColumn(ORDER_MARKER, F.lit(1))
     return changes.join(marks, list(ITEM_KEY), "left").fillna(0, [ORDER_MARKER])
 
 
-def within_orders(items: DataFrame, others: DataFrame) -> DataFrame:
-    """The items that belong to one of the orders found in ``others``."""
-    candidates = merge.within_range_of(items, others, "cod_pedido")
-    return lookup(candidates, others.select("cod_pedido").distinct(), ["cod_pedido"], "left_semi")
-
-
 def _quarantine(warehouse: Warehouse, table: Table, rejected: DataFrame, run: Run) -> None:
     warehouse.replace(table, rejected.withColumn(table.partition_by, F.lit(run.run_date)), [run.run_date])

@@ -11,18 +11,23 @@ from balcao.plans.full_load import WAVES, derive
 from balcao.plans.merges import merge_fact, merge_trusted
 from balcao.plans.run import REFRESH_STATE, Run
 from balcao.session import run_concurrently
-from balcao.sources.tables import CORE_TABLES, DAILY_MART, FACT, TRUSTED, Table
+from balcao.sources.tables import DAILY_MART, FACT, TRUSTED, Table
 from balcao.sources.warehouse import Warehouse
 
 
-def refresh(warehouse: Warehouse, raw: DataFrame, run: Run, stop_after: Table | None = None) -> None:
+def refresh(warehouse: Warehouse, raw: DataFrame | None, run: Run, stop_after: Table | None = None) -> None:
     """Merge the run's window into trusted table and fact, replace it in the daily mart, rebuild the rest.
 
+    Without ``raw`` the trusted table is taken as it is, which passes on what a catch-up or a stream has
+    changed within the window.
+
     Finished tables are noted in the warehouse. Started again for the same date after a stop, the
     refresh goes on with the others; and since each step can be repeated, it does not matter where
     the stop fell. ``stop_after`` ends the run once the wave that holds that table is done.
     """
     run, finished = _resume(warehouse.state(REFRESH_STATE), run)
+    if raw is not None and TRUSTED.name not in finished:
+        finished = []
     in_place = {
         TRUSTED: partial(merge_trusted, warehouse, raw, run),
         FACT: partial(merge_fact, warehouse, run),
@@ -40,7 +45,7 @@ def refresh(warehouse: Warehouse, raw: DataFrame, run: Run, stop_after: Table |
         warehouse.save_state(REFRESH_STATE, {**dates, "finished": finished})
 
     note_progress()
-    for wave in ((TRUSTED,), *WAVES):
+    for wave in WAVES if raw is None else ((TRUSTED,), *WAVES):
         due = [table for table in wave if table.name not in finished]
         run_concurrently(warehouse.spark, (partial(update, table) for table in due))
         finished.extend(table.name for table in due)
@@ -51,7 +56,7 @@ def refresh(warehouse: Warehouse, raw: DataFrame, run: Run, stop_after: Table |
 
 def _resume(earlier: dict, run: Run) -> tuple[Run, list[str]]:
     """The run to make and the tables that it may skip, given the note that the last refresh left."""
-    if not earlier or len(earlier["finished"]) == len(CORE_TABLES):
+    if not earlier or all(table.name in earlier["finished"] for table in WAVES[-1]):
         return run, []
     # A broken-off run may have merged a change into trusted but not passed it on, so its window stays open.
     open_since = date.fromisoformat(earlier["window_start"])

@@ -24,6 +24,7 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     sketches = (F.expr(f"approx_top_k_accumulate({c}, {counters}) AS {c}") for c in columns)
     branches = rows.select(*columns, merge_branch()).groupBy("_branch").agg(F.count("*").alias("_rows"), *sketches)
     leaders = (F.expr(f"approx_top_k_estimate(approx_top_k_combine({c}, {counters}), {most}) AS {c}") for c in columns)
+    # A constant key, unlike a global aggregate, gives no row when there is no sketch to combine.
     merged = branches.groupBy(F.lit(0).alias("_all")).agg(F.sum("_rows").alias("_rows"), *leaders)
     values = merged.unpivot("_rows", list(columns), "campo", "valores").select("_rows", "campo", F.inline("valores"))
     frequent = F.col("item").isNotNull() & (F.col("count") >= F.col("_rows") * share * 0.75)

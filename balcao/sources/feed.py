@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.files import Location
 from balcao.sources import schemas
-from balcao.sources.files import Location
 
 
 def stream_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.functions.dates import utc_wall_clock
 from balcao.sources import schemas
 
 
@@ -18,8 +19,14 @@ class RawInput:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The declared columns of the table at ``path``; fails before any work if one is wrong."""
+        """The declared columns of the table at ``path``; fails before any work if one is wrong.
+
+        Times may be stored without a zone, meaning UTC, or as instants.
+        """
         rows = spark.read.parquet(path)
+        for name, kind in rows.dtypes:
+            if (kind, self.columns.get(name)) == ("timestamp", "timestamp_ntz"):
+                rows = rows.withColumn(name, utc_wall_clock(name))
         schemas.check_schema(path, rows.schema, self.columns)
         return rows.drop(*(name for name in rows.columns if name not in self.columns))
 

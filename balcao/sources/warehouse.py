@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from balcao.files import Location, ScratchFolder
 from balcao.session import set_unless_configured
-from balcao.sources.files import Location, ScratchFolder
 from balcao.sources.schemas import SchemaError, check_schema, ddl, forbidden_columns_in
 from balcao.sources.tables import CORE_TABLES, Table
 

@@ -139,11 +139,10 @@ class _Maker:
         return self.with_repeats(self.orders(range(200), OLD_DATES + RECENT_DATES))
 
     def recent_sales(self, sales: list[dict]) -> list[dict]:
-        lost_date, *dates = RECENT_DATES[::-1]
+        dates = RECENT_DATES[:-1]
         kept = [item for item in sales if item["dt_venda"] in dates and self.chance.random() < 0.95]
-        changed = [self.altered(item, tuple(dates)) if self.chance.random() < 0.4 else item for item in kept]
-        assert all(item["dt_venda"] != lost_date for item in changed)
-        return self.with_repeats(changed + self.orders(range(185, 220), tuple(dates)))
+        changed = [self.altered(item, dates) if self.chance.random() < 0.4 else item for item in kept]
+        return self.with_repeats(changed + self.orders(range(185, 220), dates))
 
     def feed(self, sales: list[dict]) -> list[dict]:
         events = []

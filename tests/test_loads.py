@@ -118,6 +118,12 @@ def test_a_later_refresh_finishes_the_window_of_one_that_stopped(spark, loaded):
     assert tuples(differences_from_rebuild(loaded, later)) == [(FACT.name, 0, 0), (DAILY_MART.name, 0, 0)]
 
 
+def test_a_refresh_without_raw_input_passes_on_what_the_trusted_table_holds(spark, loaded, rebuilt):
+    merge_trusted(loaded, frame(spark, AFTER), Run(NEXT_DAY))
+    refresh(loaded, None, Run(NEXT_DAY))
+    assert contents(loaded) == rebuilt
+
+
 def test_a_merge_matches_old_dates_keeps_descriptions_and_quarantines_the_unusable(spark, loaded):
     moved = item(cod_pedido="PED-OLD", dt_venda="2023-12-15", vlr_venda_pago=99, des_cupom="NOVO", cpf_hash="ee")
     conflicting = [item(cod_pedido="PED-TWICE"), item(cod_pedido="PED-TWICE", des_cupom="X")]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from balcao.functions.dates import utc_instant
 from balcao.session import scratch_root
 from balcao.sources import raw, schemas
 from balcao.sources.appends import append_unseen
@@ -145,6 +146,13 @@ def test_a_raw_table_with_wrong_columns_is_refused_by_name(spark, tmp_path):
         raw.SALES.load(spark, str(tmp_path))
 
 
+def test_times_stored_as_instants_are_read_as_utc(spark, tmp_path):
+    sales = frame(spark, [item(dt_hora_venda="2023-11-05 06:30:00.000001")])
+    sales.withColumn("dt_hora_venda", utc_instant("dt_hora_venda")).write.parquet(raw.SALES.path(str(tmp_path)))
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        assert tuples(raw.SALES.load(spark, str(tmp_path))) == tuples(sales)
+
+
 def test_a_cluster_gets_no_machine_local_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
