@@ -13,7 +13,7 @@ from balcao.model.dimensions import calendar_span
 from balcao.model.star import Star
 from balcao.plans.backfill import backfill
 from balcao.plans.catch_up import catch_up
-from balcao.plans.erasure import erase_customers
+from balcao.plans.erasure import ErasureRequests, erase_customers
 from balcao.plans.full_load import full_load, rebuild_from_trusted
 from balcao.plans.ingest import ingest_export, ingested_lines
 from balcao.plans.refresh import refresh
@@ -23,6 +23,7 @@ from balcao.semantic.dictionary import UnanswerableError
 from balcao.semantic.measure import Question, ask, measure_exactly
 from balcao.session import build_session
 from balcao.sources import raw, tables
+from balcao.sources.csv_export import read_export_files
 from balcao.sources.feed import stream_feed
 from balcao.sources.schemas import SchemaError
 from balcao.sources.warehouse import MissingTableError, Warehouse
@@ -75,13 +76,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _full_load(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """build all twelve tables from the raw order items"""
-    full_load(warehouse, _raw_sales(warehouse, arguments), _run(arguments))
+    full_load(warehouse, _delivery(warehouse, arguments), _run(arguments))
     return table_totals(warehouse)
 
 
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """bring all tables up to date from the raw table's recent days, or finish a refresh that stopped"""
-    refresh(warehouse, _raw_sales(warehouse, arguments), _run(arguments))
+    refresh(warehouse, _delivery(warehouse, arguments), _run(arguments))
     return table_totals(warehouse)
 
 
@@ -99,18 +100,19 @@ def _rebuild(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 
 def _backfill(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """reload the trusted table from a date on, and rebuild the other tables"""
-    backfill(warehouse, _raw_sales(warehouse, arguments), arguments.start, _run(arguments))
+    backfill(warehouse, _delivery(warehouse, arguments), arguments.start, _run(arguments))
     return _rebuild(warehouse, arguments)
 
 
 def _catch_up(warehouse: Warehouse, arguments: Arguments) -> None:
     """apply the change feed's missed deliveries to the trusted table"""
-    catch_up(warehouse, raw.FEED.read(warehouse.spark, arguments.input), arguments.through, arguments.lookback_days)
+    catch_up(warehouse, _delivery(warehouse, arguments, raw.FEED), arguments.through, arguments.lookback_days)
 
 
 def _ingest(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    """load a table of text export lines into the raw layer"""
-    ingest_export(warehouse, raw.EXPORT_LINES.read(warehouse.spark, arguments.input))
+    """load a text export into the raw layer"""
+    read = read_export_files if arguments.text else raw.EXPORT_LINES.read
+    ingest_export(warehouse, read(warehouse.spark, arguments.input))
     return ingested_lines(warehouse).groupBy("situacao").count()
 
 
@@ -143,8 +145,11 @@ def _ask(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     return measure_exactly(Star.stored(warehouse), question) if arguments.exact else ask(warehouse, question)
 
 
-def _raw_sales(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    return raw.SALES.read(warehouse.spark, arguments.input)
+def _delivery(warehouse: Warehouse, arguments: Arguments, source: raw.RawInput = raw.SALES) -> DataFrame:
+    rows = source.read(warehouse.spark, arguments.input)
+    if not arguments.erasures:
+        return rows
+    return ErasureRequests(raw.CUSTOMER_REGISTRY.read(warehouse.spark, arguments.erasures)).anonymised(rows)
 
 
 def _run(arguments: Arguments) -> Run:
@@ -177,6 +182,8 @@ def _parser() -> argparse.ArgumentParser:
         if dated:
             options.add_argument("--run-date", required=True, type=date.fromisoformat, help="the run's today")
             options.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START)
+        if command in (_full_load, _refresh, _backfill, _catch_up):
+            options.add_argument("--erasures", help="customer registry; those who asked for erasure load as guests")
         options.add_argument("--output", help="write the report to this new Parquet folder instead of showing it")
         options.add_argument("--show", type=int, default=100, metavar="ROWS", help="report rows to show")
         return options
@@ -190,7 +197,8 @@ def _parser() -> argparse.ArgumentParser:
     options = add("catch-up", _catch_up, feed, dated=False)
     options.add_argument("--through", type=date.fromisoformat, help="last delivery to apply")
     options.add_argument("--lookback-days", type=_days)
-    add("ingest", _ingest, "the export's lines", dated=False)
+    options = add("ingest", _ingest, "the export's lines", dated=False)
+    options.add_argument("--text", action="store_true", help="the input is the export's text files themselves")
     add("erase", _erase, "the customer registry")
     options = add("stream", _stream, feed, dated=False)
     options.add_argument("job", choices=STREAMS)

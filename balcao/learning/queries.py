@@ -1,4 +1,4 @@
-"""The models, ready to train on a data folder. Each holds back the latest sales to be judged on."""
+"""The models, ready to train on a data folder. Each holds back the latest sales to be tested on."""
 
 from datetime import date, timedelta
 

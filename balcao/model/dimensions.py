@@ -37,10 +37,12 @@ def product_key() -> Column:
 
 
 def channel_key() -> Column:
+    """Key of a channel, traffic source and cleaned medium; never null."""
     return surrogate_key(*CHANNEL.attributes, null_as_empty=True)
 
 
 def place_key() -> Column:
+    """Key of a state and city, whatever region they are filed under; never null."""
     return surrogate_key("uf", "des_cidade", null_as_empty=True)
 
 

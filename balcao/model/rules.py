@@ -21,6 +21,7 @@ def is_valid_sale() -> Column:
 
 
 def is_cancelled() -> Column:
+    """Whether the status says, in exactly the usual spelling, that the item was cancelled."""
     return F.col("status_oms") == CANCELLED_STATUS
 
 

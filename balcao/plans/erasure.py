@@ -36,12 +36,15 @@ class ErasureRequests:
         self._hashes = LookupTable(hashes.withColumn("_erased", F.lit(True)), ["_folded"])
 
     def concerned(self, rows: DataFrame) -> DataFrame:
+        """The rows of these customers."""
         return self._join(rows, "left_semi")
 
     def unconcerned(self, rows: DataFrame) -> DataFrame:
+        """The rows of everyone else, guests included."""
         return self._join(rows, "left_anti")
 
     def anonymised(self, rows: DataFrame) -> DataFrame:
+        """All rows, with null in place of these customers' hashes."""
         stays = F.col("_erased").isNull()
         blanked = {name: F.when(stays, F.col(name)) for name in CUSTOMER_COLUMNS if name in rows.columns}
         return self._join(rows, "left").withColumns(blanked).drop("_erased")
@@ -54,8 +57,8 @@ def erase_customers(warehouse: Warehouse, registry: DataFrame, run_date: date) -
     """Remove the hashes of the customers who asked for it from every stored table beyond the raw layer.
 
     Their sales become guest sales. Only partitions that hold such a hash are rewritten, and no earlier
-    version of them is kept. ``run_date`` is the date for which the customer mart was built. A load can
-    bring a hash back from raw, so run this after each one.
+    version of them is kept. ``run_date`` is the date for which the customer mart was built. Raw still holds
+    the hashes, so pass the input of later loads through :meth:`ErasureRequests.anonymised`.
     """
     requests = ErasureRequests(registry)
 

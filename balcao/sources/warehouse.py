@@ -61,9 +61,11 @@ class Warehouse:
         return cls(spark, ScratchFolder(spark, "warehouse").path)
 
     def path(self, table: Table) -> str:
+        """The table's folder."""
         return f"{self.root}/{table.layer}/{table.name}"
 
     def exists(self, table: Table) -> bool:
+        """Whether the table can be read."""
         return self._is_complete(table) or bool(self._pending(table))
 
     def read(self, table: Table) -> DataFrame:
@@ -80,6 +82,7 @@ class Warehouse:
         return untouched.unionByName(staged)
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
+        """Several tables at once, as the audits take them."""
         return {table: self.read(table) for table in tables}
 
     def read_or_empty(self, table: Table) -> DataFrame:
@@ -145,6 +148,7 @@ class Warehouse:
             return {}
 
     def save_state(self, name: str, state: dict[str, Any]) -> None:
+        """Replace a job's progress note."""
         self._note(name).write_bytes(json.dumps(state).encode())
 
     def _note(self, name: str) -> Location:

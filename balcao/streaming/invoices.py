@@ -45,7 +45,7 @@ def keep_item_milestones(feed: DataFrame, warehouse: Warehouse, interval: str |
 
 
 def invoice_status(milestones: DataFrame, deadline: timedelta = INVOICE_DEADLINE) -> DataFrame:
-    """Each approved item's wait and situation. The clock is the feed's latest event, so it is judged on reading."""
+    """Each approved item's wait and situation, worked out on reading with the feed's latest event as the clock."""
     now = milestones.agg(F.max("ts_ultimo_evento")).scalar()
     waited = F.unix_micros(now) - F.unix_micros("ts_aprovado")
     situation = (

@@ -8,21 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from balcao import cli
 from balcao.audits.privacy import forbidden_columns
 from balcao.audits.reconciliation import differences_from_rebuild
 from balcao.marts.customer import customer_mart
 from balcao.model.star import Star
 from balcao.plans.backfill import backfill
-from balcao.plans.erasure import erase_customers
+from balcao.plans.erasure import customer_footprint, erase_customers
 from balcao.plans.full_load import full_load
 from balcao.plans.ingest import ingest_export
 from balcao.plans.merges import merge_fact, merge_trusted
 from balcao.plans.refresh import refresh
 from balcao.plans.run import Run
 from balcao.sources import raw, schemas, tables
+from balcao.sources.csv_export import read_export_files
 from balcao.sources.tables import DAILY_MART, FACT, TRUSTED
 from balcao.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, contents, data_files, frame, item, tuples
+from tests.support import assert_same_rows, contents, data_files, frame, item, settings, tuples, write_table
 
 LOAD_DAY, NEXT_DAY = date(2023, 12, 21), date(2023, 12, 22)
 
@@ -196,3 +198,23 @@ def test_loading_export_lines_again_adds_nothing(spark, warehouse, awkward_dir):
     assert sorted(tuples(imported, "id_linha") + tuples(skipped, "id_linha")) == tuples(lines, "id_linha")
     assert set(tuples(skipped, "situacao")) == {("header",), ("field_count",), ("bad_value",)}
     assert raw.SALES.read(spark, warehouse.path(tables.IMPORTED_SALES)).dtypes == list(schemas.SALES.items())
+
+
+def test_export_lines_are_numbered_per_file_however_it_is_split(spark, tmp_path):
+    lines = {"a.csv": [f"linha {n}" * (n % 3) for n in range(1, 2_001)], "b.csv": ["só uma"]}
+    for name, texts in lines.items():
+        (tmp_path / name).write_text("\n".join(texts) + "\n", encoding="utf-8")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        found = tuples(read_export_files(spark, str(tmp_path)))
+    assert found == sorted((n, name, text) for name, texts in lines.items() for n, text in enumerate(texts, start=1))
+
+
+def test_a_refresh_that_is_given_the_registry_does_not_bring_erased_customers_back(spark, loaded, tmp_path):
+    sales, registry = str(tmp_path / "sales.parquet"), str(tmp_path / "registry.parquet")
+    write_table(sales, AFTER, schemas.SALES)
+    write_table(registry, [{"id_registro": 1, "cpf_hash": "aa", "flg_exclusao": 1}], schemas.CUSTOMER_REGISTRY)
+    place = ["--warehouse", loaded.root, "--run-date"]
+    cli.main(["erase", "--input", registry, *place, str(LOAD_DAY)], spark)
+    cli.main(["refresh", "--input", sales, "--erasures", registry, *place, str(NEXT_DAY)], spark)
+    hashes = tuples(customer_footprint(loaded), "cpf_hash", "linhas_fato")
+    assert hashes == [(None, 3), ("BB", 1), ("bb", 1), ("cc", 1), ("dd", 1)]
