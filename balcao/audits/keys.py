@@ -11,7 +11,7 @@ from balcao.model.dimensions import HASHED_DIMENSIONS, HashedDimension
 from balcao.model.rules import has_item_key, having, valid_revenue
 from balcao.model.star import Star
 from balcao.operators.frames import stack
-from balcao.operators.joins import lookup, lookup_all
+from balcao.operators.joins import lookup_all, search
 from balcao.sources.tables import DIMENSIONS, ITEM_KEY, TRUSTED, Table
 
 # What the items of one order should agree on.
@@ -29,7 +29,7 @@ def broken_item_grain(trusted: DataFrame) -> DataFrame:
     Suspects are found from the keys alone, so only their rows are shuffled at full width.
     """
     suspects = trusted.groupBy(*ITEM_KEY).count().where((F.col("count") > 1) | ~has_item_key()).drop("count")
-    variants = lookup(trusted, suspects, ITEM_KEY, "left_semi", null_safe=True).groupBy(*TRUSTED.columns)
+    variants = search(trusted, suspects, ITEM_KEY, null_safe=True).groupBy(*TRUSTED.columns)
     per_key = (
         variants.agg(F.count("*").alias("linhas"), valid_revenue().alias("receita"))
         .groupBy(*ITEM_KEY)
@@ -110,13 +110,10 @@ def inconsistent_orders(items: DataFrame) -> DataFrame:
 
     One cheap aggregate finds them; the four distinct counts then run on those orders only.
     """
-    items = having(items, "cod_pedido")
-    description = F.struct(*(column for columns in ORDER_ATTRIBUTES.values() for column in columns))
+    described_by = [column for columns in ORDER_ATTRIBUTES.values() for column in columns]
+    items = having(items, "cod_pedido").select("cod_pedido", *described_by)
+    description = F.struct(*described_by)
     verdicts = items.groupBy("cod_pedido").agg((F.min(description) != F.max(description)).alias("diverge"))
     suspects = verdicts.where("diverge").select("cod_pedido")
     counts = (F.count_distinct(F.struct(*columns)).alias(name) for name, columns in ORDER_ATTRIBUTES.items())
-    return (
-        lookup(items, suspects, ["cod_pedido"], "left_semi")
-        .groupBy("cod_pedido")
-        .agg(F.count("*").alias("linhas"), *counts)
-    )
+    return search(items, suspects, ["cod_pedido"]).groupBy("cod_pedido").agg(F.count("*").alias("linhas"), *counts)

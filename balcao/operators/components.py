@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.files import ScratchFolder
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, search
 from balcao.session import materialize
 
 
@@ -21,7 +21,7 @@ def links_through(rows: DataFrame, member: str, shared: str) -> DataFrame:
     pairs = rows.where(F.col(member).isNotNull() & F.col(shared).isNotNull()).select(shared, member)
     spans = pairs.groupBy(shared).agg(F.min(member).alias("parent"), F.max(member).alias("_last"))
     hubs = spans.where(F.col("parent") != F.col("_last")).drop("_last")
-    return lookup(pairs, hubs, [shared], "inner").select(F.col(member).alias("node"), "parent")
+    return search(pairs, hubs, [shared]).select(F.col(member).alias("node"), "parent")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

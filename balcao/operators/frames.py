@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Small helpers on whole DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -18,3 +18,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def literal_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """One row per value of a short fixed list, for results that must show every entry."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
+def distinct_elements(rows: DataFrame, column: str) -> list:
+    """The values found in any row's array. Only for arrays over a small domain, such as dates."""
+    return [value for (value,) in rows.select(F.explode(column)).distinct().collect()]

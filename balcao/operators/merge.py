@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.operators.frames import stack
-from balcao.operators.joins import lookup
+from balcao.operators.joins import lookup, search
 from balcao.session import materialize
 
 ACTION = "acao"
@@ -88,7 +88,8 @@ def compare_with_target(target: DataFrame, source: DataFrame, rule: MergeRule) -
     """
     force = F.col(FORCE) if FORCE in source.columns else F.lit(False)
     incoming = source.select(*rule.keys, F.struct(*rule.compared, force.alias(FORCE)).alias("_new"))
-    pairs = lookup(within_range_of(target, source, rule.keys[0]), incoming, rule.keys, "inner")
+    history = target.select(*rule.keys, *rule.compared, rule.partition_by)
+    pairs = search(within_range_of(history, source, rule.keys[0]), incoming, rule.keys)
     differing = [F.when(F.bool_or(_differs(name)), name) for name in rule.compared]
     found = pairs.groupBy(*rule.keys).agg(
         F.count("*").alias(MATCHES),

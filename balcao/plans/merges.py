@@ -10,7 +10,8 @@ from balcao.model.fact import ORDER_MARKER, fact_rows
 from balcao.model.rules import has_item_key
 from balcao.model.trusted import AMOUNTS, clean_sales
 from balcao.operators import merge
-from balcao.operators.joins import lookup
+from balcao.operators.frames import distinct_elements, stack
+from balcao.operators.joins import lookup, search
 from balcao.operators.merge import ACTION, INSERTED, KEPT, MergeRule
 from balcao.plans.run import Run, trusted_table
 from balcao.session import materialize, run_concurrently
@@ -77,7 +78,7 @@ def merge_fact(warehouse: Warehouse, run: Run) -> DataFrame:
 def store_changes(warehouse: Warehouse, table: Table, changes: DataFrame, rule: MergeRule, run: Run) -> DataFrame:
     """Rewrite just the sale dates that planned changes touch, stamping only the rows that change."""
     changes = materialize(changes)
-    dates = [day for (day,) in changes.select(F.explode(merge.PARTITIONS)).distinct().collect()]
+    dates = distinct_elements(changes, merge.PARTITIONS)
     if dates:
         merged = merge.apply_changes(warehouse.read(table).where(in_partitions(table, dates)), changes, rule)
         stamp = F.when(F.col(ACTION) == KEPT, F.col(table.stamp)).otherwise(F.lit(run.loaded_at))
@@ -87,9 +88,10 @@ def store_changes(warehouse: Warehouse, table: Table, changes: DataFrame, rule:
 
 def rows_with_actions(warehouse: Warehouse, table: Table, changes: DataFrame, run: Run) -> DataFrame:
     """The stored table after a merge, each row with what that run did to it."""
-    rows = lookup(warehouse.read(table), changes.select(*ITEM_KEY, ACTION), ITEM_KEY)
-    action = F.when(F.col(table.stamp) == run.loaded_at, F.col(ACTION)).otherwise(KEPT)
-    return rows.select(*table.columns, action.alias(ACTION))
+    stored, stamped_now = warehouse.read(table), F.col(table.stamp) == run.loaded_at
+    changed = stored.where(stamped_now & in_partitions(table, distinct_elements(changes, merge.PARTITIONS)))
+    kept = stored.where(~stamped_now).withColumn(ACTION, F.lit(KEPT))
+    return stack([kept, lookup(changed, changes.select(*ITEM_KEY, ACTION), ITEM_KEY)]).drop(table.stamp)
 
 
 def merged_trusted(trusted: DataFrame, raw: DataFrame, run: Run) -> DataFrame:
@@ -127,7 +129,7 @@ def _mark_new_orders(fact: DataFrame, changes: DataFrame) -> DataFrame:
     inserted = changes.where(F.col(ACTION) == INSERTED)
     first_items = inserted.groupBy("cod_pedido").agg(F.min("cod_material").alias("cod_material"))
     candidates = merge.within_range_of(fact.select("cod_pedido"), inserted, "cod_pedido")
-    stored_orders = lookup(candidates, first_items.select("cod_pedido"), ["cod_pedido"], "left_semi").distinct()
+    stored_orders = search(candidates, first_items.select("cod_pedido"), ["cod_pedido"]).distinct()
     marks = first_items.join(stored_orders, "cod_pedido", "left_anti").withColumn(ORDER_MARKER, F.lit(1))
     return changes.join(marks, list(ITEM_KEY), "left").fillna(0, [ORDER_MARKER])
 

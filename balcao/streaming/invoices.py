@@ -8,9 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balcao.functions.dates import utc_date, utc_instant
 from balcao.model.rules import having, is_cancelled, is_valid_sale
+from balcao.operators.frames import distinct_elements
 from balcao.sources.tables import ITEM_KEY, LIVE_MILESTONES
 from balcao.sources.warehouse import Warehouse
-from balcao.streaming.runner import distinct_elements, replace_rows, start
+from balcao.streaming.runner import replace_rows, start
 
 # How long after its approval an item without an invoice counts as overdue.
 INVOICE_DEADLINE = timedelta(hours=72)

@@ -11,9 +11,10 @@ from balcao.functions.numeric import tally, total
 from balcao.model.events import EVENT_ORDER
 from balcao.model.rules import having, is_cancelled, is_valid_sale
 from balcao.model.trusted import clean_events
+from balcao.operators.frames import distinct_elements
 from balcao.sources.tables import ITEM_KEY, LIVE_ITEMS, LIVE_REVENUE
 from balcao.sources.warehouse import Warehouse, in_partitions
-from balcao.streaming.runner import distinct_elements, replace_rows, start
+from balcao.streaming.runner import replace_rows, start
 
 
 def keep_revenue_current(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from balcao.operators.joins import lookup
@@ -45,8 +44,3 @@ def replace_rows(warehouse: Warehouse, table: Table, rows: DataFrame, partitions
     stored = warehouse.read_or_empty(table).where(in_partitions(table, partitions))
     others = lookup(stored, rows.select(*table.grain), table.grain, "left_anti", null_safe=True)
     warehouse.replace(table, others.unionByName(rows.select(*table.columns)), partitions)
-
-
-def distinct_elements(rows: DataFrame, column: str) -> list:
-    """The dates found in any row's array of dates."""
-    return [value for (value,) in rows.select(F.explode(column)).distinct().collect()]

@@ -15,7 +15,7 @@ from balcao.defaults import LOOKBACK_DAYS
 from balcao.model.events import EVENT_ORDER, rejection_reason
 from balcao.model.trusted import clean_events
 from balcao.operators.frames import stack
-from balcao.operators.joins import LookupTable, lookup
+from balcao.operators.joins import LookupTable, search
 from balcao.operators.merge import REASON, within_range_of
 from balcao.plans.merges import TRUSTED_RULE
 from balcao.plans.run import STREAM_STATE
@@ -59,7 +59,7 @@ def _upsert(warehouse: Warehouse, events: DataFrame) -> None:
         return
     stored = warehouse.read(STREAMED_TRUSTED)
     keys = items.table.select(*ITEM_KEY)
-    matched = lookup(within_range_of(stored, keys, "cod_pedido"), keys, ITEM_KEY, "left_semi")
+    matched = search(within_range_of(stored.select(*ITEM_KEY, "dt_venda"), keys, "cod_pedido"), keys, ITEM_KEY)
     dates = partitions_of(TRUSTED, matched.select("dt_venda").union(items.table.select("earliest.dt_venda")))
     current = stored.where(in_partitions(TRUSTED, dates))
     new_items = items.table.join(current.select(*ITEM_KEY).distinct(), list(ITEM_KEY), "left_anti")
