@@ -65,6 +65,7 @@ def erase_customers(warehouse: Warehouse, registry: DataFrame, run_date: date) -
     def scrub(table: Table) -> None:
         if not warehouse.exists(table):
             return
+        warehouse.finish_pending(table)
         rows = warehouse.read(table)
         without_them = requests.unconcerned if table in CUSTOMER_TABLES else requests.anonymised
         if not table.partition_by:
@@ -76,6 +77,7 @@ def erase_customers(warehouse: Warehouse, registry: DataFrame, run_date: date) -
     scrubbed = (trusted_table(warehouse), *SALES_TABLES, *CUSTOMER_TABLES)
     run_concurrently(warehouse.spark, (partial(scrub, table) for table in scrubbed))
 
+    warehouse.finish_pending(tables.CUSTOMER_MART)
     mart = warehouse.read_or_empty(tables.CUSTOMER_MART)
     if not requests.concerned(mart).isEmpty():
         # Distinct orders and favourites cannot be added up, so the guests' row is computed anew.

@@ -78,6 +78,7 @@ def merge_fact(warehouse: Warehouse, run: Run) -> DataFrame:
 def store_changes(warehouse: Warehouse, table: Table, changes: DataFrame, rule: MergeRule, run: Run) -> DataFrame:
     """Rewrite just the sale dates that planned changes touch, stamping only the rows that change."""
     changes = materialize(changes)
+    warehouse.finish_pending(table)
     dates = distinct_elements(changes, merge.PARTITIONS)
     if dates:
         merged = merge.apply_changes(warehouse.read(table).where(in_partitions(table, dates)), changes, rule)

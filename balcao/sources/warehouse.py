@@ -46,8 +46,8 @@ class Warehouse:
 
     Parquet folders have no transactions, so a change to an existing table is first written in full
     to shared scratch space and noted in ``<root>/_state``. Only then is the table overwritten. If
-    the job dies in between, :meth:`read` answers from the staged rows and the next write to the
-    table finishes the overwrite, so nothing is lost and no half-written table is seen.
+    the job dies in between, :meth:`read` answers from the staged rows and the restarted job
+    finishes the overwrite, so nothing is lost and no half-written table is seen.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -66,14 +66,17 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table can be read."""
-        return self._is_complete(table) or bool(self._pending(table))
+        if Location(self.spark, f"{self.path(table)}/_SUCCESS").exists():
+            return True
+        pending = self._pending(table)
+        return bool(pending) and pending["partitions"] is None
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with its load time stamp if it has one."""
+        if not self.exists(table):
+            raise MissingTableError(f"{self.path(table)} has not been written completely.")
         pending = self._pending(table)
         if not pending:
-            if not self._is_complete(table):
-                raise MissingTableError(f"{self.path(table)} has not been written completely.")
             return self._scan(table, self.path(table))
         staged = self._scan(table, pending["staged"])
         if pending["partitions"] is None:
@@ -114,7 +117,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table."""
-        self._overwrite_from_staged(table)
+        self.finish_pending(table)
         self._save(table, self._conform(table, rows), "append")
 
     def replace(self, table: Table, rows: DataFrame, partitions: Iterable[Any] | None = None) -> None:
@@ -134,11 +137,32 @@ class Warehouse:
             named = set(map(str, partitions))
             filled = set(map(str, partitions_of(table, self._scan(table, staged.path))))
             change.update(partitions=sorted(named | filled), emptied=sorted(named - filled))
-        self._overwrite_from_staged(table)
+        self.finish_pending(table)
         self._set_pending(table, change)
-        self._overwrite_from_staged(table)
+        self.finish_pending(table)
         staged.discard()
 
+    def finish_pending(self, table: Table) -> None:
+        """Carry out the table's staged change, if there is one. Doing so twice does no harm.
+
+        Writes do this themselves. A restarted job that may find nothing left to write must call it.
+        """
+        pending = self._pending(table)
+        if not pending:
+            return
+        staged = self._scan(table, pending["staged"])
+        if pending["partitions"] is None:
+            self._save(table, staged, "overwrite")
+        else:
+            self._save(table, staged, "overwrite", partition_mode="dynamic")
+            # A dynamic overwrite passes over partitions for which it has no rows.
+            nothing = staged.drop(table.partition_by).limit(0)
+            for value in pending["emptied"]:
+                folder = Location(self.spark, f"{self.path(table)}/{table.partition_by}={value}")
+                if folder.exists():
+                    nothing.write.mode("overwrite").parquet(folder.path)
+        self._set_pending(table, {})
+
     def state(self, name: str) -> dict[str, Any]:
         """A job's small progress note. One cut short by a crash counts as none: work is then redone."""
         note = self._note(name)
@@ -160,27 +184,6 @@ class Warehouse:
     def _set_pending(self, table: Table, change: dict[str, Any]) -> None:
         self.save_state(f"pending_{table.name}", change)
 
-    def _is_complete(self, table: Table) -> bool:
-        return Location(self.spark, f"{self.path(table)}/_SUCCESS").exists()
-
-    def _overwrite_from_staged(self, table: Table) -> None:
-        """Carry out the noted change, if there is one. Doing so twice does no harm."""
-        pending = self._pending(table)
-        if not pending:
-            return
-        staged = self._scan(table, pending["staged"])
-        if pending["partitions"] is None:
-            self._save(table, staged, "overwrite")
-        else:
-            self._save(table, staged, "overwrite", partition_mode="dynamic")
-            # A dynamic overwrite passes over partitions for which it has no rows.
-            nothing = staged.drop(table.partition_by).limit(0)
-            for value in pending["emptied"]:
-                folder = Location(self.spark, f"{self.path(table)}/{table.partition_by}={value}")
-                if folder.exists():
-                    nothing.write.mode("overwrite").parquet(folder.path)
-        self._set_pending(table, {})
-
     def _scan(self, table: Table, path: str) -> DataFrame:
         columns = table.stored_columns
         return self.spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
@@ -201,6 +204,8 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*partition, *table.cluster_by)
         options = {
             "partitionOverwriteMode": partition_mode,
+            # The _SUCCESS file tells a complete table from a broken-off one, whatever the cluster prefers.
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
             # By default all writes to a folder share one work folder, so an append would also commit
             # the files that a killed one left there.
             "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),

@@ -28,6 +28,7 @@ def keep_customers_current(feed: DataFrame, warehouse: Warehouse, interval: str
     buckets = warehouse.state(LIVE_CUSTOMERS.name)["buckets"]
 
     def store(events: DataFrame) -> None:
+        warehouse.finish_pending(LIVE_CUSTOMERS)
         order = F.struct(*LATEST_ORDER)
         known = warehouse.read(LIVE_CUSTOMERS).select("cpf_hash", order.alias("known"))
         compared = latest_orders(events).join(known, "cpf_hash", "left")

@@ -110,7 +110,18 @@ def test_a_refresh_that_keeps_dying_in_the_middle_of_a_table_ends_like_an_unbrok
             refresh(DyingWarehouse(spark, loaded.root, victim), frame(spark, AFTER), Run(NEXT_DAY))
         assert all(rows in (before[name], rebuilt[name]) for name, rows in contents(loaded).items())
     refresh(loaded, frame(spark, AFTER), Run(NEXT_DAY))
-    assert contents(loaded) == rebuilt
+    for table in tables.CORE_TABLES:
+        assert tuples(spark.read.parquet(loaded.path(table)), *table.columns) == rebuilt[table.name]
+
+
+@pytest.mark.parametrize("victim", [FACT, tables.CUSTOMERS, tables.CUSTOMER_MART], ids=lambda table: table.name)
+def test_a_restarted_erasure_finishes_the_table_that_it_died_in(spark, loaded, victim):
+    registry = frame(spark, [{"id_registro": 1, "cpf_hash": "bb", "flg_exclusao": 1}], schemas.CUSTOMER_REGISTRY)
+    with pytest.raises(InterruptedError):
+        erase_customers(DyingWarehouse(spark, loaded.root, victim), registry, LOAD_DAY)
+    erase_customers(loaded, registry, LOAD_DAY)
+    on_disk = tuples(spark.read.parquet(loaded.path(victim)), "cpf_hash")
+    assert {customer for (customer,) in on_disk} - {None} == {"aa", "cc"}
 
 
 def test_a_later_refresh_finishes_the_window_of_one_that_stopped(spark, loaded):
