@@ -2,22 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.numeric import as_total, safe_divide, total
 from balcao.functions.periods import Period
 from balcao.model.rules import valid_sales
-from balcao.session import materialize, materialize_observing
+from balcao.session import materialize
 
 LEVEL_DAYS = 365
-HISTORY_DAYS = 3 * 365
-# With fewer days of history the calendar's effects cannot be told from noise, and the level is the forecast.
-MIN_HISTORY_DAYS = 56
-# Pulls the effects towards none; a month that the history lacks gets none at all.
-RIDGE_PENALTY = 0.05
+# A day counts half as much for every so many days of its age, so old sales inform the fit without ruling it.
+HALF_LIFE_DAYS = 365
+# Each calendar effect is pulled towards none as if by so many days on which it had none. With little history the
+# forecast thus stays near the level, and a month that the history lacks gets no effect at all.
+PRIOR_DAYS = 7
+
+# The places of the calendar's effects among the coefficients.
+_BASE, _TREND, _WEEKDAYS, _MONTHS, _COEFFICIENTS = 0, 1, 2, 9, 21
 
 
 def forecast_by_brand(trusted: DataFrame, period: Period) -> DataFrame:
@@ -43,33 +45,41 @@ def forecast_by_brand(trusted: DataFrame, period: Period) -> DataFrame:
         sold.where(past)
         .groupBy("marca")
         .agg(
-            F.greatest(first_sale, F.lit(period.first - timedelta(days=HISTORY_DAYS))).alias("inicio"),
+            first_sale.alias("inicio"),
             safe_divide(year_total, F.lit(LEVEL_DAYS)).alias("referencia"),
             F.greatest(safe_divide(year_total, days_on_sale), F.lit(0.0)).alias("nivel"),
         )
     )
     days = brands.withColumn("dt_venda", F.explode(F.sequence("inicio", F.lit(period.last))))
     series = days.join(sold, ["marca", "dt_venda"], "left").withColumn("realizado", as_total("realizado"))
-    ahead = _with_calendar_factor(series.where(past & (F.col("nivel") > 0)), series.where(~past), period)
-    forecast = F.round(F.col("nivel") * F.col("fator"), 2)
-    return ahead.select("marca", "dt_venda", "realizado", "referencia", forecast.alias("previsao"))
+    factor = _calendar_factor(series.where(past & (F.col("nivel") > 0)), period)
+    forecast = F.round(F.col("nivel") * factor, 2)
+    return series.where(~past).select("marca", "dt_venda", "realizado", "referencia", forecast.alias("previsao"))
 
 
-def _with_calendar_factor(history: DataFrame, ahead: DataFrame, period: Period) -> DataFrame:
-    features = {
-        "tendencia": F.datediff("dt_venda", F.lit(period.first)) / LEVEL_DAYS,
-        **{f"dia_{day}": F.expr(f"dayofweek(dt_venda) = {day}") for day in range(1, 8)},
-        **{f"mes_{month}": F.expr(f"month(dt_venda) = {month}") for month in range(1, 13)},
-    }
-    relative = F.greatest(safe_divide("realizado", "nivel"), F.lit(0.0))
-    examples, seen = materialize_observing(
-        history.select("dt_venda", "nivel", F.sqrt(relative).alias("raiz")),
-        days=F.datediff(F.lit(period.first), F.min("dt_venda")),
-    )
-    if (seen["days"] or 0) < MIN_HISTORY_DAYS:
-        return ahead.withColumn("fator", F.lit(1.0))
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    regression = LinearRegression(labelCol="raiz", weightCol="nivel", solver="normal", regParam=RIDGE_PENALTY)
-    model = regression.fit(assembler.transform(examples.withColumns(features)))
-    predicted = model.transform(assembler.transform(ahead.withColumns(features)))
-    return predicted.withColumn("fator", F.greatest("prediction", F.lit(0.0)) ** 2)
+def _calendar_factor(history: DataFrame, period: Period) -> Column:
+    """One ridge regression over all days of ``history``, as an expression of ``dt_venda``.
+
+    The features depend on the date alone, so Spark reduces the history to sums for each weekday and month,
+    at most 84 rows, and these make up the normal equations.
+    """
+    days_ahead = F.datediff("dt_venda", F.lit(period.first))
+    trend, weight = days_ahead / LEVEL_DAYS, F.pow(2.0, days_ahead / HALF_LIFE_DAYS)
+    weekday, month = F.dayofweek("dt_venda") + (_WEEKDAYS - 1), F.month("dt_venda") + (_MONTHS - 1)
+    root = F.sqrt(F.greatest(safe_divide("realizado", "nivel"), F.lit(0.0)))
+    days = history.groupBy("dt_venda").agg((F.sum(root * F.col("nivel")) / F.sum("nivel") - 1).alias("desvio"))
+    terms = (1, trend, trend * trend, F.col("desvio"), trend * F.col("desvio"))
+    cells = days.groupBy(weekday, month).agg(*(F.sum(weight * term) for term in terms))
+
+    normal, right = PRIOR_DAYS * np.eye(_COEFFICIENTS), np.zeros(_COEFFICIENTS)
+    for own_weekday, own_month, weights, trends, squares, deviations, products in sorted(cells.collect()):
+        ones = [_BASE, own_weekday, own_month]
+        normal[np.ix_(ones, ones)] += weights
+        normal[ones, _TREND] += trends
+        normal[_TREND, ones] += trends
+        normal[_TREND, _TREND] += squares
+        right[ones] += deviations
+        right[_TREND] += products
+    effects = F.lit(np.linalg.solve(normal, right).tolist())
+    fitted = 1 + effects[_BASE] + effects[_TREND] * trend + effects[weekday] + effects[month]
+    return F.greatest(fitted, F.lit(0.0)) ** 2

@@ -1,90 +1,58 @@
-"""SKUs to offer each customer, from what other customers bought around the same purchases."""
+"""SKUs to offer each customer: what other customers buy most in the families and on the shelves that they buy from."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.model.rules import having, valid_sales
+from balcao.model.rules import valid_sales
+from balcao.operators.frames import stack
 from balcao.operators.joins import LookupTable, lookup
-from balcao.operators.ranking import running_totals, top_per_group
-from balcao.session import materialize, run_concurrently
-
-# Two SKUs meet when a customer first bought them within so many SKUs of each other.
-CONTEXT = 3
-# Imaginary meetings added to every SKU, so that a few chance ones make no strong association.
-SMOOTHING = 50
-# An association needs this share of a SKU's meetings, so a SKU can have fifty at most.
-MIN_STRENGTH = 0.02
-# How much a SKU's share of all purchases counts beside its associations.
-POPULARITY_WEIGHT = 2.0
-
-# Strengths are summed as whole numbers of these units, so that ties break the same way on every run.
-_STRENGTH_UNITS = 10**9
-
-
-def recommend(history: DataFrame, count: int) -> DataFrame:
-    """For each customer in ``history``, the ``count`` best-scoring SKUs in it that they have not bought.
-
-    A SKU scores its popularity plus its associations with the customer's SKUs. The result is the exact
-    top of that score over all SKUs, yet only associated SKUs and the most popular few are looked at,
-    as no other can beat them. The work is thus linear in the number of purchases.
-    """
-    purchases = materialize(
-        valid_sales(history, "cpf_hash", "cod_material")
-        .groupBy("cpf_hash", "cod_material")
-        .agg(F.min("dt_venda").alias("dt_venda"))
-    )
-    associations, popularity = run_concurrently(
-        history.sparkSession,
-        [
-            lambda: LookupTable(_associations(purchases), ["cod_material"]),
-            lambda: LookupTable(_popularity(purchases), ["sku"]),
-        ],
-    )
-    # A customer with n SKUs finds `count` unowned ones among the n + `count` most popular. Their first
-    # purchase brings in the leading places, and each further purchase one more.
-    turn = F.greatest(F.col("lugar") - count, F.lit(1)).cast("int")
-    popular = popularity.table.groupBy(turn.alias("vez")).agg(F.collect_list(_offer("sku")).alias("populares"))
-    numbered = purchases.withColumn("vez", F.row_number().over(Window.partitionBy("cpf_hash").orderBy("cod_material")))
-    suggested = (F.coalesce(name, F.array()) for name in ("parceiros", "populares"))
-    offers = F.concat(F.array(_offer("cod_material", owned=True)), *suggested)
-    # From the numbering on, rows stay partitioned by customer, so candidates are not shuffled.
-    candidates = (
-        lookup(associations.attach(numbered), popular, ["vez"])
-        .select("cpf_hash", F.inline(offers))
-        .groupBy("cpf_hash", "sku")
-        .agg(F.sum("forca").alias("forca"), F.bool_or("comprado").alias("comprado"))
-        .where("NOT comprado")
-    )
-    score = F.col("forca") / _STRENGTH_UNITS + POPULARITY_WEIGHT * F.col("fatia")
-    scored = popularity.attach(candidates).withColumn("nota", score)
-    best = top_per_group(scored, ["cpf_hash"], [F.desc("nota"), "sku"], count, "posicao")
-    return best.selectExpr("cpf_hash", "posicao", "sku AS cod_material", "nota")
-
-
-def _offer(sku: str, strength: str = "0L", owned: bool = False) -> Column:
-    return F.expr(f"struct({sku} AS sku, {strength} AS forca, {owned} AS comprado)")
-
+from balcao.operators.ranking import greatest_per_key, running_totals, top_per_group
+from balcao.session import materialize
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    buyers = purchases.groupBy(F.col("cod_material").alias("sku")).count()
-    ranked = running_totals(buyers, [], [F.desc("count"), "sku"], {"skus": F.lit(1), "count": F.col("count")})
-    return ranked.selectExpr("sku", "running_skus AS lugar", "count / group_count AS fatia")
+# Ever narrower groups of SKUs: the whole shop, a brand's category, and the variants of one parent there.
+LEVELS = ((), ("marca_ind", "categoria_final_nivel1"), ("marca_ind", "categoria_final_nivel1", "cod_material_pai"))
+# The chance that a next purchase is drawn from each of these groups around an earlier one.
+LEVEL_WEIGHTS = (0.7, 0.1, 0.2)
 
 
-def _associations(purchases: DataFrame) -> DataFrame:
-    """For each SKU, its partners with the share of its meetings that each has.
+def recommend(history: DataFrame, count: int, weights: Sequence[float] = LEVEL_WEIGHTS) -> DataFrame:
+    """For each customer in ``history``, the ``count`` likeliest SKUs in it that they have not bought.
 
-    A customer's window holds each SKU once, so even a placeholder buyer's is no longer than the catalogue.
+    The model is a mixture: pick one of the customer's purchases, pick a level, and pick a SKU of that purchase's
+    group there in proportion to its buyers. ``nota`` is the resulting probability, to which every purchase of
+    every customer contributes. Within a group a more popular SKU never scores less on the group's account, so
+    whoever owns n of its SKUs need only be offered its n + ``count`` most popular. The result is the exact top
+    over all SKUs at a cost linear in the purchases, and no step gathers a customer's rows.
     """
-    timeline = Window.partitionBy("cpf_hash").orderBy("dt_venda", F.xxhash64("cpf_hash", "cod_material"))
-    following = F.array(*(F.lead("cod_material", step).over(timeline) for step in range(1, CONTEXT + 1)))
-    meetings = purchases.withColumn("seguintes", following).selectExpr("cod_material", "explode(seguintes) AS outro")
-    both_ways = having(meetings, "outro").selectExpr(
-        "stack(2, cod_material, outro, outro, cod_material) AS (cod_material, parceiro)"
-    )
-    counts = materialize(both_ways.groupBy("cod_material", "parceiro").count())
-    totals = counts.groupBy("cod_material").agg(F.sum("count").alias("encontros"))
-    strength = F.col("count") / (F.col("encontros") + SMOOTHING)
-    strong = lookup(counts, totals, ["cod_material"]).where(strength >= MIN_STRENGTH)
-    in_units = strong.withColumn("forca", F.floor(strength * _STRENGTH_UNITS))
-    return in_units.groupBy("cod_material").agg(F.collect_list(_offer("parceiro", "forca")).alias("parceiros"))
+    sales = valid_sales(history, "cpf_hash", "cod_material")
+    bought = materialize(sales.select("cpf_hash", "cod_material").distinct())
+    described = greatest_per_key(sales, ["cod_material"], ["dt_venda", *LEVELS[-1]])
+    buyers = bought.groupBy("cod_material").agg(F.count("*").alias("compradores"))
+    catalogue = LookupTable(described.join(buyers, "cod_material"), ["cod_material"])
+    purchases = catalogue.attach(bought)
+
+    offers, wider = [], None
+    for group, weight in zip(LEVELS, weights, strict=True):
+        places = {"lugar": F.lit(1), "compradores": F.col("compradores")}
+        ranked = running_totals(catalogue.table, group, [F.desc("compradores"), "cod_material"], places)
+        ranked = LookupTable(ranked.withColumnRenamed("running_lugar", "lugar"), [*group, "lugar"], null_safe=True)
+        visits = purchases.groupBy("cpf_hash", *group).agg(F.count("*").alias("compras"))
+        visits = ranked.attach(visits.withColumn("lugar", F.lit(1).cast("bigint")))
+        if wider:
+            visits = lookup(visits, *wider, null_safe=True)
+        else:
+            visits = visits.withColumns({"total": F.col("compras"), "por_comprador": F.lit(0.0)})
+        # What a SKU of this group scores for each of its buyers, on this level and the wider ones together.
+        rate = F.col("por_comprador") + weight * F.col("compras") / F.col("total") / F.col("group_compradores")
+        reach = F.least(F.col("compras") + count, "group_lugar").alias("alcance")
+        visits = materialize(visits.select("cpf_hash", *group, "total", rate.alias("por_comprador"), reach))
+        wider = visits.drop("alcance"), ["cpf_hash", *group]
+        offered = ranked.attach(visits.withColumn("lugar", F.explode(F.sequence(F.lit(1), "alcance"))))
+        offers.append(offered.selectExpr("cpf_hash", "cod_material", "por_comprador * compradores AS nota"))
+
+    candidates = stack([*offers, bought.withColumn("comprado", F.lit(True))]).groupBy("cpf_hash", "cod_material")
+    scored = candidates.agg(F.max("nota").alias("nota"), F.count("comprado").alias("comprado")).where("comprado = 0")
+    best = top_per_group(scored, ["cpf_hash"], [F.desc("nota"), "cod_material"], count, "posicao")
+    return best.select("cpf_hash", "posicao", "cod_material", "nota")

@@ -14,17 +14,12 @@ AXES = tuple(f"_{name}" for name in MEASURES)
 
 # K-means can settle in a poor optimum, for instance around an outlier, so the best of several starts is kept.
 STARTS = 4
-# Training merges the customers of a grid cell, a tenth of a standard deviation wide, into their mean...
-CELL_WIDTH = 0.1
-# ...unless so few cells are filled that the points themselves are needed.
-MIN_CELLS = 500
 
 
 def with_segments(measures: DataFrame, segments: int) -> DataFrame:
     """Add ``segmento``: k-means on the standardised logarithms of the measures, numbered by rising spend.
 
-    The iterations run over weighted grid cells, whose number does not grow with the customers. Every
-    customer is then assigned to the nearest centre.
+    Customers at the same point are trained on once, with their number as the weight.
     """
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
     moments = {name: F.array(F.avg(value), F.stddev_pop(value)) for name, value in logs.items()}
@@ -35,14 +30,13 @@ def with_segments(measures: DataFrame, segments: int) -> DataFrame:
         axes[axis] = (logs[name] - mean) / deviation if deviation else F.lit(0.0)
     points = customers.withColumns(axes)
 
-    cells, count = _weighted_means(points, [F.floor(F.col(axis) / CELL_WIDTH) for axis in AXES])
-    if count < MIN_CELLS:
-        cells, count = _weighted_means(points, list(AXES))
+    distinct, found = materialize_observing(points.groupBy(*AXES).agg(F.count("*").alias("weight")), count=F.count("*"))
+    count = found["count"]
     if count < 2:
         return customers.withColumn("segmento", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(AXES), outputCol="features")
-    starts = (partial(_fit, assembler.transform(cells), min(segments, count), seed) for seed in range(STARTS))
+    starts = (partial(_fit, assembler.transform(distinct), min(segments, count), seed) for seed in range(STARTS))
     model = min(run_concurrently(measures.sparkSession, starts), key=lambda fitted: fitted.summary.trainingCost)
     centres = model.clusterCenters()
     by_spend = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster][::-1]))
@@ -50,13 +44,5 @@ def with_segments(measures: DataFrame, segments: int) -> DataFrame:
     return model.transform(assembler.transform(points)).select(*measures.columns, segment.alias("segmento"))
 
 
-def _weighted_means(points: DataFrame, cell: list) -> tuple[DataFrame, int]:
-    means = points.groupBy(F.struct(*cell).alias("cell")).agg(
-        F.count("*").alias("weight"), *(F.avg(axis).alias(axis) for axis in AXES)
-    )
-    cells, found = materialize_observing(means.drop("cell"), count=F.count("*"))
-    return cells, found["count"]
-
-
-def _fit(cells: DataFrame, segments: int, seed: int) -> KMeansModel:
-    return KMeans(k=segments, weightCol="weight", seed=seed, initSteps=segments, maxIter=60, tol=5e-3).fit(cells)
+def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
+    return KMeans(k=segments, weightCol="weight", seed=seed, initSteps=segments, maxIter=60, tol=5e-3).fit(points)

@@ -16,7 +16,7 @@ from balcao.learning import queries
 from balcao.learning.cancellation import cancellation_risk
 from balcao.learning.forecast import forecast_by_brand
 from balcao.learning.inactivity import inactivity_risk
-from balcao.learning.recommendations import recommend
+from balcao.learning.recommendations import LEVEL_WEIGHTS, LEVELS, recommend
 from balcao.learning.segments import with_segments
 from balcao.model.queries import cleaned_sales
 from balcao.model.rules import valid_sales
@@ -123,11 +123,19 @@ def test_the_forecast_against_last_years_mean(spark, scale, allowed):
 
 
 def test_a_new_brand_is_forecast_at_its_own_short_mean(spark):
-    rows = [item(dt_venda="2023-11-21", vlr_venda_pago=730), item(dt_venda="2023-12-01"), item(marca_ind="NOVA")]
+    rows = [item(dt_venda=f"2023-11-{day}", vlr_venda_pago=73) for day in range(21, 31)]
+    rows += [item(dt_venda="2023-12-01"), item(marca_ind="NOVA")]
     forecast = forecast_by_brand(trusted_frame(spark, rows), Period.day(date(2023, 12, 1)))
     assert tuples(forecast) == [("MARCA-1", date(2023, 12, 1), 10, 2, 73)]
 
 
+def test_a_four_year_old_sale_affects_the_forecast(spark):
+    steady = [item(dt_venda=day.date(), vlr_venda_pago=100) for day in pd.date_range("2019-11-01", "2023-11-30")]
+    peak, day = item(dt_venda="2019-12-01", vlr_venda_pago=10_000), Period.day(date(2023, 12, 1))
+    usual, raised = (forecast_by_brand(trusted_frame(spark, rows), day).first() for rows in (steady, [*steady, peak]))
+    assert usual.previsao == 100 < raised.previsao
+
+
 def purchases(sales) -> dict[str, set[str]]:
     bought = defaultdict(set)
     for customer, sku in tuples(valid_sales(sales, "cpf_hash", "cod_material").select("cpf_hash", "cod_material")):
@@ -161,6 +169,25 @@ def test_recommendations_hit_more_often_than_best_sellers(spark):
     assert hits > popular_hits
 
 
+def test_recommendations_are_the_exact_top_of_a_model_of_every_item_of_a_large_order(spark):
+    def described(n: int) -> dict:
+        return {"cod_material_pai": f"PAI-{n // 4}", "marca_ind": f"MARCA-{n // 24}", "categoria_final_nivel1": None}
+
+    bought = {"bulk": set(range(0, 96, 2)), **{f"c{n}": {n, n * n % 96, n // 9} for n in range(96)}}
+    rows = [item(cpf_hash=who, cod_material=f"{n:02}", **described(n)) for who, owned in bought.items() for n in owned]
+    buyers, expected = Counter(n for owned in bought.values() for n in owned), []
+    for who, owned in bought.items():
+        chances = Counter()
+        for earlier in owned:
+            for level, weight in zip(LEVELS, LEVEL_WEIGHTS, strict=True):
+                group = [n for n in buyers if all(described(n)[name] == described(earlier)[name] for name in level)]
+                everyone = sum(buyers[n] for n in group)
+                chances.update({n: weight * buyers[n] / everyone / len(owned) for n in group if n not in owned})
+        expected += [(who, place, chance) for place, (_, chance) in enumerate(chances.most_common(5), start=1)]
+    found = tuples(recommend(trusted_frame(spark, rows), 5), "cpf_hash", "posicao", "nota")
+    assert found == [(who, place, pytest.approx(chance)) for who, place, chance in sorted(expected)]
+
+
 def test_customers_who_own_nearly_everything_get_what_is_left(spark, awkward_dir, either_scale):
     sales = cleaned_sales(spark, awkward_dir)
     offered = checked_offers(recommend(sales, 5), purchases(sales))
