@@ -36,13 +36,13 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 1) ->
     """The exact quotient of two amounts or counts to two decimals, halves away from zero.
 
     Null for a zero divisor. Both double and decimal division approximate before the result is cut
-    to cents, which tips near-ties the wrong way. Integer division to thousandths only truncates,
-    and the third decimal alone decides the direction.
+    to cents, which tips near-ties the wrong way. Dividing without the remainder gives whole thousandths
+    exactly, and the third decimal alone decides the direction.
     """
-    divisor = as_column(denominator).cast(TOTAL)
+    divisor = F.nullif(as_column(denominator).cast(TOTAL), F.lit(0))
     scaled = as_column(numerator).cast(TOTAL) * (1000 * scale)
-    thousandths = F.when(divisor != 0, F.call_function("div", scaled, divisor))
-    return F.round(thousandths, -1) / 1000
+    thousandths = (scaled - scaled % divisor) / divisor
+    return F.round(thousandths, -1).cast("double") / 1000
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:

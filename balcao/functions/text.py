@@ -1,6 +1,7 @@
 """Text normalisation."""
 
 import string
+import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -45,5 +46,14 @@ def search_words(text: ColumnOrName) -> Column:
     def decompose(values: pd.Series) -> pd.Series:
         return values.astype("string").str.normalize("NFD")
 
-    plain = F.lower(F.regexp_replace(decompose(text), r"\p{M}", ""))
+    return _plain_words(decompose(text))
+
+
+def search_terms(search: str) -> Column:
+    """:func:`search_words` of a constant, which is worked out once and not for every row."""
+    return _plain_words(F.lit(unicodedata.normalize("NFD", search)))
+
+
+def _plain_words(decomposed: Column) -> Column:
+    plain = F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), 0)

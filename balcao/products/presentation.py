@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.numeric import as_total, percent, total
-from balcao.functions.text import search_words
+from balcao.functions.text import search_terms, search_words
 from balcao.model.rules import COMBO, INDIVIDUAL, is_combo, valid_sales
 from balcao.operators.joins import LookupTable
 
@@ -42,7 +42,7 @@ def winning_presentation(trusted: DataFrame, cycle: str) -> DataFrame:
 
 def find_products(catalogue: DataFrame, search: str) -> DataFrame:
     """The products whose name holds every word of ``search``, whatever the order, case and accents."""
-    missing_words = F.array_except(search_words(F.lit(search)), search_words("nome_produto"))
+    missing_words = F.array_except(search_terms(search), search_words("nome_produto"))
     return catalogue.where(F.array_size(missing_words) == 0)
 
 

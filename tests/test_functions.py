@@ -42,6 +42,10 @@ def test_search_words_ignore_case_accents_and_punctuation(spark):
     assert evaluate(spark, search_words("x"), "string", names) == [["locao", "nevoa", "50ml"], ["nevoa"], [], None]
 
 
+def test_a_huge_ratio_does_not_wrap_around(spark):
+    assert evaluate(spark, percent("x", F.lit(Decimal("0.01"))), AMOUNT, [10**12, -(10**15)]) == [1e16, -1e19]
+
+
 def test_ratios_are_exact_also_next_to_a_tie(spark):
     chance = random.Random(1)
     cents = [(201, 200), (-535, 200), (535, -200), (1, 0), (0, -5), (10**15 - 1, 2 * 10**17), (10**15, 2 * 10**17)]
