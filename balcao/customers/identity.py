@@ -9,6 +9,7 @@ from balcao.model.rules import having
 from balcao.operators.components import connected_components, links_through
 from balcao.operators.frames import stack
 from balcao.operators.joins import LookupTable, lookup
+from balcao.session import materialize
 
 
 def identities(raw_sales: DataFrame) -> DataFrame:
@@ -19,6 +20,7 @@ def identities(raw_sales: DataFrame) -> DataFrame:
     """
     token = F.sha2(F.concat(F.lit(secrets.token_hex()), F.col("cpf_consumidor_full").cast("string")), 256)
     known = having(raw_sales, "cpf_hash").select("cpf_hash", "cod_pedido", token.alias("documento"))
+    known = materialize(known.distinct())
     links = stack(links_through(known, "cpf_hash", shared) for shared in ("documento", "cod_pedido"))
     roots = LookupTable(connected_components(links).withColumnRenamed("node", "cpf_hash"), ["cpf_hash"])
 

@@ -15,18 +15,18 @@ ORDER_MARKER = "quantidade_pedidos"
 
 
 def sales_fact(trusted: DataFrame) -> DataFrame:
-    """One fact row per trusted row. Marking comes first, which keeps the hashed keys out of its shuffle."""
-    return fact_rows(with_order_marker(trusted))
+    """One fact row per trusted row. Marking comes last, so that only the fact's own columns are shuffled."""
+    marked = with_order_marker(fact_rows(trusted))
+    return marked.selectExpr(*FACT.columns)
 
 
 def with_order_marker(items: DataFrame) -> DataFrame:
     """Mark one item of each order, so that summing the marks counts orders.
 
-    The mark goes to the order's smallest SKU. The other columns settle ties, so a rebuild marks the
+    The mark goes to the order's smallest SKU. A hash of the row settles ties, so a rebuild marks the
     same row.
     """
-    ties = [name for name in items.columns if name not in ITEM_KEY]
-    return mark_first_row(items, ["cod_pedido"], ["cod_material", *ties], ORDER_MARKER)
+    return mark_first_row(items, ["cod_pedido"], ["cod_material", F.xxhash64(*items.columns)], ORDER_MARKER)
 
 
 def fact_rows(trusted: DataFrame) -> DataFrame:

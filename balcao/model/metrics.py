@@ -44,6 +44,9 @@ RATIOS = {
 }
 METRICS = (*SUMS, ITEM_COUNT, *DISTINCT_COUNTS, *RATIOS)
 
+_ITEMS = "quantidade_itens"
+_FLAGS = tuple(count.flag for count in DISTINCT_COUNTS.values() if count.flag)
+
 
 def base_metrics(metrics: Collection[str], ratios: Mapping[str, Ratio] = RATIOS) -> set[str]:
     """The metrics themselves, with each ratio replaced by its two parts."""
@@ -71,10 +74,19 @@ def sales_metrics(items: DataFrame, by: Sequence[str], metrics: Sequence[str]) -
         totals = _totals_by_member(items, by, members)
     else:
         sums = [total(column).alias(name) for name, column in SUMS.items()]
-        totals = items.groupBy(*by).agg(*sums, F.count("*").alias(ITEM_COUNT))
+        totals = items.groupBy(*by).agg(*sums, tally(_ITEMS).alias(ITEM_COUNT))
     return totals.select(*by, *(RATIOS[name].column().alias(name) if name in RATIOS else name for name in metrics))
 
 
+def condensed(items: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Fact rows merged into one for each combination of ``keep``, for use before rows are copied to many groups.
+
+    :func:`sales_metrics` takes the result like the items themselves, for any groups and counted ids within ``keep``.
+    """
+    sums = (F.sum(name).alias(name) for name in (*SUMS.values(), _ITEMS))
+    return items.groupBy(*keep).agg(*sums, *(F.max(name).alias(name) for name in _FLAGS))
+
+
 def metrics_by_label(star: Star, labels: Sequence[str], metrics: Sequence[str]) -> DataFrame:
     """The metrics of all the star's items per combination of dimension labels."""
     return sales_metrics(star.items(*labels), labels, metrics)
@@ -84,11 +96,10 @@ def _totals_by_member(items: DataFrame, by: Sequence[str], members: list[str]) -
     """All sums, and the distinct counts of ``members``. The optimiser prunes those that go unused."""
     copies = items.select("*", F.posexplode(F.array(*members)).alias("_copy", "_member"))
     first_copy = F.col("_copy") == 0
-    flags = [count.flag for count in DISTINCT_COUNTS.values() if count.flag]
     per_member = copies.groupBy(*by, "_copy", "_member").agg(
         *(F.sum(F.when(first_copy, F.col(column))).alias(name) for name, column in SUMS.items()),
-        F.count_if(first_copy).alias(ITEM_COUNT),
-        *(F.max(name).alias(name) for name in flags),
+        tally(_ITEMS, first_copy).alias(ITEM_COUNT),
+        *(F.max(name).alias(name) for name in _FLAGS),
     )
 
     def counted(count: DistinctCount) -> Column:

@@ -17,8 +17,8 @@ def exact_cube(
     ``level`` has a bit set for each field left out, the first field being the highest bit.
 
     For four fields and two distinct counts, Spark's own cube shuffles 48 copies of every row. Here sums
-    are rolled up from the finest cells, and each counted value is shuffled once with the set of its
-    cells, which is no larger than the result. It then adds 1 to every subtotal that they reach.
+    are rolled up from the finest cells, and each counted value is reduced to its distinct cells before it
+    is copied to their subtotals. Both steps are keyed by value and cell, so no value's rows are gathered.
     Subtotals go by 64-bit codes meanwhile; should two ever share one, the job fails and does not miscount.
     """
     hashes = ", ".join(f"xxhash64({position}, {field})" for position, field in enumerate(fields))
@@ -33,12 +33,17 @@ def exact_cube(
         .agg(*(F.sum(name).alias(name) for name in sums))
     )
 
+    parts = [f"_part{position}" for position in range(len(fields))]
     counts = (
-        rows.select(cell.alias("_cell"), F.posexplode(F.array(*distinct.values())).alias("_kind", "_member"))
+        rows.select(
+            *(cell[position].alias(part) for position, part in enumerate(parts)),
+            F.posexplode(F.array(*distinct.values())).alias("_kind", "_member"),
+        )
         .where(F.col("_member").isNotNull())
-        .groupBy("_member", "_kind")
-        .agg(F.collect_set("_cell").alias("_cells"))
-        .selectExpr("_kind", f"explode(array_distinct(flatten(transform(_cells, _cell -> {codes})))) AS _code")
+        .distinct()
+        .withColumn("_cell", F.array(*parts))
+        .selectExpr("_member", "_kind", f"explode({codes}) AS _code")
+        .distinct()
         .groupBy("_code", "_kind")
         .count()
     )

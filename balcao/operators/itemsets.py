@@ -46,30 +46,25 @@ def frequent_itemsets(members: DataFrame, min_baskets: int, max_size: int) -> Da
 
     ``baskets`` counts those, and ``flagged`` the ones in which the boolean ``flag`` of ``members`` holds
     for the whole set. Sets grow by one item per level, and only along candidates whose parts were
-    frequent a level before (Apriori), so the subsets of a basket are never enumerated. A basket keeps
-    only frequent items, of which there are at most ``len(members) / min_baskets``.
+    frequent a level before (Apriori), so the subsets of a basket are never enumerated. Each level keeps one
+    row per basket and frequent set, and extends it by a join on basket and item: no row holds a whole basket.
     """
     pairs = materialize(frequent_pairs(members, min_baskets))
     # Growing each set from its rarest item on leaves best sellers with nothing to try.
     rare_first = F.when(F.col("baskets_a") <= F.col("baskets_b"), F.array("a", "b")).otherwise(F.array("b", "a"))
     candidates = pairs.select(rare_first.alias("items"))
     paired = lookup(members, candidates.select(F.explode("items").alias("item")).distinct(), ["item"], "left_semi")
-    baskets = paired.groupBy("basket").agg(
-        F.collect_list("item").alias("contents"),
-        F.collect_list(F.when(F.col("flag"), F.col("item"))).alias("flagged_contents"),
-    )
-    found = materialize(baskets.where(F.array_size("contents") > 1).drop("basket"))
-    found = found.withColumn("item", F.explode("contents")).withColumn("items", F.array("item")).drop("item")
-    all_flagged = F.array_size(F.array_except("items", "flagged_contents")) == 0
+    found = paired.select("basket", F.array("item").alias("items"), F.col("flag").alias("all_flagged"))
     levels = []
     for size in range(2, max_size + 1):
         steps = LookupTable(candidates.withColumn("start", F.slice("items", 1, size - 1)), ["start"])
         if levels and steps.is_empty:
             break
-        tried = steps.attach(found.withColumnRenamed("items", "start"), "inner").drop("start")
-        found = tried.where(F.array_contains("contents", F.element_at("items", -1)))
-        counts = found.groupBy("items").agg(F.count("*").alias("baskets"), F.count_if(all_flagged).alias("flagged"))
-        levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
+        tried = steps.attach(found.withColumnRenamed("items", "start"), "inner")
+        grown = tried.withColumn("item", F.element_at("items", -1)).join(paired, ["basket", "item"])
+        found = materialize(grown.selectExpr("basket", "items", "all_flagged AND flag AS all_flagged"))
+        counts = found.groupBy("items").agg(F.count("*").alias("baskets"), F.count_if("all_flagged").alias("flagged"))
+        levels.append(counts.where(F.col("baskets") >= min_baskets))
         candidates = _longer_candidates(levels[-1], size)
     return stack(levels).withColumn("items", F.sort_array("items"))
 
@@ -78,7 +73,7 @@ def _longer_candidates(frequent: DataFrame, size: int) -> DataFrame:
     """Sets one item longer that are frequent both without their first and without their last item."""
     heads = frequent.select(F.slice("items", 1, 1).alias("head"), F.slice("items", 2, size - 1).alias("overlap"))
     tails = frequent.select("items", F.slice("items", 1, size - 1).alias("overlap"))
-    return heads.join(tails, "overlap").select(F.concat("head", "items").alias("items"))
+    return lookup(heads, tails, ["overlap"], "inner").select(F.concat("head", "items").alias("items"))
 
 
 def _count_with_large(small_pairs: DataFrame, large: DataFrame, min_baskets: int, block_size: int) -> DataFrame:
@@ -95,7 +90,7 @@ def _count_with_large(small_pairs: DataFrame, large: DataFrame, min_baskets: int
     met = materialize(_count(stack([small_pairs, _pairs_within(blocks), _pairs_across(blocks)])))
 
     probes = stack(
-        met.join(resting.select(F.col("item").alias(side), "basket"), side).select(
+        lookup(met, resting.select(F.col("item").alias(side), "basket"), [side], "inner").select(
             "a", "b", "basket", F.col(other).alias("item")
         )
         for side, other in ("ab", "ba")

@@ -47,7 +47,7 @@ def top_per_group(
     return rows.withColumn(position, number).where(F.col(position) <= limit)
 
 
-def mark_first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], marker: str) -> DataFrame:
+def mark_first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], marker: str) -> DataFrame:
     """Add a column that is 1 on exactly one row per key, a smallest one by ``order`` (null first).
 
     Ordinary keys go through a window. The rows of hot keys, which may all be copies of each other,

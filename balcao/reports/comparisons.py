@@ -10,11 +10,12 @@ from balcao.functions.numeric import as_total, percent_change, ratio, tally, tot
 from balcao.functions.periods import PERIOD_FLAGS, Period, add_months
 from balcao.functions.text import matches_fully
 from balcao.model.channels import CHANNEL_GROUPS
-from balcao.model.metrics import RATIOS, sales_metrics
+from balcao.model.metrics import RATIOS, condensed, counted_members, sales_metrics
 from balcao.model.rules import valid_sales
 from balcao.model.star import Star
 from balcao.operators.frames import literal_column, stack
 from balcao.operators.series import cumulative, date_spine, fill_missing_days, periods_back, rows_back
+from balcao.sources.tables import CALENDAR
 
 # A cycle code is a year and a two-digit number, so the same cycle a year before is 100 less.
 CYCLE_FORM = "[0-9]{6}"
@@ -46,9 +47,12 @@ def scorecard(star: Star) -> DataFrame:
     """Headline figures for each flagged period and channel group, with exact order and customer counts."""
     keys = ["periodo", "canal_agrupado"]
     counts = ["pedidos", "clientes_distintos", "pedidos_validos", "pedidos_cancelados"]
-    flagged = F.array(*(F.when(F.col(name) == 1, name) for name in PERIOD_FLAGS))
-    items = star.items("canal_agrupado", *PERIOD_FLAGS).withColumn("periodo", F.explode(flagged))
-    figures = sales_metrics(items.where(F.col("periodo").isNotNull()), keys, ["faturamento", *counts])
+    flagged = F.array_compact(F.array(*(F.when(F.col(name) == 1, name) for name in PERIOD_FLAGS)))
+    days = star.dimension(CALENDAR).where(F.greatest(*PERIOD_FLAGS) == 1)
+    span = Period(*days.agg(F.min("dt_venda"), F.max("dt_venda")).first())
+    items = star.where(span.holds("dt_venda")).items("canal_agrupado", *PERIOD_FLAGS)
+    orders = condensed(items, ["canal_agrupado", *PERIOD_FLAGS, *counted_members(counts)])
+    figures = sales_metrics(orders.withColumn("periodo", F.explode(flagged)), keys, ["faturamento", *counts])
     every_period = literal_column(star.fact.sparkSession, "periodo", PERIOD_FLAGS)
     grid = every_period.withColumn("canal_agrupado", F.explode(F.lit(list(CHANNEL_GROUPS))))
     filled = grid.join(figures, keys, "left").fillna(0, counts).withColumn("faturamento", as_total("faturamento"))

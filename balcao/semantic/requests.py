@@ -1,15 +1,15 @@
-"""Answering a whole table of metric requests in one pass over the fact."""
+"""Answering a whole table of metric requests at once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from balcao.functions.columns import choose
 from balcao.functions.periods import PERIOD_FLAGS
 from balcao.marts.daily import DAILY_LABELS, DAILY_METRICS
-from balcao.model.metrics import counted_members, sales_metrics
+from balcao.model.metrics import condensed, counted_members, sales_metrics
 from balcao.model.star import Star
 from balcao.operators.frames import stack
-from balcao.operators.joins import join_null_safe, lookup
+from balcao.operators.joins import LookupTable, join_null_safe
 
 # What a request may group and filter by.
 REQUEST_FIELDS = ("ano_mes", "des_ciclo", *DAILY_LABELS)
@@ -48,19 +48,39 @@ def _is_allowed() -> Column:
 
 
 def _items_by_slice(star: Star, accepted: DataFrame) -> DataFrame:
-    """Each order item once for every slice that it falls in, with its group there."""
+    """Condensed order items once for every slice that they fall in, with their group there.
+
+    Slices that only add up get one row per combination of labels; only those that count orders or customers get
+    rows with these ids. A row is copied just for the filter fields in use, and just for the periods that it is in.
+    """
     members = counted_members(DAILY_METRICS)
     wanted = {
         member: F.col("metrica").isin([name for name in DAILY_METRICS if member in counted_members([name])])
         for member in members
     }
     slices = accepted.groupBy(*_SLICE).agg(*(F.bool_or(wanted[member]).alias(f"conta_{member}") for member in members))
-    filters = ", ".join(f"'{name}', {name}" for name in REQUEST_FIELDS)
-    passed_filters = f"stack({len(REQUEST_FIELDS) + 1}, {filters}, NULL, NULL) AS (filtro_campo, filtro_valor)"
-    items = star.items(*REQUEST_FIELDS, *PERIOD_FLAGS).selectExpr("*", passed_filters)
-    matched = lookup(items, slices, ["filtro_campo", "filtro_valor"], "inner", null_safe=True)
-    in_period = F.col("periodo").isNull() | (choose("periodo", {name: name for name in PERIOD_FLAGS}) == 1)
+    slices = slices.withColumn("conta", F.greatest(*(f"conta_{member}" for member in members)))
+    slices = LookupTable(slices, ["conta", "filtro_campo", "filtro_valor", "periodo"], null_safe=True)
+    # These hold allowed names only, so there are at most 2 * 9 * 10 of them.
+    shapes = slices.table.select("conta", "filtro_campo", "periodo").distinct().collect()
+
+    labels = [*REQUEST_FIELDS, *PERIOD_FLAGS]
+    items = star.items(*labels)
+    keyed = stack(
+        _with_slice_keys(rows, [shape for shape in shapes if shape.conta == counting])
+        for counting, rows in ((True, items), (False, condensed(items, labels)))
+    )
     # Without ids that none of its requests counts, a slice's items collapse before the shuffle.
     needed_ids = {member: F.when(F.col(f"conta_{member}"), F.col(member)) for member in members}
     group = choose("agrupar_por", {name: name for name in REQUEST_FIELDS})
-    return matched.where(in_period).withColumns({**needed_ids, "grupo": group})
+    return slices.attach(keyed, "inner").withColumns({**needed_ids, "grupo": group})
+
+
+def _with_slice_keys(rows: DataFrame, shapes: list[Row]) -> DataFrame:
+    """Each row once for every shape of slice whose period it is in, with the keys that join it to such slices."""
+    keys = [F.lit(None).cast("struct<conta: boolean, filtro_campo: string, periodo: string>")]
+    for shape in shapes:
+        key = F.struct(*(F.lit(value).alias(name) for name, value in shape.asDict().items()))
+        keys.append(F.when(F.col(shape.periodo) == 1, key) if shape.periodo else key)
+    keyed = rows.select("*", F.inline(F.array_compact(F.array(*keys))))
+    return keyed.withColumn("filtro_valor", choose("filtro_campo", {name: name for name in REQUEST_FIELDS}))

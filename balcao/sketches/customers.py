@@ -4,11 +4,12 @@ A theta sketch keeps the smallest hashes of a set, so it depends on the set alon
 or partitioning. It is exact until it is full, and it can be intersected as well as merged.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.numeric import tally
 from balcao.model.rules import having, valid_sales
+from balcao.operators.ranking import running_totals
 from balcao.session import materialize
 from balcao.sketches.merging import merge_branch
 
@@ -49,9 +50,10 @@ def customers_shared_by_brands(trusted: DataFrame) -> DataFrame:
         .agg(_merged_sketch().alias("esboco"))
     )
     sketches = materialize(sketches.withColumn("clientes", F.theta_sketch_estimate("esboco")))
-    later = Window.orderBy("marca").rowsBetween(1, Window.unboundedFollowing)
-    partners = sketches.select(F.col("marca").alias("marca_a"), F.collect_list("marca").over(later).alias("seguintes"))
-    pairs = partners.select("marca_a", F.explode("seguintes").alias("marca_b"))
+    places = running_totals(sketches.select("marca"), [], ["marca"], {"place": F.lit(1)})
+    later = F.explode(F.sequence(F.col("running_place") + 1, "group_place")).alias("running_place")
+    partners = places.where("running_place < group_place").select(F.col("marca").alias("marca_a"), later)
+    pairs = partners.join(places.selectExpr("running_place", "marca AS marca_b"), "running_place")
     for side in "ab":
         pairs = pairs.join(sketches.toDF(*(f"{name}_{side}" for name in sketches.columns)), f"marca_{side}")
     shared = F.theta_sketch_estimate(F.theta_intersection("esboco_a", "esboco_b"))
