@@ -1,13 +1,15 @@
-"""The media mart: what each channel cost and what it brought in."""
+"""The media mart: what each channel and campaign cost and what it brought in."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from balcao.functions.dates import year_month
-from balcao.functions.numeric import ratio, total
+from balcao.functions.numeric import ratio, safe_divide, total
 from balcao.model.channels import channel_label
-from balcao.model.rules import having
+from balcao.model.rules import having, valid_sales
 from balcao.model.trusted import text_treatments
 from balcao.operators.frames import stack
+from balcao.operators.joins import lookup
 
 
 def media_mart(sales: DataFrame, costs: DataFrame) -> DataFrame:
@@ -17,13 +19,7 @@ def media_mart(sales: DataFrame, costs: DataFrame) -> DataFrame:
     labelled by the same rule as sales, and a re-exported cost entry counts once.
     """
     keys = ("ano_mes", "canal_semantico")
-    entries = (
-        having(costs, "dt_custo")
-        .withColumn("des_midia_canal", text_treatments()["des_midia_canal"])
-        .withColumns({"ano_mes": year_month("dt_custo"), "canal_semantico": channel_label()})
-        .select("id_custo", *keys, "vlr_investimento")
-        .distinct()
-    )
+    entries = _cost_entries(costs).withColumn("ano_mes", year_month("dt_custo"))
     revenue = having(sales, "ano_mes").select(*keys, "faturamento")
     totals = (
         stack([entries, revenue])
@@ -31,3 +27,34 @@ def media_mart(sales: DataFrame, costs: DataFrame) -> DataFrame:
         .agg(total("vlr_investimento").alias("investimento"), total("faturamento").alias("receita_atribuida"))
     )
     return totals.withColumn("roi", ratio("receita_atribuida", "investimento"))
+
+
+def campaign_returns(trusted: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each campaign's investment, the revenue that its traffic brought, the part with a coupon, and the return.
+
+    The revenue of a day and channel label is shared among the campaigns that spent there, in proportion to their
+    spend after credits. Revenue where nobody spent goes to no campaign.
+    """
+    cell = ["dia", "canal_semantico"]
+    spends = _cost_entries(costs).groupBy("cod_campanha", F.col("dt_custo").alias("dia"), "canal_semantico")
+    spends = spends.agg(total("vlr_investimento").alias("gasto"))
+    sales = valid_sales(trusted).select(
+        F.col("dt_venda").alias("dia"), channel_label().alias("canal_semantico"), "des_cupom", "vlr_venda_pago"
+    )
+    paying = F.col("gasto") > 0
+    cells = stack([sales, spends]).groupBy(*cell)
+    cells = cells.agg(
+        total("gasto", paying).alias("gasto_da_celula"),
+        total("vlr_venda_pago").alias("receita_atribuida"),
+        total("vlr_venda_pago", F.col("des_cupom").isNotNull()).alias("receita_com_cupom"),
+    )
+    share = F.when(paying, safe_divide("gasto", "gasto_da_celula")).otherwise(0.0)
+    shared = (F.sum(share * F.col(name)).alias(name) for name in ("receita_atribuida", "receita_com_cupom"))
+    campaigns = lookup(spends, cells, cell).groupBy("cod_campanha").agg(total("gasto").alias("investimento"), *shared)
+    return campaigns.withColumn("roi", safe_divide("receita_atribuida", "investimento"))
+
+
+def _cost_entries(costs: DataFrame) -> DataFrame:
+    cleaned = having(costs, "dt_custo").withColumn("des_midia_canal", text_treatments()["des_midia_canal"])
+    label = channel_label().alias("canal_semantico")
+    return cleaned.select("id_custo", "dt_custo", "cod_campanha", label, "vlr_investimento").distinct()

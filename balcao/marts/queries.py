@@ -8,11 +8,11 @@ from balcao.defaults import LOAD_DATE
 from balcao.marts.coupon import coupon_mart
 from balcao.marts.customer import customer_mart
 from balcao.marts.daily import daily_mart
-from balcao.marts.media import media_mart
+from balcao.marts.media import campaign_returns, media_mart
 from balcao.marts.monthly import monthly_mart
 from balcao.marts.product import product_mart
 from balcao.model.metrics import metrics_by_label
-from balcao.model.queries import as_stored, sales_star
+from balcao.model.queries import as_stored, cleaned_sales, sales_star
 from balcao.sources import raw
 from balcao.sources.tables import DAILY_MART
 
@@ -51,3 +51,8 @@ def mart_valores_midia(spark: SparkSession, data_dir: str, run_date: date = LOAD
     """Media investment, attributed revenue and return per channel label and month."""
     sales = metrics_by_label(sales_star(spark, data_dir, run_date), ["ano_mes", "canal_semantico"], ["faturamento"])
     return media_mart(sales, raw.MEDIA_COSTS.load(spark, data_dir))
+
+
+def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign's investment and its share of the revenue of the days and channels that it paid for."""
+    return campaign_returns(cleaned_sales(spark, data_dir), raw.MEDIA_COSTS.load(spark, data_dir))
