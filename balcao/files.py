@@ -20,6 +20,15 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def names(self) -> list[str]:
+        """What the folder holds, without looking into subfolders; nothing if it does not exist."""
+        if not self.exists():
+            return []
+        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._path.suffix(f"/{name}"))
+
     def read_bytes(self) -> bytes:
         """The file's content, or nothing if a crash left it at odds with its checksum."""
         stream = self._files.open(self._path)
@@ -41,10 +50,10 @@ class Location:
 
 
 class ScratchFolder(Location):
-    """A new folder in the shared scratch space: the only kind of path that this library deletes."""
+    """A new folder under ``parent`` or in the shared scratch space: the only kind of path that this library deletes."""
 
-    def __init__(self, spark: SparkSession, label: str):
-        super().__init__(spark, scratch_path(spark, label))
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        super().__init__(spark, scratch_path(spark, label, parent))
 
     def discard(self) -> None:
         self._files.delete(self._path, True)

@@ -17,8 +17,6 @@ HOT_KEY_ROWS = 25_000
 # Only so many of the heaviest keys are spread; any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
-# A Bloom filter with so many keys in each 64-bit word lets about 4% of other keys pass.
-_KEYS_PER_WORD = 8
 _SALTS_PER_TASK = 4
 _FIELD_BYTES = 16
 
@@ -61,10 +59,14 @@ class LookupTable:
     def is_empty(self) -> bool:
         return self.row_count == 0
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.size_in_bytes <= _broadcast_limit(self.table.sparkSession)
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
         self._check_key_types(rows)
-        if self.size_in_bytes <= _broadcast_limit(rows.sparkSession):
+        if self.fits_broadcast:
             return self._join(rows, F.broadcast(self.table), self.keys, how)
         # The hint keeps the optimiser from broadcasting after all on an estimate that is too low.
         is_hot = hot_key_test(rows, self.keys)
@@ -78,23 +80,6 @@ class LookupTable:
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return self._join(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def search(self, rows: DataFrame) -> DataFrame:
-        """An inner join for when few of the rows will match, such as a day's changes against history.
-
-        If the table is too large to broadcast but a Bloom filter of its keys is not, that filter drops
-        nearly all other rows in the scan, and only the rest are shuffled.
-        """
-        self._check_key_types(rows)
-        words = self.row_count // _KEYS_PER_WORD + 1
-        if 2 * _FIELD_BYTES * words <= _broadcast_limit(rows.sparkSession) < self.size_in_bytes:
-            digest = f"xxhash64({', '.join(self.keys)})"
-            word = F.expr(f"shiftrightunsigned({digest}, 18) % {words}")
-            bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (0, 6, 12)))
-            bloom = self.table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-            probed = rows.withColumn("_word", word).join(F.broadcast(bloom), "_word")
-            rows = materialize(probed.where(F.col("_bits").bitwiseAND(bits) == bits).drop("_word", "_bits"))
-        return self.attach(rows, "inner")
-
     def _check_key_types(self, rows: DataFrame) -> None:
         row_types, table_types = dict(rows.dtypes), dict(self.table.dtypes)
         if any(row_types[key] != table_types[key] for key in self.keys):
@@ -108,11 +93,6 @@ def lookup(
     return LookupTable(table, keys, null_safe).attach(rows, how)
 
 
-def search(rows: DataFrame, table: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """The few of many ``rows`` that match ``table``, joined to it; see :meth:`LookupTable.search`."""
-    return LookupTable(table, keys, null_safe).search(rows)
-
-
 def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
     """Left-join several tables, each given with its keys, computing them side by side.
 

@@ -1,8 +1,9 @@
 """Upserts for tables that have no MERGE statement.
 
-An upsert has two phases. :func:`plan_changes` reads only the target's keys and compared columns and
-yields the few source rows that change something. :func:`apply_changes` joins just those to the
-target's full rows, so a caller can confine it to the partitions that the plan names.
+An upsert reads less of the target in each of three phases. :func:`locate` scans one key column and finds
+the partitions that can hold a match. :func:`plan_changes` reads the keys and compared columns of those and
+yields the few source rows that change something. :func:`apply_changes` joins just these to the full rows of
+the partitions that the plan names.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from balcao.operators.frames import stack
-from balcao.operators.joins import lookup, search
+from balcao.operators.frames import distinct_elements, stack
+from balcao.operators.joins import LookupTable, lookup
 from balcao.session import materialize
 
 ACTION = "acao"
@@ -70,26 +71,31 @@ def screen_source(source: DataFrame, keys: Sequence[str], agree_on: Sequence[str
     return ScreenedSource(per_key.where("_agrees").drop("_agrees"), rejected)
 
 
-def within_range_of(target: DataFrame, source: DataFrame, column: str) -> DataFrame:
-    """The target rows that could match the source, judging by its smallest and greatest ``column``.
+def locate(target: DataFrame, source: DataFrame, key: str, partition_by: str) -> list:
+    """The partitions of ``target`` that hold any of the source's values of ``key``, in one scan of that column.
 
-    Codes and ids tend to rise over time and files are sorted by them, so this lets a scan skip most
-    of the history by its statistics without assuming anything about the data.
+    If the values are too many to broadcast, both sides meet in an aggregate, which sends on one row for each
+    value and task however many rows have it.
     """
-    least, most = source.agg(F.min(column), F.max(column)).first()
-    return target.where(F.col(column).between(least, most))
+    wanted = LookupTable(source.select(key).dropna().distinct(), [key])
+    places = target.select(key, partition_by)
+    if wanted.fits_broadcast:
+        return [value for (value,) in wanted.attach(places, "left_semi").select(partition_by).distinct().collect()]
+    both = stack([places, wanted.table.withColumn("_wanted", F.lit(True))])
+    found = both.groupBy(key).agg(F.collect_set(partition_by).alias(PARTITIONS), F.bool_or("_wanted").alias("_wanted"))
+    return distinct_elements(found.where("_wanted"), PARTITIONS)
 
 
 def compare_with_target(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
     """Add to each row of a source with unique keys what it finds in the target.
 
     That is the number of rows with its key, the compared columns that differ from one of them, and
-    the partitions of those that need the update. The source is read three times: materialise it.
+    the partitions of those that need the update. The source is read twice: materialise it.
     """
     force = F.col(FORCE) if FORCE in source.columns else F.lit(False)
     incoming = source.select(*rule.keys, F.struct(*rule.compared, force.alias(FORCE)).alias("_new"))
     history = target.select(*rule.keys, *rule.compared, rule.partition_by)
-    pairs = search(within_range_of(history, source, rule.keys[0]), incoming, rule.keys)
+    pairs = lookup(history, incoming, rule.keys, "inner")
     differing = [F.when(F.bool_or(_differs(name)), name) for name in rule.compared]
     found = pairs.groupBy(*rule.keys).agg(
         F.count("*").alias(MATCHES),

@@ -11,8 +11,9 @@ from balcao.model.trusted import clean_sales
 from balcao.operators.frames import stack
 from balcao.plans.run import Run
 from balcao.sources import schemas
+from balcao.sources.erasures import without_erased
 from balcao.sources.tables import TRUSTED
-from balcao.sources.warehouse import Warehouse, partitions_of
+from balcao.sources.warehouse import Warehouse
 
 
 def backfill(warehouse: Warehouse, raw: DataFrame, start: date, run: Run) -> None:
@@ -22,9 +23,9 @@ def backfill(warehouse: Warehouse, raw: DataFrame, start: date, run: Run) -> Non
     built on the trusted one are out of date afterwards, until they are rebuilt.
     """
     schemas.check_schema("raw sales", raw.schema, schemas.SALES)
-    in_period = F.col("dt_venda") >= start
-    stored_dates = partitions_of(TRUSTED, warehouse.read(TRUSTED).where(in_period))
-    warehouse.replace(TRUSTED, run.stamp(TRUSTED, clean_sales(raw).where(in_period)), stored_dates)
+    stored_dates = [day for day in warehouse.partitions(TRUSTED) if day >= start.isoformat()]
+    reloaded = without_erased(warehouse, clean_sales(raw).where(F.col("dt_venda") >= start))
+    warehouse.replace(TRUSTED, run.stamp(TRUSTED, reloaded), stored_dates)
 
 
 def daily_volume(trusted: DataFrame) -> DataFrame:

@@ -15,11 +15,13 @@ from balcao.model.events import EVENT_ORDER, rejection_reason
 from balcao.model.rules import has_item_key
 from balcao.model.trusted import clean_events
 from balcao.operators import merge
+from balcao.operators.joins import lookup
 from balcao.operators.ranking import greatest_per_key
 from balcao.plans.merges import TRUSTED_RULE, store_changes
 from balcao.plans.run import CATCH_UP_STATE, Run, trusted_table
 from balcao.session import materialize, run_concurrently
 from balcao.sources.appends import append_unseen
+from balcao.sources.erasures import without_erased
 from balcao.sources.tables import ITEM_KEY, REJECTED_EVENTS, TRUSTED
 from balcao.sources.warehouse import Warehouse
 
@@ -39,7 +41,8 @@ def catch_up(
 
     Each day's source is every item's latest event so far, if the item lies in that day's window.
     """
-    events = clean_events(feed if through is None else feed.where(F.col("dt_carga") <= through))
+    delivered = feed if through is None else feed.where(F.col("dt_carga") <= through)
+    events = without_erased(warehouse, clean_events(delivered))
     done = last_finished_day(warehouse)
     is_pending = F.lit(True) if done is None else F.col("dt_carga") > done
     pending = events.where(is_pending)
@@ -49,9 +52,13 @@ def catch_up(
 
     def upsert() -> None:
         # Applied deliveries still matter: an event among them may supersede one that came later.
-        relevant = events if done is None else merge.within_range_of(events, pending, "cod_pedido")
+        relevant = events
+        if done is not None:
+            relevant = lookup(events, pending.select(*ITEM_KEY).distinct(), ITEM_KEY, "left_semi")
         sources = _latest_on_arrival(relevant).where(is_pending & rejection_reason(lookback_days).isNull())
-        changes = merge.plan_changes(warehouse.read(TRUSTED), materialize(_fold_days(sources)), TRUSTED_RULE)
+        source = materialize(_fold_days(sources))
+        dates = merge.locate(warehouse.read(TRUSTED), source, "cod_pedido", TRUSTED.partition_by)
+        changes = merge.plan_changes(warehouse.read(TRUSTED, dates), source, TRUSTED_RULE)
         store_changes(warehouse, trusted_table(warehouse), changes, TRUSTED_RULE, Run(last_day, lookback_days))
 
     def set_aside() -> None:

@@ -1,5 +1,7 @@
 """Honouring privacy erasure requests in the stored tables while keeping all sales totals."""
 
+import warnings
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -7,98 +9,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.numeric import tally
-from balcao.functions.text import ascii_lower
 from balcao.marts.customer import customer_mart
 from balcao.model.rules import having
 from balcao.model.star import Star
 from balcao.operators.frames import stack
-from balcao.operators.joins import LookupTable
 from balcao.plans.run import trusted_table
 from balcao.session import run_concurrently
 from balcao.sources import tables
+from balcao.sources.erasures import ErasedCustomers, record_erasures
 from balcao.sources.tables import Table
-from balcao.sources.warehouse import Warehouse, in_partitions, partitions_of
+from balcao.sources.warehouse import Warehouse, partitions_of
 
-CUSTOMER_COLUMNS = ("cpf_hash", "id_cliente")
-
-# Besides the trusted table: where rows are sales, which stay without their customer...
+# Besides the trusted table: where rows are sales, which stay without their customer.
 SALES_TABLES = (tables.FACT, tables.REJECTED_TRUSTED, tables.REJECTED_FACT, tables.REJECTED_EVENTS, tables.EVENT_LOG)
-# ...and where rows are customers, which go.
-CUSTOMER_TABLES = (tables.CUSTOMERS, tables.LIVE_CUSTOMERS)
-
-
-class ErasureRequests:
-    """The customers who ever asked to be erased. Hashes match whatever their letter case."""
-
-    def __init__(self, registry: DataFrame):
-        asked = having(registry, "cpf_hash").where(F.col("flg_exclusao") == 1)
-        hashes = asked.select(ascii_lower("cpf_hash").alias("_folded")).distinct()
-        self._hashes = LookupTable(hashes.withColumn("_erased", F.lit(True)), ["_folded"])
-
-    def concerned(self, rows: DataFrame) -> DataFrame:
-        """The rows of these customers."""
-        return self._join(rows, "left_semi")
-
-    def unconcerned(self, rows: DataFrame) -> DataFrame:
-        """The rows of everyone else, guests included."""
-        return self._join(rows, "left_anti")
-
-    def anonymised(self, rows: DataFrame) -> DataFrame:
-        """All rows, with null in place of these customers' hashes."""
-        stays = F.col("_erased").isNull()
-        blanked = {name: F.when(stays, F.col(name)) for name in CUSTOMER_COLUMNS if name in rows.columns}
-        return self._join(rows, "left").withColumns(blanked).drop("_erased")
-
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return self._hashes.attach(rows.withColumn("_folded", ascii_lower("cpf_hash")), how).drop("_folded")
 
 
 def erase_customers(warehouse: Warehouse, registry: DataFrame, run_date: date) -> None:
     """Remove the hashes of the customers who asked for it from every stored table beyond the raw layer.
 
-    Their sales become guest sales. Only partitions that hold such a hash are rewritten, and no earlier
-    version of them is kept. ``run_date`` is the date for which the customer mart was built. Raw still holds
-    the hashes, so pass the input of later loads through :meth:`ErasureRequests.anonymised`.
+    Their sales become guest sales, and stay so: the requests are recorded first, and all later loads and
+    streams apply them to their input. Only partitions that hold such a hash are rewritten, and no earlier
+    version keeps it. ``run_date`` is the date for which the customer mart was built.
     """
-    requests = ErasureRequests(registry)
+    record_erasures(warehouse, registry)
+    erased = ErasedCustomers(warehouse)
+
+    def with_guests_anew(mart: DataFrame) -> DataFrame:
+        # Distinct orders and favourites cannot be added up, so the guests' row is computed from the fact.
+        guests = customer_mart(Star.stored(warehouse).where(F.col("cpf_hash").isNull()), run_date)
+        return erased.unconcerned(having(mart, "cpf_hash")).unionByName(guests)
+
+    treatments = {
+        **dict.fromkeys((trusted_table(warehouse), *SALES_TABLES), erased.anonymised),
+        **dict.fromkeys((tables.CUSTOMERS, tables.LIVE_CUSTOMERS), erased.unconcerned),
+    }
 
-    def scrub(table: Table) -> None:
+    def scrub(table: Table, without_them) -> None:
         if not warehouse.exists(table):
             return
         warehouse.finish_pending(table)
-        rows = warehouse.read(table)
-        without_them = requests.unconcerned if table in CUSTOMER_TABLES else requests.anonymised
-        if not table.partition_by:
-            if not requests.concerned(rows).isEmpty():
-                warehouse.replace(table, without_them(rows))
-        elif partitions := partitions_of(table, requests.concerned(rows)):
-            warehouse.replace(table, without_them(rows.where(in_partitions(table, partitions))), partitions)
+        concerned = erased.concerned(warehouse.read(table))
+        if table.partition_by:
+            if partitions := partitions_of(table, concerned):
+                warehouse.replace(table, without_them(warehouse.read(table, partitions)), partitions)
+            return
+        if not concerned.isEmpty():
+            warehouse.write(table, without_them(warehouse.read(table)))
+        if not erased.concerned(warehouse.earlier_version(table)).isEmpty():
+            warehouse.overwrite_earlier_version(table)
 
-    scrubbed = (trusted_table(warehouse), *SALES_TABLES, *CUSTOMER_TABLES)
-    run_concurrently(warehouse.spark, (partial(scrub, table) for table in scrubbed))
+    run_concurrently(warehouse.spark, (partial(scrub, *treatment) for treatment in treatments.items()))
+    scrub(tables.CUSTOMER_MART, with_guests_anew)
+    warn_of_abandoned_staging(warehouse)
 
-    warehouse.finish_pending(tables.CUSTOMER_MART)
-    mart = warehouse.read_or_empty(tables.CUSTOMER_MART)
-    if not requests.concerned(mart).isEmpty():
-        # Distinct orders and favourites cannot be added up, so the guests' row is computed anew.
-        guests = customer_mart(Star.stored(warehouse).where(F.col("cpf_hash").isNull()), run_date)
-        warehouse.replace(tables.CUSTOMER_MART, requests.unconcerned(having(mart, "cpf_hash")).unionByName(guests))
+
+def warn_of_abandoned_staging(warehouse: Warehouse) -> None:
+    """Name the copies that a privacy job does not reach."""
+    if folders := warehouse.abandoned_staging():
+        message = f"Killed jobs left copies that may hold personal data. Remove them: {', '.join(folders)}"
+        warnings.warn(message, stacklevel=3)
 
 
-def customer_footprint(warehouse: Warehouse) -> DataFrame:
-    """Where each hash still appears: rows in trusted table and fact, the dimension, and the mart."""
+def customer_footprint(warehouse: Warehouse, from_mart: Sequence[str] = ("receita_total",)) -> DataFrame:
+    """Where each hash still appears: rows in trusted table and fact, the dimension, and columns of the mart."""
     one = F.lit(1)
     traces = stack(
         [
             warehouse.read(tables.TRUSTED).select("cpf_hash", one.alias("linhas_trusted")),
             warehouse.read(tables.FACT).select("cpf_hash", one.alias("linhas_fato")),
             warehouse.read(tables.CUSTOMERS).select("cpf_hash", one.alias("na_dimensao")),
-            warehouse.read(tables.CUSTOMER_MART).select("cpf_hash", "receita_total"),
+            warehouse.read(tables.CUSTOMER_MART).select("cpf_hash", *from_mart),
         ]
     )
     return traces.groupBy("cpf_hash").agg(
         tally("linhas_trusted").alias("linhas_trusted"),
         tally("linhas_fato").alias("linhas_fato"),
         (F.count("na_dimensao") > 0).alias("na_dimensao"),
-        F.max("receita_total").alias("receita_total"),
+        *(F.max(name).alias(name) for name in from_mart),
     )

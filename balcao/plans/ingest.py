@@ -1,30 +1,47 @@
 """Loading a text export of order items into the raw layer."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import utc_instant
 from balcao.operators.frames import stack
-from balcao.session import materialize, run_concurrently
-from balcao.sources.appends import append_unseen
-from balcao.sources.csv_export import LOADED, parse_lines
+from balcao.sources.csv_export import LOADED, number_lines, parse_lines, read_pieces
 from balcao.sources.schemas import SALES
 from balcao.sources.tables import IMPORTED_SALES, SKIPPED_LINES
 from balcao.sources.warehouse import Warehouse
 
+CHANGED = "changed"
+
 
 def ingest_export(warehouse: Warehouse, lines: DataFrame) -> None:
     """Store the readable lines with the raw table's schema, and the others as they came with the reason.
 
-    A line is known by its file and number, so loading it again adds nothing.
+    A line is known by its file and number. Loading it again adds nothing; if it comes back with other text,
+    that text is set aside as ``changed``. The lines hold taxpayer numbers, so they are read once for each of
+    the two tables and never kept in scratch space.
     """
-    loaded = F.col("situacao") == LOADED
-    parsed = materialize(parse_lines(lines).withColumn("linha", F.when(~loaded, F.col("linha"))))
-    outputs = {IMPORTED_SALES: parsed.where(loaded), SKIPPED_LINES: parsed.where(~loaded)}
-    appends = (partial(append_unseen, warehouse, table, rows, unique=True) for table, rows in outputs.items())
-    run_concurrently(warehouse.spark, appends)
+    key = list(IMPORTED_SALES.grain)
+    lines = lines.withColumns({"resumo_linha": F.xxhash64("linha"), "_known": F.lit(None).cast("array<bigint>")})
+    if stored := [warehouse.read(table) for table in (IMPORTED_SALES, SKIPPED_LINES) if warehouse.exists(table)]:
+        # Stored files are sorted by the name of the export, so the range skips most earlier loads.
+        first, last = lines.agg(F.min("nome_arquivo"), F.max("nome_arquivo")).first()
+        known = stack(stored).where(F.col("nome_arquivo").between(first, last))
+        known = known.groupBy(*key).agg(F.collect_set("resumo_linha").alias("_known"))
+        lines = lines.drop("_known").join(known, key, "left")
+    unseen = parse_lines(lines.where("_known IS NULL OR NOT array_contains(_known, resumo_linha)"))
+    judged = unseen.withColumn("situacao", F.when(F.col("_known").isNull(), F.col("situacao")).otherwise(CHANGED))
+    warehouse.append(IMPORTED_SALES, judged.where(F.col("situacao") == LOADED))
+    warehouse.append(SKIPPED_LINES, judged.where(F.col("situacao") != LOADED))
+
+
+def ingest_export_files(warehouse: Warehouse, path: str) -> None:
+    """:func:`ingest_export` for the text files themselves, each known by its full path."""
+    staged, pieces = warehouse.staging_folder(IMPORTED_SALES), read_pieces(warehouse.spark, path)
+    try:
+        pieces.write.parquet(staged.path)
+        ingest_export(warehouse, number_lines(warehouse.spark.read.schema(pieces.schema).parquet(staged.path)))
+    finally:
+        staged.discard()
 
 
 def ingested_lines(warehouse: Warehouse) -> DataFrame:

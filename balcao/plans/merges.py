@@ -1,5 +1,6 @@
 """The daily upserts that carry late cancellations and billing corrections into trusted table and fact."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,12 @@ from balcao.model.rules import has_item_key
 from balcao.model.trusted import AMOUNTS, clean_sales
 from balcao.operators import merge
 from balcao.operators.frames import distinct_elements, stack
-from balcao.operators.joins import lookup, search
+from balcao.operators.joins import lookup
 from balcao.operators.merge import ACTION, INSERTED, KEPT, MergeRule
 from balcao.plans.run import Run, trusted_table
 from balcao.session import materialize, run_concurrently
 from balcao.sources import schemas
+from balcao.sources.erasures import without_erased
 from balcao.sources.tables import FACT, ITEM_KEY, REJECTED_FACT, REJECTED_TRUSTED, TRUSTED, Table
 from balcao.sources.warehouse import Warehouse, in_partitions
 
@@ -43,30 +45,41 @@ FACT_RULE = MergeRule(
 )
 
 
-def merge_trusted(warehouse: Warehouse, raw: DataFrame, run: Run) -> DataFrame:
+def dates_to_search(warehouse: Warehouse, table: Table, run: Run, raw: DataFrame | None = None) -> set[str]:
+    """The sale dates on which ``table`` can hold an order of the run's window, stored or arriving in ``raw``.
+
+    An order's items may lie on any date, so all history is searched, but only by its order codes.
+    """
+    orders = [_trusted_window(warehouse, run), *([] if raw is None else [run.in_window(raw)])]
+    orders = stack(rows.select("cod_pedido") for rows in orders)
+    return set(map(str, merge.locate(warehouse.read(table), orders, "cod_pedido", table.partition_by)))
+
+
+def merge_trusted(warehouse: Warehouse, raw: DataFrame, run: Run, dates: Collection[str] | None = None) -> DataFrame:
     """Upsert the raw rows of the run's window into the stored trusted table; returns the changes made.
 
-    A source row matches the stored rows with its key whatever their date. Rows without a key, and
-    keys with conflicting rows, go to quarantine.
+    A source row matches the stored rows with its key whatever their date. Rows without a key, and keys with
+    conflicting rows, go to quarantine. ``dates`` is the result of :func:`dates_to_search`, if already known.
     """
     schemas.check_schema("raw sales", raw.schema, schemas.SALES)
-    source = merge.screen_source(run.in_window(clean_sales(raw)), ITEM_KEY)
+    dates = dates_to_search(warehouse, TRUSTED, run, raw) if dates is None else dates
+    source = merge.screen_source(without_erased(warehouse, run.in_window(clean_sales(raw))), ITEM_KEY)
 
     def upsert() -> DataFrame:
-        changes = merge.plan_changes(warehouse.read(TRUSTED), source.accepted, TRUSTED_RULE)
+        changes = merge.plan_changes(warehouse.read(TRUSTED, dates), source.accepted, TRUSTED_RULE)
         return store_changes(warehouse, trusted_table(warehouse), changes, TRUSTED_RULE, run)
 
     set_aside = partial(_quarantine, warehouse, REJECTED_TRUSTED, source.rejected, run)
     return run_concurrently(warehouse.spark, [upsert, set_aside])[0]
 
 
-def merge_fact(warehouse: Warehouse, run: Run) -> DataFrame:
+def merge_fact(warehouse: Warehouse, run: Run, dates: Collection[str] | None = None) -> DataFrame:
     """Upsert the stored trusted rows of the run's window into the stored fact; returns the changes made."""
-    recent = fact_rows(run.in_window(warehouse.read(TRUSTED)))
-    source = merge.screen_source(recent, ITEM_KEY, agree_on=FACT_RULE.compared)
+    dates = dates_to_search(warehouse, FACT, run) if dates is None else dates
+    source = merge.screen_source(fact_rows(_trusted_window(warehouse, run)), ITEM_KEY, agree_on=FACT_RULE.compared)
 
     def upsert() -> DataFrame:
-        fact = warehouse.read(FACT)
+        fact = warehouse.read(FACT, dates)
         changes = materialize(merge.plan_changes(fact, source.accepted, FACT_RULE))
         return store_changes(warehouse, FACT, _mark_new_orders(fact, changes), FACT_RULE, run)
 
@@ -81,7 +94,7 @@ def store_changes(warehouse: Warehouse, table: Table, changes: DataFrame, rule:
     warehouse.finish_pending(table)
     dates = distinct_elements(changes, merge.PARTITIONS)
     if dates:
-        merged = merge.apply_changes(warehouse.read(table).where(in_partitions(table, dates)), changes, rule)
+        merged = merge.apply_changes(warehouse.read(table, dates), changes, rule)
         stamp = F.when(F.col(ACTION) == KEPT, F.col(table.stamp)).otherwise(F.lit(run.loaded_at))
         warehouse.replace(table, merged.withColumn(table.stamp, stamp), dates)
     return changes
@@ -125,12 +138,16 @@ def preview_merge(trusted: DataFrame, raw: DataFrame, run: Run) -> DataFrame:
     return judged.select(*ITEM_KEY, ACTION, differing.alias("colunas"), F.col(merge.MATCHES).alias("linhas_alvo"))
 
 
+def _trusted_window(warehouse: Warehouse, run: Run) -> DataFrame:
+    start = run.window_start.isoformat()
+    return warehouse.read(TRUSTED, (day for day in warehouse.partitions(TRUSTED) if day >= start))
+
+
 def _mark_new_orders(fact: DataFrame, changes: DataFrame) -> DataFrame:
     """Mark the first inserted SKU of each order that is new to the fact; the others have their mark."""
     inserted = changes.where(F.col(ACTION) == INSERTED)
     first_items = inserted.groupBy("cod_pedido").agg(F.min("cod_material").alias("cod_material"))
-    candidates = merge.within_range_of(fact.select("cod_pedido"), inserted, "cod_pedido")
-    stored_orders = search(candidates, first_items.select("cod_pedido"), ["cod_pedido"]).distinct()
+    stored_orders = fact.select("cod_pedido").distinct()
     marks = first_items.join(stored_orders, "cod_pedido", "left_anti").withColumn(ORDER_MARKER, F.lit(1))
     return changes.join(marks, list(ITEM_KEY), "left").fillna(0, [ORDER_MARKER])
 

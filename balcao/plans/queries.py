@@ -4,10 +4,12 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.defaults import LOAD_DATE, REFRESH_DATE
-from balcao.model.trusted import clean_sales
-from balcao.plans import daily_window, erasure, merges, summaries
+from balcao.model.rules import having
+from balcao.model.trusted import clean_events, clean_sales
+from balcao.plans import daily_window, erasure, masking, merges, summaries
 from balcao.plans import full_load as loading
 from balcao.plans.backfill import backfill, compare_volumes, daily_volume
 from balcao.plans.catch_up import catch_up
@@ -16,6 +18,7 @@ from balcao.plans.refresh import refresh
 from balcao.plans.run import Run
 from balcao.session import materialize
 from balcao.sources import raw, tables
+from balcao.sources.compaction import compact, file_counts
 from balcao.sources.warehouse import Warehouse
 
 
@@ -112,3 +115,31 @@ def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = loaded_warehouse(spark, data_dir, needed)
     erasure.erase_customers(warehouse, raw.CUSTOMER_REGISTRY.load(spark, data_dir), LOAD_DATE)
     return erasure.customer_footprint(warehouse)
+
+
+def refresh_with_erasures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase customers and then refresh from sales that still name them; returns where each hash appears."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    erasure.erase_customers(warehouse, raw.CUSTOMER_REGISTRY.load(spark, data_dir), LOAD_DATE)
+    refresh(warehouse, raw.RECENT_SALES.load(spark, data_dir), Run(REFRESH_DATE))
+    return erasure.customer_footprint(warehouse, ["receita_total", "dias_desde_ultima_compra"])
+
+
+def mask_cpf_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask the taxpayer numbers in coupons and media; returns the values that the stored tables then hold."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    masking.mask_taxpayer_numbers(warehouse, Run(LOAD_DATE))
+    return masking.free_text_values(warehouse)
+
+
+def compact_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the feed to the event log delivery by delivery, and compact it; returns each date's events and files."""
+    warehouse, log = Warehouse.in_scratch(spark), tables.EVENT_LOG
+    events = materialize(clean_events(having(raw.FEED.load(spark, data_dir), "dt_venda")).dropDuplicates(["id_evento"]))
+    warehouse.write(log, events.limit(0))
+    for (day,) in sorted(events.select("dt_carga").distinct().collect()):
+        warehouse.append(log, events.where(F.col("dt_carga") == day))
+    before = materialize(file_counts(warehouse, log).selectExpr("dt_venda", "arquivos AS arquivos_antes"))
+    compact(warehouse, log)
+    after = file_counts(warehouse, log).selectExpr("dt_venda", "arquivos AS arquivos_depois")
+    return summaries.events_by_day(warehouse.read(log)).join(before, "dt_venda").join(after, "dt_venda")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 
 from balcao.plans.daily_window import replace_daily_window
 from balcao.plans.full_load import WAVES, derive
-from balcao.plans.merges import merge_fact, merge_trusted
-from balcao.plans.run import REFRESH_STATE, Run
+from balcao.plans.merges import dates_to_search, merge_fact, merge_trusted
+from balcao.plans.run import REFRESH_STATE, Run, trusted_table
 from balcao.session import run_concurrently
+from balcao.sources import schemas
 from balcao.sources.tables import DAILY_MART, FACT, TRUSTED, Table
 from balcao.sources.warehouse import Warehouse
 
@@ -26,11 +27,15 @@ def refresh(warehouse: Warehouse, raw: DataFrame | None, run: Run, stop_after: T
     the stop fell. ``stop_after`` ends the run once the wave that holds that table is done.
     """
     run, finished = _resume(warehouse.state(REFRESH_STATE), run)
+    dates = None
     if raw is not None and TRUSTED.name not in finished:
-        finished = []
+        schemas.check_schema("raw sales", raw.schema, schemas.SALES)
+        finished, dates = [], dates_to_search(warehouse, TRUSTED, run, raw)
+    # The fact has its rows on the trusted table's dates, so one search serves both, unless a stream has moved some.
+    fact_dates = dates if trusted_table(warehouse) is TRUSTED else None
     in_place = {
-        TRUSTED: partial(merge_trusted, warehouse, raw, run),
-        FACT: partial(merge_fact, warehouse, run),
+        TRUSTED: partial(merge_trusted, warehouse, raw, run, dates),
+        FACT: partial(merge_fact, warehouse, run, fact_dates),
         DAILY_MART: partial(replace_daily_window, warehouse, run),
     }
 
@@ -38,7 +43,7 @@ def refresh(warehouse: Warehouse, raw: DataFrame | None, run: Run, stop_after: T
         if table in in_place:
             in_place[table]()
         else:
-            warehouse.replace(table, derive(warehouse, table, run))
+            warehouse.write(table, derive(warehouse, table, run))
 
     def note_progress() -> None:
         dates = {"run_date": run.run_date.isoformat(), "window_start": run.window_start.isoformat()}

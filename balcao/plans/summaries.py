@@ -10,7 +10,7 @@ from balcao.sources import tables
 from balcao.sources.tables import Table
 from balcao.sources.warehouse import Warehouse
 
-_REVENUE_COLUMNS = {
+REVENUE_COLUMNS = {
     tables.FACT: "receita_liquida",
     tables.DAILY_MART: "faturamento",
     tables.MONTHLY_MART: "faturamento",
@@ -24,7 +24,7 @@ def revenue_of(table: Table) -> Column:
     """Aggregate: the net revenue that a table's rows stand for; null for a dimension."""
     if table is tables.TRUSTED:
         return valid_revenue()
-    return total(_REVENUE_COLUMNS[table]) if table in _REVENUE_COLUMNS else F.lit(None).cast(TOTAL)
+    return total(REVENUE_COLUMNS[table]) if table in REVENUE_COLUMNS else F.lit(None).cast(TOTAL)
 
 
 def table_totals(warehouse: Warehouse) -> DataFrame:
@@ -59,6 +59,16 @@ def layers_by_day(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def events_by_day(log: DataFrame) -> DataFrame:
+    """Rows, events, deliveries and the amount paid per sale date of the event log."""
+    return log.groupBy("dt_venda").agg(
+        F.count("*").alias("linhas"),
+        F.count_distinct("id_evento").alias("eventos"),
+        F.array_size(F.collect_set("dt_carga")).cast("bigint").alias("entregas"),
+        total("vlr_venda_pago").alias("valor_pago"),
+    )
+
+
 def trusted_by_day(trusted: DataFrame) -> DataFrame:
     """Items, orders, cancellations and revenue per sale date."""
     return trusted.groupBy("dt_venda").agg(

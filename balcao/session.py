@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch space, and running independent jobs side by side."""
 
 import json
+import re
 import tempfile
 import threading
 import uuid
@@ -53,15 +54,15 @@ def scratch_root(spark: SparkSession) -> str:
     with _scratch_lock:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
-            if folder is None and not context.master.startswith("local"):
+            if folder is None and not re.fullmatch(r"local(\[.*\])?", context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
             context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="balcao-"))
         return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared scratch space that nothing has used before."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing has used before, under ``parent`` or in the shared scratch space."""
+    return f"{parent or scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

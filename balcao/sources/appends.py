@@ -1,25 +1,22 @@
 """Appending rows exactly once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from balcao.operators.merge import within_range_of
 from balcao.sources.tables import Table
-from balcao.sources.warehouse import Warehouse, in_partitions, partitions_of
+from balcao.sources.warehouse import Warehouse
 
 
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, unique: bool = False) -> None:
-    """Append the rows whose key the table lacks, each once. Rows with one key must be copies.
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Append the rows whose key a partitioned table lacks, each once. Rows with one key must be copies.
 
-    The table itself is the memory, so redelivery after any delay and a repeated run add nothing.
-    Copies fall in the same partition, hence only the partitions of ``rows`` are searched. ``unique``
-    promises that ``rows`` holds no copies, which saves a shuffle.
+    The table itself is the memory, so redelivery after any delay and a repeated run add nothing. Copies
+    fall in the same partition, hence only the partitions of ``rows`` are searched, within its range of keys.
     """
-    once = rows if unique else rows.dropDuplicates(list(table.grain))
-    if not warehouse.exists(table):
-        warehouse.write(table, once)
-        return
-    stored = warehouse.read(table)
-    if table.partition_by:
-        stored = stored.where(in_partitions(table, partitions_of(table, rows)))
-    seen = within_range_of(stored, rows, table.grain[0]).select(*table.grain)
-    warehouse.append(table, once.join(seen, list(table.grain), "left_anti"))
+    unseen = rows.dropDuplicates(list(table.grain))
+    if warehouse.exists(table):
+        key = table.grain[0]
+        partitions, least, most = rows.agg(F.collect_set(table.partition_by), F.min(key), F.max(key)).first()
+        seen = warehouse.read(table, partitions).where(F.col(key).between(least, most)).select(*table.grain)
+        unseen = unseen.join(seen, list(table.grain), "left_anti")
+    warehouse.append(table, unseen)

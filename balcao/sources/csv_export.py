@@ -7,7 +7,6 @@ from balcao.functions.numeric import AMOUNT
 from balcao.functions.text import matches_fully
 from balcao.operators.joins import lookup
 from balcao.operators.series import cumulative
-from balcao.session import materialize
 from balcao.sources.schemas import SALES
 
 SEPARATOR = ";"
@@ -26,21 +25,23 @@ FORMS = {
 }
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, each with its file's name and its number in that file, from 1.
+def read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, each with its file's full path and its place in the piece of it that a task read."""
+    return spark.read.text(path).selectExpr(
+        "_metadata.file_path AS nome_arquivo",
+        "_metadata.file_block_start AS _start",
+        "monotonically_increasing_id() AS _row",
+        "value AS linha",
+    )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Give the lines of a stored :func:`read_pieces` their number in their file, from 1.
 
     A large file is read in many pieces. Each piece's lines are shifted by the line count of the pieces
     before it, so the numbers do not depend on how Spark cuts the file.
     """
     piece = ["nome_arquivo", "_start"]
-    lines = materialize(
-        spark.read.text(path).selectExpr(
-            "_metadata.file_name AS nome_arquivo",
-            "_metadata.file_block_start AS _start",
-            "monotonically_increasing_id() AS _row",
-            "value AS linha",
-        )
-    )
     pieces = lines.groupBy(*piece).agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"))
     shift = cumulative("_lines", ["nome_arquivo"], "_start") - F.col("_last_row")
     numbered = lookup(lines, pieces.select(*piece, shift.alias("_shift")), piece)

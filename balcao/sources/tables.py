@@ -253,28 +253,31 @@ REJECTED_EVENTS = Table(
     partition_by="dt_carga",
 )
 
+# A digest of the hash of each customer who was erased.
+ERASED_CUSTOMERS = Table("clientes_excluidos", "privacy", {"resumo": "string"}, grain=("resumo",))
+
 # Text exports. Broken lines may hold the taxpayer number, so they too stay in the raw layer.
 
-_LINE_KEY = ("id_linha", "nome_arquivo")
+_LINE_KEY = ("nome_arquivo", "id_linha")
 IMPORTED_SALES = Table(
     "vendas_importadas",
     "raw",
-    {"id_linha": "bigint", "nome_arquivo": "string", **schemas.SALES},
+    {"id_linha": "bigint", "nome_arquivo": "string", "resumo_linha": "bigint", **schemas.SALES},
     grain=_LINE_KEY,
     cluster_by=_LINE_KEY,
 )
 SKIPPED_LINES = Table(
     "linhas_descartadas",
     "raw",
-    {**schemas.EXPORT_LINES, "situacao": "string"},
-    grain=_LINE_KEY,
+    {**schemas.EXPORT_LINES, "resumo_linha": "bigint", "situacao": "string"},
+    grain=(*_LINE_KEY, "resumo_linha"),
     cluster_by=_LINE_KEY,
 )
 
 # Tables that the streaming jobs keep.
 
 EVENT_LOG = Table(
-    "eventos_vendas", "trusted", _EVENT, grain=("id_evento",), partition_by="dt_venda", cluster_by=("id_evento",)
+    "eventos_vendas", "trusted", _EVENT, grain=("id_evento",), partition_by="dt_venda", cluster_by=ITEM_KEY
 )
 
 # The trusted table as the stream sees it: each row also names the latest event applied to it and,

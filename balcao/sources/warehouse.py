@@ -1,8 +1,8 @@
-"""The stored tables: plain Parquet folders, ``<root>/<layer>/<table>``, written by Spark's own writers."""
+"""The stored tables: plain Parquet folders under ``<root>/<layer>/<table>``, written by Spark's own writers."""
 
 import json
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balcao.files import Location, ScratchFolder
-from balcao.session import set_unless_configured
+from balcao.session import scratch_path, set_unless_configured
 from balcao.sources.schemas import SchemaError, check_schema, ddl, forbidden_columns_in
 from balcao.sources.tables import CORE_TABLES, Table
 
@@ -44,10 +44,13 @@ def _suit_many_partitions(spark: SparkSession) -> None:
 class Warehouse:
     """Reads and writes the tables under one root folder. One job at a time may write to a table.
 
-    Parquet folders have no transactions, so a change to an existing table is first written in full
-    to shared scratch space and noted in ``<root>/_state``. Only then is the table overwritten. If
-    the job dies in between, :meth:`read` answers from the staged rows and the restarted job
-    finishes the overwrite, so nothing is lost and no half-written table is seen.
+    Parquet folders have no transactions, so no write touches what readers see until its rows are safe:
+
+    * A table without partitions has two folders, ``a`` and ``b``. New rows are written, once, over the
+      older one, which is then published by giving it the higher version number.
+    * A change to a partitioned table is written to ``<root>/_staging`` and noted in ``<root>/_state``
+      before any partition is overwritten. If the job dies in between, :meth:`read` answers from the
+      staged rows and the restarted job finishes the overwrite.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -58,42 +61,48 @@ class Warehouse:
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the session's shared scratch space."""
-        return cls(spark, ScratchFolder(spark, "warehouse").path)
+        return cls(spark, scratch_path(spark, "warehouse"))
 
     def path(self, table: Table) -> str:
-        """The table's folder."""
-        return f"{self.root}/{table.layer}/{table.name}"
+        """The folder that now holds the table's files."""
+        return self._home(table) if table.partition_by else max(self._versions(table))[1]
 
     def exists(self, table: Table) -> bool:
         """Whether the table can be read."""
+        if not table.partition_by:
+            return max(self._versions(table))[0] > 0
         if Location(self.spark, f"{self.path(table)}/_SUCCESS").exists():
             return True
         pending = self._pending(table)
         return bool(pending) and pending["partitions"] is None
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows, with its load time stamp if it has one."""
-        if not self.exists(table):
-            raise MissingTableError(f"{self.path(table)} has not been written completely.")
+    def read(self, table: Table, partitions: Iterable[Any] | None = None) -> DataFrame:
+        """The table's rows, with its load time stamp if it has one. Given ``partitions``, no others are even listed."""
+        self._require(table)
+        wanted = None if partitions is None else set(map(str, partitions))
         pending = self._pending(table)
         if not pending:
-            return self._scan(table, self.path(table))
-        staged = self._scan(table, pending["staged"])
-        if pending["partitions"] is None:
-            return staged
-        untouched = self._scan(table, self.path(table)).where(~in_partitions(table, pending["partitions"]))
-        return untouched.unionByName(staged)
+            return self._scan(table, self.path(table), wanted)
+        rows = self._scan(table, f"{self.root}/{pending['staged']}")
+        if pending["partitions"] is not None:
+            untouched = ~in_partitions(table, pending["partitions"])
+            rows = self._scan(table, self.path(table), wanted).where(untouched).unionByName(rows)
+        return rows if wanted is None else rows.where(in_partitions(table, wanted))
 
     def read_all(self, tables: Iterable[Table]) -> dict[Table, DataFrame]:
         """Several tables at once, as the audits take them."""
         return {table: self.read(table) for table in tables}
 
-    def read_or_empty(self, table: Table) -> DataFrame:
+    def read_or_empty(self, table: Table, partitions: Iterable[Any] | None = None) -> DataFrame:
         """Like :meth:`read`, for a table that only comes to be with its first rows."""
-        if self.exists(table):
-            return self.read(table)
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items())
-        return self.spark.range(1).selectExpr(*nulls).limit(0)
+        return self.read(table, partitions) if self.exists(table) else self._no_rows(table)
+
+    def partitions(self, table: Table) -> set[str]:
+        """The partitions, as text, in which the table may have rows; found without listing their files."""
+        self._require(table)
+        prefix, names = f"{table.partition_by}=", Location(self.spark, self.path(table)).names()
+        stored = {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+        return stored.union(self._pending(table).get("filled", ()))
 
     def schema_on_disk(self, path: str) -> StructType:
         """Every column found in any file under ``path``; none for a partitioned table without rows."""
@@ -105,42 +114,63 @@ class Warehouse:
             return StructType()
 
     def register_views(self) -> None:
-        """Make the twelve core tables available to ``spark.sql`` under their names."""
+        """Make the twelve core tables, as they are now, available to ``spark.sql`` under their names."""
         for table in CORE_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
     def write(self, table: Table, rows: DataFrame) -> None:
-        """Build the table anew in a single write. It cannot be read until that write has finished."""
-        self._save(table, self._conform(table, rows), "overwrite")
-        if self._pending(table):
-            self._set_pending(table, {})
+        """Build the table anew, in one visible step. ``rows`` may read the table, and a failure leaves it as it was."""
+        rows = self._conform(table, rows)
+        if not table.partition_by:
+            (_, older), (newest, _) = sorted(self._versions(table))
+            self._save(table, rows, "overwrite", older)
+            Location(self.spark, f"{older}/_version").write_bytes(json.dumps({"number": newest + 1}).encode())
+        elif self.exists(table):
+            self._stage(table, rows, None)
+        else:
+            self._save(table, rows, "overwrite", self.path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table."""
+        """Add rows to the table, which need not exist yet."""
+        if not self.exists(table):
+            self.write(table, rows)
+            return
         self.finish_pending(table)
-        self._save(table, self._conform(table, rows), "append")
+        self._save(table, self._conform(table, rows), "append", self.path(table))
 
-    def replace(self, table: Table, rows: DataFrame, partitions: Iterable[Any] | None = None) -> None:
-        """Replace the table, or only some partitions, in one visible step. ``rows`` may read the table.
+    def replace(
+        self, table: Table, rows: DataFrame, partitions: Iterable[Any], files: Mapping[Any, int] | None = None
+    ) -> None:
+        """Replace some partitions in one visible step. ``rows`` may read the table.
 
-        Given ``partitions``, these are replaced even if no row falls in them, and so is every other
-        partition in which one does. The files of the remaining partitions are not touched.
+        The ``partitions`` are replaced even if no row falls in them, and so is every other partition in
+        which one does. The rest are not touched. ``files`` gives the most files that each may then have.
         """
-        if not self.exists(table):
+        if self.exists(table):
+            files = {str(value): count for value, count in (files or {}).items()}
+            self._stage(table, self._conform(table, rows), set(map(str, partitions)), files)
+        else:
             self.write(table, rows)
-            return
-        rows = self._conform(table, rows)
-        staged = ScratchFolder(self.spark, table.name)
-        change = {"staged": staged.path, "partitions": None}
-        rows.write.parquet(staged.path)
-        if partitions is not None:
-            named = set(map(str, partitions))
-            filled = set(map(str, partitions_of(table, self._scan(table, staged.path))))
-            change.update(partitions=sorted(named | filled), emptied=sorted(named - filled))
-        self.finish_pending(table)
-        self._set_pending(table, change)
-        self.finish_pending(table)
-        staged.discard()
+
+    def overwrite_earlier_version(self, table: Table) -> None:
+        """Copy a table without partitions over its earlier version, so that no file keeps what was taken out of it."""
+        self.write(table, self.read(table))
+
+    def earlier_version(self, table: Table) -> DataFrame:
+        """What a table without partitions held before its last write, or what a broken-off write has left since."""
+        _, older = min(self._versions(table))
+        return self._scan(table, older) if Location(self.spark, older).exists() else self._no_rows(table)
+
+    def staging_folder(self, table: Table) -> ScratchFolder:
+        """A new folder for rows on their way into the table. Raw rows wait inside the raw layer."""
+        layer = "/raw" if table.layer == "raw" else ""
+        return ScratchFolder(self.spark, table.name, f"{self.root}{layer}/_staging")
+
+    def abandoned_staging(self) -> list[str]:
+        """The folders that killed jobs staged and that no table needs any more. Removing them is left to people."""
+        staging = Location(self.spark, f"{self.root}/_staging")
+        needed = {self.state(f"pending_{name.rpartition('-')[0]}").get("staged") for name in staging.names()}
+        return [f"{staging.path}/{name}" for name in staging.names() if f"_staging/{name}" not in needed]
 
     def finish_pending(self, table: Table) -> None:
         """Carry out the table's staged change, if there is one. Doing so twice does no harm.
@@ -150,43 +180,79 @@ class Warehouse:
         pending = self._pending(table)
         if not pending:
             return
-        staged = self._scan(table, pending["staged"])
+        staged, path = self._scan(table, f"{self.root}/{pending['staged']}"), self.path(table)
         if pending["partitions"] is None:
-            self._save(table, staged, "overwrite")
+            self._save(table, staged, "overwrite", path)
         else:
-            self._save(table, staged, "overwrite", partition_mode="dynamic")
+            self._save(table, staged, "overwrite", path, "dynamic", pending["files"])
             # A dynamic overwrite passes over partitions for which it has no rows.
             nothing = staged.drop(table.partition_by).limit(0)
-            for value in pending["emptied"]:
-                folder = Location(self.spark, f"{self.path(table)}/{table.partition_by}={value}")
+            for value in set(pending["partitions"]) - set(pending["filled"]):
+                folder = Location(self.spark, f"{path}/{table.partition_by}={value}")
                 if folder.exists():
                     nothing.write.mode("overwrite").parquet(folder.path)
         self._set_pending(table, {})
 
     def state(self, name: str) -> dict[str, Any]:
         """A job's small progress note. One cut short by a crash counts as none: work is then redone."""
-        note = self._note(name)
-        try:
-            return json.loads(note.read_bytes()) if note.exists() else {}
-        except json.JSONDecodeError:
-            return {}
+        return self._read_note(f"{self.root}/_state/{name}.json")
 
     def save_state(self, name: str, state: dict[str, Any]) -> None:
         """Replace a job's progress note."""
-        self._note(name).write_bytes(json.dumps(state).encode())
+        Location(self.spark, f"{self.root}/_state/{name}.json").write_bytes(json.dumps(state).encode())
+
+    def _stage(self, table: Table, rows: DataFrame, named: set[str] | None, files: dict | None = None) -> None:
+        staged = self.staging_folder(table)
+        try:
+            rows.write.parquet(staged.path)
+        except Exception:
+            staged.discard()
+            raise
+        filled = sorted(map(str, partitions_of(table, self._scan(table, staged.path))))
+        partitions = None if named is None else sorted(named.union(filled))
+        self.finish_pending(table)
+        place = staged.path.removeprefix(f"{self.root}/")
+        self._set_pending(table, {"staged": place, "partitions": partitions, "filled": filled, "files": files})
+        self.finish_pending(table)
+        staged.discard()
+
+    def _require(self, table: Table) -> None:
+        if not self.exists(table):
+            raise MissingTableError(f"{self._home(table)} has not been written completely.")
+
+    def _home(self, table: Table) -> str:
+        return f"{self.root}/{table.layer}/{table.name}"
 
-    def _note(self, name: str) -> Location:
-        return Location(self.spark, f"{self.root}/_state/{name}.json")
+    def _versions(self, table: Table) -> list[tuple[int, str]]:
+        """The number and path of both folders of a table without partitions; 0 marks an unpublished one."""
+        folders = (f"{self._home(table)}/{name}" for name in "ab")
+        return [(self._read_note(f"{folder}/_version").get("number", 0), folder) for folder in folders]
+
+    def _read_note(self, path: str) -> dict[str, Any]:
+        note = Location(self.spark, path)
+        try:
+            return json.loads(note.read_bytes()) if note.exists() else {}
+        except json.JSONDecodeError:
+            return {}
 
     def _pending(self, table: Table) -> dict[str, Any]:
-        return self.state(f"pending_{table.name}")
+        return self.state(f"pending_{table.name}") if table.partition_by else {}
 
     def _set_pending(self, table: Table, change: dict[str, Any]) -> None:
         self.save_state(f"pending_{table.name}", change)
 
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        columns = table.stored_columns
-        return self.spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
+    def _scan(self, table: Table, path: str, partitions: set[str] | None = None) -> DataFrame:
+        columns, folders = table.stored_columns, [path]
+        if partitions is not None:
+            parent, names = Location(self.spark, path), sorted(f"{table.partition_by}={value}" for value in partitions)
+            folders = [f"{path}/{name}" for name in names if parent.holds(name)]
+        if not folders:
+            return self._no_rows(table)
+        return self.spark.read.schema(ddl(columns)).option("basePath", path).parquet(*folders).selectExpr(*columns)
+
+    def _no_rows(self, table: Table) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.stored_columns.items())
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def _conform(self, table: Table, rows: DataFrame) -> DataFrame:
         check_schema(table.name, rows.schema, table.stored_columns)
@@ -195,10 +261,22 @@ class Warehouse:
             raise SchemaError(f"{table.name}: {', '.join(forbidden)} must not leave the raw layer")
         return rows
 
-    def _save(self, table: Table, rows: DataFrame, mode: str, partition_mode: str = "static") -> None:
+    def _save(
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str,
+        path: str,
+        partition_mode: str = "static",
+        files: Mapping[str, int] | None = None,
+    ) -> None:
         """Write few, sorted files: the rebalance splits a peak day over tasks and merges quiet ones."""
         partition = [table.partition_by] if table.partition_by else []
-        if partition:
+        if files:
+            counts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
+            file = F.pmod(F.xxhash64(*table.grain), counts[F.col(table.partition_by).cast("string")])
+            rows = rows.repartition(*partition, file)
+        elif partition:
             rows = rows.hint("rebalance", *partition)
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*partition, *table.cluster_by)
@@ -210,4 +288,4 @@ class Warehouse:
             # the files that a killed one left there.
             "mapreduce.job.application.attempt.id": 1 + secrets.randbits(30),
         }
-        rows.write.mode(mode).options(**options).parquet(self.path(table), partitionBy=partition or None)
+        rows.write.mode(mode).options(**options).parquet(path, partitionBy=partition or None)

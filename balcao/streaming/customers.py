@@ -1,4 +1,8 @@
-"""Keeping the customer dimension on each customer's most recent order."""
+"""Keeping the customer dimension on each customer's most recent order.
+
+A batch only appends its own customers' latest orders, so its cost does not depend on the size of the dimension.
+Readers take each customer's latest row, and every so many batches the buckets are rewritten without the others.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,43 +12,43 @@ from balcao.functions.keys import hash_bucket
 from balcao.model.dimensions import BUSINESS_NAMES, LATEST_ORDER, latest_orders
 from balcao.model.enrichment import ADDRESS
 from balcao.model.trusted import clean_events
-from balcao.session import materialize, shuffle_partitions
+from balcao.session import shuffle_partitions
+from balcao.sources.compaction import compact
 from balcao.sources.tables import LIVE_CUSTOMERS
-from balcao.sources.warehouse import MissingTableError, Warehouse, partitions_of
-from balcao.streaming.runner import replace_rows, start
+from balcao.sources.warehouse import MissingTableError, Warehouse
+from balcao.streaming.runner import start
 
 
 def seed_customers(trusted: DataFrame, warehouse: Warehouse, buckets: int | None = None) -> None:
     """Store the customers of the sales so far, in as many hash buckets as shuffle partitions by default."""
     buckets = buckets or shuffle_partitions(warehouse.spark)
     warehouse.save_state(LIVE_CUSTOMERS.name, {"buckets": buckets})
-    warehouse.write(LIVE_CUSTOMERS, _bucketed(latest_orders(trusted), buckets))
+    warehouse.write(LIVE_CUSTOMERS, _latest_in_buckets(trusted, buckets))
 
 
-def keep_customers_current(feed: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-    """Upsert the customers whose events show a more recent order, rewriting only their buckets."""
+def keep_customers_current(
+    feed: DataFrame, warehouse: Warehouse, interval: str | None = None, batches_per_compaction: int = 50
+) -> StreamingQuery:
+    """Upsert the customers whose events show a more recent order. Repeating a batch changes no customer."""
     if not warehouse.exists(LIVE_CUSTOMERS):
         raise MissingTableError("Seed the customers before starting their stream.")
-    buckets = warehouse.state(LIVE_CUSTOMERS.name)["buckets"]
+    buckets, progress = warehouse.state(LIVE_CUSTOMERS.name)["buckets"], f"{LIVE_CUSTOMERS.name}_appends"
 
     def store(events: DataFrame) -> None:
-        warehouse.finish_pending(LIVE_CUSTOMERS)
-        order = F.struct(*LATEST_ORDER)
-        known = warehouse.read(LIVE_CUSTOMERS).select("cpf_hash", order.alias("known"))
-        compared = latest_orders(events).join(known, "cpf_hash", "left")
-        newer = compared.where(F.col("known").isNull() | (order > F.col("known"))).drop("known")
-        moved = materialize(_bucketed(newer, buckets))
-        if partitions := partitions_of(LIVE_CUSTOMERS, moved):
-            replace_rows(warehouse, LIVE_CUSTOMERS, moved, partitions)
+        warehouse.append(LIVE_CUSTOMERS, _latest_in_buckets(events, buckets))
+        appends = (warehouse.state(progress).get("appends", 0) + 1) % batches_per_compaction
+        if appends == 0:
+            compact(warehouse, LIVE_CUSTOMERS, reduce=lambda rows: _latest_in_buckets(rows, buckets))
+        warehouse.save_state(progress, {"appends": appends})
 
     return start("customers", clean_events(feed).select("cpf_hash", *LATEST_ORDER), warehouse, store, interval)
 
 
 def current_customers(warehouse: Warehouse) -> DataFrame:
-    """The stored dimension under its business names."""
-    customers = warehouse.read(LIVE_CUSTOMERS).withColumnsRenamed(BUSINESS_NAMES)
+    """The stored dimension, one row per customer, under its business names."""
+    customers = latest_orders(warehouse.read(LIVE_CUSTOMERS)).withColumnsRenamed(BUSINESS_NAMES)
     return customers.select("cpf_hash", *ADDRESS, F.col("dt_venda").alias("dt_ultimo_pedido"))
 
 
-def _bucketed(customers: DataFrame, buckets: int) -> DataFrame:
-    return customers.withColumn(LIVE_CUSTOMERS.partition_by, hash_bucket("cpf_hash", buckets))
+def _latest_in_buckets(items: DataFrame, buckets: int) -> DataFrame:
+    return latest_orders(items).withColumn(LIVE_CUSTOMERS.partition_by, hash_bucket("cpf_hash", buckets))

@@ -43,8 +43,7 @@ def _store(warehouse: Warehouse, changed_items: DataFrame) -> None:
     replace_rows(warehouse, LIVE_ITEMS, changed_items, dates)
     affected = in_partitions(LIVE_ITEMS, dates)
     corrected = (
-        warehouse.read(LIVE_ITEMS)
-        .where(affected)
+        warehouse.read(LIVE_ITEMS, dates)
         .groupBy(*LIVE_REVENUE.grain)
         .agg(
             F.count("*").alias("itens"),
@@ -53,4 +52,4 @@ def _store(warehouse: Warehouse, changed_items: DataFrame) -> None:
             total("receita_liquida").alias("faturamento"),
         )
     )
-    warehouse.replace(LIVE_REVENUE, warehouse.read_or_empty(LIVE_REVENUE).where(~affected).unionByName(corrected))
+    warehouse.write(LIVE_REVENUE, warehouse.read_or_empty(LIVE_REVENUE).where(~affected).unionByName(corrected))

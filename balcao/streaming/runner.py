@@ -1,6 +1,6 @@
 """Starting the streaming jobs, and the upsert that their batches share."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balcao.operators.joins import lookup
 from balcao.session import materialize, set_unless_configured
+from balcao.sources.erasures import without_erased
 from balcao.sources.tables import Table
-from balcao.sources.warehouse import Warehouse, in_partitions
+from balcao.sources.warehouse import Warehouse
 
 # State is kept per order item and never expires, so it belongs on disk and not on the heap.
 STATE_SETTINGS = {
@@ -26,7 +27,8 @@ def start(
     """Hand each batch of new or changed ``rows`` to ``store``, resuming from the job's checkpoint.
 
     With an ``interval`` such as ``"5 minutes"`` the job runs until it is stopped. Without one it ends
-    once it has read all that has arrived. A batch is computed once, however often ``store`` reads it.
+    once it has read all that has arrived. A batch is computed once, however often ``store`` reads it,
+    and comes without the hashes of the customers erased by then.
     """
     for key, value in STATE_SETTINGS.items():
         set_unless_configured(warehouse.spark, key, value)
@@ -34,13 +36,13 @@ def start(
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(lambda batch, _: store(materialize(batch)))
+        .foreachBatch(lambda batch, _: store(without_erased(warehouse, materialize(batch))))
         .start()
     )
 
 
-def replace_rows(warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Iterable[Any]) -> None:
+def replace_rows(warehouse: Warehouse, table: Table, rows: DataFrame, partitions: Collection[Any]) -> None:
     """Let ``rows`` take the place of the stored rows with their keys, all of which lie in ``partitions``."""
-    stored = warehouse.read_or_empty(table).where(in_partitions(table, partitions))
+    stored = warehouse.read_or_empty(table, partitions)
     others = lookup(stored, rows.select(*table.grain), table.grain, "left_anti", null_safe=True)
     warehouse.replace(table, others.unionByName(rows.select(*table.columns)), partitions)

@@ -15,14 +15,14 @@ from balcao.defaults import LOOKBACK_DAYS
 from balcao.model.events import EVENT_ORDER, rejection_reason
 from balcao.model.trusted import clean_events
 from balcao.operators.frames import stack
-from balcao.operators.joins import LookupTable, search
-from balcao.operators.merge import REASON, within_range_of
+from balcao.operators.joins import LookupTable
+from balcao.operators.merge import REASON, locate
 from balcao.plans.merges import TRUSTED_RULE
 from balcao.plans.run import STREAM_STATE
 from balcao.session import run_concurrently
 from balcao.sources.appends import append_unseen
 from balcao.sources.tables import ITEM_KEY, REJECTED_EVENTS, STREAMED_TRUSTED, TRUSTED
-from balcao.sources.warehouse import Warehouse, in_partitions, partitions_of
+from balcao.sources.warehouse import Warehouse, partitions_of
 from balcao.streaming.runner import start
 
 _DESCRIPTION = tuple(name for name in TRUSTED.columns if name not in (*ITEM_KEY, *TRUSTED_RULE.updated))
@@ -57,11 +57,9 @@ def _upsert(warehouse: Warehouse, events: DataFrame) -> None:
     items = LookupTable(per_item, ITEM_KEY)
     if items.is_empty:
         return
-    stored = warehouse.read(STREAMED_TRUSTED)
-    keys = items.table.select(*ITEM_KEY)
-    matched = search(within_range_of(stored.select(*ITEM_KEY, "dt_venda"), keys, "cod_pedido"), keys, ITEM_KEY)
-    dates = partitions_of(TRUSTED, matched.select("dt_venda").union(items.table.select("earliest.dt_venda")))
-    current = stored.where(in_partitions(TRUSTED, dates))
+    dates = locate(warehouse.read(TRUSTED), items.table, "cod_pedido", TRUSTED.partition_by)
+    dates += partitions_of(TRUSTED, items.table.select("earliest.dt_venda"))
+    current = warehouse.read(STREAMED_TRUSTED, dates)
     new_items = items.table.join(current.select(*ITEM_KEY).distinct(), list(ITEM_KEY), "left_anti")
     warehouse.replace(STREAMED_TRUSTED, _apply(stack([items.attach(current), new_items])), dates)
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from balcao.functions.periods import Period
 from balcao.operators import components, itemsets
 from balcao.operators.cube import exact_cube
-from balcao.operators.joins import LookupTable, join_null_safe, lookup
+from balcao.operators.joins import join_null_safe, lookup
+from balcao.operators.merge import locate
 from balcao.operators.ranking import mark_first_row, most_common_per_key, running_totals
 from balcao.operators.series import fill_missing_days
 from tests.support import assert_same_rows, frame, plan_of, settings, tuples
@@ -40,16 +41,10 @@ def test_lookup_is_a_plain_join(spark, skewed, either_scale, how, null_safe):
     assert_same_rows(lookup(skewed, table, ["key"], how, null_safe), plain)
 
 
-@pytest.mark.parametrize("null_safe", [False, True])
-def test_a_search_shuffles_few_rows_and_loses_no_match(spark, monkeypatch, null_safe):
-    rows = spark.range(200_000).selectExpr("string(nullif(id, 0)) AS key", "id % 3 AS part")
-    wanted = rows.where("ifnull(int(key), 0) % 50 = 0").selectExpr("*", "7 AS label")
-    table = LookupTable(wanted, rows.columns, null_safe)
-    joined, attach = [], table.attach
-    monkeypatch.setattr(table, "attach", lambda passed, how: joined.append(passed.count()) or attach(passed, how))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
-        assert_same_rows(table.search(rows), attach(rows, "inner"))
-    assert 4_000 <= joined[0] < 16_000
+def test_locating_keys_names_just_the_partitions_that_hold_them(spark, skewed, either_scale):
+    wanted = frame(spark, [{"key": key} for key in ("1", "1", "hot", "absent", None)], {"key": "string"})
+    target = skewed.selectExpr("key", "if(key = '1', value + 10, value) AS part").dropna(subset="part")
+    assert sorted(locate(target, wanted, "key", "part")) == [5, 14, 15]
 
 
 def test_lookup_refuses_keys_of_different_types(spark):

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -11,6 +12,7 @@ from balcao.functions.dates import utc_instant
 from balcao.session import scratch_root
 from balcao.sources import raw, schemas
 from balcao.sources.appends import append_unseen
+from balcao.sources.compaction import compact, file_counts
 from balcao.sources.schemas import SchemaError
 from balcao.sources.tables import Table
 from balcao.sources.warehouse import MissingTableError, Warehouse
@@ -58,37 +60,84 @@ def test_replacing_partitions_empties_named_ones_and_leaves_the_rest(spark, ware
 @pytest.mark.parametrize("table", [BY_DAY, PLAIN], ids=lambda table: table.name)
 def test_a_table_can_be_replaced_from_itself(spark, warehouse, table):
     warehouse.write(table, rows(spark, 11, 21))
-    warehouse.replace(table, warehouse.read(table).where("n > 20"))
+    warehouse.write(table, warehouse.read(table).where("n > 20"))
     assert stored(warehouse, table) == [21]
 
 
-def test_a_failing_computation_leaves_the_table_alone(spark, warehouse):
-    warehouse.write(PLAIN, rows(spark, 11))
+@pytest.mark.parametrize("table", [BY_DAY, PLAIN], ids=lambda table: table.name)
+def test_a_failing_computation_leaves_the_table_alone(spark, warehouse, table):
+    warehouse.write(table, rows(spark, 11))
     with pytest.raises(PySparkException, match="no luck"):
-        warehouse.replace(PLAIN, warehouse.read(PLAIN).where(F.raise_error("no luck").isNull()))
-    assert stored(warehouse, PLAIN) == [11]
+        warehouse.write(table, warehouse.read(table).where(F.raise_error("no luck").isNull()))
+    assert stored(warehouse, table) == [11] and warehouse.abandoned_staging() == []
+
 
+def test_a_table_without_partitions_is_written_once_and_published_by_its_version(spark, warehouse, monkeypatch):
+    writes, save = [], warehouse._save
+    monkeypatch.setattr(warehouse, "_save", lambda *arguments: writes.append(arguments[-1]) or save(*arguments))
+    for number in (11, 12, 13):
+        warehouse.write(PLAIN, rows(spark, number))
+    assert [Path(path).name for path in writes] == ["a", "b", "a"] and stored(warehouse, PLAIN) == [13]
+    Path(warehouse.path(PLAIN), "_version").write_text('{"num')
+    assert stored(warehouse, PLAIN) == [12]
 
-@pytest.mark.parametrize(("table", "partitions", "expected"), [(BY_DAY, [day(2)], [11, 22]), (PLAIN, None, [22])])
+
+@pytest.mark.parametrize(("partitions", "expected"), [([day(2)], [11, 22]), (None, [22])])
 def test_a_crash_between_removing_old_files_and_adding_new_ones(
-    spark, warehouse, monkeypatch, table, partitions, expected
+    spark, warehouse, monkeypatch, tmp_path, partitions, expected
 ):
-    warehouse.write(table, rows(spark, 11, 21))
+    warehouse.write(BY_DAY, rows(spark, 11, 21))
 
     def remove_old_files_and_die(*_, **__):
-        for name in data_files(warehouse, table):
+        for name in data_files(warehouse, BY_DAY):
             if "01-01" not in name:
-                Path(warehouse.path(table), name).unlink()
+                Path(warehouse.path(BY_DAY), name).unlink()
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "_save", remove_old_files_and_die)
-        warehouse.replace(table, rows(spark, 22), partitions)
+        if partitions:
+            warehouse.replace(BY_DAY, rows(spark, 22), partitions)
+        else:
+            warehouse.write(BY_DAY, rows(spark, 22))
+
+    # All that recovery needs lies under the root, so the warehouse can even be opened elsewhere.
+    reopened = Warehouse(spark, shutil.move(warehouse.root, str(tmp_path / "elsewhere")))
+    assert stored(reopened, BY_DAY) == expected and reopened.abandoned_staging() == []
+    assert tuples(reopened.read(BY_DAY, [day(2)]), "n") == [(22,)]
+    reopened.append(BY_DAY, rows(spark, 31))
+    assert tuples(spark.read.parquet(reopened.path(BY_DAY)), "n") == [(n,) for n in [*expected, 31]]
+    assert len(reopened.abandoned_staging()) == 1
+
+
+def test_reading_some_partitions_lists_no_others(spark, warehouse):
+    warehouse.write(BY_DAY, rows(spark, 11, 21, 31))
+    second = warehouse.read(BY_DAY, [day(2), day(9)])
+    assert tuples(second) == [(21, day(2))] and len(second.inputFiles()) == 1
+    assert tuples(warehouse.read(BY_DAY, [])) == []
+
+
+def test_compaction_merges_only_fragmented_partitions_and_survives_a_crash(spark, warehouse, monkeypatch):
+    for delivery in ([11, 23, 35, 34], [22, 33], [21, 32], [31]):
+        warehouse.append(BY_DAY, rows(spark, *delivery))
+    everything, compact_already = stored(warehouse, BY_DAY), {f for f in data_files(warehouse, BY_DAY) if "01-01" in f}
+    assert tuples(file_counts(warehouse, BY_DAY)) == [(day(1), 1, 1), (day(2), 3, 3), (day(3), 5, 4)]
+
+    def die(*_, **__):
+        raise InterruptedError
 
-    reopened = Warehouse(spark, warehouse.root)
-    assert stored(reopened, table) == expected
-    reopened.append(table, rows(spark, 31))
-    assert tuples(spark.read.parquet(reopened.path(table)), "n") == [(n,) for n in [*expected, 31]]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "_save", die)
+        compact(warehouse, BY_DAY, rows_per_file=3)
+    assert stored(warehouse, BY_DAY) == everything
+
+    compact(warehouse, BY_DAY, rows_per_file=3)
+    files = data_files(warehouse, BY_DAY)
+    assert stored(warehouse, BY_DAY) == everything and compact_already < files and len(files) <= 4
+    (second_day,) = Path(warehouse.path(BY_DAY), "day=2024-01-02").glob("*.parquet")
+    assert pq.ParquetFile(second_day).read().to_pydict() == {"n": [21, 22, 23]}
+    compact(warehouse, BY_DAY, rows_per_file=3)
+    assert data_files(warehouse, BY_DAY) == files
 
 
 def test_a_change_computed_from_a_crashed_table_is_applied_on_top_of_it(spark, warehouse, monkeypatch):
