@@ -2,11 +2,15 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from balcao.functions.dates import MONTH_NAMES
+from balcao.functions.periods import MONTH_FLAGS, YEAR_FLAGS
+from balcao.marts.monthly import COMPARISONS, MONTH_COLUMNS
 from balcao.model.channels import CHANNEL_GROUPS, all_channel_labels
-from balcao.model.metrics import RATIOS, Ratio
+from balcao.model.metrics import METRICS, RATIOS, Ratio
 from balcao.model.rules import ACTIVE, AT_RISK, COMBO, INACTIVE, INDIVIDUAL
+from balcao.model.star import LABELS
 from balcao.sources import tables
 from balcao.sources.tables import Table
 
@@ -31,30 +35,54 @@ ALLOWED_VALUES = {
 
 # The metric that counts a mart's rows.
 ROW_COUNT = "linhas"
+# Net revenue may be asked for by this name, whatever a mart calls it.
+REVENUE = "faturamento"
+
+# The fact's own columns that a question may use besides the dimensions' labels.
+FACT_FIELDS = ("dt_venda", "cod_material", "cod_material_pai", "cpf_hash", "des_cupom", "flg_combo", "flg_valido")
 
 
 class UnanswerableError(ValueError):
     """A question names a metric or field that the dictionary does not offer."""
 
 
-@dataclass(frozen=True)
+class Share(NamedTuple):
+    """A sum as a percentage of its total over all rows that agree in the fields ``within``."""
+
+    measure: str
+    within: tuple[str, ...]
+
+
+class Change(NamedTuple):
+    """A sum against the ``earlier`` value stored beside it, in percent, over the rows that have one."""
+
+    measure: str
+    earlier: str
+
+
+@dataclass(frozen=True, eq=False)
 class Mart:
-    """How a mart may be asked.
+    """How a mart may be asked, and the ``grain`` that its users are told it has.
 
-    ``sums`` add up; summed order and customer counts count an order once per mart row. ``ratios`` are
-    recomputed from summed parts. ``means`` name the plain average of a stored ratio, which weighs every
-    mart row alike and so is not the ratio of the whole.
+    ``sums`` add up; summed order and customer counts count an order once per mart row. The first is net
+    revenue. ``ratios``, ``shares`` and ``changes`` are recomputed from summed parts. ``means`` name the plain
+    average of a stored ratio, which weighs every mart row alike and so is not the ratio of the whole. A mart
+    with a ``subject`` answers only questions that name one of those fields or metrics.
     """
 
     table: Table
     answers: str
+    grain: tuple[str, ...]
     sums: tuple[str, ...]
     ratios: Mapping[str, Ratio]
+    shares: Mapping[str, Share] = field(default_factory=dict)
+    changes: Mapping[str, Change] = field(default_factory=dict)
     means: Mapping[str, str] = field(default_factory=dict)
+    subject: tuple[str, ...] = ()
 
     @property
     def metrics(self) -> set[str]:
-        return {ROW_COUNT, *self.sums, *self.ratios, *self.means}
+        return {ROW_COUNT, REVENUE, *self.sums, *self.ratios, *self.shares, *self.changes, *self.means}
 
     @property
     def fields(self) -> set[str]:
@@ -70,6 +98,7 @@ _RATES = {name: RATIOS[name] for name in ("desconto_medio_pct", "taxa_cancelamen
 DAILY = Mart(
     tables.DAILY_MART,
     "performance by day, week, cycle, channel, brand, category or region",
+    grain=("dt_venda", "cod_ciclo", "canal_semantico", "marca", "categoria", "regiao"),
     sums=(
         "faturamento",
         "receita_bruta",
@@ -89,8 +118,11 @@ DAILY = Mart(
 MONTHLY = Mart(
     tables.MONTHLY_MART,
     "brands by month, quarter or year, with their share and change",
+    grain=("ano_mes", "marca"),
     sums=("faturamento", "receita_bruta", "desconto_total", "pedidos", "clientes_distintos", "pedidos_cancelados"),
     ratios={**_RATES, "ticket_medio": Ratio("faturamento", "pedidos")},
+    shares={"share_marca_pct": Share("faturamento", within=(*MONTH_COLUMNS, *MONTH_FLAGS, *YEAR_FLAGS))},
+    changes={change: Change(metric, earlier) for metric, _, earlier, change in COMPARISONS},
     means={
         "media_share_marca": "share_marca_pct",
         "media_variacao_mom": "variacao_mom_pct",
@@ -102,32 +134,52 @@ MONTHLY = Mart(
 CUSTOMER = Mart(
     tables.CUSTOMER_MART,
     "top customers, purchase frequency, favourites and recency",
+    grain=("cpf_hash",),
     sums=("receita_total", "pedidos_total"),
     ratios={"ticket_medio": Ratio("receita_total", "pedidos_total")},
+    subject=tuple(name for name in tables.CUSTOMER_MART.columns if name != "ticket_medio"),
 )
 PRODUCT = Mart(
     tables.PRODUCT_MART,
     "SKUs by cycle or month, as single items and inside combos",
-    sums=("pedidos", "itens_vendidos", "receita_liquida", "desconto_total"),
+    grain=("cod_material", "cod_ciclo", "apresentacao_combo"),
+    sums=("receita_liquida", "desconto_total", "pedidos", "itens_vendidos"),
     ratios={"ticket_medio": Ratio("receita_liquida", "pedidos")},
+    shares={"share_apresentacao_pct": Share("receita_liquida", within=("cod_material", "cod_ciclo"))},
+    subject=("cod_material", "cod_material_pai", "apresentacao_combo", "receita_liquida"),
 )
 COUPON = Mart(
     tables.COUPON_MART,
     "coupons by channel, brand and month",
-    sums=("pedidos", "receita_liquida", "desconto_total"),
+    grain=("des_cupom", "canal_semantico", "marca", "ano_mes"),
+    sums=("receita_liquida", "desconto_total", "pedidos"),
     ratios={"ticket_medio": Ratio("receita_liquida", "pedidos")},
+    subject=("des_cupom", "receita_liquida"),
 )
 
-# The order in which marts are tried. The monthly one leads, being the daily one in far fewer rows.
-GUIDE = (MONTHLY, DAILY, PRODUCT, COUPON, CUSTOMER)
+# The order in which marts are tried.
+GUIDE = (DAILY, MONTHLY, CUSTOMER, PRODUCT, COUPON)
+
+# Every mart counts an order once for each of its rows, so a ticket rolled up from one would be too low.
+_BEST_FROM_ITEMS = ("ticket_medio",)
+
+
+def fact_lacks(metrics: Collection[str], fields: Collection[str]) -> list[str]:
+    """The names that the fact and its dimensions do not offer."""
+    return sorted((set(metrics) - set(METRICS)) | (set(fields) - {*LABELS, *FACT_FIELDS}))
 
 
-def mart_for(metrics: Collection[str], fields: Collection[str]) -> Mart:
-    """The first mart of the guide that has all these metrics and fields."""
-    closest = min(GUIDE, key=lambda mart: len(mart.lacks(metrics, fields)))
-    if missing := closest.lacks(metrics, fields):
+def mart_for(metric: str, fields: Collection[str]) -> Mart | None:
+    """The first mart of the guide that has the metric and all fields, or None where the order items answer."""
+    from_items = not fact_lacks([metric], fields)
+    if from_items and metric in _BEST_FROM_ITEMS:
+        return None
+    concerned = (mart for mart in GUIDE if not mart.subject or {metric, *fields}.intersection(mart.subject))
+    closest = min(concerned, key=lambda mart: len(mart.lacks([metric], fields)))
+    missing = closest.lacks([metric], fields)
+    if missing and not from_items:
         raise UnanswerableError(
-            f"No mart answers this. The closest, {closest.table.name} ({closest.answers}), "
+            f"No table answers this. The closest, {closest.table.name} ({closest.answers}), "
             f"lacks {', '.join(missing)}."
         )
-    return closest
+    return None if missing else closest

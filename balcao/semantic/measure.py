@@ -1,22 +1,21 @@
 """Metric questions, answered by the dictionary's rules. Names are checked and values are never SQL."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from balcao.functions.numeric import TOTAL, tally, total
-from balcao.model.metrics import METRICS, base_metrics, sales_metrics
+from balcao.functions.numeric import TOTAL, percent, percent_change, ratio, tally, total
+from balcao.model.metrics import sales_metrics
 from balcao.model.star import LABELS, Star
-from balcao.semantic.dictionary import ROW_COUNT, Mart, UnanswerableError, mart_for
+from balcao.operators.frames import stack
+from balcao.semantic.dictionary import REVENUE, ROW_COUNT, Mart, UnanswerableError, fact_lacks, mart_for
+from balcao.sources.tables import FACT, Table
 from balcao.sources.warehouse import Warehouse
 
-# The fact's own columns that an exact question may use besides the dimensions' labels.
-FACT_FIELDS = ("dt_venda", "cod_material", "cod_material_pai", "cpf_hash", "des_cupom", "flg_combo", "flg_valido")
-
 _PARSERS = {"string": str, "int": int, "date": date.fromisoformat}
 
 
@@ -38,47 +37,89 @@ class Question:
 
 
 def ask(warehouse: Warehouse, question: Question) -> DataFrame:
-    """Answer from the stored mart that the dictionary's guide picks."""
-    mart = mart_for(question.metrics, question.fields)
-    return measure(warehouse.read(mart.table), mart, question)
+    """Answer each metric from the stored table that the dictionary picks for it, side by side.
+
+    A metric is null for a group that its table lacks.
+    """
+    return _leading(_side_by_side(list(answers_by_table(warehouse, question).values()), question), question)
+
+
+def answers_by_table(warehouse: Warehouse, question: Question) -> dict[Table, DataFrame]:
+    """The tables that the dictionary picks for the question, each with all groups of the metrics that it answers."""
+    sources: dict[Mart | None, list[str]] = {}
+    for metric in question.metrics:
+        sources.setdefault(mart_for(metric, question.fields), []).append(metric)
+    answers = {}
+    for mart, metrics in sources.items():
+        part = replace(question, metrics=metrics, top=None)
+        if mart:
+            answers[mart.table] = measure(warehouse.read(mart.table), mart, part)
+        else:
+            answers[FACT] = measure_exactly(Star.stored(warehouse), part)
+    return answers
 
 
 def measure(rows: DataFrame, mart: Mart, question: Question) -> DataFrame:
     """Roll a mart's rows up by its declared aggregations."""
     if missing := mart.lacks(question.metrics, question.fields):
         raise UnanswerableError(f"{mart.table.name} lacks {', '.join(missing)}.")
-    parts = sorted(base_metrics(question.metrics, mart.ratios))
-    totals = _filtered(rows, question).groupBy(*question.by).agg(*(_rolled_up(mart, name) for name in parts))
-    asked = (mart.ratios[name].column().alias(name) if name in mart.ratios else name for name in question.metrics)
-    return _leading(totals.select(*question.by, *asked), question)
+    parts = [_share(rows, mart, name, question) for name in question.metrics if name in mart.shares]
+    if others := [_rolled_up(mart, name).alias(name) for name in question.metrics if name not in mart.shares]:
+        parts.append(rows.where(_matches(rows, question.where)).groupBy(*question.by).agg(*others))
+    return _leading(_side_by_side(parts, question), question)
 
 
 def measure_exactly(star: Star, question: Question) -> DataFrame:
     """Answer from the order items, which costs more but counts each order and customer once."""
-    unknown = (set(question.metrics) - set(METRICS)) | (set(question.fields) - {*LABELS, *FACT_FIELDS})
-    if unknown:
-        raise UnanswerableError(f"The fact and its dimensions lack {', '.join(sorted(unknown))}.")
+    if unknown := fact_lacks(question.metrics, question.fields):
+        raise UnanswerableError(f"The fact and its dimensions lack {', '.join(unknown)}.")
     items = star.items(*(name for name in question.fields if name in LABELS))
-    return _leading(sales_metrics(_filtered(items, question), question.by, question.metrics), question)
+    chosen = items.where(_matches(items, question.where))
+    return _leading(sales_metrics(chosen, question.by, question.metrics), question)
 
 
 def _rolled_up(mart: Mart, name: str) -> Column:
     if name == ROW_COUNT:
-        return F.count("*").alias(name)
+        return F.count("*")
     if name in mart.means:
-        return F.avg(mart.means[name]).alias(name)
-    return (total(name) if mart.table.columns[name] == TOTAL else tally(name)).alias(name)
-
-
-def _filtered(rows: DataFrame, question: Question) -> DataFrame:
-    kinds = dict(rows.dtypes)
-    for name, value in question.where.items():
+        return F.avg(mart.means[name])
+    if name in mart.ratios:
+        numerator, denominator, scale = mart.ratios[name]
+        return ratio(_rolled_up(mart, numerator), _rolled_up(mart, denominator), scale)
+    if name in mart.changes:
+        current, earlier = mart.changes[name]
+        return percent_change(total(current, F.col(earlier).isNotNull()), total(earlier))
+    column = mart.sums[0] if name == REVENUE else name
+    return total(column) if mart.table.columns[column] == TOTAL else tally(column)
+
+
+def _share(rows: DataFrame, mart: Mart, name: str, question: Question) -> DataFrame:
+    """Filters on the share's own fields narrow the whole; any others, such as one brand, narrow only the part."""
+    value, within = mart.shares[name]
+    of_whole = {field: wanted for field, wanted in question.where.items() if field in within}
+    chosen = _matches(rows, question.where)
+    groups = rows.where(_matches(rows, of_whole)).groupBy(*question.by)
+    groups = groups.agg(F.sum(F.when(chosen, F.col(value))).alias("_part"), F.sum(value).alias("_all"))
+    whole = F.sum("_all").over(Window.partitionBy(*(field for field in question.by if field in within)))
+    shares = groups.withColumn(name, percent("_part", whole))
+    return (shares.where("_part IS NOT NULL") if question.by else shares).select(*question.by, name)
+
+
+def _side_by_side(parts: Sequence[DataFrame], question: Question) -> DataFrame:
+    if len(parts) == 1:
+        return parts[0].select(*question.by, *question.metrics)
+    return stack(parts).groupBy(*question.by).agg(*(F.max(name).alias(name) for name in question.metrics))
+
+
+def _matches(rows: DataFrame, filters: Mapping[str, Any]) -> Column:
+    kinds, matches = dict(rows.dtypes), F.lit(True)
+    for name, value in filters.items():
         try:
             wanted = None if value is None else _PARSERS[kinds[name]](str(value))
         except ValueError:
             raise UnanswerableError(f"{name} is of type {kinds[name]} and cannot equal {value!r}.") from None
-        rows = rows.where(F.col(name).eqNullSafe(wanted))
-    return rows
+        matches &= F.col(name).eqNullSafe(wanted)
+    return matches
 
 
 def _leading(answer: DataFrame, question: Question) -> DataFrame:

@@ -3,15 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from balcao.defaults import LOAD_DATE
 from balcao.marts.daily import DAILY_METRICS, daily_mart
 from balcao.marts.queries import mart_vendas_cliente, mart_vendas_mensais
 from balcao.model.queries import sales_star
 from balcao.model.rules import having
+from balcao.operators.frames import stack
 from balcao.operators.series import share_of_total
+from balcao.plans.queries import loaded_warehouse
 from balcao.semantic.dictionary import CUSTOMER, DAILY, MONTHLY, ROW_COUNT
-from balcao.semantic.measure import Question, measure
+from balcao.semantic.measure import Question, answers_by_table, measure
 from balcao.semantic.requests import answer_requests
 from balcao.sources import raw
 
@@ -46,6 +49,29 @@ SEGMENT_QUESTION = Question(
     by=("segmento_recencia", "categoria_preferida"),
 )
 
+# What a sales team asks most often. None of these names a table.
+GUIDED_QUESTIONS = (
+    Question(("faturamento", "pedidos", "ticket_medio"), by=("dt_venda",), where={"canal_agrupado": "Site"}),
+    Question(("share_apresentacao_pct",), by=("cod_material", "apresentacao_combo"), where={"cod_ciclo": "202201"}),
+    Question(("ticket_medio",), by=("categoria",), where={"regiao": "NORDESTE", "mes": 12}),
+    Question(("share_marca_pct", *MONTHLY.changes), by=("marca",), where={"flg_mes_atual": 1}),
+    Question(("faturamento",), by=("des_cupom", "canal_semantico")),
+    Question(("faturamento",), by=("cpf_hash",), where={"categoria_preferida": "CAT-1"}),
+    Question(("ticket_medio",), by=("regiao", "estado")),
+)
+
+
+def guided_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full load, the usual questions: one row per question, metric and group, with the table that answered."""
+    warehouse, answers = loaded_warehouse(spark, data_dir), []
+    for number, question in enumerate(GUIDED_QUESTIONS, start=1):
+        groups = {f"grupo_{nth}": F.col(name).cast("string") for nth, name in enumerate(question.by, start=1)}
+        for table, answer in answers_by_table(warehouse, question).items():
+            values = {name: F.col(name).cast("double") for name in question.metrics if name in answer.columns}
+            rows = answer.withColumns(groups | values).unpivot(list(groups), list(values), "metrica", "valor")
+            answers.append(rows.withColumns({"pergunta": F.lit(number), "tabela": F.lit(table.name)}))
+    return stack(answers).select("pergunta", "metrica", "grupo_1", "grupo_2", "tabela", "valor")
+
 
 def metric_requests(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
     """Answer the folder's table of metric requests, refusing unknown and forbidden names."""

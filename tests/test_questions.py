@@ -1,21 +1,25 @@
 """Asking a loaded warehouse: the dictionary, metric questions, SQL views, scan pruning and the command line."""
 
 import re
+from datetime import date
 
 import pytest
 
 from balcao import cli
 from balcao.marts.daily import daily_mart
 from balcao.marts.monthly import monthly_mart
+from balcao.model.fact import sales_fact
 from balcao.model.queries import cleaned_sales
 from balcao.model.star import Star
+from balcao.plans.full_load import full_load
+from balcao.plans.run import Run
 from balcao.reports import queries as reports
 from balcao.semantic import dictionary
 from balcao.semantic.dictionary import UnanswerableError, mart_for
-from balcao.semantic.measure import Question, ask, measure_exactly
+from balcao.semantic.measure import Question, ask, measure, measure_exactly
 from balcao.sources import raw, tables
 from balcao.sources.warehouse import Warehouse
-from tests.support import plan_of, tuples
+from tests.support import frame, item, plan_of, tuples
 
 
 @pytest.fixture(scope="module")
@@ -32,15 +36,18 @@ def operators(plan: str, name: str) -> int:
 @pytest.mark.parametrize(
     ("metric", "field", "mart"),
     [
-        ("faturamento", "marca", dictionary.MONTHLY),
-        ("faturamento", "flg_ontem", dictionary.DAILY),
-        ("ticket_medio", "cod_material", dictionary.PRODUCT),
+        ("faturamento", "marca", dictionary.DAILY),
+        ("share_marca_pct", "trimestre", dictionary.MONTHLY),
+        ("variacao_yoy_pct", "marca", dictionary.MONTHLY),
+        ("faturamento", "cod_material", dictionary.PRODUCT),
+        ("ticket_medio", "categoria", None),
+        ("itens_vendidos", "cidade", None),
         ("pedidos", "des_cupom", dictionary.COUPON),
         ("ticket_medio", "segmento_recencia", dictionary.CUSTOMER),
     ],
 )
 def test_the_guide_picks_the_mart(metric, field, mart):
-    assert mart_for([metric], [field]) is mart
+    assert mart_for(metric, [field]) is mart
 
 
 @pytest.mark.parametrize("field", ["cpf_consumidor_full", "Marca", "marca; DROP TABLE x"])
@@ -54,11 +61,36 @@ def test_unknown_and_forbidden_fields_are_refused(loaded, field):
 
 @pytest.mark.parametrize("mart", dictionary.GUIDE, ids=lambda mart: mart.table.name)
 def test_rolling_a_mart_up_to_its_own_grain_gives_its_stored_figures(loaded, mart):
-    answer = ask(loaded, Question(sorted(mart.metrics), by=mart.table.grain))
+    answer = measure(loaded.read(mart.table), mart, Question(sorted(mart.metrics), by=mart.table.grain))
     shared = [name for name in answer.columns if name in mart.table.columns]
     assert tuples(answer, *shared) == tuples(loaded.read(mart.table), *shared)
 
 
+def test_tickets_shares_and_changes_by_hand(spark, warehouse):
+    other_brand = {"marca_ind": "MARCA-2", "categoria_final_nivel1": "CAT-2", "cod_material": "SKU-3"}
+    rows = [
+        item(vlr_venda_pago=30, des_cupom="DEZ"),
+        item(vlr_venda_pago=20, cod_material="SKU-2"),
+        item(vlr_venda_pago=10, cod_pedido="PED-2", apresentacao_combo="COMBO"),
+        item(vlr_venda_pago=99, cod_pedido="PED-3", flg_aprovada=0),
+        item(vlr_venda_pago=20, cod_pedido="PED-4", **other_brand),
+        item(vlr_venda_pago=40, cod_pedido="PED-5", dt_venda="2023-11-20", cod_ciclo="202316"),
+    ]
+    full_load(warehouse, frame(spark, rows), Run(date(2023, 12, 31)))
+
+    def answer(metrics: str, by: str, **where) -> list[tuple]:
+        return tuples(ask(warehouse, Question(metrics.split(), by.split(), where)))
+
+    tickets = answer("faturamento ticket_medio", "categoria", regiao="SUL", mes=12)
+    assert tickets == [("CAT-1", 60, 30), ("CAT-2", 20, 20)]
+    brands = answer("share_marca_pct variacao_mom_pct", "marca", flg_mes_atual=1)
+    assert brands == [("MARCA-1", 75, 50), ("MARCA-2", 25, None)]
+    assert answer("share_marca_pct", "ano_mes", marca="MARCA-2") == [("2023-12", 25)]
+    forms = answer("share_apresentacao_pct", "apresentacao_combo", cod_material="SKU-1", cod_ciclo="202317")
+    assert forms == [("COMBO", 25), ("INDIVIDUAL", 75)]
+    assert answer("faturamento", "canal_semantico", des_cupom="DEZ") == [("Site - CRM", 30)]
+
+
 def test_marts_and_items_agree_on_money_but_only_items_count_an_order_once(loaded):
     question = Question(["faturamento", "pedidos"], where={"regiao": "NORDESTE", "flg_ano_atual": 1})
     ((summed_revenue, summed_orders),) = tuples(ask(loaded, question))
@@ -92,6 +124,17 @@ def test_a_ranking_filters_in_the_scan_and_limits_before_its_shuffle(spark, awkw
     assert "des_midia_canal" not in plan and "row_number(), 10, Partial" in plan
 
 
+def test_the_order_marker_shuffles_only_the_facts_columns_and_sorts_on_three(loaded):
+    plan = plan_of(sales_fact(loaded.read(tables.TRUSTED)))
+    (shuffled,), (order,) = re.findall(r"\) Exchange\n(.*)", plan), re.findall(r"\) Sort\n.*\n(.*)", plan)
+    assert "des_midia_canal" not in shuffled and order.count("ASC") == 3
+
+
+def test_the_scorecard_scans_only_the_flagged_years(spark, awkward_dir):
+    plan = plan_of(reports.period_scorecard(spark, awkward_dir))
+    assert "GreaterThanOrEqual(dt_venda,2022-01-01), LessThanOrEqual(dt_venda,2023-12-31)" in plan
+
+
 def test_cleaning_never_reads_the_taxpayer_number(spark, awkward_dir):
     assert "cpf_consumidor_full" not in plan_of(cleaned_sales(spark, awkward_dir))
 
@@ -100,7 +143,9 @@ def test_cleaning_never_reads_the_taxpayer_number(spark, awkward_dir):
 def test_audits_from_the_command_line(spark, loaded, tmp_path, check):
     report = str(tmp_path / "report")
     cli.main(["audit", check, "--warehouse", loaded.root, "--run-date", "2023-12-31", "--output", report], spark)
-    assert spark.read.parquet(report).count() > 0
+    found = tuples(spark.read.parquet(report))
+    assert found == tuples(cli.AUDITS[check](loaded, Run(date(2023, 12, 31))))
+    assert bool(found) == (check != "rebuild")
 
 
 def test_a_question_from_the_command_line(spark, loaded, capsys):
