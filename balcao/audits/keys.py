@@ -1,6 +1,6 @@
 """Whether keys identify what they should: grain, foreign keys, hashed keys and orders."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from balcao.model.dimensions import HASHED_DIMENSIONS, HashedDimension
 from balcao.model.rules import has_item_key, having, valid_revenue
 from balcao.model.star import Star
 from balcao.operators.frames import stack
-from balcao.operators.joins import lookup_all, search
+from balcao.operators.joins import lookup, lookup_all
+from balcao.semantic.dictionary import GUIDE
 from balcao.sources.tables import DIMENSIONS, ITEM_KEY, TRUSTED, Table
 
 # What the items of one order should agree on.
@@ -29,7 +30,7 @@ def broken_item_grain(trusted: DataFrame) -> DataFrame:
     Suspects are found from the keys alone, so only their rows are shuffled at full width.
     """
     suspects = trusted.groupBy(*ITEM_KEY).count().where((F.col("count") > 1) | ~has_item_key()).drop("count")
-    variants = search(trusted, suspects, ITEM_KEY, null_safe=True).groupBy(*TRUSTED.columns)
+    variants = lookup(trusted, suspects, ITEM_KEY, "left_semi", null_safe=True).groupBy(*TRUSTED.columns)
     per_key = (
         variants.agg(F.count("*").alias("linhas"), valid_revenue().alias("receita"))
         .groupBy(*ITEM_KEY)
@@ -48,17 +49,35 @@ def broken_item_grain(trusted: DataFrame) -> DataFrame:
 
 
 def grain_summary(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For each table, its rows, the distinct values of its declared grain, and how many of those repeat."""
-    return stack(
-        rows.groupBy(*table.grain)
-        .count()
-        .agg(
-            F.lit(table.name).alias("tabela"),
-            tally("count").alias("linhas"),
-            F.count("*").alias("chaves"),
-            F.count_if(F.col("count") > 1).alias("chaves_repetidas"),
-        )
-        for table, rows in tables.items()
+    """For each table, its rows, the distinct values of its key, and how many of those repeat."""
+    summaries = stack(_groups(table, rows, table.grain) for table, rows in tables.items())
+    return summaries.select("tabela", "linhas", "chaves", "chaves_repetidas")
+
+
+def mart_grains(marts: Mapping[Table, DataFrame]) -> DataFrame:
+    """Each mart against its ``key``, and against the grain ``declared`` to those who ask it questions.
+
+    Where the declared grain repeats, a question that expects one row for it must add several up.
+    """
+    declared = {mart.table: mart.grain for mart in GUIDE}
+    summaries = stack(
+        _groups(table, rows, grain).withColumn("grao", F.lit(kind))
+        for table, rows in marts.items()
+        for kind, grain in (("key", table.grain), ("declared", declared[table]))
+    )
+    counts = ("linhas", "chaves", "chaves_repetidas", "chaves_nulas", "maior_grupo")
+    return summaries.select("tabela", "grao", *counts, (F.col("chaves_repetidas") == 0).alias("confere"))
+
+
+def _groups(table: Table, rows: DataFrame, grain: Sequence[str]) -> DataFrame:
+    groups = rows.groupBy(*grain).count()
+    return groups.agg(
+        F.lit(table.name).alias("tabela"),
+        tally("count").alias("linhas"),
+        F.count("*").alias("chaves"),
+        F.count_if(F.col("count") > 1).alias("chaves_repetidas"),
+        F.count_if(F.expr(" OR ".join(f"{name} IS NULL" for name in grain))).alias("chaves_nulas"),
+        F.coalesce(F.max("count"), F.lit(0)).alias("maior_grupo"),
     )
 
 
@@ -116,4 +135,5 @@ def inconsistent_orders(items: DataFrame) -> DataFrame:
     verdicts = items.groupBy("cod_pedido").agg((F.min(description) != F.max(description)).alias("diverge"))
     suspects = verdicts.where("diverge").select("cod_pedido")
     counts = (F.count_distinct(F.struct(*columns)).alias(name) for name, columns in ORDER_ATTRIBUTES.items())
-    return search(items, suspects, ["cod_pedido"]).groupBy("cod_pedido").agg(F.count("*").alias("linhas"), *counts)
+    suspected = lookup(items, suspects, ["cod_pedido"], "left_semi")
+    return suspected.groupBy("cod_pedido").agg(F.count("*").alias("linhas"), *counts)

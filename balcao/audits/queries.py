@@ -16,7 +16,7 @@ from balcao.plans.merges import merged_trusted
 from balcao.plans.queries import loaded_warehouse, refreshed_warehouse
 from balcao.plans.run import Run
 from balcao.sources import raw
-from balcao.sources.tables import DIMENSIONS, FACT
+from balcao.sources.tables import DIMENSIONS, FACT, MARTS, TRUSTED
 
 
 def audit_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,10 +24,9 @@ def audit_allowed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.unknown_source_values(cleaned_sales(spark, data_dir))
 
 
-def audit_dimension_labels(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
-    """Labels in the dimensions, and hence in the marts, that the dictionary does not allow."""
-    star = sales_star(spark, data_dir, run_date)
-    return values.unknown_labels({table: star.dimension(table) for table in DIMENSIONS})
+def audit_dimension_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full load, the labels in the stored dimensions and marts that the dictionary does not allow."""
+    return values.unknown_labels(loaded_warehouse(spark, data_dir).read_all(DIMENSIONS + MARTS))
 
 
 def audit_grain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +34,20 @@ def audit_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.broken_item_grain(cleaned_sales(spark, data_dir))
 
 
-def audit_star_grain(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
-    """Rows, keys and repeated keys of the five dimensions and the fact."""
-    star = sales_star(spark, data_dir, run_date)
-    return keys.grain_summary({**{table: star.dimension(table) for table in DIMENSIONS}, FACT: star.fact})
+def audit_star_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a full load, the rows, keys and repeated keys of the five stored dimensions and the stored fact."""
+    star = [*DIMENSIONS, FACT]
+    return keys.grain_summary(loaded_warehouse(spark, data_dir, [TRUSTED, *star]).read_all(star))
+
+
+def audit_mart_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load and a refresh, each stored mart against its key and against the dictionary's grain."""
+    return keys.mart_grains(refreshed_warehouse(spark, data_dir).read_all(MARTS))
+
+
+def refresh_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load and a refresh, where fact and daily mart differ from a rebuild from the trusted table."""
+    return reconciliation.differences_from_rebuild(refreshed_warehouse(spark, data_dir), Run(REFRESH_DATE))
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from balcao.functions.dates import year_month
 from balcao.functions.numeric import percent_change, tally, total, unrounded_percent
 from balcao.functions.periods import Period
+from balcao.marts.daily import daily_mart
+from balcao.model.fact import ORDER_MARKER, sales_fact
 from balcao.model.metrics import metrics_by_label
 from balcao.model.rules import has_item_key, having, is_cancelled, is_valid_sale
 from balcao.model.star import Star
 from balcao.operators.frames import stack
 from balcao.operators.joins import join_null_safe
 from balcao.operators.series import cumulative
-from balcao.plans.full_load import derive
 from balcao.plans.merges import TRUSTED_RULE
 from balcao.plans.run import Run
-from balcao.plans.summaries import revenue_of
+from balcao.plans.summaries import REVENUE_COLUMNS, revenue_of
 from balcao.sources import tables
 from balcao.sources.tables import ITEM_KEY, Table
 from balcao.sources.warehouse import Warehouse
@@ -49,22 +50,44 @@ def revenue_by_layer(warehouse: Warehouse, calendar: Period) -> DataFrame:
 
 
 def differences_from_rebuild(warehouse: Warehouse, run: Run) -> DataFrame:
-    """For the tables that a refresh patches: the rows that only they, or only a rebuild of them, would hold."""
-
-    def compare(table: Table) -> DataFrame:
-        sides = [
-            warehouse.read(table).withColumn("lado", F.lit(1)),
-            derive(warehouse, table, run).withColumn("lado", F.lit(-1)),
-        ]
-        surplus = F.col("saldo")
-        balances = stack(sides).groupBy(*table.columns).agg(F.sum("lado").alias("saldo"))
-        return balances.agg(
-            F.lit(table.name).alias("tabela"),
-            tally(surplus, surplus > 0).alias("so_na_tabela"),
-            tally(-surplus, surplus < 0).alias("so_na_reconstrucao"),
-        )
+    """The keys at which the stored fact and daily mart differ from a rebuild from the stored trusted table.
 
-    return stack(map(compare, (tables.FACT, tables.DAILY_MART)))
+    ``motivo`` is ``missing`` or ``surplus`` if only the rebuild or only the table has the key, ``values`` if its
+    rows differ, and ``marker`` if only its order marks do. Both sides are stacked and reduced first by whole row
+    and then by key, so no key's rows are gathered.
+    """
+    trusted = warehouse.read(tables.TRUSTED)
+    rebuilt = {
+        tables.FACT: sales_fact(trusted),
+        tables.DAILY_MART: daily_mart(Star.derived(trusted, run.run_date, run.calendar_start)),
+    }
+    found = stack(_differing_keys(table, warehouse.read(table), rows) for table, rows in rebuilt.items())
+    keys = (name for table in rebuilt for name in table.grain)
+    return found.select("tabela", *keys, "motivo", "receita_tabela", "receita_reconstruida")
+
+
+def _differing_keys(table: Table, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    side = F.col("lado")
+    both = stack([stored.withColumn("lado", F.lit(1)), rebuilt.withColumn("lado", F.lit(-1))])
+    marks = F.col(ORDER_MARKER) if ORDER_MARKER in table.columns else F.lit(0)
+    variants = both.groupBy(*(name for name in table.columns if name != ORDER_MARKER)).agg(
+        F.count_if(side > 0).alias("na_tabela"),
+        F.count_if(side < 0).alias("na_reconstrucao"),
+        F.sum(side * marks).alias("saldo_de_marcas"),
+    )
+    reason = (
+        F.when(F.sum("na_tabela") == 0, "missing")
+        .when(F.sum("na_reconstrucao") == 0, "surplus")
+        .when(F.bool_or(F.col("na_tabela") != F.col("na_reconstrucao")), "values")
+        .when(F.sum("saldo_de_marcas") != 0, "marker")
+    )
+    revenue = F.col(REVENUE_COLUMNS[table])
+    keys = variants.groupBy(*table.grain).agg(
+        reason.alias("motivo"),
+        total(revenue * F.col("na_tabela")).alias("receita_tabela"),
+        total(revenue * F.col("na_reconstrucao")).alias("receita_reconstruida"),
+    )
+    return having(keys, "motivo").withColumn("tabela", F.lit(table.name))
 
 
 def drifted_items(source: DataFrame, table: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from balcao.model.dimensions import calendar_span
 from balcao.model.star import Star
 from balcao.plans.backfill import backfill
 from balcao.plans.catch_up import catch_up
-from balcao.plans.erasure import ErasureRequests, erase_customers
+from balcao.plans.erasure import erase_customers
 from balcao.plans.full_load import full_load, rebuild_from_trusted
-from balcao.plans.ingest import ingest_export, ingested_lines
+from balcao.plans.ingest import ingest_export, ingest_export_files, ingested_lines
+from balcao.plans.masking import mask_taxpayer_numbers
 from balcao.plans.refresh import refresh
 from balcao.plans.run import Run
 from balcao.plans.summaries import table_totals
@@ -23,7 +24,7 @@ from balcao.semantic.dictionary import UnanswerableError
 from balcao.semantic.measure import Question, ask, measure_exactly
 from balcao.session import build_session
 from balcao.sources import raw, tables
-from balcao.sources.csv_export import read_export_files
+from balcao.sources.compaction import compact, file_counts
 from balcao.sources.feed import stream_feed
 from balcao.sources.schemas import SchemaError
 from balcao.sources.warehouse import MissingTableError, Warehouse
@@ -49,6 +50,7 @@ AUDITS: dict[str, Callable[[Warehouse, Run], DataFrame]] = {
     "values": lambda warehouse, _: values.unknown_source_values(warehouse.read(tables.TRUSTED)),
     "labels": lambda warehouse, _: values.unknown_labels(warehouse.read_all(tables.DIMENSIONS + tables.MARTS)),
     "grain": lambda warehouse, _: keys.grain_summary(warehouse.read_all(tables.CORE_TABLES)),
+    "mart-grain": lambda warehouse, _: keys.mart_grains(warehouse.read_all(tables.MARTS)),
     "item-grain": lambda warehouse, _: keys.broken_item_grain(warehouse.read(tables.TRUSTED)),
     "foreign-keys": lambda warehouse, _: keys.missing_dimension_rows(Star.stored(warehouse)),
     "fan-out": lambda warehouse, _: keys.ambiguous_keys(warehouse.read(tables.TRUSTED)),
@@ -111,16 +113,29 @@ def _catch_up(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _ingest(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
     """load a text export into the raw layer"""
-    read = read_export_files if arguments.text else raw.EXPORT_LINES.read
-    ingest_export(warehouse, read(warehouse.spark, arguments.input))
+    if arguments.text:
+        ingest_export_files(warehouse, arguments.input)
+    else:
+        ingest_export(warehouse, _delivery(warehouse, arguments, raw.EXPORT_LINES))
     return ingested_lines(warehouse).groupBy("situacao").count()
 
 
 def _erase(warehouse: Warehouse, arguments: Arguments) -> None:
-    """erase the customers whose registry records ask for it"""
+    """erase the customers whose registry records ask for it, and keep them out of all later loads"""
     erase_customers(warehouse, raw.CUSTOMER_REGISTRY.read(warehouse.spark, arguments.input), arguments.run_date)
 
 
+def _mask(warehouse: Warehouse, arguments: Arguments) -> None:
+    """mask the taxpayer numbers inside stored coupons and tracking text"""
+    mask_taxpayer_numbers(warehouse, _run(arguments))
+
+
+def _compact(warehouse: Warehouse, _: Arguments) -> DataFrame:
+    """merge the small files of the event log"""
+    compact(warehouse, tables.EVENT_LOG)
+    return file_counts(warehouse, tables.EVENT_LOG)
+
+
 def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """run a streaming job on the change feed's landing folder"""
     if arguments.job == "customers" and not warehouse.exists(tables.LIVE_CUSTOMERS):
@@ -140,16 +155,13 @@ def _privacy(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
 
 
 def _ask(warehouse: Warehouse, arguments: Arguments) -> DataFrame:
-    """answer a metric question from the stored marts"""
+    """answer a metric question from the stored table that suits each metric"""
     question = Question(arguments.metrics, arguments.by, dict(arguments.where), arguments.top)
     return measure_exactly(Star.stored(warehouse), question) if arguments.exact else ask(warehouse, question)
 
 
 def _delivery(warehouse: Warehouse, arguments: Arguments, source: raw.RawInput = raw.SALES) -> DataFrame:
-    rows = source.read(warehouse.spark, arguments.input)
-    if not arguments.erasures:
-        return rows
-    return ErasureRequests(raw.CUSTOMER_REGISTRY.read(warehouse.spark, arguments.erasures)).anonymised(rows)
+    return source.read(warehouse.spark, arguments.input)
 
 
 def _run(arguments: Arguments) -> Run:
@@ -182,8 +194,6 @@ def _parser() -> argparse.ArgumentParser:
         if dated:
             options.add_argument("--run-date", required=True, type=date.fromisoformat, help="the run's today")
             options.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START)
-        if command in (_full_load, _refresh, _backfill, _catch_up):
-            options.add_argument("--erasures", help="customer registry; those who asked for erasure load as guests")
         options.add_argument("--output", help="write the report to this new Parquet folder instead of showing it")
         options.add_argument("--show", type=int, default=100, metavar="ROWS", help="report rows to show")
         return options
@@ -200,6 +210,8 @@ def _parser() -> argparse.ArgumentParser:
     options = add("ingest", _ingest, "the export's lines", dated=False)
     options.add_argument("--text", action="store_true", help="the input is the export's text files themselves")
     add("erase", _erase, "the customer registry")
+    add("mask", _mask, None)
+    add("compact", _compact, None, dated=False)
     options = add("stream", _stream, feed, dated=False)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--interval", help='such as "5 minutes"; without it, stop when all has been read')

@@ -6,25 +6,33 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from balcao import cli
+from balcao.audits.keys import grain_summary, mart_grains
 from balcao.audits.privacy import forbidden_columns
 from balcao.audits.reconciliation import differences_from_rebuild
+from balcao.audits.values import unknown_labels
 from balcao.marts.customer import customer_mart
 from balcao.model.star import Star
+from balcao.operators import merge
 from balcao.plans.backfill import backfill
+from balcao.plans.catch_up import catch_up
 from balcao.plans.erasure import customer_footprint, erase_customers
 from balcao.plans.full_load import full_load
-from balcao.plans.ingest import ingest_export
+from balcao.plans.ingest import ingest_export, ingest_export_files
+from balcao.plans.masking import mask_taxpayer_numbers
 from balcao.plans.merges import merge_fact, merge_trusted
 from balcao.plans.refresh import refresh
 from balcao.plans.run import Run
+from balcao.session import scratch_root
 from balcao.sources import raw, schemas, tables
-from balcao.sources.csv_export import read_export_files
+from balcao.sources.feed import stream_feed
 from balcao.sources.tables import DAILY_MART, FACT, TRUSTED
 from balcao.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, contents, data_files, frame, item, settings, tuples, write_table
+from balcao.streaming.trusted import keep_trusted_current
+from tests.support import assert_same_rows, contents, data_files, event, frame, item, settings, tuples, write_table
 
 LOAD_DAY, NEXT_DAY = date(2023, 12, 21), date(2023, 12, 22)
 
@@ -67,6 +75,90 @@ def rewritten_dates(warehouse, table, files_before) -> set[str]:
     return {name.split("/")[0].removeprefix("dt_venda=") for name in data_files(warehouse, table) ^ files_before}
 
 
+def values_on_disk(warehouse) -> set:
+    files = [pq.ParquetFile(path).read() for path in Path(warehouse.root).rglob("part-*.parquet")]
+    return {value for table in files for column in table.columns for value in column.to_pylist()}
+
+
+def erasure_of(spark, customer: str):
+    return frame(spark, [{"id_registro": 1, "cpf_hash": customer, "flg_exclusao": 1}], schemas.CUSTOMER_REGISTRY)
+
+
+def test_a_failed_full_load_leaves_the_earlier_tables(spark, loaded):
+    before, broken = contents(loaded), frame(spark, AFTER).repartition(2)
+    with pytest.raises(PySparkException, match="no luck"):
+        full_load(loaded, broken.withColumn("uf", F.raise_error("no luck").cast("string")), Run(NEXT_DAY))
+    assert contents(loaded) == before
+
+
+def test_a_refresh_searches_history_once_and_compares_only_the_dates_found(spark, loaded, monkeypatch, either_scale):
+    searched, compared, locate, plan_changes = [], [], merge.locate, merge.plan_changes
+
+    def spy_on_planning(target, *arguments):
+        compared.append({Path(path).parent.name.removeprefix("dt_venda=") for path in target.inputFiles()})
+        return plan_changes(target, *arguments)
+
+    monkeypatch.setattr(merge, "locate", lambda *arguments: searched.append(1) or locate(*arguments))
+    monkeypatch.setattr(merge, "plan_changes", spy_on_planning)
+    refresh(loaded, frame(spark, [item(cod_pedido="PED-LY", cod_material="SKU-0")]), Run(NEXT_DAY, 2), stop_after=FACT)
+    assert searched == [1] and compared == [{"2022-12-22", "2023-12-20"}] * 2
+    old_order = loaded.read(FACT).where("cod_pedido = 'PED-LY'")
+    assert tuples(old_order, "cod_material", "quantidade_pedidos") == [("SKU-0", 0), ("SKU-1", 1)]
+
+
+def test_the_audits_report_faults_planted_in_the_stored_tables(spark, loaded):
+    fact, run = loaded.read(FACT), Run(LOAD_DAY)
+
+    def broken_grains() -> list[tuple]:
+        return tuples(mart_grains(loaded.read_all(tables.MARTS)).where("NOT confere"))
+
+    # The one cycle of these sales spans three months, which the declared grain of the product mart does not allow for.
+    one_cycle = (tables.PRODUCT_MART.name, "declared", 3, 1, 1, 0, 3, False)
+    assert broken_grains() == [one_cycle]
+    spoiled = {
+        "cod_pedido": F.expr("if(cod_pedido = 'PED-LY', 'PED-STRAY', cod_pedido)"),
+        "receita_liquida": F.expr("if(cod_pedido = 'PED-OLD', 7, receita_liquida)"),
+        "quantidade_pedidos": F.expr("if(cod_pedido = 'PED-1', 0, quantidade_pedidos)"),
+    }
+    loaded.write(FACT, fact.withColumns(spoiled))
+    loaded.append(DAILY_MART, loaded.read(DAILY_MART, ["2023-12-20"]).withColumn("nome_mes", F.lit("Brumário")))
+    loaded.append(tables.PLACES, loaded.read(tables.PLACES))
+
+    differences = differences_from_rebuild(loaded, run)
+    assert tuples(differences, "cod_pedido", "dt_venda", "motivo", "receita_tabela", "receita_reconstruida") == [
+        (None, date(2023, 12, 20), "values", 20, 10),
+        ("PED-1", None, "marker", 10, 10),
+        ("PED-LY", None, "missing", 0, 10),
+        ("PED-OLD", None, "values", 7, 10),
+        ("PED-STRAY", None, "surplus", 10, 0),
+    ]
+    doubled = [(DAILY_MART.name, grain, 6, 5, 1, 0, 2, False) for grain in ("declared", "key")]
+    assert broken_grains() == [*doubled, one_cycle]
+    repeated = grain_summary(loaded.read_all(tables.DIMENSIONS)).where("chaves_repetidas > 0")
+    assert tuples(repeated) == [(tables.PLACES.name, 2, 1, 1)]
+    labels = unknown_labels(loaded.read_all(tables.DIMENSIONS + tables.MARTS))
+    assert tuples(labels) == [(DAILY_MART.name, "nome_mes", "Brumário", 1)]
+
+
+def test_masking_gives_the_tables_of_masked_sales_and_leaves_the_number_in_no_file(spark, warehouse, tmp_path):
+    # These taxpayer numbers are made up for the test.
+    texts = {"cpf 123.456.789-00!": "cpf [cpf]!", "cpf 12345678900!": "cpf [cpf]!", "123456789001": "123456789001"}
+
+    def sales(spellings):
+        typed = [item(cod_pedido=f"PED-{n}", des_cupom=text, des_midia_canal=text) for n, text in enumerate(spellings)]
+        return frame(spark, [*HISTORY, *typed])
+
+    clean = Warehouse(spark, str(tmp_path / "clean"))
+    full_load(clean, sales(texts.values()), Run(LOAD_DAY))
+    full_load(warehouse, sales(texts), Run(LOAD_DAY))
+    files = data_files(warehouse, FACT)
+    for _ in range(2):
+        mask_taxpayer_numbers(warehouse, Run(LOAD_DAY))
+        assert contents(warehouse) == contents(clean)
+        assert values_on_disk(warehouse) & texts.keys() == {"123456789001"}
+    assert rewritten_dates(warehouse, FACT, files) == {"2023-12-20"}
+
+
 def test_a_full_load_replaces_an_earlier_one(spark, loaded, rebuilt):
     full_load(loaded, frame(spark, AFTER), Run(NEXT_DAY))
     assert contents(loaded) == rebuilt
@@ -78,7 +170,7 @@ def test_a_refresh_of_changes_within_the_window_equals_a_full_load_and_can_be_re
     refresh(loaded, frame(spark, AFTER), run)
 
     assert contents(loaded) == rebuilt
-    assert tuples(differences_from_rebuild(loaded, run)) == [(FACT.name, 0, 0), (DAILY_MART.name, 0, 0)]
+    assert tuples(differences_from_rebuild(loaded, run)) == []
     changed = {"2023-12-08", "2023-12-20", "2023-12-22"}
     for table in (TRUSTED, FACT):
         assert rewritten_dates(loaded, table, files[table]) == changed
@@ -114,9 +206,10 @@ def test_a_refresh_that_keeps_dying_in_the_middle_of_a_table_ends_like_an_unbrok
         assert tuples(spark.read.parquet(loaded.path(table)), *table.columns) == rebuilt[table.name]
 
 
+@pytest.mark.filterwarnings("ignore:Killed jobs left copies")
 @pytest.mark.parametrize("victim", [FACT, tables.CUSTOMERS, tables.CUSTOMER_MART], ids=lambda table: table.name)
 def test_a_restarted_erasure_finishes_the_table_that_it_died_in(spark, loaded, victim):
-    registry = frame(spark, [{"id_registro": 1, "cpf_hash": "bb", "flg_exclusao": 1}], schemas.CUSTOMER_REGISTRY)
+    registry = erasure_of(spark, "bb")
     with pytest.raises(InterruptedError):
         erase_customers(DyingWarehouse(spark, loaded.root, victim), registry, LOAD_DAY)
     erase_customers(loaded, registry, LOAD_DAY)
@@ -128,7 +221,7 @@ def test_a_later_refresh_finishes_the_window_of_one_that_stopped(spark, loaded):
     refresh(loaded, frame(spark, AFTER), Run(NEXT_DAY), stop_after=TRUSTED)
     later = Run(date(2023, 12, 24))
     refresh(loaded, frame(spark, AFTER), later)
-    assert tuples(differences_from_rebuild(loaded, later)) == [(FACT.name, 0, 0), (DAILY_MART.name, 0, 0)]
+    assert tuples(differences_from_rebuild(loaded, later)) == []
 
 
 def test_a_refresh_without_raw_input_passes_on_what_the_trusted_table_holds(spark, loaded, rebuilt):
@@ -176,8 +269,7 @@ def test_erasure_leaves_the_hash_in_no_file_and_keeps_the_sales(spark, loaded):
     files = data_files(loaded, FACT)
     erase_customers(loaded, registry, LOAD_DAY)
 
-    on_disk = [pq.ParquetFile(path).read() for path in Path(loaded.root).rglob("part-*.parquet")]
-    assert not {"bb", "BB"} & {value for table in on_disk for column in table.columns for value in column.to_pylist()}
+    assert not {"bb", "BB"} & values_on_disk(loaded)
     assert rewritten_dates(loaded, FACT, files) == {"2022-12-22", "2023-12-10"}
     mart = loaded.read(tables.CUSTOMER_MART)
     assert tuples(mart, "cpf_hash", "receita_total") == [(None, 20), ("aa", 10), ("cc", 10)]
@@ -211,21 +303,50 @@ def test_loading_export_lines_again_adds_nothing(spark, warehouse, awkward_dir):
     assert raw.SALES.read(spark, warehouse.path(tables.IMPORTED_SALES)).dtypes == list(schemas.SALES.items())
 
 
-def test_export_lines_are_numbered_per_file_however_it_is_split(spark, tmp_path):
+def test_export_lines_are_numbered_per_file_however_it_is_split(spark, warehouse, tmp_path):
     lines = {"a.csv": [f"linha {n}" * (n % 3) for n in range(1, 2_001)], "b.csv": ["só uma"]}
     for name, texts in lines.items():
         (tmp_path / name).write_text("\n".join(texts) + "\n", encoding="utf-8")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
-        found = tuples(read_export_files(spark, str(tmp_path)))
+        ingest_export_files(warehouse, str(tmp_path / "*.csv"))
+    stored = tuples(warehouse.read(tables.SKIPPED_LINES), "id_linha", "nome_arquivo", "linha")
+    found = [(n, Path(path).name, text) for n, path, text in stored]
     assert found == sorted((n, name, text) for name, texts in lines.items() for n, text in enumerate(texts, start=1))
 
 
-def test_a_refresh_that_is_given_the_registry_does_not_bring_erased_customers_back(spark, loaded, tmp_path):
-    sales, registry = str(tmp_path / "sales.parquet"), str(tmp_path / "registry.parquet")
-    write_table(sales, AFTER, schemas.SALES)
-    write_table(registry, [{"id_registro": 1, "cpf_hash": "aa", "flg_exclusao": 1}], schemas.CUSTOMER_REGISTRY)
-    place = ["--warehouse", loaded.root, "--run-date"]
-    cli.main(["erase", "--input", registry, *place, str(LOAD_DAY)], spark)
-    cli.main(["refresh", "--input", sales, "--erasures", registry, *place, str(NEXT_DAY)], spark)
-    hashes = tuples(customer_footprint(loaded), "cpf_hash", "linhas_fato")
-    assert hashes == [(None, 3), ("BB", 1), ("bb", 1), ("cc", 1), ("dd", 1)]
+def test_files_of_one_name_both_load_and_their_numbers_stay_in_the_raw_layer(spark, warehouse, tmp_path):
+    # This taxpayer number is made up for the test.
+    number = 98_765_432_199
+
+    def load(folder: str, *orders: str) -> None:
+        rows = (item(cod_pedido=order, cpf_consumidor_full=number) for order in orders)
+        export = tmp_path / folder / "export.csv"
+        export.parent.mkdir(exist_ok=True)
+        export.write_text("".join(";".join(str(row.get(name, "")) for name in schemas.SALES) + "\n" for row in rows))
+        cli.main(["ingest", "--text", "--input", str(export), "--warehouse", warehouse.root], spark)
+
+    scratch = Path(scratch_root(spark).removeprefix("file:"))
+    earlier = set(scratch.iterdir())
+    for delivery in (("d1", "A", "B"), ("d2", "C", "D"), ("d2", "C", "D"), ("d1", "A", "E"), ("d1", "A", "E")):
+        load(*delivery)
+    assert tuples(warehouse.read(tables.IMPORTED_SALES), "cod_pedido") == [("A",), ("B",), ("C",), ("D",)]
+    assert tuples(warehouse.read(tables.SKIPPED_LINES), "id_linha", "situacao") == [(2, "changed")]
+    elsewhere = {*scratch.iterdir(), *Path(warehouse.root).iterdir()} - earlier - {Path(warehouse.root, "raw")}
+    written = b"".join(path.read_bytes() for folder in elsewhere for path in folder.rglob("*") if path.is_file())
+    assert str(number).encode() not in written and number.to_bytes(8, "little") not in written
+
+
+def test_no_later_load_brings_erased_customers_back(spark, loaded, tmp_path):
+    erase_customers(loaded, erasure_of(spark, "AA"), LOAD_DAY)
+    erase_customers(loaded, erasure_of(spark, "dd"), LOAD_DAY)
+    refresh(loaded, frame(spark, [*AFTER, item(cod_pedido=None)]), Run(NEXT_DAY))
+    assert tuples(customer_footprint(loaded), "cpf_hash", "linhas_fato") == [(None, 4), ("BB", 1), ("bb", 1), ("cc", 1)]
+
+    changes = [event(n, "2023-12-23 08:00:00", "2023-12-23", cod_pedido=f"PED-{n}") for n in (7, 8)]
+    catch_up(loaded, frame(spark, changes[:1], schemas.FEED))
+    write_table(tmp_path / "landing" / "events.parquet", changes[1:], schemas.FEED)
+    keep_trusted_current(stream_feed(spark, str(tmp_path / "landing")), loaded).awaitTermination()
+    assert loaded.read(TRUSTED).count() == len(AFTER) + 2
+    assert not {"aa", "dd"} & values_on_disk(loaded)
+    backfill(loaded, frame(spark, AFTER), LOAD_DAY, Run(NEXT_DAY))
+    assert not {"aa", "dd"} & values_on_disk(loaded)
