@@ -21,13 +21,15 @@ _INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNSEEN = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _GROUPINGS = frozenset("dl figure hgroup ol section table tbody tfoot thead tr ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Elements whose end tag may be left out, by the start tag that then ends them.
-_ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDED_BY = {tag: group for group in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in group} | {"tr": {"td", "th", "tr"}}
 # Words by which the class, id or role of an element usually names furniture.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments "
@@ -36,6 +38,7 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply respond responses search share sharing side sidebar signup social sponsor "
     "sponsored subscribe teaser toolbar topbar widget".split()
 )
+_DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CORE_SHARE = 0.75
@@ -55,11 +58,17 @@ class _Element:
 @lru_cache(maxsize=4096)
 def _names_furniture(names: str, in_article: bool) -> bool:
     """A class such as ``has-sidebar`` describes a layout, and an article's own header holds its title."""
-    names = " ".join(name for name in names.split() if not name.startswith(("has-", "no-", "with-", "tag-", "category-")))
+    names = " ".join(name for name in names.split() if not name.startswith(_DESCRIPTIVE_PREFIXES))
     words = {word.lower() for word in _NAME_WORDS.findall(names)} & _FURNITURE_WORDS
     return bool(words - {"header"} if in_article else words)
 
 
+def _implies_end(starting: str, open_tag: str) -> bool:
+    if open_tag == "p":
+        return starting not in _INLINE and starting not in _UNSEEN
+    return open_tag in _ENDED_BY.get(starting, ())
+
+
 class _Flattener(HTMLParser):
     """Collects each block's text, words, linked words and element; any tag that is not inline ends a block."""
 
@@ -80,7 +89,7 @@ class _Flattener(HTMLParser):
         else:
             if not (hidden or self._current.hidden):
                 self.end_block()
-            while (self._current.tag == "p" and tag not in _INLINE and tag not in _UNSEEN) or self._current.tag in _ENDED_BY.get(tag, ()):
+            while _implies_end(tag, self._current.tag):
                 self._leave()
             if tag not in _VOID:
                 self._enter(tag, hidden, values)

@@ -18,6 +18,7 @@ import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
 from balcao.llm.arrays import rolling_hashes
@@ -108,9 +109,7 @@ def _check_supported(spec: dict) -> None:
 
 
 @cache
-def _library_tokenizer(definition: str):
-    from tokenizers import Tokenizer
-
+def _library_tokenizer(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -170,8 +169,8 @@ def encode(
     cost: the ids are those that the ``tokenizers`` library gives. ``docs`` is read three times.
     """
     vocabulary = shared_vocabulary(docs.sparkSession, tokenizer_path)
-    chunks = shared_chunks(docs.select(text_of(text_col).alias("text")), vocabulary, chunk_bytes, shared_bytes).toArrow()
-    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(chunks["digest"].to_pylist(), chunks["ids"].to_pylist())))
+    chunks = shared_chunks(docs.select(text_of(text_col).alias("text")), vocabulary, chunk_bytes, shared_bytes)
+    shared = docs.sparkSession.sparkContext.broadcast(dict(zip(*chunks.toArrow().to_pydict().values())))
     compute = partial(_encode_batches, vocabulary, shared, chunk_bytes)
     return with_computed(docs, compute, text_of(text_col), "ids array<int>")
 
@@ -181,22 +180,23 @@ def shared_chunks(
 ) -> DataFrame:
     """The ``digest`` and packed ``ids`` of the most repeated chunks that together have at most ``shared_bytes``."""
 
-    def list_chunks(wanted: Broadcast | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chunks = [chunk.encode() for text in content_chunks(batch["text"], chunk_bytes) for chunk in text if chunk]
-            digests = list(map(xxh3_128_digest, chunks))
-            if wanted is None:
-                sizes = pa.array([len(chunk) + 16 for chunk in chunks], pa.int64())
-                yield pa.record_batch({"digest": pa.array(digests, pa.binary()), "size": sizes})
-            else:
-                found = {digest: chunk for digest, chunk in zip(digests, chunks) if digest in wanted.value}
-                yield pa.record_batch([list(found), list(found.values())], pa.schema({"digest": "binary", "chunk": "string"}))
+    def digested(batch: pa.RecordBatch) -> list[tuple[bytes, bytes]]:
+        chunks = (chunk.encode() for text in content_chunks(batch["text"], chunk_bytes) for chunk in text if chunk)
+        return [(xxh3_128_digest(chunk), chunk) for chunk in chunks]
+
+    def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sizes = [(digest, len(digest) + len(chunk)) for digest, chunk in digested(batch)]
+        return pa.RecordBatch.from_struct_array(pa.array(sizes, pa.struct({"digest": "binary", "size": "int64"})))
+
+    def fetch(wanted: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = [(digest, chunk) for digest, chunk in dict(digested(batch)).items() if digest in wanted.value]
+        return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct({"digest": "binary", "chunk": "string"})))
 
     def encode_chunks(chunks: pa.Array) -> dict[str, pa.Array]:
         packed = [array("i", vocabulary().encode(chunk)).tobytes() for chunk in chunks.to_pylist()]
         return {"ids": pa.array(packed, pa.binary())}
 
-    seen = texts.mapInArrow(partial(list_chunks, None), "digest binary, size bigint").groupBy("digest", "size").count()
+    seen = texts.mapInArrow(partial(map, measure), "digest binary, size bigint").groupBy("digest", "size").count()
     # Priorities are coarse, so that the cut-off comes from a histogram of at most 64 * 256 rows.
     priority = F.floor(F.log2("count")) * 256 + F.pmod(F.xxhash64("digest"), 256)
     repeated = stored(seen.where(f"count > 1 AND size <= {_LONGEST_REUSED}").withColumn("priority", priority))
@@ -206,7 +206,7 @@ def shared_chunks(
     chosen = repeated.where(F.col("priority") >= lowest).select("digest").toArrow()["digest"]
     wanted = texts.sparkSession.sparkContext.broadcast(frozenset(chosen.to_pylist()))
 
-    chunks = texts.mapInArrow(partial(list_chunks, wanted), "digest binary, chunk string").distinct()
+    chunks = texts.mapInArrow(partial(map, partial(fetch, wanted)), "digest binary, chunk string").distinct()
     return with_computed(chunks, partial(map, encode_chunks), F.col("chunk"), "ids binary").drop("chunk")
 
 

@@ -32,7 +32,10 @@ _WINDOWS = (
     "first_turn bigint, n_context_turns int, n_new_turns int, n_tokens bigint, text string, "
     "loss_spans array<struct<start: int, end: int>>"
 )
-_DIGESTS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, n_windows bigint"
+_DIGESTS = (
+    "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, "
+    "n_windows bigint"
+)
 _ROWS_PER_BATCH = 256
 
 
@@ -86,8 +89,8 @@ def format_windows(
     vocabulary = shared_vocabulary(turns.sparkSession, tokenizer_path)
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     rows = turns.select("conv_id", turn.alias("turn"), text_of("role").alias("role"), text_of("text").alias("text"))
-    ranges = rows.groupBy("conv_id").agg(F.count("*").alias("turns")).where(F.col("turns") > segment_turns)
-    long = LookupTable(ranges.select("conv_id"), ["conv_id"], null_safe=True)
+    lengths = rows.groupBy("conv_id").agg(F.count("*").alias("turns")).where(F.col("turns") > segment_turns)
+    long = LookupTable(lengths.select("conv_id"), ["conv_id"], null_safe=True)
 
     segments = rows.withColumn("segment", F.lit(0).cast("bigint"))
     if not long.is_empty:
@@ -174,7 +177,9 @@ def _digest(_: tuple, windows: Iterator[tuple]) -> Iterator[tuple]:
             n_turns += 1
         targets = "".join(unescape(formatted[span["start"] : span["end"]]) for span in spans)
         loss.update(targets.encode())
-        loss_chars, formatted_chars, n_windows = loss_chars + len(targets), formatted_chars + len(formatted), n_windows + 1
+        loss_chars += len(targets)
+        formatted_chars += len(formatted)
+        n_windows += 1
     yield n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
 
 

@@ -8,10 +8,11 @@ from random import Random
 
 MAIN_WORD = "main"
 
+_GAP = re.compile(r"\{(\w+) (\d+)-(\d+)\}")
 _LINKS = "<ul>" + '<li><a href="/">{other 1-3}</a></li>' * 4 + "</ul>"
 _TEASERS = '<h3>{other 1-3}</h3><p><a href="/">{other 4-14}</a></p><p><a href="/">{other 6-14}</a> {other 1-2}</p>'
 _COMMENTS = "<h3>{other 1-3}</h3>" + '<div><a href="/">{other 1-2}</a> {other 1-4}</div><p>{other 3-150}</p>' * 2
-_MORE = '<p>{other 1-2} <a href="/">{other 8-14}</a></p><div><a href="/">{other 1-1}</a> <a href="/">{other 1-2}</a></div>'
+_MORE = '<p>{other 1-2} <a href="/">{other 8-14}</a></p><div>' + '<a href="/">{other 1-2}</a> ' * 2 + "</div>"
 _BODIES = (
     "<p>{main 30-150}</p><p>{main 1-8}</p><p>{main 20-90}</p><p>{main 1-30}</p><p>{main 40-200}</p><p>{main 1-6}</p>",
     '<p>{main 20-60} <a href="/">{main 1-5}</a></p><h2>{main 1-7}</h2><p>{main 60-160}</p><p>{main 3-9} <a href="/">'
@@ -25,21 +26,21 @@ _BODIES = (
 _SHORT_BODIES = ("<p>{main 1-20}</p>", "<p>{main 1-10}</p><p>{main 1-10}</p><p>{main 1-40}</p>", "{main 20-100}")
 
 _MARKED_LAYOUTS = (
-    "<header><h1><a href='/'>{other 1-3}</a></h1><p>{other 3-12}</p></header><nav>LINKS</nav><article><h1>{main 1-14}</h1>"
-    "BODY</article><aside><p>{other 10-90}</p>TEASERS</aside><footer>{other 4-60}</footer>",
+    "<header><h1><a href='/'>{other 1-3}</a></h1><p>{other 3-12}</p></header><nav>LINKS</nav>"
+    "<article><h1>{main 1-14}</h1>BODY</article><aside><p>{other 10-90}</p>TEASERS</aside><footer>{other 4-60}",
     "<div class='cookie-notice'><p>{other 15-70}</p></div><main><article><header><h1>{main 2-12}</h1></header>BODY"
-    "<div class='ad'>{other 4-40}</div>MORE</article><section id='comments'>COMMENTS</section></main><p>{other 4-30}</p>",
+    "<div class='ad'>{other 4-40}</div>MORE</article><section id='comments'>COMMENTS</section></main><p>{other 4-30}",
     "<div>LINKS</div><div>{other 5-50}</div><article><h1>{main 2-12}</h1>BODY</article><div>COMMENTS</div>"
     "<form><label>{other 1-4}</label><p>{other 8-30}</p></form><div>{other 3-25}</div>",
     "<div id='header'>{other 2-8}</div><div class='menu'>LINKS</div><div id='content'><h2>{main 2-12}</h2>BODY</div>"
-    "<div class='sidebar'><p>{other 20-120}</p></div><div class='comments'>COMMENTS</div><div id='footer'>{other 5-40}</div>",
+    "<div class='sidebar'><p>{other 20-120}</p></div><div class='comments'>COMMENTS</div><div id='footer'>{other 5-40}",
     "<article><h1>{main 1-8}</h1>BODY</article>",
     "<nav>LINKS</nav><div class='advert'>{other 3-30}</div><main>BODY</main><aside><h2>{other 1-4}</h2>{other 40-300}",
     "BODY",
 )
 _UNMARKED_LAYOUTS = (
-    "<div>{other 1-6}</div><div>LINKS</div><div><h1>{main 2-12}</h1>BODYMORE</div><div>TEASERS</div><div>{other 4-20}</div>",
-    "<table><tr><td>LINKS<p>{other 2-15}</p></td><td><h1>{main 2-10}</h1>BODY</td></tr></table><center>{other 3-15}</center>",
+    "<div>{other 1-6}</div><div>LINKS</div><div><h1>{main 2-12}</h1>BODYMORE</div><div>TEASERS</div><div>{other 4-20}",
+    "<table><tr><td>LINKS<p>{other 2-15}</p></td><td><h1>{main 2-10}</h1>BODY</td></tr></table><center>{other 3-15}",
     "<div>LINKS</div><div><h1>{main 2-12}</h1><div>BODY</div></div><div>TEASERS</div><div><p>{other 5-25}</p></div>",
     "LINKS<h1>{main 2-12}</h1>BODYLINKS<div>{other 3-12}</div>",
 )
@@ -49,9 +50,10 @@ def example_pages(variants: int = 3) -> list[str]:
     """Every layout with every body that it can be told apart from, in so many ``variants`` of the blocks' lengths."""
     pairs = [(layout, body) for layout in _MARKED_LAYOUTS + _UNMARKED_LAYOUTS for body in _BODIES]
     pairs += [(layout, body) for layout in _MARKED_LAYOUTS for body in _SHORT_BODIES]
-    random, pages = Random(0), []
-    for layout, body in pairs * variants:
-        parts = {"BODY": body, "LINKS": _LINKS, "TEASERS": _TEASERS, "COMMENTS": _COMMENTS, "MORE": _MORE}
-        page = re.sub("|".join(parts), lambda name: parts[name[0]], layout)
-        pages.append(re.sub(r"\{(\w+) (\d+)-(\d+)\}", lambda gap: f"{gap[1]} " * random.randint(int(gap[2]), int(gap[3])), page))
-    return pages
+    parts, random = {"LINKS": _LINKS, "TEASERS": _TEASERS, "COMMENTS": _COMMENTS, "MORE": _MORE}, Random(0)
+
+    def page(layout: str, body: str) -> str:
+        outline = re.sub("|".join(parts), lambda name: parts[name[0]], layout.replace("BODY", body))
+        return _GAP.sub(lambda gap: f"{gap[1]} " * random.randint(int(gap[2]), int(gap[3])), outline)
+
+    return [page(layout, body) for layout, body in pairs * variants]

@@ -49,7 +49,7 @@ def train_block_tree(labelled: DataFrame, max_depth: int = 6, min_leaf_blocks: i
     examples = labelled.select("features", "is_main").dropna()
     if examples.isEmpty():
         raise ValueError("There are no labelled blocks to learn from.")
-    examples = examples.select(array_to_vector("features").alias("features"), F.col("is_main").cast("double").alias("label"))
+    examples = examples.withColumns({"features": array_to_vector("features"), "label": F.col("is_main").cast("double")})
     model = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=min_leaf_blocks, seed=0).fit(examples)
     # The saved model is the only public view of a tree's nodes.
     path = scratch_path(labelled.sparkSession, "block-tree")

@@ -58,9 +58,8 @@ class Graph:
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query, the nearest nodes that a beam search finds: ``beam`` of them, or all if there are fewer."""
-        points = self._placed(queries)
-        found = [self._beam(points[start : start + self._batch], beam)[0] for start in range(0, len(points), self._batch)]
-        return np.concatenate(found)[:, : len(self.edges)]
+        batches = np.split(self._placed(queries), range(self._batch, len(queries), self._batch))
+        return np.concatenate([self._beam(points, beam)[0] for points in batches])[:, : len(self.edges)]
 
     def _placed(self, vectors: np.ndarray) -> np.ndarray:
         return np.clip((vectors - self._centre) / self._scale, -1e15, 1e15).astype(np.float32)

@@ -91,7 +91,8 @@ def train_language_model(
     seen = ngrams.any(axis=1, keepdims=True)
     # Buckets that no language has seen carry no evidence; smoothing them would favour the rarest language.
     likelihoods = np.where(seen, (ngrams + smoothing) / (ngrams.sum(axis=0) + smoothing * max(1, seen.sum())), 1)
-    return LanguageModel(tuple(languages), orders, np.log(priors / priors.sum()), np.log(likelihoods).astype(np.float32))
+    log_priors = np.log(priors / priors.sum())
+    return LanguageModel(tuple(languages), orders, log_priors, np.log(likelihoods).astype(np.float32))
 
 
 def _count(orders: tuple[int, ...], bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,7 +77,7 @@ def plan_mix(
     plans = sources.join(_last_keys(draws, sources, bucket_rows), "source", "left")
 
     name, plan = unused_name(docs, "source"), unused_name(docs, "plan")
-    plans = plans.select(F.col("source").alias(name), F.struct("source_size", "target", "epochs", "last_key").alias(plan))
+    plans = plans.select("source", F.struct("source_size", "target", "epochs", "last_key")).toDF(name, plan)
     planned, plan_of = lookup(docs.withColumn(name, source), plans, [name]), F.col(plan)
     copies = plan_of["epochs"] + F.when(plan_of["last_key"].isNotNull() & (key <= plan_of["last_key"]), 1).otherwise(0)
     columns = {"size": size, "source_size": plan_of["source_size"], "target": plan_of["target"], "copies": copies}
@@ -135,5 +135,5 @@ def _last_keys(draws: DataFrame, sources: DataFrame, bucket_rows: int) -> DataFr
 
     contested = lookup(draws, last_buckets, ["source", "bucket"], "inner")
     middle = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key")) - F.col("size") / 2
-    taken = contested.withColumn("last_key", F.when(middle < F.col("rest"), F.col("key")).otherwise(F.col("earlier_key")))
-    return taken.groupBy("source").agg(F.max("last_key").alias("last_key"))
+    last_key = F.when(middle < F.col("rest"), F.col("key")).otherwise(F.col("earlier_key"))
+    return contested.withColumn("last_key", last_key).groupBy("source").agg(F.max("last_key").alias("last_key"))

@@ -11,7 +11,10 @@ from balcao.llm.tables import stored
 from balcao.llm.tasks import prepare_workers
 from balcao.operators.joins import lookup
 
-_INDEX = "dimensions int, shard bigint, shards bigint, node bigint, ids array<bigint>, vector array<double>, edges array<int>"
+_INDEX = (
+    "dimensions int, shard bigint, shards bigint, "
+    "node bigint, ids array<bigint>, vector array<double>, edges array<int>"
+)
 _SCORED_VALUES = 2**21
 
 
@@ -39,7 +42,8 @@ def build_index(
         )
         edges = Graph.build(distinct, settings).edges.astype(np.int32)
         shard = {name: rows[name][: len(distinct)] for name in ("dimensions", "shard", "shards")}
-        return pa.table({**shard, "node": np.arange(len(ids)), "ids": ids, "vector": _lists(distinct), "edges": _lists(edges)})
+        nodes = {"node": np.arange(len(ids)), "ids": ids, "vector": _lists(distinct), "edges": _lists(edges)}
+        return pa.table(shard | nodes)
 
     dealt = _dealt(vectors, id_col, vector_col, shard_rows).withColumnsRenamed({"part": "shard", "parts": "shards"})
     return stored(dealt.groupBy("dimensions", "shard").applyInArrow(build, _INDEX))
@@ -83,7 +87,7 @@ def search_index(
 
 def _dealt(rows: DataFrame, id_col: str, vector_col: str, part_rows: int) -> DataFrame:
     """The usable vectors, each with its ``part`` out of the ``parts`` for vectors of its ``dimensions``."""
-    rows = rows.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = rows.select(F.col(id_col).cast("bigint"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     rows = rows.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
     ids = rows.select("id", F.size("vector").alias("dimensions")).distinct()
@@ -98,12 +102,14 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, beam: int, exclude_o
     members, sizes = ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
     firsts, step, found = np.cumsum(sizes) - sizes, _SCORED_VALUES // (beam * max(vectors.shape[1], k)) + 1, []
     for start in range(0, len(block), step):
-        queries, query_ids = _matrix(block["vector"][start : start + step]), block["id"][start : start + step].to_numpy()
+        asked = block.slice(start, step)
+        queries, query_ids = _matrix(asked["vector"]), asked["id"].to_numpy()
         nodes = graph.search(queries, beam)
         scores = np.sqrt(np.square(vectors[nodes] - queries[:, None]).sum(axis=2)).ravel()
         # A node's ids are sorted and equally near, so only its first few can be among the best.
         place, nth = expand_counts(np.minimum(sizes[nodes.ravel()], k + 1))
-        query_id, vec_id, score = query_ids[place // nodes.shape[1]], members[firsts[nodes.ravel()[place]] + nth], scores[place]
+        query_id, score = query_ids[place // nodes.shape[1]], scores[place]
+        vec_id = members[firsts[nodes.ravel()[place]] + nth]
         order = np.lexsort((vec_id, score, query_id))
         if exclude_own_id:
             order = order[query_id[order] != vec_id[order]]

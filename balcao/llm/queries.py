@@ -20,9 +20,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of the text decoded from them."""
     path = bpe.tokenizer_file(BPE_FILE)
     rows = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
-    return with_computed(rows, partial(map, _ids_digests), F.col("ids"), "ids_sha256 string").select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    rows = with_computed(rows, partial(map, _ids_digests), F.col("ids"), "ids_sha256 string")
+    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
+    return rows.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def _ids_digests(lists: pa.ListArray) -> dict[str, pa.Array]:

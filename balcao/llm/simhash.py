@@ -130,7 +130,7 @@ def _first_members(members: DataFrame, max_distance: int) -> DataFrame:
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = lookup(distinct, roots, ["fingerprint"]).withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("member").alias("first"), F.count("*").alias("size")).where("size > 1")
-    return lookup(rooted, firsts, ["root"]).select("fingerprint", "member", F.coalesce("first", "member").alias("first"))
+    return lookup(rooted, firsts, ["root"]).selectExpr("fingerprint", "member", "coalesce(first, member) AS first")
 
 
 def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, block_rows: int = 1024) -> DataFrame:

@@ -27,7 +27,8 @@ def pairs() -> bpe.BytePairs:
 
 def test_a_join_anywhere_is_repaired_exactly(pairs):
     random = Random(0)
-    fragments = [*" \n\t\r\x85\xa0 　\x1c'.!1é漢😀", "  ", " the", "ing", "'s", "'ll", "re", "2024", "<|endoftext|>"]
+    fragments = [*" \n\t\r\x85\xa0\u2003\u3000\x1c'.!1é漢😀", "  ", " the", "ing", "'s", "'ll", "re", "2024"]
+    fragments.append("<|endoftext|>")
     for _ in range(3_000):
         text = "".join(random.choices(fragments, k=random.randint(1, 30)))
         cuts, ids = sorted(random.choices(range(len(text) + 1), k=random.randint(1, 8))), array("i")
@@ -62,7 +63,8 @@ def test_only_repeated_chunks_are_shared_and_within_the_bound(spark):
 def test_awkward_rows_encode_as_in_the_library_and_decode_again(spark, chunk_bytes, shared_bytes):
     rows = [(n, f"{prose(n, 30)} {prose(0, 300)}") for n in range(1, 9)]
     rows += [(10, prose(1, 50_000)), (11, "漢字" * 60_000), (12, " " * 150_000 + "x"), *AWKWARD]
-    encoded = bpe.encode(documents(spark, rows, "ids", "_record"), PATH, chunk_bytes=chunk_bytes, shared_bytes=shared_bytes)
+    docs = documents(spark, rows, "ids", "_record")
+    encoded = bpe.encode(docs, PATH, chunk_bytes=chunk_bytes, shared_bytes=shared_bytes)
     found = bpe.decode(encoded, PATH).collect()
     assert [(row.ids, row.decoded) for row in found] == [(library_ids(text), text or "") for _, text in rows]
     assert found[0]["_record"] == {"_record": 1}
@@ -87,6 +89,6 @@ def test_the_query_matches_the_library(spark):
     expected = []
     for doc in sample_rows("documents", "sf0.001"):
         ids = library_ids(doc["text"])
-        digests = sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(LIBRARY.decode(ids, skip_special_tokens=False).encode())
-        expected.append((doc["doc_id"], len(ids), *(digest.hexdigest() for digest in digests)))
+        packed, decoded = struct.pack(f"<{len(ids)}I", *ids), LIBRARY.decode(ids, skip_special_tokens=False)
+        expected.append((doc["doc_id"], len(ids), sha256(packed).hexdigest(), sha256(decoded.encode()).hexdigest()))
     assert sorted(queries.bpe_round_trip(spark, sample_dir("sf0.001")).collect()) == sorted(expected)

@@ -25,9 +25,10 @@ PAGES = [
     (f"<div role='alert'>{CHATTER}</div><main>{ARTICLE}<ol class='commentList'><li>{CHATTER * 20}</ol></main>", TEXT),
     (f"<div class='content-sidebar-wrap'><article>{ARTICLE}<footer>{CHATTER}</footer></article><aside>{CHATTER}", TEXT),
     (f"<article>{ARTICLE}<form><p>{CHATTER}<button>Send</button></form></article><div><p>{CHATTER * 20}</div>", TEXT),
-    (f"<title>x</title><article>{ARTICLE}<script>a='<p>b</p>'</script><!-- <p>c</p> --><p hidden>d</p></article>", TEXT),
+    (f"<title>x</title><article>{ARTICLE}<script>a='<p>b</p>'</script><!-- <p>c</p> --><p hidden>d</p>", TEXT),
     (
-        "<article><h1>Caf&eacute; &amp;amp;\n &#x1F600;</h1><p>a<b>b</b>c<br>d <svg><text>no</text></svg>\t&lt;e&gt; 1 < 2",
+        "<article><h1>Caf&eacute; &amp;amp;\n &#x1F600;</h1>"
+        "<p>a<b>b</b>c<br>d <svg><text>no</text></svg>\t&lt;e&gt; 1 < 2",
         "Café &amp; 😀\n\nabc d <e> 1 < 2",
     ),
     ("<div>" * 5_000 + ARTICLE + "</span>" * 5_000, TEXT),

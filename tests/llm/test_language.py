@@ -25,10 +25,9 @@ def test_scores_are_those_of_naive_bayes_without_hashing(spark):
     known, texts = counts["de"] + counts["en"], ["her", "Bäche", "so"]
     for text, row in zip(texts, identify_language(documents(spark, list(enumerate(texts))), model).collect()):
         grams = [gram for gram in ngrams(text).elements() if gram in known]
-        odds = {
-            lang: prior * math.prod((counts[lang][gram] + 0.5) / (counts[lang].total() + 0.5 * len(known)) for gram in grams)
-            for lang, prior in (("de", 1 / 3), ("en", 2 / 3))
-        }
+        odds = {"de": 1 / 3, "en": 2 / 3}
+        for lang, seen in counts.items():
+            odds[lang] *= math.prod((seen[gram] + 0.5) / (seen.total() + 0.5 * len(known)) for gram in grams)
         assert row.lang_pred == max(odds, key=odds.get)
         assert row.score == pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-4)
 
@@ -63,5 +62,6 @@ def test_empty_tables(spark):
 def test_the_query_is_accurate_on_held_out_documents(spark):
     found = {row.doc_id: row for row in queries.document_languages(spark, sample_dir("sf0.01")).collect()}
     assert all(row.held_out == (crc32(str(doc_id).encode()) % 3 == 1) for doc_id, row in found.items())
-    right = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in sample_rows("documents") if found[doc["doc_id"]].held_out]
+    held_out = [doc for doc in sample_rows("documents") if found[doc["doc_id"]].held_out]
+    right = [found[doc["doc_id"]].lang_pred == doc["lang"] for doc in held_out]
     assert sum(right) > 0.97 * len(right) > 0

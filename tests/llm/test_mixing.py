@@ -28,7 +28,8 @@ def reshared_targets(sizes: dict) -> dict:
 def assert_near_targets(rows: list[dict]) -> None:
     sizes, taken = Counter(), Counter()
     for row in rows:
-        assert row["size"] == len(re.findall(WORD, row["text"] or "")) and row["taken"] in (0, row["size"], 2 * row["size"])
+        assert row["size"] == len(re.findall(WORD, row["text"] or ""))
+        assert row["taken"] in (0, row["size"], 2 * row["size"])
         sizes[row["source"]] += row["size"]
         taken[row["source"]] += row["taken"]
     for name, target in reshared_targets(sizes).items():
@@ -58,7 +59,8 @@ def test_better_documents_are_drawn_more_often(spark):
 
 
 def test_named_weights_and_whole_epochs(spark):
-    docs = spark.range(30).selectExpr("id AS doc_id", "'a b' AS text", "array('books', 'web', 'spam')[id % 3] AS source")
+    source = "array('books', 'web', 'spam')[id % 3] AS source"
+    docs = spark.range(30).selectExpr("id AS doc_id", "'a b' AS text", source)
     mixed = take_mix(plan_mix(docs, Mixture({"books": 9, "web": 1}, budget=1.5, max_epochs=3)))
     expected = {("books", 0): 10, ("books", 1): 10, ("books", 2): 10, ("web", 0): 10, ("web", 1): 5}
     assert Counter((row.source, row.epoch) for row in mixed.collect()) == expected

@@ -39,7 +39,16 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert sorted((row.doc_id, row.ids, row.round_trip) for row in encoded) == sorted(expected)
 
 
-@pytest.mark.parametrize("stage, fewest, most", zip(dict(corpus_pipeline.STAGES).values(), [0, 7, 11, 11, 11], [0, 7, 11, 22, 11]))
+@pytest.mark.parametrize(
+    "stage, fewest, most",
+    [
+        (corpus_pipeline.filter_quality, 0, 0),
+        (corpus_pipeline.drop_near_duplicates, 7, 7),
+        (corpus_pipeline.cut_repeated_passages, 11, 11),
+        (corpus_pipeline.mix_sources, 11, 22),
+        (corpus_pipeline.encode_tokens, 11, 11),
+    ],
+)
 def test_every_stage_takes_awkward_rows(spark, stage, fewest, most):
     result = stage(spark, corpus(spark, AWKWARD), "unused")
     assert fewest <= len(result.collect()) <= most

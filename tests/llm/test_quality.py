@@ -23,8 +23,8 @@ def brute_force(text: str | None) -> tuple:
 
 
 def test_counts_match_brute_force(spark):
-    random = Random(0)
-    rows = [(n, "".join(random.choices(["a ", "b ", "a\n", "\n", "😀#\t"], [9, 9, 2, 1, 1], k=n))) for n in range(120)]
+    random, fragments = Random(0), ["a ", "b ", "a\n", "\n", "😀#\t"]
+    rows = [(n, "".join(random.choices(fragments, [9, 9, 2, 1, 1], k=n))) for n in range(120)]
     rows += [(200, "x " * 8), (201, "x " * 9), (202, f"{prose(1, 40_000)}\n{prose(1, 12)}"), *AWKWARD]
     judged = apply_rules(documents(spark, rows, "n_words", "rejected_by"), RULES, measures=COUNTS)
     assert judged.select(COUNTS).collect() == [brute_force(text) for _, text in rows]

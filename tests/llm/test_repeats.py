@@ -67,8 +67,8 @@ def test_dictionary_and_parse_combine_into_the_order_of_the_suffixes(depth):
 
 def test_a_repeat_needs_fifty_bytes_in_one_earlier_document(spark):
     letters = "".join(Random(1).choices("abcdefghijklmnopqrstuvwxyz", k=120))
-    rows = [(1, letters[:60]), (2, letters[60:]), (3, f"<{letters[:49]}>"), (4, f"<{letters[:50]}>"), (5, letters[30:90])]
-    rows.append((0, "x" * 200))
+    rows = [(1, letters[:60]), (2, letters[60:]), (3, f"<{letters[:49]}>"), (4, f"<{letters[:50]}>")]
+    rows += [(5, letters[30:90]), (0, "x" * 200)]
     kept = {row.doc_id: row.kept_text for row in remove_repeats(documents(spark, rows)).collect()}
     assert kept == {**dict(rows), 4: ">"}
 
@@ -101,7 +101,7 @@ def test_an_empty_table(spark):
 def test_the_query_matches_brute_force(spark):
     docs = {doc["doc_id"]: doc["text"] for doc in sample_rows("documents", "sf0.001")}
     expected = [
-        (doc_id, len(docs[doc_id].encode()), sum(end - start for start, end in runs), len(runs), sha256(kept).hexdigest())
+        (doc_id, len(docs[doc_id].encode()), sum(b - a for a, b in runs), len(runs), sha256(kept).hexdigest())
         for doc_id, runs, kept in brute_force(list(docs.items()), 50)
     ]
     assert sorted(queries.repeated_passages(spark, sample_dir("sf0.001")).collect()) == sorted(expected)

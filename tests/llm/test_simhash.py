@@ -70,7 +70,8 @@ def awkward_corpus() -> list[tuple]:
 
 def test_awkward_rows_match_brute_force(spark, either_scale):
     groups = near_duplicate_groups(documents(spark, awkward_corpus(), "fingerprint", "member")).collect()
-    assert Counter((doc_id, value % 2**64, first) for doc_id, value, first in groups) == Counter(brute_force(awkward_corpus()))
+    unsigned = [(doc_id, value % 2**64, first) for doc_id, value, first in groups]
+    assert Counter(unsigned) == Counter(brute_force(awkward_corpus()))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -36,7 +36,8 @@ def test_matching_is_greedy_and_does_not_go_back():
 def test_random_vocabularies_count_as_the_library_does():
     random = Random(0)
     for _ in range(200):
-        pieces = [random.choice(["", "##"]) + "".join(random.choices("abéè", k=random.randint(1, 4))) for _ in range(40)]
+        strings = ("".join(random.choices("abéè", k=random.randint(1, 4))) for _ in range(40))
+        pieces = [random.choice(["", "##"]) + text for text in strings]
         counter, model = PieceCounter(pieces), library_model(pieces)
         for word in ("".join(random.choices("abéè", k=random.randint(1, 14))) for _ in range(40)):
             assert counter.count(word.encode()) == sum(piece.value != "[UNK]" for piece in model.tokenize(word))
