@@ -12,7 +12,7 @@ from html.parser import HTMLParser
 
 FEATURES = (
     *("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density"),
-    *("is_heading", "is_paragraph", "in_furniture", "in_core"),
+    *("is_heading", "is_title", "is_paragraph", "in_furniture", "in_core"),
 )
 
 # HTML's elements, by what they mean for the text of a page.
@@ -27,6 +27,7 @@ _UNSEEN = frozenset(
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = frozenset("blockquote caption dd dt figcaption li p pre td th".split())
 _GROUPINGS = frozenset("dl figure hgroup ol section table tbody tfoot thead tr ul".split())
+_NOT_CONTAINERS = (_HEADINGS | _PARAGRAPHS | _GROUPINGS) - {"td"}
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 # Elements whose end tag may be left out, by the start tag that then ends them.
 _ENDED_BY = {tag: group for group in ({"li"}, {"dt", "dd"}, {"td", "th"}) for tag in group} | {"tr": {"td", "th", "tr"}}
@@ -42,6 +43,7 @@ _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CORE_SHARE = 0.75
+_TITLED_CORE_SHARE = 0.4
 
 
 @dataclass(slots=True, eq=False)
@@ -140,37 +142,49 @@ def flatten(html: str) -> list[tuple[str, list[float]]]:
     page.feed(html)
     page.close()
     page.end_block()
-    _mark_surroundings(page)
+    title = _mark_furniture(page)
+    _mark_core(page, title)
     shapes = [(0, 0), *((words, linked / words) for _, words, linked, _ in page.blocks), (0, 0)]
-    return [
-        (text, [*own, *before, *after, at.tag in _HEADINGS, at.tag in _PARAGRAPHS, at.furniture, at.in_core])
-        for (text, _, _, at), before, own, after in zip(page.blocks, shapes, shapes[1:], shapes[2:])
-    ]
+    blocks = []
+    for (text, _, _, at), before, own, after in zip(page.blocks, shapes, shapes[1:], shapes[2:]):
+        kind = at.tag in _HEADINGS, at is title, at.tag in _PARAGRAPHS
+        blocks.append((text, [*own, *before, *after, *kind, at.furniture, at.in_core]))
+    return blocks
 
 
-def _mark_surroundings(page: _Flattener) -> None:
-    """Pass furniture down the tree, and find the core: the innermost container of most of the page's running text."""
-    root, *elements = page.elements
+def _mark_furniture(page: _Flattener) -> _Element | None:
+    """Pass furniture down the tree; returns the heading that is the page's title, if there is one outside it."""
+    headings = [at for _, _, linked, at in page.blocks if at.tag == "h1" and (at.in_article or not linked)]
+    headings.sort(key=lambda heading: not heading.in_article)
     # Some sites wrap the whole page in a form, or name its wrapper after the sidebar that it makes room for.
-    titles = (at for _, _, linked, at in page.blocks if at.tag == "h1" and not linked)
-    if title := max(titles, key=lambda at: at.in_article, default=None):
-        wrapper = title.parent
-        while wrapper:
-            wrapper.furniture &= not (wrapper.tag == "form" or title.in_article)
-            wrapper = wrapper.parent
-    for element in elements:
+    wrapper = headings[0].parent if headings else None
+    while wrapper:
+        wrapper.furniture &= not (wrapper.tag == "form" or headings[0].in_article)
+        wrapper = wrapper.parent
+    for element in page.elements[1:]:
         element.furniture |= element.parent.furniture
+    return next((heading for heading in headings if not heading.furniture), None)
+
 
+def _mark_core(page: _Flattener, title: _Element | None) -> None:
+    """The core is the innermost container of most running text, or of the title and a good part of that text."""
+    root, *elements = page.elements
     running = [(words - linked, at) for _, words, linked, at in page.blocks if words > linked and not at.furniture]
     for words, element in [(words, at) for words, at in running if at.in_article] or running:
         element.words += words
+    around_title = {title}
     for element in reversed(elements):
         element.parent.words += element.words
+        if element in around_title:
+            around_title.add(element.parent)
+
     core = root
     for element in elements:
-        container = not (element.tag in _PARAGRAPHS - {"td"} or element.tag in _HEADINGS or element.tag in _GROUPINGS)
-        if container and element.words > _CORE_SHARE * root.words and core.tag != "article":
+        titled = element in around_title and element.words - title.words > _TITLED_CORE_SHARE * root.words
+        if (titled or element.words > _CORE_SHARE * root.words) and element.tag not in _NOT_CONTAINERS:
             core = element
+            if core.tag == "article":
+                break
     core.in_core = True
     for element in elements:
         element.in_core |= element.parent.in_core

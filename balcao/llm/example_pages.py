@@ -42,6 +42,7 @@ _UNMARKED_LAYOUTS = (
     "<div>{other 1-6}</div><div>LINKS</div><div><h1>{main 2-12}</h1>BODYMORE</div><div>TEASERS</div><div>{other 4-20}",
     "<table><tr><td>LINKS<p>{other 2-15}</p></td><td><h1>{main 2-10}</h1>BODY</td></tr></table><center>{other 3-15}",
     "<div>LINKS</div><div><h1>{main 2-12}</h1><div>BODY</div></div><div>TEASERS</div><div><p>{other 5-25}</p></div>",
+    "<div>LINKS</div><div>{other 8-30}</div><div><h1>{main 2-12}</h1>BODYBODY</div><div>COMMENTS</div>{other 3-20}",
     "LINKS<h1>{main 2-12}</h1>BODYLINKS<div>{other 3-12}</div>",
 )
 

@@ -71,7 +71,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool, html_col: str = "htm
 
     Character references are decoded, and white space inside a block, line breaks included, becomes one space.
     Broken markup is read as far as it goes. A page that is null, empty or all furniture has an empty text. The tree
-    runs as an expression over each page's own blocks, so nothing is shuffled and every row is treated on its own.
+    runs as an expression over each page's own blocks, so nothing is shuffled and every row is treated on its own,
+    repeated ones too. An empty table stays empty, and an earlier ``text`` column is replaced.
     """
     blocks = unused_name(pages, "blocks")
     main = F.filter(blocks, lambda block: _verdict(tree, block["features"]))

@@ -21,6 +21,7 @@ PAGES = [
     (f"<nav>{MENU}</nav><footer>{CHATTER}</footer>", ""),
     (FIRST, FIRST),
     (f"<div>{MENU}</div><div>{ARTICLE}</div><div>Copyright 2020 someone</div>", TEXT),
+    (f"<div><div>{CHATTER}</div><div>{ARTICLE}</div><div><p>{CHATTER}<p>{CHATTER}</div></div>", TEXT),
     (f"<body class='sidebar-left'><form><div>{MENU}</div><div>{ARTICLE}</div></form>", TEXT),
     (f"<div role='alert'>{CHATTER}</div><main>{ARTICLE}<ol class='commentList'><li>{CHATTER * 20}</ol></main>", TEXT),
     (f"<div class='content-sidebar-wrap'><article>{ARTICLE}<footer>{CHATTER}</footer></article><aside>{CHATTER}", TEXT),
