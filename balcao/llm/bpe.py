@@ -36,7 +36,7 @@ _SPACE_ENDINGS = b" \t\n\v\f\r\x80\x81\x82\x83\x84\x85\x86\x87\x88\x89\x8a\x9f\x
 
 _HASH_WIDTH = 16
 _HASHED_AT_ONCE = 2**18
-_RECENT_CHUNKS = 20_000
+_REMEMBERED_TOKENS = 2**22
 _LONGEST_REUSED = 16 * CHUNK_BYTES
 # The backtracking matcher in tiktoken runs out of stack on pieces of about a million characters.
 _LONGEST_MATCHED = 100_000
@@ -164,6 +164,8 @@ def encode(
 ) -> DataFrame:
     """Add ``ids``, the tokens of the whole text, with nothing added, cut off or padded. A null text has none.
 
+    Every row is encoded, repeated ones too, and an empty table stays empty. An earlier ``ids`` column is replaced.
+
     The chunks that repeat most in the corpus, up to ``shared_bytes`` of them, are encoded once and broadcast.
     Any other chunk is encoded where it occurs, once for as long as the task remembers it. Reuse changes only the
     cost: the ids are those that the ``tokenizers`` library gives. ``docs`` is read three times.
@@ -214,17 +216,20 @@ def _encode_batches(
     vocabulary: Callable[[], BytePairs], shared: Broadcast, chunk_bytes: int, batches: Iterator[pa.Array]
 ) -> Iterator[dict[str, pa.Array]]:
     pairs, known = vocabulary(), shared.value
-
-    def ids_of(chunk: str) -> array:
-        return array("i", known.get(xxh3_128_digest(chunk)) or pairs.encode(chunk))
-
-    remembered = lru_cache(_RECENT_CHUNKS)(ids_of)
+    recent: dict[bytes, array] = {}
+    remembered = 0
     for texts in batches:
+        if remembered > _REMEMBERED_TOKENS:
+            recent, remembered = {}, 0
         values, offsets = array("i"), [0]
         for chunks in content_chunks(texts, chunk_bytes):
             ids = array("i")
             for chunk in chunks:
-                pairs.append(ids, remembered(chunk) if len(chunk) <= _LONGEST_REUSED else ids_of(chunk))
+                digest = xxh3_128_digest(chunk)
+                if digest not in recent:
+                    recent[digest] = array("i", known.get(digest) or pairs.encode(chunk))
+                    remembered += len(recent[digest]) + len(digest)
+                pairs.append(ids, recent[digest])
             values.extend(ids)
             offsets.append(len(values))
         yield {"ids": pa.ListArray.from_arrays(offsets, np.array(values, np.int32))}
@@ -234,7 +239,7 @@ def decode(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFr
     """Add ``decoded``, the text of the ids, special tokens included.
 
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that do not form a character
-    become U+FFFD.
+    become U+FFFD. Every row stays, and an earlier ``decoded`` column is replaced.
     """
     vocabulary = shared_vocabulary(rows.sparkSession, tokenizer_path)
 
