@@ -83,6 +83,7 @@ def format_windows(
     Turns are ordered by number, nulls last, then by role and text; repeated rows are all kept. A null role or text is
     empty, and rows with a null id form one conversation. Other columns are ignored. Conversations of more than
     ``segment_turns`` are formatted in segments of that length, side by side, and each segment starts a window.
+    An empty table gives no windows.
     """
     if budget.history_turns > segment_turns:
         raise ValueError("A segment must be at least as long as the history that a window repeats.")

@@ -121,7 +121,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its posterior probability.
 
     Ties go to the first language in alphabetical order. A text that is null or has no letter, and any text if the
-    model has learned no language, is ``und`` with score 0.
+    model has learned no language, is ``und`` with score 0. Every row is judged on its own, an empty table stays
+    empty, and earlier columns with these two names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

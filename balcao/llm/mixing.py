@@ -62,6 +62,7 @@ def plan_mix(
     ``size`` counts words unless a column of token counts is given, and ``quality`` is :func:`prose_share` unless
     given; where it is null or not positive, the document comes last. A null text has size 0, and null is a source
     like any other. Rows that are equal in id, text and quality share a key, and are taken or left together.
+    An empty table stays empty, and earlier columns with the four names are replaced.
     """
     text = text_of(text_col)
     size = F.coalesce((count_words(text) if size is None else size).cast("bigint"), F.lit(0))

@@ -30,7 +30,7 @@ def build_index(
     Every usable vector is indexed. Rows are dealt to shards of about ``shard_rows`` by a hash of their integer id, so
     no crowd of vectors can overfill one, and equal vectors in a shard share a node. Rows with a null id, and vectors
     that are null, empty, zero or hold a null or non-finite value, take no part. Of several vectors with one id, the
-    smallest counts. Vectors of different lengths go to different shards.
+    smallest counts. Vectors of different lengths go to different shards. Other columns are ignored.
     """
     prepare_workers(vectors.sparkSession)
 
@@ -63,7 +63,7 @@ def search_index(
 
     Queries go to every shard in blocks of about ``block_rows``. Each shard's beam is scored exactly, in double
     precision, and only its best ``k`` leave the task. Ties go to the smaller id. Queries are screened like the rows
-    of :func:`build_index`, and find only vectors of their own length.
+    of :func:`build_index`, and find only vectors of their own length. An empty index or no queries give no rows.
     """
     prepare_workers(index.sparkSession)
     blocks = stored(_dealt(queries, id_col, vector_col, block_rows))

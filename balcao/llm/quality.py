@@ -147,7 +147,8 @@ def apply_rules(
     """Add ``rejected_by``: the first of ``rules`` to reject the document, or null. Later rules are not evaluated.
 
     The named ``measures`` are added as columns for every document, and the rules read them from there. A null text
-    is empty. Every row is judged on its own.
+    is empty. Every row is judged on its own and on its whole text, an empty table stays empty, and earlier columns
+    with the added names are replaced.
     """
     text = text_of(text_col)
     measured = docs.withColumns({name: Measures(text)[name] for name in measures})

@@ -98,7 +98,8 @@ def near_duplicate_groups(
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and ``component_id`` is the smallest id
     that chains of links reach. Texts without words form a group like any others. Every row counts on its own,
-    whether its id is repeated or null; a group in which all ids are null has a null ``component_id``.
+    whether its id is repeated or null; a group in which all ids are null has a null ``component_id``. Other
+    columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("member"), F.col(text_col).alias("text"))
     members = stored(with_fingerprint(texts, shingle_words).drop("text"))
@@ -111,14 +112,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`: that with the smallest id, nulls last.
 
-    Ties are broken by a hash of the text, and then by the other columns.
+    Ties are broken by a hash of the text, and then by the other columns, all of which stay as they are.
     """
     key, row = unused_name(docs, "key"), unused_name(docs, "row")
     identity = F.struct(F.isnull(id_col).alias("late"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
     texts = docs.select(identity.alias("member"), F.col(text_col).alias("text"))
     members = stored(with_fingerprint(texts, shingle_words).drop("text"))
     keepers = stored(_first_members(members, max_distance).where("member <=> first").select(F.col("first").alias(key)))
-    tie = F.struct(*(docs[nth] for nth, name in enumerate(docs.columns) if name != text_col)).cast("string")
+    tie = F.struct("*").dropFields(text_col).cast("string")
     distinct = docs.groupBy(identity.alias(key)).agg(F.min_by(F.struct("*"), tie).alias(row))
     return distinct.join(keepers.hint("merge"), key, "left_semi").select(f"{row}.*")
 

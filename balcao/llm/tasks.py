@@ -2,6 +2,7 @@
 
 import io
 import re
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -20,20 +21,25 @@ _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "balcao-sources.zip"
 _SPACE = re.compile(rb"\s|\Z")
 
+_shipping = threading.Lock()
+
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let executors import this package, and keep the batches that they hand to Python small."""
     set_unless_configured(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            _ship_sources(spark)
+
+
+def _ship_sources(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
             archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
     shared = Location(spark, f"{scratch_path(spark, 'sources')}/{_ARCHIVE}")
     shared.write_bytes(content.getvalue())
-    context.addPyFile(shared.path)
+    spark.sparkContext.addPyFile(shared.path)
 
 
 def with_computed(

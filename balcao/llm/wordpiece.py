@@ -97,7 +97,8 @@ def count_tokens(docs: DataFrame, vocabulary: Iterable[str], text_col: str = "te
     """Add ``n_words``, ``n_tokens`` and ``n_unknown`` for the whole text; all are 0 for a null or empty one.
 
     Words are split at ASCII white space, and each ASCII punctuation mark is a word. Case and accents are kept.
-    A word of any length is counted, and one that the pieces cannot cover is one unknown token.
+    A word of any length is counted, and one that the pieces cannot cover is one unknown token. Every row is
+    counted on its own, an empty table stays empty, and earlier columns with these three names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceCounter(vocabulary))
 
