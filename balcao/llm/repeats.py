@@ -35,7 +35,8 @@ def remove_repeats(
     * ``kept_text``: the same as text, without the characters that a cut went through.
 
     A null text is empty. Rows that share an id do not remove from each other, and a row with a null id neither
-    loses nor removes anything. Ids must be integers.
+    loses nor removes anything. Ids must be integers. An empty table stays empty, and earlier columns with the
+    three names are replaced.
 
     The suffixes are ordered by :mod:`balcao.llm.prefix_free`, in shards of about ``shard_phrases`` phrases.
     Hashes only bring equal strings together; bytes decide, so the result is exact.
@@ -47,7 +48,7 @@ def remove_repeats(
     by_text = found.groupBy(F.struct("doc_id", "variant").alias(key))
     by_text = by_text.agg(F.collect_set(F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")).alias(spans))
     cut = with_computed(
-        keyed.join(stored(by_text).hint("merge"), key, "left"),
+        lookup(keyed, by_text, [key]),
         partial(map, _cut),
         F.struct(text_of(text_col).alias("text"), F.col(spans).alias("spans")),
         "removed_spans array<struct<start: int, end: int>>, kept_bytes binary, kept_text string",
@@ -141,7 +142,13 @@ def _content(entries: np.ndarray) -> np.ndarray:
 
 
 def _settle_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The entries with equal ones together, and which of them are whole copies from a later document."""
+    """The entries with equal ones together, and which of them are whole copies from a later document.
+
+    Repeated rows give entries that are equal even in their place, and of those only one stays.
+    """
+    if (shared_id := entries["variant"] != 0).any():
+        once = np.unique(entries.compress(shared_id).view(f"V{entries.itemsize}"))
+        entries = _concatenate([entries.compress(~shared_id), once])
     entries = entries.take(np.argsort(row_hashes(entries["context"])))
     doc_id = entries["doc_id"].copy()
     return entries, doc_id > over_runs(np.minimum, doc_id, run_starts(_content(entries)))
