@@ -76,7 +76,11 @@ def test_the_query_counts_exactly_follows_the_labels_and_runs_no_python(spark):
         row, counts = found[doc["doc_id"]], brute_force(doc["text"])
         assert row[1:7] == (*counts, counts[0] < 20 or 100 * counts[4] > 30 * counts[0])
         assert not (row.base_failed and row.kept)
-    labels = [label for label in sample_rows("labels") if not found[label["doc_id"]].base_failed]
-    agreeing = [found[label["doc_id"]].kept == (label["quality"] == 1 and label["toxic"] == 0) for label in labels]
-    assert sum(agreeing) > 0.97 * len(labels)
+    labels = [label | found[label["doc_id"]].asDict() for label in sample_rows("labels")]
+    english = {doc["doc_id"] for doc in sample_rows("documents") if doc["lang"] == "en"}
+    assert all(row["kept"] for row in labels if row["quality"] and not (row["toxic"] or row["base_failed"]))
+    junk = [row["kept"] for row in labels if not row["quality"]]
+    assert sum(junk) < 0.03 * len(junk)
+    # The default list of insults is English only.
+    assert not any(row["kept"] for row in labels if row["toxic"] and row["doc_id"] in english)
     assert not re.search("Python|Arrow|Exchange", verdicts._jdf.queryExecution().executedPlan().toString())
