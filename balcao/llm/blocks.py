@@ -8,7 +8,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 FEATURES = (
     *("words", "link_density", "previous_words", "previous_link_density", "next_words", "next_link_density"),
@@ -40,6 +40,19 @@ _FURNITURE_WORDS = frozenset(
     "sponsored subscribe teaser toolbar topbar widget".split()
 )
 _DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+
+# Whatever starts as markup is consumed, if need be to the end of the page, so that broken pages take linear time.
+# The parser in Python's library takes quadratic time on some of those, and raises errors on others.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<code>script|style|textarea)(?=[\s/>]).*?(?:</(?P=code)[^>]*>?|\Z)
+           | (?P<closing>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+           | [!?/][^>]*>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to read numbers of thousands of digits; eight already lie beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _CORE_SHARE = 0.75
@@ -71,37 +84,47 @@ def _implies_end(starting: str, open_tag: str) -> bool:
     return open_tag in _ENDED_BY.get(starting, ())
 
 
-class _Flattener(HTMLParser):
+class _Flattener:
     """Collects each block's text, words, linked words and element; any tag that is not inline ends a block."""
 
     def __init__(self):
-        super().__init__()
         self.blocks: list[tuple[str, int, int, _Element]] = []
         self.elements = [_Element("")]
         self._current, self._open = self.elements[0], Counter()
         self._text, self._linked, self._in_link = [], [], False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        values = dict(attrs)
-        hidden = tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style") or ""))
+    def read(self, html: str) -> None:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position, tag, attributes = markup.end(), (markup["tag"] or "").lower(), markup["attributes"]
+            if tag and not markup["closing"]:
+                self._start(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+            if markup["closing"] or tag and tag != "a" and attributes.endswith("/"):
+                self._end(tag)
+        self._add_text(html[position:])
+        self._end_block()
+
+    def _start(self, tag: str, values: dict[str, str]) -> None:
+        hidden = tag in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         if tag == "br":
-            self.handle_data(" ")
+            self._add_text(" ")
         elif tag in _INLINE and not (hidden or self._current.hidden):
             self._in_link = "href" in values if tag == "a" else self._in_link
         else:
             if not (hidden or self._current.hidden):
-                self.end_block()
+                self._end_block()
             while _implies_end(tag, self._current.tag):
                 self._leave()
             if tag not in _VOID:
                 self._enter(tag, hidden, values)
 
-    def _enter(self, tag: str, hidden: bool, values: dict[str, str | None]) -> None:
+    def _enter(self, tag: str, hidden: bool, values: dict[str, str]) -> None:
         parent = self._current
         article = tag in ("article", "main") or values.get("role") in ("article", "main")
         furniture = tag in _FURNITURE and not (tag == "header" and parent.in_article)
         if values and tag not in ("html", "body", "main"):
-            names = " ".join(values.get(name) or "" for name in ("class", "id", "role"))
+            names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
             furniture = furniture or _names_furniture(names, parent.in_article)
         self._current = _Element(tag, parent, hidden or parent.hidden, furniture, article or parent.in_article)
         self.elements.append(self._current)
@@ -112,24 +135,25 @@ class _Flattener(HTMLParser):
         self._open[tag] -= 1
         return tag
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         self._in_link = self._in_link and tag != "a"
         if self._open[tag]:
             ended = self._current
             while ended.tag != tag:
                 ended = ended.parent
             if not ended.hidden:
-                self.end_block()
+                self._end_block()
             while self._leave() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.hidden:
+    def _add_text(self, data: str) -> None:
+        if data and not self._current.hidden:
+            data = unescape(_LONG_REFERENCE.sub(r"&#\1", data))
             self._text.append(data)
             if self._in_link:
                 self._linked.append(data)
 
-    def end_block(self) -> None:
+    def _end_block(self) -> None:
         if words := "".join(self._text).split():
             linked = min(len(" ".join(self._linked).split()), len(words))
             self.blocks.append((" ".join(words), len(words), linked, self._current))
@@ -139,9 +163,7 @@ class _Flattener(HTMLParser):
 def flatten(html: str) -> list[tuple[str, list[float]]]:
     """Each visible block of the page in order: its text, with white space as single spaces, and its ``FEATURES``."""
     page = _Flattener()
-    page.feed(html)
-    page.close()
-    page.end_block()
+    page.read(html)
     title = _mark_furniture(page)
     _mark_core(page, title)
     shapes = [(0, 0), *((words, linked / words) for _, words, linked, _ in page.blocks), (0, 0)]

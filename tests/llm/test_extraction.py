@@ -1,5 +1,6 @@
 import html
 import re
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ def test_a_block_knows_its_own_and_its_neighbours_words_and_links():
     assert features[: FEATURES.index("is_heading")] == [4, 0.25, 2, 1, 3, 0]
 
 
+@pytest.mark.parametrize("junk", ["<a ", "<!--", '<p a="', "</", "<![", "<script "])
+def test_a_page_that_ends_in_endless_broken_markup(junk):
+    assert [text for text, _ in flatten("<p>text" + junk * 200_000)] == ["text"]
+
+
+def test_no_jumble_of_markup_raises_an_error():
+    random = Random(0)
+    fragments = "< > </ <![ <? <!-- --> p = ' &# ; <h1> </h1> <p> <svg> <article> <form> <li> <td> /> </b>".split()
+    for _ in range(3_000):
+        page = "".join(random.choices([*fragments, " ", "<b hidden>", "9" * 5_000], k=12))
+        assert all(text and len(features) == len(FEATURES) for text, features in flatten(page))
+
+
 def test_unseen_layouts_and_awkward_pages(spark, tree):
     pages = spark.createDataFrame(PAGES * 2, "html string, expected string")
     found = extract_main_text(pages.withColumns({"text": F.lit(1), "_blocks": F.lit(2)}), tree).collect()
