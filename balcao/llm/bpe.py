@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
+from balcao.functions.text import WHITE_SPACE
 from balcao.llm.arrays import rolling_hashes
 from balcao.llm.tables import stored
 from balcao.llm.tasks import flat_bytes, prepare_workers, text_of, with_computed
@@ -31,8 +32,7 @@ CHUNK_BYTES = 512
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # That pattern always splits where white space follows something else, and neither side then affects the other.
 _WORD_END = re.compile(r"\S[ \t-\r]")
-# The last bytes of all white space characters in UTF-8.
-_SPACE_ENDINGS = b" \t\n\v\f\r\x80\x81\x82\x83\x84\x85\x86\x87\x88\x89\x8a\x9f\xa0\xa8\xa9\xaf"
+_SPACES = tuple(character.encode() for character in WHITE_SPACE)
 
 _HASH_WIDTH = 16
 _HASHED_AT_ONCE = 2**18
@@ -65,7 +65,6 @@ class BytePairs:
         self._definition = definition
         self._merger = tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._starts_space = [token[:1].isspace() for token in self.tokens]
-        self._ends_word = [token[-1:] not in _SPACE_ENDINGS for token in self.tokens]
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text in one go. The strings of special tokens become those tokens."""
@@ -86,13 +85,17 @@ class BytePairs:
         while join:
             start = next((at for at in range(start - 1, 0, -1) if self._splits(ids, at)), 0)
             stop = next((at for at in range(stop + 1, len(ids)) if self._splits(ids, at)), len(ids))
-            again = self.encode(b"".join([self.tokens[number] for number in ids[start:stop]]).decode())
+            again = self.encode(self._spell(ids[start:stop]).decode())
             if (start == 0 or again[0] == ids[start]) and (stop == len(ids) or again[-1] == ids[stop - 1]):
                 ids[start:stop] = array("i", again)
                 return
 
     def _splits(self, ids: array, at: int) -> bool:
-        return self._starts_space[ids[at]] and self._ends_word[ids[at - 1]]
+        """Whether a word ends before this token. A white space character has three bytes at most."""
+        return self._starts_space[ids[at]] and not self._spell(ids[max(0, at - 3) : at]).endswith(_SPACES)
+
+    def _spell(self, ids: array) -> bytes:
+        return b"".join([self.tokens[number] for number in ids])
 
 
 def _check_supported(spec: dict) -> None:

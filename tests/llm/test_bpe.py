@@ -37,6 +37,16 @@ def test_a_join_anywhere_is_repaired_exactly(pairs):
         assert ids.tolist() == library_ids(text), (text, cuts)
 
 
+def test_repairs_stay_local_in_a_script_without_spaces(pairs, monkeypatch):
+    random, encoded, encode = Random(0), [], pairs.encode
+    text = "".join("".join(random.choices("漢字仮名交じり文", k=30)) + "。\n" for _ in range(1_000))
+    monkeypatch.setattr(pairs, "encode", lambda part: encoded.append(len(part)) or encode(part))
+    (chunks,), ids = bpe.content_chunks(pa.array([text])), array("i")
+    for chunk in chunks:
+        pairs.append(ids, array("i", encode(chunk)))
+    assert ids.tolist() == library_ids(text) and len(chunks) > 50 and sum(encoded) < len(text)
+
+
 def test_the_text_of_every_token_encodes_as_in_the_library(pairs):
     texts = [token.decode(errors="replace") for token in pairs.tokens]
     assert [pairs.encode(text) for text in texts] == [library_ids(text) for text in texts]
