@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.dates import year_month
-from balcao.functions.numeric import percent_change, tally, total, unrounded_percent
+from balcao.functions.numeric import percent_change, total, unrounded_percent
 from balcao.functions.periods import Period
 from balcao.marts.daily import daily_mart
 from balcao.model.fact import ORDER_MARKER, sales_fact

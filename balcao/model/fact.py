@@ -9,7 +9,7 @@ from balcao.functions.numeric import AMOUNT
 from balcao.model.dimensions import HASHED_DIMENSIONS
 from balcao.model.rules import is_cancelled, is_combo
 from balcao.operators.ranking import mark_first_row
-from balcao.sources.tables import FACT, ITEM_KEY
+from balcao.sources.tables import FACT
 
 ORDER_MARKER = "quantidade_pedidos"
 
