@@ -5,7 +5,6 @@ The pigeonring principle is from Qin and Xiao, "Pigeonring: a principle for fast
 is a segment from which every chain of ``l`` consecutive segments differs in at most ``l * d / m`` bits.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, repeat
