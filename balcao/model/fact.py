@@ -26,7 +26,8 @@ def with_order_marker(items: DataFrame) -> DataFrame:
     The mark goes to the order's smallest SKU. A hash of the row settles ties, so a rebuild marks the
     same row.
     """
-    return mark_first_row(items, ["cod_pedido"], ["cod_material", F.xxhash64(*items.columns)], ORDER_MARKER)
+    digest = F.md5(F.struct(*items.columns).cast("string"))
+    return mark_first_row(items, ["cod_pedido"], ["cod_material", digest], ORDER_MARKER)
 
 
 def fact_rows(trusted: DataFrame) -> DataFrame:

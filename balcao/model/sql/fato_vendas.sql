@@ -1,18 +1,15 @@
 -- uses: keyed_sales
-SELECT id_tempo, id_produto, id_cliente, id_canal, id_geografia, cod_pedido, cod_material, cod_material_pai,
-       cpf_hash, dt_venda, cod_ciclo, des_ciclo, status_oms, des_canal_venda_final, marca_ind, des_cupom,
-       receita_liquida, receita_bruta, desconto, receita_faturada,
-       1 AS quantidade_itens, (row_number() OVER items_of_order = 1)::INT AS quantidade_pedidos,
-       flg_combo, flg_faturada, flg_aprovada, flg_valido, flg_cancelado, flg_pedidos_cd, flg_pedidos_pickup
-FROM keyed_sales
-WINDOW items_of_order AS (
-    PARTITION BY cod_pedido
-    ORDER BY cod_material NULLS FIRST, cod_un_negocio NULLS FIRST, cod_material_pai NULLS FIRST,
-             apresentacao_combo NULLS FIRST, dt_venda, dt_hora_venda NULLS FIRST, cod_ciclo NULLS FIRST,
-             des_ciclo NULLS FIRST, marca_ind NULLS FIRST, categoria_final_nivel1 NULLS FIRST,
-             regiao NULLS FIRST, uf NULLS FIRST, des_cidade NULLS FIRST, des_canal_venda_final NULLS FIRST,
-             fonte_de_trafego_nivel_1 NULLS FIRST, des_midia_canal NULLS FIRST, des_cupom NULLS FIRST,
-             flg_pedidos_cd, flg_pedidos_pickup, status_oms NULLS FIRST, flg_faturada NULLS FIRST,
-             flg_aprovada NULLS FIRST, vlr_receita_faturada, vlr_venda_pago, vlr_venda_desconto,
-             cpf_hash NULLS FIRST
+WITH unmarked AS (
+    SELECT id_tempo, id_produto, id_cliente, id_canal, id_geografia, cod_pedido, cod_material, cod_material_pai,
+           cpf_hash, dt_venda, cod_ciclo, des_ciclo, status_oms, des_canal_venda_final, marca_ind, des_cupom,
+           receita_liquida, receita_bruta, desconto, receita_faturada, 1 AS quantidade_itens,
+           flg_combo, flg_faturada, flg_aprovada, flg_valido, flg_cancelado, flg_pedidos_cd, flg_pedidos_pickup
+    FROM keyed_sales
+),
+digested AS (
+    SELECT *, md5('{' || concat_ws(', ', UNPACK(ifnull(COLUMNS(*)::VARCHAR, 'null'))) || '}') AS resumo FROM unmarked
 )
+SELECT COLUMNS(lambda name: name NOT LIKE 'flg%' AND name != 'resumo'),
+       (row_number() OVER items_of_order = 1)::INT AS quantidade_pedidos, COLUMNS('^flg')
+FROM digested
+WINDOW items_of_order AS (PARTITION BY cod_pedido ORDER BY cod_material NULLS FIRST, resumo)
