@@ -29,10 +29,10 @@ class Parsing:
 
     @classmethod
     def for_depth(cls, depth: int) -> "Parsing":
-        """Triggers long enough to be rare, and phrases about half as long as ``depth``."""
+        """Triggers long enough to be rare, and phrases about as long as two of them."""
         if not 1 <= depth < 2**15:
             raise ValueError("The length of a repeat must lie between 1 and 32767 bytes.")
-        return cls(depth, width=max(1, depth // 3), period=max(2, depth * 2 // 3))
+        return cls(depth, width=max(1, depth // 3), period=max(2, depth))
 
     @property
     def reach(self) -> int:

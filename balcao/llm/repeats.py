@@ -1,6 +1,7 @@
 """Suffix-array deduplication: cutting out of each document the passages that an earlier document has."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -14,17 +15,36 @@ from balcao.llm.arrays import over_runs, row_hashes, run_starts
 from balcao.llm.prefix_free import Parsing
 from balcao.llm.tables import stored
 from balcao.llm.tasks import flat_bytes, prepare_workers, text_of, unused_name, with_computed
+from balcao.operators.frames import stack
 from balcao.operators.joins import lookup
 from balcao.session import shuffle_partitions
 
 _SLICE_BYTES = 2**18
 _BUFFER_BYTES = 2**25
 _SORTED_AT_ONCE = 2**14
+# Shards reach tasks by a hash, so it takes several each for the tasks to be even.
+_SHARDS_PER_TASK = 3
+_PARCELS = "shard bigint, settled boolean, size int, parcel binary"
 _SPANS = "doc_id bigint, variant bigint, start int, end int"
 
 
+@dataclass(frozen=True)
+class _Wave:
+    """One of ``count`` equal parts of all triggers, and the shards over which its phrases are dealt."""
+
+    number: int
+    count: int
+    shards: int
+    hot_triggers: Broadcast
+
+
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text", shard_phrases: int = 250_000
+    docs: DataFrame,
+    min_bytes: int = 50,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    shard_phrases: int = 250_000,
+    waves: int = 2,
 ) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also occurs in a document with a smaller id.
 
@@ -39,12 +59,13 @@ def remove_repeats(
     three names are replaced.
 
     The suffixes are ordered by :mod:`balcao.llm.prefix_free`, in shards of about ``shard_phrases`` phrases.
-    Hashes only bring equal strings together; bytes decide, so the result is exact.
+    Hashes only bring equal strings together; bytes decide, so the result is exact. The phrases take about twice the
+    bytes of the text. They are shuffled in so many ``waves``, each of which reads ``docs`` again and frees its disk.
     """
     key, spans = unused_name(docs, "key"), unused_name(docs, "spans")
     keyed = _with_text_key(docs, key, id_col, text_col)
     texts = keyed.where(F.col(id_col).isNotNull()).select(f"{key}.*", text_of(text_col).alias("text"))
-    found = stored(_repeated_spans(texts, Parsing.for_depth(min_bytes), shard_phrases))
+    found = _repeated_spans(texts, Parsing.for_depth(min_bytes), shard_phrases, waves)
     by_text = found.groupBy(F.struct("doc_id", "variant").alias(key))
     by_text = by_text.agg(F.collect_set(F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")).alias(spans))
     cut = with_computed(
@@ -66,24 +87,28 @@ def _with_text_key(docs: DataFrame, key: str, id_col: str, text_col: str) -> Dat
     return keyed.withColumn(key, F.struct(F.col(key).alias("doc_id"), variant.alias("variant"))).drop(rows)
 
 
-def _repeated_spans(texts: DataFrame, parsing: Parsing, shard_phrases: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, parsing: Parsing, shard_phrases: int, waves: int) -> DataFrame:
     """Overlapping spans that together cover what must be removed."""
     spark = texts.sparkSession
     prepare_workers(spark)
     total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(shuffle_partitions(spark), 2 * total_bytes // (parsing.reach + 2) // shard_phrases)
+    phrases = 2 * total_bytes // (parsing.reach + 2)
+    shards = max(_SHARDS_PER_TASK * shuffle_partitions(spark), phrases // (shard_phrases * waves))
 
     # A trigger is hot if it would fill half a shard, so there are at most about twice as many as there are shards.
-    counts = texts.mapInArrow(partial(_frequent_triggers, parsing, 1 / (4 * shards)), "trigger bigint, count bigint")
+    count_triggers = partial(_frequent_triggers, parsing, 1 / (4 * shards * waves))
+    counts = texts.mapInArrow(count_triggers, "trigger bigint, count bigint")
     hot = counts.groupBy("trigger").agg(F.sum("count").alias("count")).where(F.col("count") > shard_phrases / 2)
     hot_triggers = spark.sparkContext.broadcast(hot.toArrow()["trigger"].to_numpy().view(np.uint64))
 
     def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _search_shard(parsing, parcels)
 
-    deal = partial(_deal, parsing, shards, hot_triggers)
-    parcels = texts.mapInArrow(deal, "shard bigint, settled boolean, size int, parcel binary")
-    return parcels.groupBy("shard").applyInArrow(search, _SPANS)
+    def spans_of(wave: _Wave) -> DataFrame:
+        parcels = texts.mapInArrow(partial(_deal, parsing, wave), _PARCELS)
+        return stored(parcels.groupBy("shard").applyInArrow(search, _SPANS))
+
+    return stack(spans_of(_Wave(number, waves, shards, hot_triggers)) for number in range(waves))
 
 
 def _slices(parsing: Parsing, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
@@ -122,15 +147,17 @@ def _frequent_triggers(parsing: Parsing, share: float, batches: Iterator[pa.Reco
         yield pa.record_batch({"trigger": values[frequent], "count": counts[frequent]})
 
 
-def _parse(parsing: Parsing, batch: pa.RecordBatch, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+def _parse(parsing: Parsing, wave: _Wave, batch: pa.RecordBatch, offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
     triggers, lead, trail = parsing.phrases(data, offsets[1:])
+    own = (row_hashes(sliding_window_view(data, parsing.width)[triggers]) >> 48) % wave.count == wave.number
+    triggers, lead, trail = triggers[own], lead[own], trail[own]
     row = np.searchsorted(offsets, triggers, "right") - 1
     entries = np.zeros(len(triggers), parsing.entry)
     entries["doc_id"], entries["variant"] = batch["doc_id"].to_numpy()[row], batch["variant"].to_numpy()[row]
     entries["position"], entries["lead"], entries["trail"] = triggers - offsets[row], lead, trail
     entries["context"] = parsing.contexts(data, triggers)
     parsing.trim(entries)
-    first = run_starts(row, _content(entries))
+    first = run_starts(row, _content(entries)) | (np.diff(triggers, prepend=0) > parsing.depth)
     entries["extent"] = over_runs(np.maximum, triggers, first) - triggers
     return entries.compress(first)
 
@@ -154,26 +181,24 @@ def _settle_copies(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entries, doc_id > over_runs(np.minimum, doc_id, run_starts(_content(entries)))
 
 
-def _deal(
-    parsing: Parsing, shards: int, hot_triggers: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _deal(parsing: Parsing, wave: _Wave, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parse texts and pack the entries by the shard of their trigger.
 
     Copies within a buffer are settled here and go by document, so a passage in a third of the corpus reaches its
     shard once per buffer. The suffixes of a hot trigger go one by one, each by its own bytes.
     """
-    for entries in _buffered(_parse(parsing, *piece) for piece in _slices(parsing, batches)):
+    for entries in _buffered(_parse(parsing, wave, *piece) for piece in _slices(parsing, batches)):
         entries, settled = _settle_copies(entries)
         keys = parsing.trigger_hashes(entries)
-        hot = np.isin(keys, hot_triggers.value) & ~settled
+        hot = np.isin(keys, wave.hot_triggers.value) & ~settled
         keys[settled] = entries["doc_id"][settled]
         entries["context"][settled] = 0
         for chosen, is_settled in ((settled, True), (~settled & ~hot, False)):
-            yield _pack(entries, np.flatnonzero(chosen), keys[chosen] % np.uint64(shards), is_settled)
+            yield _pack(entries, np.flatnonzero(chosen), keys[chosen] % wave.shards, is_settled)
         entries = entries.compress(hot)
         for start in range(0, len(entries), _SORTED_AT_ONCE):
             singles = _one_per_suffix(parsing, entries[start : start + _SORTED_AT_ONCE])
-            yield _pack(singles, np.arange(len(singles)), row_hashes(singles["context"]) % np.uint64(shards), False)
+            yield _pack(singles, np.arange(len(singles)), row_hashes(singles["context"]) % wave.shards, False)
 
 
 def _one_per_suffix(parsing: Parsing, entries: np.ndarray) -> np.ndarray:
@@ -190,7 +215,7 @@ def _pack(entries: np.ndarray, chosen: np.ndarray, shard: np.ndarray, settled: b
     chosen, shard = chosen[order], shard[order].astype(np.int64)
     firsts = np.flatnonzero(run_starts(shard))
     sizes = np.diff(firsts, append=len(shard)).astype(np.int32)
-    codec, numbers, parcels = pa.Codec("zstd", 1), entries.dtype.fields["context"][1], []
+    codec, numbers, parcels = pa.Codec("zstd", 3), entries.dtype.fields["context"][1], []
     for first, size in zip(firsts, sizes):
         raw = entries.take(chosen[first : first + size]).view(np.uint8).reshape(size, -1)
         parcels.append(codec.compress(raw[:, :numbers].T.tobytes() + raw[:, numbers:].tobytes(), asbytes=True))
@@ -273,7 +298,7 @@ def _cut(rows: pa.StructArray) -> dict[str, pa.Array]:
     start, end = (base + (packed >> 32))[order], np.maximum.accumulate((base + (packed & 0xFFFFFFFF))[order])
     first = start > np.append(-1, end)[:-1]
     row, base, start, end = row[first], base[first], start[first], end[np.roll(first, -1)]
-    runs = pa.StructArray.from_arrays([(start - base).astype(np.int32), (end - base).astype(np.int32)], ["start", "end"])
+    runs = pa.StructArray.from_arrays(list(np.int32([start - base, end - base])), ["start", "end"])
     bounds = np.searchsorted(row, np.arange(len(offsets)))
 
     content, start, end = data.tobytes(), (start - row).tolist(), (end - row).tolist()
