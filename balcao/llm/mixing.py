@@ -16,6 +16,8 @@ from balcao.llm.tasks import text_of, unused_name
 from balcao.operators.joins import lookup
 
 _LEAST_QUALITY = 1e-6
+# Buckets per unit of a key's logarithm at first, and parts per bucket after that; powers of two nest exactly.
+_FIRST_SCALE, _FAN_OUT = 4, 128
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,6 @@ def plan_mix(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
-    bucket_rows: int = 100_000,
 ) -> DataFrame:
     """Add each document's ``size``, its source's ``source_size`` and ``target``, and the ``copies`` to take.
 
@@ -75,7 +76,7 @@ def plan_mix(
     draws = docs.select(source.alias("source"), key.alias("key"), size.alias("size"))
     draws = stored(draws.groupBy("source", "key").agg(F.sum("size").alias("size")))
     sources = stored(_targets(draws, mixture))
-    plans = sources.join(_last_keys(draws, sources, bucket_rows), "source", "left")
+    plans = sources.join(_last_keys(draws, sources), "source", "left")
 
     name, plan = unused_name(docs, "source"), unused_name(docs, "plan")
     plans = plans.select("source", F.struct("source_size", "target", "epochs", "last_key")).toDF(name, plan)
@@ -117,24 +118,26 @@ def _targets(draws: DataFrame, mixture: Mixture) -> DataFrame:
     return sources.select("source", "source_size", "draws", "target", epochs.alias("epochs"), rest.alias("rest"))
 
 
-def _last_keys(draws: DataFrame, sources: DataFrame, bucket_rows: int) -> DataFrame:
+def _last_keys(draws: DataFrame, sources: DataFrame) -> DataFrame:
     """The largest key that each source takes after its complete epochs.
 
-    The prefix sums are taken in two levels, so that no task sorts a whole source: first over buckets of keys, then
-    over the documents of the bucket where the target falls. The logarithm of an exponential key has a density
-    of at most 1/e whatever its weight, which bounds a bucket's expected rows by ``bucket_rows``.
+    No task sorts a source. Prefix sums over coarse buckets of keys find the bucket in which the target falls, and
+    that one is cut finer until it holds a few documents: the logarithm of an exponential key has a density of at most
+    1/e whatever its weight. So a window sees about a hundred rows per source, however large the source is.
     """
-    draws = lookup(draws, sources.where("rest > 0").select("source", "draws", "rest"), ["source"], "inner")
-    logarithm = F.log(F.greatest("key", F.lit(1e-300)))
-    draws = draws.withColumn("bucket", F.floor(logarithm * F.greatest(F.col("draws") / bucket_rows, F.lit(16))))
-    buckets = draws.groupBy("source", "rest", "bucket").agg(F.sum("size").alias("size"), F.max("key").alias("key"))
-    in_source = Window.partitionBy("source").orderBy("bucket")
-    buckets = buckets.withColumns(
-        {"before": F.sum("size").over(in_source) - F.col("size"), "earlier_key": F.lag("key").over(in_source)}
-    )
-    last_buckets = buckets.where("before < rest AND rest <= before + size").drop("rest", "size", "key")
-
-    contested = lookup(draws, last_buckets, ["source", "bucket"], "inner")
-    middle = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy("key")) - F.col("size") / 2
-    last_key = F.when(middle < F.col("rest"), F.col("key")).otherwise(F.col("earlier_key"))
+    logarithm, most_draws = F.log(F.greatest("key", F.lit(1e-300))), sources.agg(F.max("draws")).first()[0] or 0
+    in_order = Window.partitionBy("source").orderBy("key")
+    rest = F.col("rest") - (F.sum("size").over(in_order) - F.col("size"))
+    unfinished = sources.where("rest > 0").selectExpr("source", "rest", "double(NULL) AS last_key")
+    contested, scale = lookup(draws, unfinished, ["source"], "inner"), _FIRST_SCALE
+    while scale < most_draws:
+        bucketed = {"bucket": F.floor(logarithm * scale)}
+        buckets = contested.withColumns(bucketed).groupBy("source", "rest", "last_key", "bucket")
+        buckets = buckets.agg(F.sum("size").alias("size"), F.max("key").alias("key"))
+        buckets = buckets.withColumns({"rest": rest, "last_key": F.coalesce(F.lag("key").over(in_order), "last_key")})
+        unfinished = buckets.where("rest > 0 AND rest <= size").drop("size", "key")
+        contested = lookup(draws.withColumns(bucketed), unfinished, ["source", "bucket"], "inner")
+        scale *= _FAN_OUT
+
+    last_key = F.when(F.col("size") / 2 < rest, F.col("key")).otherwise(F.col("last_key"))
     return contested.withColumn("last_key", last_key).groupBy("source").agg(F.max("last_key").alias("last_key"))

@@ -1,5 +1,7 @@
+import math
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,12 +47,22 @@ def test_awkward_rows_reach_their_targets_however_the_work_is_divided(spark, eit
     names = F.lit(["hot", "hot", "hot", "Z", "é", "😀", "￮", "", None])
     source = F.when(F.col("doc_id").between(9001, 9003), "wordless").otherwise(F.get(names, F.col("doc_id") % 9))
     docs = documents(spark, rows, "size", "_plan", "key").withColumn("source", source)
-    plans = [plan_mix(docs, queries.MIXTURE), plan_mix(docs.repartition(5), queries.MIXTURE, bucket_rows=2)]
+    plans = [plan_mix(docs, queries.MIXTURE), plan_mix(docs.repartition(5), queries.MIXTURE)]
     first, second = (plan.withColumn("taken", F.col("size") * F.col("copies")).collect() for plan in plans)
     assert len(first) == len(rows) and sorted(map(str, first)) == sorted(map(str, second))
     assert_near_targets([row.asDict() for row in first])
 
 
+def test_a_source_gives_its_documents_in_the_order_of_their_keys(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "repeat('a ', int(1 + id % 7)) AS text", "'web' AS source")
+    mixture, quality = Mixture([1], budget=0.4, seed=3), 1 + F.col("doc_id") % 4
+    rows = plan_mix(docs, mixture, quality).withColumn("hash", F.xxhash64("doc_id", "text", F.lit(3))).collect()
+    rows.sort(key=lambda row: -math.log(row.hash % 2**64 / 2**64) / (1 + row.doc_id % 4))
+    totals = [0, *accumulate(row.size for row in rows)]
+    nearest = min(range(len(totals)), key=lambda count: abs(totals[count] - 0.4 * totals[-1]))
+    assert [row.copies for row in rows] == [1] * nearest + [0] * (len(rows) - nearest)
+
+
 def test_better_documents_are_drawn_more_often(spark):
     docs = spark.range(6_000).selectExpr("id AS doc_id", "'one word each' AS text", "'web' AS source")
     quality = F.get(F.lit([1.0, 4.0, None]), F.col("doc_id") % 3)
