@@ -16,6 +16,8 @@ REQUEST_FIELDS = ("ano_mes", "des_ciclo", *DAILY_LABELS)
 
 # Requests that agree in these see the same rows in the same groups, and share their work.
 _SLICE = ("filtro_campo", "filtro_valor", "periodo", "agrupar_por")
+# A row's periods are the bits of one number; every row is in the period None.
+_BITS = {name: 1 << place for place, name in enumerate((None, *PERIOD_FLAGS))}
 
 
 def answer_requests(star: Star, requests: DataFrame) -> DataFrame:
@@ -59,16 +61,17 @@ def _items_by_slice(star: Star, accepted: DataFrame) -> DataFrame:
         for member in members
     }
     slices = accepted.groupBy(*_SLICE).agg(*(F.bool_or(wanted[member]).alias(f"conta_{member}") for member in members))
-    slices = slices.withColumn("conta", F.greatest(*(f"conta_{member}" for member in members)))
-    slices = LookupTable(slices, ["conta", "filtro_campo", "filtro_valor", "periodo"], null_safe=True)
+    bit = F.coalesce(*(F.when(F.col("periodo").eqNullSafe(name), bit) for name, bit in _BITS.items()))
+    slices = slices.withColumns({"conta": F.greatest(*(f"conta_{member}" for member in members)), "bit": bit})
+    slices = LookupTable(slices, ["conta", "filtro_campo", "filtro_valor", "bit"], null_safe=True)
     # These hold allowed names only, so there are at most 2 * 9 * 10 of them.
-    shapes = slices.table.select("conta", "filtro_campo", "periodo").distinct().collect()
+    shapes = slices.table.select("conta", "filtro_campo", "bit").distinct().collect()
 
-    labels = [*REQUEST_FIELDS, *PERIOD_FLAGS]
-    items = star.items(*labels)
+    periods = F.expr(" + ".join(f"if({name} = 1, {bit}, 0)" if name else str(bit) for name, bit in _BITS.items()))
+    items = star.items(*REQUEST_FIELDS, *PERIOD_FLAGS).withColumn("periodos", periods)
     keyed = stack(
         _with_slice_keys(rows, [shape for shape in shapes if shape.conta == counting])
-        for counting, rows in ((True, items), (False, condensed(items, labels)))
+        for counting, rows in ((True, items), (False, condensed(items, [*REQUEST_FIELDS, "periodos"])))
     )
     # Without ids that none of its requests counts, a slice's items collapse before the shuffle.
     needed_ids = {member: F.when(F.col(f"conta_{member}"), F.col(member)) for member in members}
@@ -78,9 +81,7 @@ def _items_by_slice(star: Star, accepted: DataFrame) -> DataFrame:
 
 def _with_slice_keys(rows: DataFrame, shapes: list[Row]) -> DataFrame:
     """Each row once for every shape of slice whose period it is in, with the keys that join it to such slices."""
-    keys = [F.lit(None).cast("struct<conta: boolean, filtro_campo: string, periodo: string>")]
-    for shape in shapes:
-        key = F.struct(*(F.lit(value).alias(name) for name, value in shape.asDict().items()))
-        keys.append(F.when(F.col(shape.periodo) == 1, key) if shape.periodo else key)
-    keyed = rows.select("*", F.inline(F.array_compact(F.array(*keys))))
+    keys = [F.lit(None).cast("struct<conta: boolean, filtro_campo: string, bit: int>")]
+    keys += [F.struct(*(F.lit(value).alias(name) for name, value in shape.asDict().items())) for shape in shapes]
+    keyed = rows.select("*", F.inline(F.array(*keys))).where("periodos & bit > 0")
     return keyed.withColumn("filtro_valor", choose("filtro_campo", {name: name for name in REQUEST_FIELDS}))
