@@ -81,6 +81,6 @@ def test_the_query_counts_exactly_follows_the_labels_and_runs_no_python(spark):
     assert all(row["kept"] for row in labels if row["quality"] and not (row["toxic"] or row["base_failed"]))
     junk = [row["kept"] for row in labels if not row["quality"]]
     assert sum(junk) < 0.03 * len(junk)
-    # The default list of insults is English only.
-    assert not any(row["kept"] for row in labels if row["toxic"] and row["doc_id"] in english)
+    # The default list of insults is English only, and junk keeps its label even where no insult is left in it.
+    assert not any(row["kept"] for row in labels if row["quality"] and row["toxic"] and row["doc_id"] in english)
     assert not re.search("Python|Arrow|Exchange", verdicts._jdf.queryExecution().executedPlan().toString())
