@@ -19,7 +19,7 @@ from balcao.streaming.hourly import keep_hourly_monitor
 from balcao.streaming.invoices import invoice_status, keep_item_milestones
 from balcao.streaming.revenue import keep_revenue_current
 from balcao.streaming.trusted import keep_trusted_current
-from tests.support import assert_same_rows, event, frame, item, run_sql, tuples, write_table
+from tests.support import assert_same_rows, event, frame, item, run_sql, trusted_frame, tuples, write_table
 
 JOBS = {
     "stream_trusted_append": (keep_event_log, lambda stored: stored.read(tables.EVENT_LOG)),
@@ -70,6 +70,17 @@ def test_a_date_whose_only_item_moves_away_leaves_the_live_revenue(spark, wareho
         assert [str(day) for (day,) in tuples(warehouse.read(tables.LIVE_REVENUE), "dt_venda")] == [sold]
 
 
+def test_the_customer_stream_appends_and_then_compacts(spark, warehouse, tmp_path):
+    seed_customers(trusted_frame(spark, [item()]), warehouse)
+    for number, (state, stored_rows) in enumerate([("BA", 2), ("SC", 1)], start=1):
+        moved = event(number, "2024-01-02 08:00:00", "2024-01-02", dt_venda=f"2024-01-0{number}", uf=state)
+        write_table(tmp_path / "landing" / f"{number}.parquet", [moved], schemas.FEED)
+        feed = stream_feed(spark, str(tmp_path / "landing"))
+        keep_customers_current(feed, warehouse, batches_per_compaction=2).awaitTermination()
+        assert tuples(current_customers(warehouse), "estado") == [(state,)]
+        assert warehouse.read(tables.LIVE_CUSTOMERS).count() == stored_rows
+
+
 def test_a_batch_merge_keeps_what_the_stream_knows_about_other_rows(spark, warehouse, tmp_path):
     def deliver(number: int, paid: int) -> None:
         change = event(number, "2024-01-01 08:00:00", "2024-01-01", vlr_venda_pago=paid)
