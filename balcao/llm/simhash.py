@@ -119,8 +119,10 @@ def drop_near_duplicates(
     members = stored(with_fingerprint(texts, shingle_words).drop("text"))
     keepers = stored(_first_members(members, max_distance).where("member <=> first").select(F.col("first").alias(key)))
     tie = F.struct("*").dropFields(text_col).cast("string")
+    # With keys of exactly the same type, the join reuses the aggregate's partitioning and texts are shuffled once.
+    identity = identity.cast(keepers.schema[key].dataType)
     distinct = docs.groupBy(identity.alias(key)).agg(F.min_by(F.struct("*"), tie).alias(row))
-    return distinct.join(keepers.hint("merge"), key, "left_semi").select(f"{row}.*")
+    return distinct.join(keepers.hint("merge"), key).select(f"{row}.*")
 
 
 def _first_members(members: DataFrame, max_distance: int) -> DataFrame:
