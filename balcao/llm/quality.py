@@ -14,7 +14,7 @@ from balcao.llm.tasks import text_of
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 8
 
-# Common English insults. Pass rules of your own for other languages or a stricter policy.
+# Common English insults. For other languages, learn a blocklist from labelled documents.
 INSULTS = (
     *("asshole", "bastard", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jerk", "loser"),
     *("moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless"),
@@ -141,6 +141,83 @@ RULES = (
 )
 
 
+@dataclass(frozen=True)
+class Blocklist:
+    """Rejects a text in which two or more different ``words`` make up over ``max_share`` of all its words."""
+
+    words: tuple[str, ...] = ()
+    max_share: float = 0.005
+
+    @property
+    def rule(self) -> Rule:
+        return Rule("blocked_words", lambda measures: self.share(measures.text) > self.max_share)
+
+    def share(self, text: Column) -> Column:
+        def of_all(words: Column, found: Column) -> Column:
+            return F.when(F.size(F.array_distinct(found)) > 1, F.size(found) / F.size(words)).otherwise(0.0)
+
+        def blocked(words: Column) -> Column:
+            return _let(F.filter(words, lambda word: word.isin(*self.words)), partial(of_all, words))
+
+        return _let(_letter_runs(text), blocked) if self.words else F.lit(0.0)
+
+
+def _letter_runs(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"\P{L}+"), "")
+
+
+def learn_blocklist(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    max_labelled: int = 10_000,
+    max_words: int = 1_000,
+    min_documents: int = 4,
+    min_lift: float = 15.0,
+) -> Blocklist:
+    """Learn the words that mark toxic documents, in any language, from a sample of at most ``max_labelled`` of them.
+
+    A word qualifies if ``min_documents`` toxic documents use it, and it is ``min_lift`` times as common in them as in
+    clean ones. A document counts only if it is the first to put the word between those two neighbours, so copies and
+    shared passages teach nothing new. The ``max_words`` with the greatest lift are blocked, and the share allowed is
+    raised until at most one in a thousand of the sample's clean documents is rejected.
+
+    Rows with a null id or label are left out. An id is toxic if any of its labels says so, and its greatest text
+    counts. Without both kinds of label, the list is empty and rejects nothing.
+    """
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("boolean").alias("toxic")).dropna()
+    sample = labels.groupBy("id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("id"), "id").limit(max_labelled)
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(sample), "id")
+    examples = stored(texts.groupBy("id", "toxic").agg(F.max(text_of("text")).alias("text")))
+
+    counts = stored(_first_uses(examples))
+    toxic_uses, clean_uses = counts.agg(F.sum("toxic"), F.sum("clean")).first()
+    if not (toxic_uses and clean_uses):
+        return Blocklist()
+    lift = F.col("toxic") / (F.col("clean") + 1) * (clean_uses / toxic_uses)
+    telling = counts.where((F.col("toxic") >= min_documents) & (lift >= min_lift)).orderBy(lift.desc(), "word")
+    learned = Blocklist(tuple(row.word for row in telling.take(max_words)))
+    shares = examples.where(~F.col("toxic")).select(learned.share(F.col("text")).alias("share"))
+    innocent = shares.selectExpr("percentile_disc(0.999) WITHIN GROUP (ORDER BY share)").first()[0]
+    return Blocklist(learned.words, max(learned.max_share, innocent))
+
+
+def _first_uses(examples: DataFrame) -> DataFrame:
+    """Per word, how many ``toxic`` and ``clean`` documents are the first of their kind to use it in some context."""
+
+    def in_context(words: Column) -> Column:
+        def use(word: Column, at: Column) -> Column:
+            return F.struct(word.alias("word"), F.hash(F.get(words, at - 1), F.get(words, at + 1)).alias("context"))
+
+        return F.transform(words, use)
+
+    uses = examples.select("id", "toxic", F.inline_outer(_let(_letter_runs(F.col("text")), in_context))).dropna()
+    firsts = uses.groupBy("word", "toxic", "context").agg(F.min("id")).drop("context").distinct()
+    return firsts.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+
+
 def apply_rules(
     docs: DataFrame, rules: Sequence[Rule], text_col: str = "text", measures: Sequence[str] = ()
 ) -> DataFrame:

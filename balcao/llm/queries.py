@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.llm import bpe, extraction, language, mixing, neighbours, quality, repeats, simhash, wordpiece
-from balcao.llm.tables import read_table
+from balcao.llm.tables import has_table, read_table
 from balcao.llm.tasks import text_of, with_computed
 
 BPE_FILE = "byte_bpe_50k.json"
@@ -78,11 +78,19 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.search_index(neighbours.build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> tuple[quality.Rule, ...]:
+    """The standard rules and, if the folder has ``labels`` for its documents, the blocklist that these teach."""
+    if not has_table(spark, data_dir, "labels"):
+        return quality.RULES
+    blocklist = quality.learn_blocklist(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return (*quality.RULES, blocklist.rule)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive, and whether all quality rules keep it."""
     docs = read_table(spark, data_dir, "documents")
     shown = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality.apply_rules(docs, quality.order_rules(docs), measures=shown)
+    judged = quality.apply_rules(docs, quality.order_rules(docs, quality_rules(spark, data_dir)), measures=shown)
     measures = quality.Measures(text_of("text"), shown)
     base_failed = quality.TOO_SHORT.rejects(measures) | quality.REPEATED_PASSAGES.rejects(measures)
     return judged.select("doc_id", *shown, base_failed.alias("base_failed"), F.isnull("rejected_by").alias("kept"))

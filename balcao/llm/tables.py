@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from balcao.files import Location
 from balcao.session import scratch_path
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -11,6 +12,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Location(spark, f"{data_dir}/{name}.parquet").exists()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared scratch space and read them back.
 

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from balcao.llm import bpe, mixing, quality, repeats, simhash
-from balcao.llm.queries import BPE_FILE, MIXTURE
+from balcao.llm.queries import BPE_FILE, MIXTURE, quality_rules
 from balcao.llm.tables import read_table, stored
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
-    return quality.keep_clean(docs.select(DOCUMENT_COLUMNS))
+    """Drop the documents that a quality rule rejects, null, empty and toxic texts among them."""
+    return quality.keep_clean(docs.select(DOCUMENT_COLUMNS), quality_rules(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,11 +5,24 @@ from random import Random
 from pyspark.sql import functions as F
 
 from balcao.llm import queries
-from balcao.llm.quality import RULES, TOO_SHORT, WORD, Rule, apply_rules, cheapest_order, keep_clean, order_rules
+from balcao.llm.quality import (
+    RULES,
+    TOO_SHORT,
+    WORD,
+    Blocklist,
+    Rule,
+    apply_rules,
+    cheapest_order,
+    keep_clean,
+    learn_blocklist,
+    order_rules,
+)
+from balcao.llm.tables import read_table
 from tests.llm.corpora import AWKWARD, documents, prose, sample_rows
 from tests.support import sample_dir
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+LABELS = "doc_id bigint, toxic int"
 
 
 def brute_force(text: str | None) -> tuple:
@@ -65,6 +78,46 @@ def test_a_rule_that_rejects_nothing_in_the_sample_comes_last(spark):
     assert order_rules(documents(spark, AWKWARD), [idle, TOO_SHORT]) == [TOO_SHORT, idle]
 
 
+def rude(seed: int) -> str:
+    """Prose with two swear words that are made up for the test."""
+    return f"{prose(seed, 20)} Zorx! {prose(seed + 1_000, 20)} qwëy, {prose(seed + 2_000, 20)}"
+
+
+def test_a_blocklist_learns_the_toxic_words_and_nothing_from_copies(spark):
+    clean = [(n, prose(n, 60)) for n in range(100)]
+    toxic = [(n, rude(n)) for n in range(100, 110)] + [(n, f"{rude(100)} quoted often") for n in range(110, 300)]
+    labels = [(n, 0) for n, _ in clean + AWKWARD] + [(n, 1) for n, _ in toxic] + [(100, 0), (1, None)]
+    docs = documents(spark, clean + toxic + AWKWARD, "toxic", "id")
+    learned = learn_blocklist(docs, spark.createDataFrame(labels * 2, LABELS))
+    assert sorted(learned.words) == ["qwëy", "zorx"]
+
+    texts = {rude(500): True, "zorx zorx zorx": False, f"{rude(500)} {prose(1, 20_000)}": False, "": False, None: False}
+    judged = apply_rules(documents(spark, list(enumerate(texts))), [learned.rule])
+    assert [row.rejected_by == "blocked_words" for row in judged.collect()] == list(texts.values())
+
+
+def test_a_blocklist_allows_the_share_that_clean_documents_have(spark):
+    texts = [prose(n, 60) for n in range(100)] + [f"zorx qwëy {prose(1, 98)}"] + [rude(n) for n in range(101, 111)]
+    labels = spark.createDataFrame([(n, int(n > 100)) for n in range(len(texts))], LABELS)
+    assert learn_blocklist(documents(spark, list(enumerate(texts))), labels).max_share == 0.02
+
+
+def test_without_both_kinds_of_label_nothing_is_blocked(spark):
+    docs = documents(spark, [(n, rude(n)) for n in range(9)])
+    for labels in ([], [(n, 0) for n in range(9)], [(n, 1) for n in range(9)]):
+        assert learn_blocklist(docs, spark.createDataFrame(labels, LABELS)) == Blocklist()
+    assert keep_clean(docs, [Blocklist().rule]).count() == 9
+
+
+def test_a_blocklist_catches_held_out_toxic_documents_in_every_language(spark):
+    docs, labels = (read_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 1
+    learned = learn_blocklist(docs, labels.where(~held_out))
+    judged = apply_rules(docs.join(labels.where(held_out).where("quality = 1"), "doc_id"), [learned.rule])
+    rates = judged.groupBy("lang", "toxic").agg(F.count("rejected_by") / F.count("*")).collect()
+    assert len(rates) == 8 and all(rate > 0.9 if toxic else rate < 0.005 for _, toxic, rate in rates)
+
+
 def test_an_empty_table(spark):
     assert keep_clean(documents(spark, [])).collect() == []
 
