@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 
 from balcao.llm.bpe import BytePairs, shared_vocabulary
 from balcao.llm.tasks import prepare_workers, text_of
-from balcao.operators.joins import LookupTable, lookup
+from balcao.operators.joins import LookupTable
+from balcao.operators.ranking import running_totals
+from balcao.session import shuffle_partitions
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
@@ -97,21 +99,32 @@ def format_windows(
     if not long.is_empty:
         cut = _segmented(long.attach(rows, "left_semi"), segment_turns, budget.history_turns)
         segments = long.attach(segments, "left_anti").unionByName(cut)
-    ordered = segments.select("conv_id", "segment", "turn", "role", "text").repartition("conv_id", "segment")
+    ordered = segments.select("conv_id", "segment", "total", "turn", "role", "text").repartition("conv_id", "segment")
     format_segment = partial(_format_segment, vocabulary, budget, segment_turns)
-    return _map_runs(ordered.sortWithinPartitions(*ordered.columns), 2, format_segment, _WINDOWS)
+    return _map_runs(ordered.sortWithinPartitions(*ordered.columns), 3, format_segment, _WINDOWS)
+
+
+def _numbered(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Number each conversation's turns from 0 and add their ``total``, over many tasks even if all are one row."""
+    order = ["turn", "role", "text"]
+    counted = running_totals(rows.groupBy("conv_id", *order).count(), ["conv_id"], order, {"turns": F.col("count")})
+    pieces = counted.select(
+        "conv_id",
+        "role",
+        "text",
+        F.col("group_turns").alias("total"),
+        F.expr("running_turns - 1 AS last"),
+        F.expr(f"explode(sequence(running_turns - count, running_turns - 1, {segment_turns})) AS first"),
+    )
+    # With a stated number of partitions, Spark does not merge the small pieces again before they are expanded.
+    pieces = pieces.repartition(shuffle_partitions(rows.sparkSession), "conv_id", "first")
+    turn = F.expr(f"explode(sequence(first, least(first + {segment_turns - 1}, last))) AS turn")
+    return pieces.select("conv_id", "total", turn, "role", "text")
 
 
 def _segmented(rows: DataFrame, segment_turns: int, history_turns: int) -> DataFrame:
-    """Number the turns from 0, in two levels, and give each segment the earlier turns that its windows may repeat."""
-    rows = rows.withColumn("block", F.expr(f"turn div {segment_turns}"))
-    blocks = rows.groupBy("conv_id", "block").count()
-    before = F.sum("count").over(Window.partitionBy("conv_id").orderBy("block")) - F.col("count")
-    total = F.sum("count").over(Window.partitionBy("conv_id"))
-    blocks = blocks.select("conv_id", "block", before.alias("before"), total.alias("total"))
-    place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text"))
-    rows = lookup(rows, blocks, ["conv_id", "block"], null_safe=True).withColumn("turn", F.col("before") + place - 1)
-
+    """Deal the turns to segments, and give each segment the earlier turns that its windows may repeat."""
+    rows = _numbered(rows, segment_turns)
     own, last = F.expr(f"turn div {segment_turns}"), F.expr(f"(total - 1) div {segment_turns}")
     reached = F.least(F.expr(f"(turn + {history_turns}) div {segment_turns}"), last)
     systems = rows.where(F.col("role") == SYSTEM).groupBy("conv_id", "total")
