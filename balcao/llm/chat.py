@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
-from itertools import accumulate, groupby, islice
+from itertools import accumulate, chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -32,13 +32,14 @@ SYSTEM, ASSISTANT = "system", "assistant"
 
 _WINDOWS = (
     "first_turn bigint, n_context_turns int, n_new_turns int, n_tokens bigint, text string, "
-    "loss_spans array<struct<start: int, end: int>>"
+    "loss_spans array<struct<start: int, end: int>>, conversation_turns bigint"
 )
 _DIGESTS = (
     "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint, "
     "n_windows bigint"
 )
 _ROWS_PER_BATCH = 256
+_HELD_WINDOWS = 256
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,9 @@ def format_windows(
 
     A window's ``text`` has ``n_context_turns`` that earlier windows hold too, namely the conversation's first system
     turn and as much recent history as the budget allows, and then ``n_new_turns``, the first of which is the
-    conversation's ``first_turn``, counted from 0. ``loss_spans`` are the code points of the new assistant texts, so
-    each is a target exactly once. No text is ever cut: a turn too long to fit beside the system turn gets a window
-    without history, whose ``n_tokens`` then exceeds the budget.
+    ``first_turn``, counted from 0, of all ``conversation_turns``. ``loss_spans`` are the code points of the new
+    assistant texts, so each is a target exactly once. No text is ever cut: a turn too long to fit beside the system
+    turn gets a window without history, whose ``n_tokens`` then exceeds the budget.
 
     Turns are ordered by number, nulls last, then by role and text; repeated rows are all kept. A null role or text is
     empty, and rows with a null id form one conversation. Other columns are ignored. Conversations of more than
@@ -95,7 +96,7 @@ def format_windows(
     lengths = rows.groupBy("conv_id").agg(F.count("*").alias("turns")).where(F.col("turns") > segment_turns)
     long = LookupTable(lengths.select("conv_id"), ["conv_id"], null_safe=True)
 
-    segments = rows.withColumn("segment", F.lit(0).cast("bigint"))
+    segments = rows.selectExpr("*", "0L AS segment", "bigint(NULL) AS total")
     if not long.is_empty:
         cut = _segmented(long.attach(rows, "left_semi"), segment_turns, budget.history_turns)
         segments = long.attach(segments, "left_anti").unionByName(cut)
@@ -129,7 +130,7 @@ def _segmented(rows: DataFrame, segment_turns: int, history_turns: int) -> DataF
     reached = F.least(F.expr(f"(turn + {history_turns}) div {segment_turns}"), last)
     systems = rows.where(F.col("role") == SYSTEM).groupBy("conv_id", "total")
     systems = systems.agg(F.min(F.struct("turn", "role", "text")).alias("first")).select("conv_id", "total", "first.*")
-    columns = ["conv_id", "turn", "role", "text"]
+    columns = ["conv_id", "total", "turn", "role", "text"]
     nearby = rows.select(*columns, F.explode(F.sequence(own, reached)).alias("segment"))
     return nearby.union(systems.where(reached < last).select(*columns, F.explode(F.sequence(reached + 1, last))))
 
@@ -137,7 +138,8 @@ def _segmented(rows: DataFrame, segment_turns: int, history_turns: int) -> DataF
 def _format_segment(
     vocabulary: Callable[[], BytePairs], budget: Budget, segment_turns: int, key: tuple, rows: Iterator[tuple]
 ) -> Iterator[tuple]:
-    pairs, first_turn = vocabulary(), key[1] * segment_turns
+    _, segment, total = key
+    pairs, first_turn = vocabulary(), segment * segment_turns
     turns, given = [], 0
     for number, role, text in rows:
         head, body = f"{TURN_START}{quote(role)}\n", escape(text)
@@ -152,7 +154,7 @@ def _format_segment(
             pieces.append(head + body + TURN_END)
             length += len(pieces[-1])
         tokens = sum(turns[nth].tokens for nth in [*context, *new])
-        yield first_turn + new.start - given, len(context), len(new), tokens, "".join(pieces), spans
+        yield first_turn + new.start - given, len(context), len(new), tokens, "".join(pieces), spans, total or len(turns)
 
 
 def choose_windows(turns: Sequence[Turn], budget: Budget, start: int = 0) -> Iterator[tuple[list[int], range]]:
@@ -174,18 +176,36 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Digests of what the texts and masks of :func:`format_windows` hold, to prove that nothing was lost or doubled.
 
     ``turns_sha256`` covers role, line break, text and line break of each of the ``n_turns`` that are not repeats;
-    ``loss_sha256`` covers the ``loss_chars`` under the masks, unescaped. A digest has to take a conversation's windows
-    in order, so they stream through one task, which holds one batch of them at a time.
+    ``loss_sha256`` covers the ``loss_chars`` under the masks, unescaped. The windows may come in any order. A short
+    conversation whose windows lie together is digested where it is, and its text is not shuffled. The windows of any
+    other stream through one task, a batch at a time, because a digest has to take them in order.
     """
     prepare_workers(windows.sparkSession)
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return _map_runs(ordered.select("conv_id", "n_context_turns", "text", "loss_spans"), 1, _digest, _DIGESTS)
+    nested = windows.select("conv_id", F.struct(*StructType.fromDDL(_WINDOWS).names).alias("window"))
+    reduced = _map_runs(nested, 1, _digest_if_whole, f"digests struct<{_DIGESTS}>, window struct<{_WINDOWS}>")
+    ordered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "window.first_turn")
+    return _map_runs(ordered, 1, _digest_the_rest, _DIGESTS)
 
 
-def _digest(_: tuple, windows: Iterator[tuple]) -> Iterator[tuple]:
+def _digest_if_whole(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    windows = map(itemgetter(0), rows)
+    held = list(islice(windows, _HELD_WINDOWS))
+    bounds = [*(window["first_turn"] for window in held), held[0]["conversation_turns"]]
+    if bounds == [0, *accumulate(window["n_new_turns"] for window in held)]:
+        yield _digest(held), None
+        held = []
+    yield from ((None, window) for window in chain(held, windows))
+
+
+def _digest_the_rest(_: tuple, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for digests, window in rows:
+        yield tuple(digests.values()) if digests else _digest(chain([window], map(itemgetter(1), rows)))
+
+
+def _digest(windows: Iterable[dict]) -> tuple:
     turns, loss = sha256(), sha256()
     n_turns = loss_chars = formatted_chars = n_windows = 0
-    for n_context_turns, formatted, spans in windows:
+    for n_context_turns, formatted, spans in map(itemgetter("n_context_turns", "text", "loss_spans"), windows):
         for role, text in parse_turns(formatted)[n_context_turns:]:
             turns.update(f"{role}\n{text}\n".encode())
             n_turns += 1
@@ -194,7 +214,7 @@ def _digest(_: tuple, windows: Iterator[tuple]) -> Iterator[tuple]:
         loss_chars += len(targets)
         formatted_chars += len(formatted)
         n_windows += 1
-    yield n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
 
 
 def _map_runs(rows: DataFrame, key_columns: int, convert: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:

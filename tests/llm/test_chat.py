@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from balcao.llm.bpe import tokenizer_file
-from balcao.llm.chat import Budget, Turn, choose_windows, escape, format_windows, parse_turns, read_back, unescape
+from balcao.llm.chat import (
+    Budget,
+    Turn,
+    _numbered,
+    choose_windows,
+    escape,
+    format_windows,
+    parse_turns,
+    read_back,
+    unescape,
+)
 from balcao.llm.queries import BPE_FILE
 from tests.llm.corpora import prose
 
@@ -78,5 +88,23 @@ def test_awkward_rows_are_read_back_whole(spark, either_scale, segment_turns):
     assert len(digests) == 5 and {row[:5] for row in digests} == expected_digests(rows)
 
 
+def test_scattered_windows_are_read_back_alike_and_a_lost_one_shows(spark):
+    rows = conversation(1, 40) + conversation(2, 3)
+    windows = format_windows(spark.createDataFrame(rows, TURNS), PATH, Budget(120))
+    scattered = windows.repartition(3, "first_turn").sortWithinPartitions(F.desc("first_turn"))
+    assert {row[:5] for row in read_back(scattered).collect()} == expected_digests(rows)
+    (short,) = read_back(windows.where("first_turn + n_new_turns < conversation_turns AND conv_id = 1")).collect()
+    assert short.n_turns < 40
+
+
+def test_turns_with_one_number_are_spread_over_tasks(spark):
+    # Made-up turns without a number, half of them the same row.
+    rows = [(1, None, "assistant", "again")] * 1_000 + [(1, None, "user", str(n)) for n in range(1_000)]
+    turns = spark.createDataFrame(rows, TURNS)
+    assert max(row["count"] for row in _numbered(turns, 10).groupBy(F.spark_partition_id()).count().collect()) < 500
+    digests = read_back(format_windows(turns, PATH, Budget(120), 10)).collect()
+    assert [row[:5] for row in digests] == list(expected_digests(rows))
+
+
 def test_an_empty_table(spark):
     assert read_back(format_windows(spark.createDataFrame([], TURNS), PATH)).collect() == []
