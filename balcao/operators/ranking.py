@@ -53,16 +53,22 @@ def mark_first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnO
     Ordinary keys go through a window. The rows of hot keys, which may all be copies of each other,
     stay in their partitions: they get stored ids, and an aggregate elects one id per key.
     """
-    by_window = flag(F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
+
+    def by_window(ordinary: DataFrame) -> DataFrame:
+        # A window computes and shuffles all of its order for every row, but a sort evaluates a tie-break only for
+        # rows that tie. The window finds its rows sorted already and numbers them as they come.
+        in_order = ordinary.repartition(*keys).sortWithinPartitions(*keys, *order)
+        return in_order.withColumn(marker, flag(F.row_number().over(Window.partitionBy(*keys).orderBy(order[0])) == 1))
+
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
-        return rows.withColumn(marker, by_window)
+        return by_window(rows)
     crowded = materialize(rows.where(is_hot).withColumn("_row", F.monotonically_increasing_id()))
     elected = crowded.groupBy(*keys).agg(F.min_by("_row", F.struct(*order, "_row")).alias("_row"))
     # One id per hot key, and there are no more than MAX_HOT_KEYS of those.
     marks = F.broadcast(elected.select("_row", F.lit(1).alias(marker)))
     marked = crowded.join(marks, "_row", "left").fillna(0, [marker]).drop("_row")
-    return rows.where(~is_hot).withColumn(marker, by_window).unionByName(marked)
+    return by_window(rows.where(~is_hot)).unionByName(marked)
 
 
 def running_totals(
