@@ -11,7 +11,7 @@ from balcao.model.trusted import clean_sales
 from balcao.operators.frames import stack
 from balcao.plans.run import Run
 from balcao.sources import schemas
-from balcao.sources.erasures import without_erased
+from balcao.sources.privacy import admitted
 from balcao.sources.tables import TRUSTED
 from balcao.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def backfill(warehouse: Warehouse, raw: DataFrame, start: date, run: Run) -> Non
     """
     schemas.check_schema("raw sales", raw.schema, schemas.SALES)
     stored_dates = [day for day in warehouse.partitions(TRUSTED) if day >= start.isoformat()]
-    reloaded = without_erased(warehouse, clean_sales(raw).where(F.col("dt_venda") >= start))
+    reloaded = admitted(warehouse, clean_sales(raw).where(F.col("dt_venda") >= start))
     warehouse.replace(TRUSTED, run.stamp(TRUSTED, reloaded), stored_dates)
 
 

@@ -21,7 +21,7 @@ from balcao.plans.merges import TRUSTED_RULE, store_changes
 from balcao.plans.run import CATCH_UP_STATE, Run, trusted_table
 from balcao.session import materialize, run_concurrently
 from balcao.sources.appends import append_unseen
-from balcao.sources.erasures import without_erased
+from balcao.sources.privacy import admitted
 from balcao.sources.tables import ITEM_KEY, REJECTED_EVENTS, TRUSTED
 from balcao.sources.warehouse import Warehouse
 
@@ -42,7 +42,7 @@ def catch_up(
     Each day's source is every item's latest event so far, if the item lies in that day's window.
     """
     delivered = feed if through is None else feed.where(F.col("dt_carga") <= through)
-    events = without_erased(warehouse, clean_events(delivered))
+    events = admitted(warehouse, clean_events(delivered))
     done = last_finished_day(warehouse)
     is_pending = F.lit(True) if done is None else F.col("dt_carga") > done
     pending = events.where(is_pending)

@@ -17,7 +17,7 @@ from balcao.model.trusted import clean_sales
 from balcao.plans.run import CATCH_UP_STATE, REFRESH_STATE, STREAM_STATE, Run
 from balcao.session import run_concurrently
 from balcao.sources import schemas, tables
-from balcao.sources.erasures import without_erased
+from balcao.sources.privacy import admitted
 from balcao.sources.tables import Table
 from balcao.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def full_load(
     ``only`` restricts the load to some tables; it must include those that they are built from.
     """
     schemas.check_schema("raw sales", raw.schema, schemas.SALES)
-    warehouse.write(tables.TRUSTED, run.stamp(tables.TRUSTED, without_erased(warehouse, clean_sales(raw))))
+    warehouse.write(tables.TRUSTED, run.stamp(tables.TRUSTED, admitted(warehouse, clean_sales(raw))))
     for name in (REFRESH_STATE, CATCH_UP_STATE, STREAM_STATE):
         if warehouse.state(name):
             warehouse.save_state(name, {})

@@ -12,14 +12,10 @@ from balcao.plans.erasure import SALES_TABLES, warn_of_abandoned_staging
 from balcao.plans.full_load import derive
 from balcao.plans.run import Run, trusted_table
 from balcao.session import materialize, run_concurrently
+from balcao.sources.privacy import TAXPAYER_NUMBER, free_text_in, masked, record_masking
 from balcao.sources.tables import CHANNELS, COUPON_MART, FACT, ITEM_KEY, TRUSTED, Table
 from balcao.sources.warehouse import Warehouse, partitions_of
 
-# Eleven digits in groups of 3, 3, 3 and 2, with or without punctuation, that are not part of a longer number.
-TAXPAYER_NUMBER = "(?<![0-9])[0-9]{3}[.-]?[0-9]{3}[.-]?[0-9]{3}[.-]?[0-9]{2}(?![0-9])"
-MASK = "[cpf]"
-FREE_TEXT = ("des_cupom", "des_midia_canal")
-
 
 def mask_taxpayer_numbers(warehouse: Warehouse, run: Run) -> None:
     """Mask every such number beyond the raw layer, rewriting only the dates that hold one.
@@ -27,7 +23,10 @@ def mask_taxpayer_numbers(warehouse: Warehouse, run: Run) -> None:
     The channel key is a hash of the medium, so the fact's keys follow the masked text, and the channel dimension and
     the coupon mart are rebuilt, which merges the rows that have become alike. The trusted table is masked after the
     fact because it alone tells which keys change; a run that stops can therefore simply be started again.
+
+    The warehouse remembers the job, and all later loads and streams mask what they bring in.
     """
+    record_masking(warehouse)
     warehouse.finish_pending(FACT)
     _mask_fact(warehouse)
     others = (table for table in (trusted_table(warehouse), *SALES_TABLES) if table is not FACT)
@@ -43,7 +42,7 @@ def free_text_values(warehouse: Warehouse) -> DataFrame:
     found = warehouse.read_all([TRUSTED, FACT, CHANNELS, COUPON_MART])
     found[FACT] = lookup(found[FACT], found[CHANNELS].select("id_canal", "des_midia_canal"), ["id_canal"])
     values = stack(
-        rows.withColumn("tabela", F.lit(table.name)).unpivot("tabela", _free_text_in(rows), "campo", "valor")
+        rows.withColumn("tabela", F.lit(table.name)).unpivot("tabela", free_text_in(rows), "campo", "valor")
         for table, rows in found.items()
     )
     return values.groupBy("tabela", "campo", "valor").agg(F.count("*").alias("linhas"))
@@ -52,11 +51,11 @@ def free_text_values(warehouse: Warehouse) -> DataFrame:
 def _mask_fact(warehouse: Warehouse) -> None:
     keys = [*ITEM_KEY, "dt_venda", "id_canal"]
     exposed = warehouse.read(TRUSTED).where(F.col("des_midia_canal").rlike(TAXPAYER_NUMBER))
-    new_keys = _masked(exposed.withColumn("id_canal", channel_key())).groupBy(*keys)
+    new_keys = masked(exposed.withColumn("id_canal", channel_key())).groupBy(*keys)
     new_keys = materialize(new_keys.agg(F.min(channel_key()).alias("_masked_key")))
     fact = warehouse.read(FACT)
     if dates := partitions_of(FACT, stack([fact.where(_holds_number(fact)), new_keys])):
-        rows = lookup(_masked(warehouse.read(FACT, dates)), new_keys, keys, null_safe=True)
+        rows = lookup(masked(warehouse.read(FACT, dates)), new_keys, keys, null_safe=True)
         warehouse.replace(FACT, rows.withColumn("id_canal", F.coalesce("_masked_key", "id_canal")), dates)
 
 
@@ -64,16 +63,8 @@ def _mask_table(warehouse: Warehouse, table: Table) -> None:
     warehouse.finish_pending(table)
     rows = warehouse.read_or_empty(table)
     if partitions := partitions_of(table, rows.where(_holds_number(rows))):
-        warehouse.replace(table, _masked(warehouse.read(table, partitions)), partitions)
-
-
-def _free_text_in(rows: DataFrame) -> list[str]:
-    return [name for name in FREE_TEXT if name in rows.columns]
+        warehouse.replace(table, masked(warehouse.read(table, partitions)), partitions)
 
 
 def _holds_number(rows: DataFrame) -> Column:
-    return F.concat_ws(" ", *_free_text_in(rows)).rlike(TAXPAYER_NUMBER)
-
-
-def _masked(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.regexp_replace(name, TAXPAYER_NUMBER, MASK) for name in _free_text_in(rows)})
+    return F.concat_ws(" ", *free_text_in(rows)).rlike(TAXPAYER_NUMBER)

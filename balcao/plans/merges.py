@@ -17,7 +17,7 @@ from balcao.operators.merge import ACTION, INSERTED, KEPT, MergeRule
 from balcao.plans.run import Run, trusted_table
 from balcao.session import materialize, run_concurrently
 from balcao.sources import schemas
-from balcao.sources.erasures import without_erased
+from balcao.sources.privacy import admitted
 from balcao.sources.tables import FACT, ITEM_KEY, REJECTED_FACT, REJECTED_TRUSTED, TRUSTED, Table
 from balcao.sources.warehouse import Warehouse, in_partitions
 
@@ -63,7 +63,7 @@ def merge_trusted(warehouse: Warehouse, raw: DataFrame, run: Run, dates: Collect
     """
     schemas.check_schema("raw sales", raw.schema, schemas.SALES)
     dates = dates_to_search(warehouse, TRUSTED, run, raw) if dates is None else dates
-    source = merge.screen_source(without_erased(warehouse, run.in_window(clean_sales(raw))), ITEM_KEY)
+    source = merge.screen_source(admitted(warehouse, run.in_window(clean_sales(raw))), ITEM_KEY)
 
     def upsert() -> DataFrame:
         changes = merge.plan_changes(warehouse.read(TRUSTED, dates), source.accepted, TRUSTED_RULE)

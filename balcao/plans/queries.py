@@ -132,6 +132,14 @@ def mask_cpf_in_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return masking.free_text_values(warehouse)
 
 
+def refresh_with_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mask taxpayer numbers and then refresh from sales that hold new ones; returns the stored coupons and media."""
+    warehouse = loaded_warehouse(spark, data_dir)
+    masking.mask_taxpayer_numbers(warehouse, Run(LOAD_DATE))
+    refresh(warehouse, raw.RECENT_SALES.load(spark, data_dir), Run(REFRESH_DATE))
+    return masking.free_text_values(warehouse)
+
+
 def compact_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to the event log delivery by delivery, and compact it; returns each date's events and files."""
     warehouse, log = Warehouse.in_scratch(spark), tables.EVENT_LOG

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from balcao.operators.joins import lookup
 from balcao.session import materialize, set_unless_configured
-from balcao.sources.erasures import without_erased
+from balcao.sources.privacy import admitted
 from balcao.sources.tables import Table
 from balcao.sources.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def start(
 
     With an ``interval`` such as ``"5 minutes"`` the job runs until it is stopped. Without one it ends
     once it has read all that has arrived. A batch is computed once, however often ``store`` reads it,
-    and comes without the hashes of the customers erased by then.
+    and comes with the erasures and the masking that apply by then.
     """
     for key, value in STATE_SETTINGS.items():
         set_unless_configured(warehouse.spark, key, value)
@@ -36,7 +36,7 @@ def start(
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(lambda batch, _: store(without_erased(warehouse, materialize(batch))))
+        .foreachBatch(lambda batch, _: store(admitted(warehouse, materialize(batch))))
         .start()
     )
 

@@ -159,6 +159,26 @@ def test_masking_gives_the_tables_of_masked_sales_and_leaves_the_number_in_no_fi
     assert rewritten_dates(warehouse, FACT, files) == {"2023-12-20"}
 
 
+def test_no_load_after_masking_brings_a_number_back(spark, loaded, tmp_path):
+    # This taxpayer number is made up for the test.
+    typed = {"des_cupom": "cpf 123.456.789-00", "des_midia_canal": "cpf 123.456.789-00"}
+    sales = frame(spark, [*BEFORE, item(cod_pedido="PED-TYPED", **typed)])
+    change = event(1, "2023-12-22 10:00:00", "2023-12-22", cod_pedido="PED-STREAMED", **typed)
+    write_table(tmp_path / "feed" / "delivery.parquet", [change], schemas.FEED)
+
+    def assert_masked(orders: list[str]):
+        for table in (TRUSTED, FACT):
+            assert tuples(loaded.read(table).where("des_cupom = 'cpf [cpf]'"), "cod_pedido") == list(zip(orders))
+        assert typed["des_cupom"] not in values_on_disk(loaded)
+
+    mask_taxpayer_numbers(loaded, Run(LOAD_DAY))
+    keep_trusted_current(stream_feed(spark, str(tmp_path / "feed")), loaded).awaitTermination()
+    refresh(loaded, sales, Run(NEXT_DAY))
+    assert_masked(["PED-STREAMED", "PED-TYPED"])
+    full_load(loaded, sales, Run(NEXT_DAY))
+    assert_masked(["PED-TYPED"])
+
+
 def test_a_full_load_replaces_an_earlier_one(spark, loaded, rebuilt):
     full_load(loaded, frame(spark, AFTER), Run(NEXT_DAY))
     assert contents(loaded) == rebuilt
