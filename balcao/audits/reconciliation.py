@@ -1,5 +1,7 @@
 """Whether the layers agree with each other and with the source, and how much a refresh can miss."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +9,14 @@ from balcao.functions.dates import year_month
 from balcao.functions.numeric import percent_change, total, unrounded_percent
 from balcao.functions.periods import Period
 from balcao.marts.daily import daily_mart
-from balcao.model.fact import ORDER_MARKER, sales_fact
+from balcao.model.fact import ORDER_MARKER, fact_rows, with_order_marker
 from balcao.model.metrics import metrics_by_label
 from balcao.model.rules import has_item_key, having, is_cancelled, is_valid_sale
 from balcao.model.star import Star
 from balcao.operators.frames import stack
 from balcao.operators.joins import join_null_safe
 from balcao.operators.series import cumulative
+from balcao.operators.slices import Slices
 from balcao.plans.merges import TRUSTED_RULE
 from balcao.plans.run import Run
 from balcao.plans.summaries import REVENUE_COLUMNS, revenue_of
@@ -30,6 +33,8 @@ RECONCILED_TABLES = {
     "receita_cupom": tables.COUPON_MART,
 }
 
+_DIGEST = ("_digest_high", "_digest_low")
+
 
 def revenue_by_layer(warehouse: Warehouse, calendar: Period) -> DataFrame:
     """Each month's revenue in six stored tables, and whether they agree to the cent.
@@ -53,24 +58,41 @@ def differences_from_rebuild(warehouse: Warehouse, run: Run) -> DataFrame:
     """The keys at which the stored fact and daily mart differ from a rebuild from the stored trusted table.
 
     ``motivo`` is ``missing`` or ``surplus`` if only the rebuild or only the table has the key, ``values`` if its
-    rows differ, and ``marker`` if only its order marks do. Both sides are stacked and reduced first by whole row
-    and then by key, so no key's rows are gathered.
+    rows differ, and ``marker`` if only its order marks do. Before anything is shuffled, a row's values are cut
+    down to a 128-bit digest, which is compared only with those of the same key.
     """
     trusted = warehouse.read(tables.TRUSTED)
+    daily = daily_mart(Star.derived(trusted, run.run_date, run.calendar_start))
     rebuilt = {
-        tables.FACT: sales_fact(trusted),
-        tables.DAILY_MART: daily_mart(Star.derived(trusted, run.run_date, run.calendar_start)),
+        # Marks are compared per order and SKU, so it does not matter which row of the first SKU gets one.
+        tables.FACT: with_order_marker(_digested(tables.FACT, fact_rows(trusted))),
+        tables.DAILY_MART: _digested(tables.DAILY_MART, daily),
     }
-    found = stack(_differing_keys(table, warehouse.read(table), rows) for table, rows in rebuilt.items())
+
+    def compared(table: Table) -> DataFrame:
+        stored = _digested(table, warehouse.read(table))
+        both = stack([stored.withColumn("lado", F.lit(1)), rebuilt[table].withColumn("lado", F.lit(-1))])
+        key = table.grain[0]
+        slices = Slices(stack([stored.select(key), trusted.select(key)]), key)
+        return slices.reduce(both, partial(_differing_keys, table))
+
+    found = stack(map(compared, rebuilt))
     keys = (name for table in rebuilt for name in table.grain)
     return found.select("tabela", *keys, "motivo", "receita_tabela", "receita_reconstruida")
 
 
-def _differing_keys(table: Table, stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+def _digested(table: Table, rows: DataFrame) -> DataFrame:
+    """Each row's key, revenue and order mark, if it has one, and a digest of its other values."""
+    kept = [name for name in (*table.grain, REVENUE_COLUMNS[table], ORDER_MARKER) if name in rows.columns]
+    # The hash passes over nulls, so it is also told where they are.
+    values = ", ".join(f"{name} IS NULL, {name}" for name in table.columns if name not in (*kept, ORDER_MARKER))
+    return rows.selectExpr(*kept, *(f"xxhash64({seed}, {values}) AS {half}" for seed, half in enumerate(_DIGEST)))
+
+
+def _differing_keys(table: Table, both: DataFrame) -> DataFrame:
     side = F.col("lado")
-    both = stack([stored.withColumn("lado", F.lit(1)), rebuilt.withColumn("lado", F.lit(-1))])
     marks = F.col(ORDER_MARKER) if ORDER_MARKER in table.columns else F.lit(0)
-    variants = both.groupBy(*(name for name in table.columns if name != ORDER_MARKER)).agg(
+    variants = both.groupBy(*table.grain, REVENUE_COLUMNS[table], *_DIGEST).agg(
         F.count_if(side > 0).alias("na_tabela"),
         F.count_if(side < 0).alias("na_reconstrucao"),
         F.sum(side * marks).alias("saldo_de_marcas"),
