@@ -16,6 +16,8 @@ from balcao.sources.schemas import SchemaError, check_schema, ddl, forbidden_col
 from balcao.sources.tables import CORE_TABLES, Table
 
 _MIN_LISTING_TASKS = 16
+# A partition is written from where it lies if that gives it at most one more file for so many rows.
+_ROWS_PER_EXTRA_FILE = 10_000
 
 
 class MissingTableError(LookupError):
@@ -32,13 +34,44 @@ def partitions_of(table: Table, rows: DataFrame) -> list:
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
+def gather_partitions(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows with each partition in few tasks; those that lie so already are not shuffled.
+
+    ``rows`` are read more than once, so they should come straight from files.
+    """
+    return _gather(table, rows, *_layout(table, rows))
+
+
+def _layout(table: Table, rows: DataFrame) -> tuple[list[str], list[str]]:
+    """The partitions, as text, in which these rows fall, and those of them that need a shuffle to be written well."""
+    placed = rows.select(table.partition_by, F.spark_partition_id().alias("_task"))
+    found = placed.groupBy(table.partition_by).agg(F.count("*"), F.collect_set("_task")).collect()
+    filled = sorted(str(value) for value, _, _ in found)
+    busy = {task for _, _, tasks in found for task in tasks}
+    if 2 * len(busy) < min(rows.sparkSession.sparkContext.defaultParallelism, len(filled)):
+        return filled, filled
+    return filled, sorted(str(value) for value, size, tasks in found if len(tasks) > 1 + size // _ROWS_PER_EXTRA_FILE)
+
+
+def _gather(table: Table, rows: DataFrame, filled: list[str], scattered: list[str]) -> DataFrame:
+    if not scattered:
+        return rows
+    if scattered == filled:
+        return rows.hint("rebalance", table.partition_by)
+    moves = F.coalesce(in_partitions(table, scattered), F.lit(True))
+    return rows.where(~moves).unionByName(rows.where(moves).hint("rebalance", table.partition_by))
+
+
 def _suit_many_partitions(spark: SparkSession) -> None:
-    """Adjust two of Spark's defaults that are slow for tables with a folder per day."""
+    """Adjust those of Spark's defaults that are slow for tables with a folder per day."""
     # List the folders with one task per core instead of one task per folder.
     tasks = max(spark.sparkContext.defaultParallelism, _MIN_LISTING_TASKS)
     set_unless_configured(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
     # A small write costs by the file and not by the byte, so it should still use every core.
     set_unless_configured(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+    # Rows that are written without a shuffle are sorted by the task that reads them, at many times their stored size.
+    set_unless_configured(spark, "spark.sql.files.maxPartitionBytes", "32m")
+    set_unless_configured(spark, "spark.sql.files.openCostInBytes", "512k")
 
 
 class Warehouse:
@@ -118,8 +151,11 @@ class Warehouse:
         for table in CORE_TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def write(self, table: Table, rows: DataFrame) -> None:
-        """Build the table anew, in one visible step. ``rows`` may read the table, and a failure leaves it as it was."""
+    def write(self, table: Table, rows: DataFrame, gathered: bool = False) -> None:
+        """Build the table anew, in one visible step. ``rows`` may read the table, and a failure leaves it as it was.
+
+        ``gathered`` says that each partition's rows lie in few tasks already, which saves their shuffle.
+        """
         rows = self._conform(table, rows)
         if not table.partition_by:
             (_, older), (newest, _) = sorted(self._versions(table))
@@ -128,7 +164,7 @@ class Warehouse:
         elif self.exists(table):
             self._stage(table, rows, None)
         else:
-            self._save(table, rows, "overwrite", self.path(table))
+            self._save(table, rows, "overwrite", self.path(table), gathered=gathered)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, which need not exist yet."""
@@ -181,10 +217,12 @@ class Warehouse:
         if not pending:
             return
         staged, path = self._scan(table, f"{self.root}/{pending['staged']}"), self.path(table)
+        scattered = [] if pending["files"] else pending.get("scattered", pending["filled"])
+        rows = _gather(table, staged, pending["filled"], scattered)
         if pending["partitions"] is None:
-            self._save(table, staged, "overwrite", path)
+            self._save(table, rows, "overwrite", path, gathered=True)
         else:
-            self._save(table, staged, "overwrite", path, "dynamic", pending["files"])
+            self._save(table, rows, "overwrite", path, "dynamic", pending["files"], gathered=True)
             # A dynamic overwrite passes over partitions for which it has no rows.
             nothing = staged.drop(table.partition_by).limit(0)
             for value in set(pending["partitions"]) - set(pending["filled"]):
@@ -208,11 +246,12 @@ class Warehouse:
         except Exception:
             staged.discard()
             raise
-        filled = sorted(map(str, partitions_of(table, self._scan(table, staged.path))))
+        filled, scattered = _layout(table, self._scan(table, staged.path))
         partitions = None if named is None else sorted(named.union(filled))
         self.finish_pending(table)
         place = staged.path.removeprefix(f"{self.root}/")
-        self._set_pending(table, {"staged": place, "partitions": partitions, "filled": filled, "files": files})
+        layout = {"filled": filled, "scattered": scattered, "files": files}
+        self._set_pending(table, {"staged": place, "partitions": partitions, **layout})
         self.finish_pending(table)
         staged.discard()
 
@@ -269,6 +308,7 @@ class Warehouse:
         path: str,
         partition_mode: str = "static",
         files: Mapping[str, int] | None = None,
+        gathered: bool = False,
     ) -> None:
         """Write few, sorted files: the rebalance splits a peak day over tasks and merges quiet ones."""
         partition = [table.partition_by] if table.partition_by else []
@@ -276,7 +316,7 @@ class Warehouse:
             counts = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))
             file = F.pmod(F.xxhash64(*table.grain), counts[F.col(table.partition_by).cast("string")])
             rows = rows.repartition(*partition, file)
-        elif partition:
+        elif partition and not gathered:
             rows = rows.hint("rebalance", *partition)
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*partition, *table.cluster_by)

@@ -13,7 +13,7 @@ from balcao.plans.full_load import full_load
 from balcao.plans.run import Run
 from balcao.sources import tables
 from balcao.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, item, plan_of, settings, tuples
+from tests.support import assert_same_rows, data_files, frame, item, plan_of, settings, tuples
 
 TODAY = date(2023, 12, 31)
 TINY_TASKS = {TASK_ROWS_SETTING: "8"}
@@ -84,3 +84,13 @@ def test_comparing_with_a_rebuild_shuffles_digests_that_tell_where_nulls_are(loa
     differences = differences_from_rebuild(loaded, Run(TODAY))
     assert not any("status_oms" in columns or "nome_mes" in columns for columns in shuffles(differences))
     assert tuples(differences, "cod_pedido", "motivo") == [("PED-COPIED", "values")]
+
+
+@pytest.mark.parametrize(("day", "expected"), [("id div 4", 0), ("if(id % 4 = 0, 9, id div 4)", 1), ("id % 4", 1)])
+def test_replaced_partitions_are_shuffled_only_if_scattered(spark, warehouse, written, day, expected):
+    rows = spark.range(32, numPartitions=8).selectExpr("id AS n", f"int({day}) AS day")
+    warehouse.write(BY_DAY, rows.limit(0))
+    warehouse.replace(BY_DAY, rows, [])
+    assert len(shuffles(written[-1])) == expected
+    assert len(data_files(warehouse, BY_DAY)) == len(warehouse.partitions(BY_DAY))
+    assert_same_rows(warehouse.read(BY_DAY), rows)
