@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.numeric import ratio, total
+from balcao.functions.numeric import ratio, tally, total
 from balcao.model.rules import COMBO, INDIVIDUAL
 from balcao.model.star import Star
 from balcao.operators.series import share_of_total
+from balcao.operators.slices import SLICE, Slices
 from balcao.sources.tables import PRODUCT_MART
 
 
@@ -14,12 +15,15 @@ def product_mart(star: Star) -> DataFrame:
     """Valid sales of each SKU per commercial cycle and month, as a single item and inside combos.
 
     The cycle code is the item's own, while the campaign name is the calendar's for that day.
+    Items are shuffled once, by SKU. A best seller is cut into slices by order, whose counts add up.
     """
-    items = star.valid().items("marca", "categoria", "des_ciclo", "ano_mes")
+    valid = star.valid()
+    skus = Slices(valid.fact, "cod_material")
+    items = star.label(skus.gather(valid.items("marca", "categoria"), skus.by("cod_pedido")), "des_ciclo", "ano_mes")
     presentation = F.when(F.col("flg_combo") == 1, COMBO).otherwise(INDIVIDUAL)
-    totals = (
+    parts = (
         items.withColumn("apresentacao_combo", presentation)
-        .groupBy(*PRODUCT_MART.grain)
+        .groupBy(*PRODUCT_MART.grain, SLICE)
         .agg(
             F.count_distinct("cod_pedido").alias("pedidos"),
             F.count("*").alias("itens_vendidos"),
@@ -27,9 +31,18 @@ def product_mart(star: Star) -> DataFrame:
             total("desconto").alias("desconto_total"),
         )
     )
+    cycle = ["cod_material", "cod_ciclo"]
+    totals = (
+        parts.repartition(*cycle)
+        .groupBy(*PRODUCT_MART.grain)
+        .agg(
+            *(tally(name).alias(name) for name in ("pedidos", "itens_vendidos")),
+            *(total(name).alias(name) for name in ("receita_liquida", "desconto_total")),
+        )
+    )
     return totals.withColumns(
         {
             "ticket_medio": ratio("receita_liquida", "pedidos"),
-            "share_apresentacao_pct": share_of_total("receita_liquida", ["cod_material", "cod_ciclo"]),
+            "share_apresentacao_pct": share_of_total("receita_liquida", cycle),
         }
     )

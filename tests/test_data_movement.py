@@ -8,6 +8,8 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from balcao.audits.reconciliation import differences_from_rebuild
+from balcao.marts.product import product_mart
+from balcao.model.star import Star
 from balcao.operators.slices import TASK_ROWS_SETTING, Slices
 from balcao.plans.full_load import full_load
 from balcao.plans.run import Run
@@ -94,3 +96,10 @@ def test_replaced_partitions_are_shuffled_only_if_scattered(spark, warehouse, wr
     assert len(shuffles(written[-1])) == expected
     assert len(data_files(warehouse, BY_DAY)) == len(warehouse.partitions(BY_DAY))
     assert_same_rows(warehouse.read(BY_DAY), rows)
+
+
+def test_the_product_mart_shuffles_items_once_and_adds_up_the_slices_of_a_best_seller(spark, loaded):
+    whole = product_mart(Star.stored(loaded))
+    assert len(shuffles(whole)) == 2
+    with settings(spark, TINY_TASKS):
+        assert_same_rows(product_mart(Star.stored(loaded)), whole)
