@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from balcao.operators.frames import distinct_elements, stack
 from balcao.operators.joins import LookupTable, lookup
+from balcao.operators.sieve import Sieve
 from balcao.session import materialize
 
 ACTION = "acao"
@@ -74,14 +75,14 @@ def screen_source(source: DataFrame, keys: Sequence[str], agree_on: Sequence[str
 def locate(target: DataFrame, source: DataFrame, key: str, partition_by: str) -> list:
     """The partitions of ``target`` that hold any of the source's values of ``key``, in one scan of that column.
 
-    If the values are too many to broadcast, both sides meet in an aggregate, which sends on one row for each
-    value and task however many rows have it.
+    If the values are too many to broadcast, a sieve drops most of the target first. Both sides then meet in an
+    aggregate, which sends on one row for each value and task however many rows have it.
     """
     wanted = LookupTable(source.select(key).dropna().distinct(), [key])
     places = target.select(key, partition_by)
     if wanted.fits_broadcast:
         return [value for (value,) in wanted.attach(places, "left_semi").select(partition_by).distinct().collect()]
-    both = stack([places, wanted.table.withColumn("_wanted", F.lit(True))])
+    both = stack([Sieve(wanted.table, [key]).candidates(places), wanted.table.withColumn("_wanted", F.lit(True))])
     found = both.groupBy(key).agg(F.collect_set(partition_by).alias(PARTITIONS), F.bool_or("_wanted").alias("_wanted"))
     return distinct_elements(found.where("_wanted"), PARTITIONS)
 
@@ -94,8 +95,11 @@ def compare_with_target(target: DataFrame, source: DataFrame, rule: MergeRule) -
     """
     force = F.col(FORCE) if FORCE in source.columns else F.lit(False)
     incoming = source.select(*rule.keys, F.struct(*rule.compared, force.alias(FORCE)).alias("_new"))
+    incoming = LookupTable(incoming, rule.keys)
     history = target.select(*rule.keys, *rule.compared, rule.partition_by)
-    pairs = lookup(history, incoming, rule.keys, "inner")
+    if not incoming.fits_broadcast:
+        history = Sieve(incoming.table, rule.keys).candidates(history)
+    pairs = incoming.attach(history, "inner")
     differing = [F.when(F.bool_or(_differs(name)), name) for name in rule.compared]
     found = pairs.groupBy(*rule.keys).agg(
         F.count("*").alias(MATCHES),

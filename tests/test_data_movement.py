@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from balcao.audits.reconciliation import differences_from_rebuild
 from balcao.marts.product import product_mart
 from balcao.model.star import Star
+from balcao.operators import merge
+from balcao.operators.sieve import Sieve
 from balcao.operators.slices import TASK_ROWS_SETTING, Slices
 from balcao.plans.full_load import full_load
 from balcao.plans.run import Run
@@ -103,3 +105,18 @@ def test_the_product_mart_shuffles_items_once_and_adds_up_the_slices_of_a_best_s
     assert len(shuffles(whole)) == 2
     with settings(spark, TINY_TASKS):
         assert_same_rows(product_mart(Star.stored(loaded)), whole)
+
+
+def test_a_sieve_loses_no_row_and_lets_few_other_keys_through(spark):
+    rows = spark.range(20_000).selectExpr("string(nullif(id, 0)) AS key", "id")
+    sieve = Sieve(rows.where("id < 1000"), ["key"])
+    candidates = tuples(sieve.candidates(rows), "id")
+    assert candidates[:1_000] == list(zip(range(1_000))) and len(candidates) < 1_050
+    assert sorted(candidates + tuples(sieve.others(rows), "id")) == list(zip(range(20_000)))
+
+
+def test_comparing_with_a_large_source_sieves_the_target_before_its_shuffle(spark, large_scale_plans):
+    target = spark.range(100).selectExpr("id", "0 AS value", "id % 3 AS day")
+    compared = merge.compare_with_target(target, target.where("id < 2"), merge.MergeRule(("id",), ("value",), "day"))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(compared)
+    assert tuples(compared, "id", merge.MATCHES) == [(0, 1), (1, 1)]
