@@ -9,33 +9,21 @@ from balcao.functions.numeric import ratio, tally, total
 from balcao.model.rules import recency_segment
 from balcao.model.star import Star
 from balcao.operators.ranking import best_by
+from balcao.operators.slices import Slices
 from balcao.sources.tables import CUSTOMER_MART
 
+_SHELF = ("categoria", "marca")
+
 
 def customer_mart(star: Star, run_date: date) -> DataFrame:
     """Spend, frequency, favourites and recency of each customer; guests share the row with a null hash.
 
     The favourite is the single pair of category and brand with most revenue, and an order counts once
-    for each such pair in it. The distinct count shuffles by order as well, which spreads a placeholder
-    buyer over all tasks.
+    for each such pair in it. An ordinary customer's items are shuffled once. Those of a placeholder
+    buyer go by order as well, which spreads them over all tasks.
     """
-    shelf = ("categoria", "marca")
-    per_shelf = (
-        star.valid()
-        .items(*shelf)
-        .groupBy("cpf_hash", *shelf)
-        .agg(
-            total("receita_liquida").alias("receita"),
-            F.count_distinct("cod_pedido").alias("pedidos"),
-            F.max("dt_venda").alias("ultima_compra"),
-        )
-    )
-    customers = per_shelf.groupBy("cpf_hash").agg(
-        total("receita").alias("receita_total"),
-        tally("pedidos").alias("pedidos_total"),
-        F.max("ultima_compra").alias("ultima_compra"),
-        best_by("receita", shelf).alias("favorito"),
-    )
+    valid = star.valid()
+    customers = Slices(valid.fact, "cpf_hash").reduce(valid.items(*_SHELF), _customer_totals)
     idle_days = F.datediff(F.lit(run_date), "ultima_compra")
     profile = {
         "id_cliente": F.col("cpf_hash"),
@@ -46,3 +34,17 @@ def customer_mart(star: Star, run_date: date) -> DataFrame:
         "segmento_recencia": recency_segment(idle_days),
     }
     return customers.withColumns(profile).select(*CUSTOMER_MART.columns)
+
+
+def _customer_totals(items: DataFrame) -> DataFrame:
+    per_shelf = items.groupBy("cpf_hash", *_SHELF).agg(
+        total("receita_liquida").alias("receita"),
+        F.count_distinct("cod_pedido").alias("pedidos"),
+        F.max("dt_venda").alias("ultima_compra"),
+    )
+    return per_shelf.groupBy("cpf_hash").agg(
+        total("receita").alias("receita_total"),
+        tally("pedidos").alias("pedidos_total"),
+        F.max("ultima_compra").alias("ultima_compra"),
+        best_by("receita", _SHELF).alias("favorito"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from balcao.audits.reconciliation import differences_from_rebuild
+from balcao.marts.customer import customer_mart
 from balcao.marts.product import product_mart
 from balcao.model.star import Star
 from balcao.operators import merge
@@ -120,3 +121,10 @@ def test_comparing_with_a_large_source_sieves_the_target_before_its_shuffle(spar
     compared = merge.compare_with_target(target, target.where("id < 2"), merge.MergeRule(("id",), ("value",), "day"))
     assert "BroadcastHashJoin LeftSemi" in plan_of(compared)
     assert tuples(compared, "id", merge.MATCHES) == [(0, 1), (1, 1)]
+
+
+def test_the_customer_mart_takes_one_shuffle_and_is_the_same_with_a_dominant_buyer_spread(spark, loaded):
+    whole = customer_mart(Star.stored(loaded), TODAY)
+    assert len(shuffles(whole)) == 1
+    with settings(spark, TINY_TASKS):
+        assert_same_rows(customer_mart(Star.stored(loaded), TODAY), whole)
