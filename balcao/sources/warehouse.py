@@ -242,7 +242,7 @@ class Warehouse:
     def _stage(self, table: Table, rows: DataFrame, named: set[str] | None, files: dict | None = None) -> None:
         staged = self.staging_folder(table)
         try:
-            rows.write.parquet(staged.path)
+            rows.write.parquet(staged.path, compression=self._codec())
         except Exception:
             staged.discard()
             raise
@@ -259,6 +259,10 @@ class Warehouse:
         if not self.exists(table):
             raise MissingTableError(f"{self._home(table)} has not been written completely.")
 
+    def _codec(self) -> str:
+        """Zstandard, unless the session names a codec: Spark's default leaves hashes in hexadecimal at full size."""
+        return self.spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
     def _home(self, table: Table) -> str:
         return f"{self.root}/{table.layer}/{table.name}"
 
@@ -321,6 +325,7 @@ class Warehouse:
         if table.cluster_by:
             rows = rows.sortWithinPartitions(*partition, *table.cluster_by)
         options = {
+            "compression": self._codec(),
             "partitionOverwriteMode": partition_mode,
             # The _SUCCESS file tells a complete table from a broken-off one, whatever the cluster prefers.
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",

@@ -2,7 +2,9 @@
 
 import re
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -128,3 +130,11 @@ def test_the_customer_mart_takes_one_shuffle_and_is_the_same_with_a_dominant_buy
     assert len(shuffles(whole)) == 1
     with settings(spark, TINY_TASKS):
         assert_same_rows(customer_mart(Star.stored(loaded), TODAY), whole)
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(spark, warehouse, chosen, codec):
+    with settings(spark, chosen):
+        warehouse.write(BY_DAY, spark.range(3).selectExpr("id AS n", "1 AS day"))
+    (name,) = data_files(warehouse, BY_DAY)
+    assert pq.read_metadata(Path(warehouse.path(BY_DAY), name)).row_group(0).column(0).compression == codec
