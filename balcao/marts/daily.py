@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from balcao.model.metrics import METRICS, sales_metrics
 from balcao.model.star import CALENDAR_LABELS, Star
+from balcao.operators.slices import Slices
 from balcao.sources.tables import DAILY_MART
 
 DAILY_LABELS = ("canal_semantico", "canal_agrupado", "marca", "categoria", "regiao", "estado")
@@ -16,7 +17,9 @@ def daily_mart(star: Star, metrics: Sequence[str] = DAILY_METRICS) -> DataFrame:
     """Sales per day, channel label, brand, category, region and state.
 
     Every item counts, valid or not; only valid ones bring revenue. The calendar's seventeen columns
-    all follow from the date, so they are joined after the aggregation and never shuffled.
+    all follow from the date, so they are joined after the aggregation and never shuffled. Items are
+    shuffled by date, a peak day in several slices, which also leaves the rows gathered for storing.
     """
-    totals = sales_metrics(star.items(*DAILY_LABELS), ["dt_venda", *DAILY_LABELS], metrics)
+    dates = Slices(star.fact, "dt_venda")
+    totals = sales_metrics(star.items(*DAILY_LABELS), ["dt_venda", *DAILY_LABELS], metrics, dates)
     return star.label(totals, *CALENDAR_LABELS).select("dt_venda", *CALENDAR_LABELS, *DAILY_LABELS, *metrics)

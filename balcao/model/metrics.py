@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from balcao.functions.numeric import ratio, tally, total
 from balcao.model.star import Star
+from balcao.operators.slices import SLICE, Slices
 
 
 class Ratio(NamedTuple):
@@ -59,19 +60,26 @@ def counted_members(metrics: Collection[str]) -> list[str]:
     return sorted({DISTINCT_COUNTS[name].member for name in base_metrics(metrics) if name in DISTINCT_COUNTS})
 
 
-def sales_metrics(items: DataFrame, by: Sequence[str], metrics: Sequence[str]) -> DataFrame:
+def sales_metrics(
+    items: DataFrame, by: Sequence[str], metrics: Sequence[str], slices: Slices | None = None
+) -> DataFrame:
     """One row per group of fact rows, with the named metrics.
 
     Spark would copy every item once per distinct count and once more for the sums. Here items are
     first reduced per group and order, which serves the sums and all three order counts, and only
     counting customers as well takes a second copy. Since that first shuffle is keyed by order or
     customer too, a dominant group is spread over all tasks.
+
+    Where groups are nearly as many as items, reducing them early gains nothing. ``slices`` of one of the columns
+    in ``by`` then has the items gathered first for distinct counts, and leaves the result gathered by that column.
     """
     if unknown := sorted(set(metrics) - set(METRICS)):
         raise ValueError(f"Unknown metrics: {', '.join(unknown)}.")
     members = counted_members(metrics)
-    if members:
-        totals = _totals_by_member(items, by, members)
+    if members and slices:
+        totals = _totals_by_slice(items, by, members, slices)
+    elif members:
+        totals = _totals_by_member(_copies(items, members), by, members)
     else:
         sums = [total(column).alias(name) for name, column in SUMS.items()]
         totals = items.groupBy(*by).agg(*sums, tally(_ITEMS).alias(ITEM_COUNT))
@@ -92,9 +100,21 @@ def metrics_by_label(star: Star, labels: Sequence[str], metrics: Sequence[str])
     return sales_metrics(star.items(*labels), labels, metrics)
 
 
-def _totals_by_member(items: DataFrame, by: Sequence[str], members: list[str]) -> DataFrame:
+def _copies(items: DataFrame, members: list[str]) -> DataFrame:
+    return items.select("*", F.posexplode(F.array(*members)).alias("_copy", "_member"))
+
+
+def _totals_by_slice(items: DataFrame, by: Sequence[str], members: list[str], slices: Slices) -> DataFrame:
+    """An item goes to the slice of each of its members. A member counts in its own alone, so the slices add up."""
+    gathered = slices.gather(items, F.explode(F.array_distinct(F.array(*map(slices.by, members)))))
+    copies = _copies(gathered, members).where(slices.by("_member") == F.col(SLICE))
+    parts = _totals_by_member(copies, [*by, SLICE], members).drop(SLICE)
+    added = ((total if name in SUMS else tally)(name).alias(name) for name in parts.columns if name not in by)
+    return parts.repartition(slices.tasks, slices.key).groupBy(*by).agg(*added)
+
+
+def _totals_by_member(copies: DataFrame, by: Sequence[str], members: list[str]) -> DataFrame:
     """All sums, and the distinct counts of ``members``. The optimiser prunes those that go unused."""
-    copies = items.select("*", F.posexplode(F.array(*members)).alias("_copy", "_member"))
     first_copy = F.col("_copy") == 0
     per_member = copies.groupBy(*by, "_copy", "_member").agg(
         *(F.sum(F.when(first_copy, F.col(column))).alias(name) for name, column in SUMS.items()),

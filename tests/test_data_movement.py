@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from balcao.audits.reconciliation import differences_from_rebuild
 from balcao.marts.customer import customer_mart
+from balcao.marts.daily import DAILY_LABELS, DAILY_METRICS, daily_mart
 from balcao.marts.product import product_mart
+from balcao.model.metrics import sales_metrics
 from balcao.model.star import Star
 from balcao.operators import merge
 from balcao.operators.sieve import Sieve
@@ -138,3 +140,12 @@ def test_tables_are_compressed_with_zstandard_unless_the_session_names_a_codec(s
         warehouse.write(BY_DAY, spark.range(3).selectExpr("id AS n", "1 AS day"))
     (name,) = data_files(warehouse, BY_DAY)
     assert pq.read_metadata(Path(warehouse.path(BY_DAY), name)).row_group(0).column(0).compression == codec
+
+
+def test_the_daily_mart_shuffles_no_copies_and_counts_exactly_across_the_slices_of_a_peak_day(spark, loaded):
+    star = Star.stored(loaded)
+    expected = sales_metrics(star.items(*DAILY_LABELS), ["dt_venda", *DAILY_LABELS], DAILY_METRICS)
+    with settings(spark, TINY_TASKS):
+        mart = daily_mart(star)
+    assert not any("_member" in columns for columns in shuffles(mart))
+    assert_same_rows(mart.select(*expected.columns), expected)
