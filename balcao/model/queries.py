@@ -12,7 +12,7 @@ from balcao.model.star import Star, wide_items
 from balcao.model.trusted import clean_sales
 from balcao.sources import raw
 from balcao.sources.tables import FACT, TRUSTED, Table
-from balcao.sources.warehouse import Warehouse
+from balcao.sources.warehouse import Warehouse, gather_partitions
 
 
 def cleaned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,16 +25,16 @@ def sales_star(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -
     return Star.derived(cleaned_sales(spark, data_dir), run_date)
 
 
-def as_stored(table: Table, rows: DataFrame) -> DataFrame:
+def as_stored(table: Table, rows: DataFrame, gathered: bool = False) -> DataFrame:
     """Write one table to a new warehouse in its declared layout; returns its stored rows, unstamped."""
     warehouse = Warehouse.in_scratch(rows.sparkSession)
-    warehouse.write(table, rows.withColumn(table.stamp, F.current_timestamp()) if table.stamp else rows)
+    warehouse.write(table, rows.withColumn(table.stamp, F.current_timestamp()) if table.stamp else rows, gathered)
     return warehouse.read(table).selectExpr(*table.columns)
 
 
 def trusted_vendas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw order items and store them by sale date."""
-    return as_stored(TRUSTED, cleaned_sales(spark, data_dir))
+    return as_stored(TRUSTED, gather_partitions(TRUSTED, cleaned_sales(spark, data_dir)), gathered=True)
 
 
 def dim_tempo(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:

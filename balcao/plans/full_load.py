@@ -19,7 +19,7 @@ from balcao.session import run_concurrently
 from balcao.sources import schemas, tables
 from balcao.sources.privacy import admitted
 from balcao.sources.tables import Table
-from balcao.sources.warehouse import Warehouse
+from balcao.sources.warehouse import Warehouse, gather_partitions
 
 # The tables that follow from the trusted table. Each wave reads only earlier ones.
 WAVES = (
@@ -38,7 +38,8 @@ def full_load(
     ``only`` restricts the load to some tables; it must include those that they are built from.
     """
     schemas.check_schema("raw sales", raw.schema, schemas.SALES)
-    warehouse.write(tables.TRUSTED, run.stamp(tables.TRUSTED, admitted(warehouse, clean_sales(raw))))
+    trusted = gather_partitions(tables.TRUSTED, admitted(warehouse, clean_sales(raw)))
+    warehouse.write(tables.TRUSTED, run.stamp(tables.TRUSTED, trusted), gathered=True)
     for name in (REFRESH_STATE, CATCH_UP_STATE, STREAM_STATE):
         if warehouse.state(name):
             warehouse.save_state(name, {})

@@ -20,9 +20,9 @@ from balcao.operators.sieve import Sieve
 from balcao.operators.slices import TASK_ROWS_SETTING, Slices
 from balcao.plans.full_load import full_load
 from balcao.plans.run import Run
-from balcao.sources import tables
+from balcao.sources import schemas, tables
 from balcao.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, data_files, frame, item, plan_of, settings, tuples
+from tests.support import assert_same_rows, data_files, frame, item, plan_of, settings, tuples, write_table
 
 TODAY = date(2023, 12, 31)
 TINY_TASKS = {TASK_ROWS_SETTING: "8"}
@@ -149,3 +149,11 @@ def test_the_daily_mart_shuffles_no_copies_and_counts_exactly_across_the_slices_
         mart = daily_mart(star)
     assert not any("_member" in columns for columns in shuffles(mart))
     assert_same_rows(mart.select(*expected.columns), expected)
+
+
+def test_raw_sales_that_lie_by_date_are_stored_without_a_shuffle(spark, warehouse, written, tmp_path):
+    for day in ("2023-12-19", "2023-12-20"):
+        write_table(tmp_path / "raw" / f"{day}.parquet", [item(dt_venda=day)] * 2, schemas.SALES)
+    full_load(warehouse, spark.read.parquet(str(tmp_path / "raw")), Run(TODAY), [tables.TRUSTED])
+    assert shuffles(written[-1]) == []
+    assert len(data_files(warehouse, tables.TRUSTED)) == 2 and warehouse.read(tables.TRUSTED).count() == 4
