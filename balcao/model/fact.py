@@ -1,22 +1,30 @@
 """The order-item fact."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from balcao.functions.columns import flag
 from balcao.functions.dates import date_key
 from balcao.functions.numeric import AMOUNT
-from balcao.model.dimensions import HASHED_DIMENSIONS
+from balcao.model.dimensions import HASHED_DIMENSIONS, PRODUCT
 from balcao.model.rules import is_cancelled, is_combo
+from balcao.operators.frames import stack
+from balcao.operators.joins import hot_key_rows
 from balcao.operators.ranking import mark_first_row
+from balcao.operators.sieve import Sieve
+from balcao.operators.slices import SLICE, Slices
 from balcao.sources.tables import FACT
 
 ORDER_MARKER = "quantidade_pedidos"
 
 
-def sales_fact(trusted: DataFrame) -> DataFrame:
-    """One fact row per trusted row. Marking comes last, so that only the fact's own columns are shuffled."""
-    marked = with_order_marker(fact_rows(trusted))
+def sales_fact(trusted: DataFrame, by_date: bool = False) -> DataFrame:
+    """One fact row per trusted row. Marking comes last, so that only the fact's own columns are shuffled.
+
+    ``by_date`` gives the same rows gathered by sale date, so that storing them takes no second shuffle.
+    """
+    items = fact_rows(trusted)
+    marked = _marked_by_date(items) if by_date else with_order_marker(items)
     return marked.selectExpr(*FACT.columns)
 
 
@@ -26,8 +34,7 @@ def with_order_marker(items: DataFrame) -> DataFrame:
     The mark goes to the order's smallest SKU. A hash of the row settles ties, so a rebuild marks the
     same row.
     """
-    digest = F.md5(F.struct(*items.columns).cast("string"))
-    return mark_first_row(items, ["cod_pedido"], ["cod_material", digest], ORDER_MARKER)
+    return mark_first_row(items, ["cod_pedido"], ["cod_material", _row_digest(items)], ORDER_MARKER)
 
 
 def fact_rows(trusted: DataFrame) -> DataFrame:
@@ -53,3 +60,27 @@ def fact_rows(trusted: DataFrame) -> DataFrame:
     )
     available = set(rows.columns)
     return rows.selectExpr(*(name for name in FACT.columns if name in available))
+
+
+def _row_digest(items: DataFrame) -> Column:
+    return F.md5(F.struct(*items.columns).cast("string"))
+
+
+def _marked_by_date(items: DataFrame) -> DataFrame:
+    """Like :func:`with_order_marker`, but orders are marked in the task that gets their date.
+
+    Only the orders that span several dates or are too large for that take a shuffle of their own first.
+    """
+    size, day = F.count("*"), F.col("dt_venda")
+    unusual = (F.min(day) != F.max(day)) | (F.count(day) < size) | (size > hot_key_rows(items.sparkSession))
+    sieve = Sieve(items.groupBy("cod_pedido").agg(unusual.alias("_unusual")).where("_unusual"), ["cod_pedido"])
+    rows = stack([sieve.others(items), with_order_marker(sieve.candidates(items))])
+
+    dates, is_settled = Slices(items, "dt_venda"), F.col(ORDER_MARKER).isNotNull()
+    rows = dates.gather(rows, dates.by("cod_pedido", F.when(is_settled, F.spark_partition_id())))
+    # Deriving these keys anew keeps them, which hardly compress, out of the shuffle.
+    rows = rows.withColumns({PRODUCT.key_name: PRODUCT.key(), "id_cliente": F.col("cpf_hash")})
+    order = ("dt_venda", "cod_pedido", SLICE)
+    rows = rows.sortWithinPartitions(*order, "cod_material", _row_digest(items))
+    is_first = F.row_number().over(Window.partitionBy(*order).orderBy("cod_material")) == 1
+    return rows.withColumn(ORDER_MARKER, F.coalesce(ORDER_MARKER, flag(is_first)))

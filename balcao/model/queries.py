@@ -64,7 +64,7 @@ def dim_geografia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fato_vendas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the order-item fact and store it by sale date."""
-    return as_stored(FACT, sales_fact(cleaned_sales(spark, data_dir)))
+    return as_stored(FACT, sales_fact(cleaned_sales(spark, data_dir), by_date=True), gathered=True)
 
 
 def star_join(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:

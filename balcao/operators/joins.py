@@ -28,12 +28,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows that a key may have without being hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that is true for the keys too heavy for one task, or None if there are none.
 
     It only decides how work is divided, so a hash collision cannot change a result.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    limit = hot_key_rows(rows.sparkSession)
     digest = F.xxhash64(*keys)
     heavy = rows.groupBy(digest.alias("digest")).count().where(F.col("count") > limit)
     digests = [row.digest for row in heavy.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]

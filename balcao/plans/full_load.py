@@ -50,18 +50,18 @@ def rebuild_from_trusted(warehouse: Warehouse, run: Run, only: Collection[Table]
     """Write dimensions, fact and marts anew from the stored trusted table."""
 
     def build(table: Table) -> None:
-        warehouse.write(table, derive(warehouse, table, run))
+        warehouse.write(table, derive(warehouse, table, run), gathered=True)
 
     for wave in WAVES:
         run_concurrently(warehouse.spark, (partial(build, table) for table in wave if table in only))
 
 
 def derive(warehouse: Warehouse, table: Table, run: Run) -> DataFrame:
-    """All rows of a dimension, the fact or a mart, from the stored tables that it is built on."""
+    """All rows of a dimension, the fact or a mart, gathered by partition, from the stored tables it is built on."""
     if table in tables.DIMENSIONS:
         return build_dimension(table, warehouse.read(tables.TRUSTED), run.run_date, run.calendar_start)
     if table is tables.FACT:
-        return run.stamp(table, sales_fact(warehouse.read(tables.TRUSTED)))
+        return run.stamp(table, sales_fact(warehouse.read(tables.TRUSTED), by_date=True))
     if table is tables.MONTHLY_MART:
         return monthly_mart(warehouse.read(tables.DAILY_MART))
     from_star = {

@@ -13,6 +13,7 @@ from balcao.audits.reconciliation import differences_from_rebuild
 from balcao.marts.customer import customer_mart
 from balcao.marts.daily import DAILY_LABELS, DAILY_METRICS, daily_mart
 from balcao.marts.product import product_mart
+from balcao.model.fact import sales_fact
 from balcao.model.metrics import sales_metrics
 from balcao.model.star import Star
 from balcao.operators import merge
@@ -157,3 +158,12 @@ def test_raw_sales_that_lie_by_date_are_stored_without_a_shuffle(spark, warehous
     full_load(warehouse, spark.read.parquet(str(tmp_path / "raw")), Run(TODAY), [tables.TRUSTED])
     assert shuffles(written[-1]) == []
     assert len(data_files(warehouse, tables.TRUSTED)) == 2 and warehouse.read(tables.TRUSTED).count() == 4
+
+
+def test_the_fact_by_date_marks_the_same_rows_and_has_each_date_in_one_file(spark, loaded, either_scale):
+    trusted = loaded.read(tables.TRUSTED)
+    expected = sales_fact(trusted).toArrow()
+    assert_same_rows(loaded.read(tables.FACT).drop(tables.FACT.stamp), expected)
+    assert len(data_files(loaded, tables.FACT)) == len(loaded.partitions(tables.FACT))
+    with settings(spark, TINY_TASKS):
+        assert_same_rows(sales_fact(trusted, by_date=True), expected)
