@@ -122,15 +122,27 @@ def plan_changes(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataF
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """The target with planned changes made, and each row's action. Nothing is deleted; repeats stay."""
+    """The target with planned changes made, and each row's action. Nothing is deleted; repeats stay.
+
+    If the updates are too many to broadcast, only the rows that a sieve lets through are shuffled to meet them.
+    """
     force = F.col(FORCE) if FORCE in changes.columns else F.lit(False)
     updates = changes.where(F.col(ACTION) == UPDATED)
     updates = updates.select(*rule.keys, F.struct(*rule.updated, force.alias(FORCE)).alias("_new"))
     action = F.when(F.col("_new").isNotNull() & _needs_update(rule), UPDATED).otherwise(KEPT)
     is_updated = F.col(ACTION) == UPDATED
     new_values = {name: F.when(is_updated, F.col(f"_new.{name}")).otherwise(F.col(name)) for name in rule.updated}
-    existing = lookup(target, updates, rule.keys).withColumn(ACTION, action).withColumns(new_values)
-    return stack([existing, changes.where(F.col(ACTION) == INSERTED)]).selectExpr(*target.columns, ACTION)
+    updates = LookupTable(updates, rule.keys)
+
+    def changed(rows: DataFrame) -> DataFrame:
+        existing = updates.attach(rows).withColumn(ACTION, action).withColumns(new_values)
+        return stack([existing, changes.where(F.col(ACTION) == INSERTED)]).selectExpr(*target.columns, ACTION)
+
+    if updates.fits_broadcast:
+        return changed(target)
+    sieve = Sieve(updates.table, rule.keys)
+    moved = changed(sieve.candidates(target)).hint("rebalance", rule.partition_by)
+    return moved.unionByName(sieve.others(target).withColumn(ACTION, F.lit(KEPT)))
 
 
 def upsert(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:

@@ -167,3 +167,12 @@ def test_the_fact_by_date_marks_the_same_rows_and_has_each_date_in_one_file(spar
     assert len(data_files(loaded, tables.FACT)) == len(loaded.partitions(tables.FACT))
     with settings(spark, TINY_TASKS):
         assert_same_rows(sales_fact(trusted, by_date=True), expected)
+
+
+def test_rows_that_many_updates_leave_alone_bypass_the_join(spark, large_scale_plans):
+    target = spark.range(6).selectExpr("nullif(id div 2, 0) AS key", "0 AS value", "id % 2 AS day")
+    source = spark.range(2, 4).selectExpr("id AS key", "1 AS value", "5L AS day")
+    merged = merge.upsert(target, source, merge.MergeRule(("key",), ("value",), "day"))
+    assert "BroadcastHashJoin LeftAnti" in plan_of(merged)
+    kept = [(key, 0, day, "kept") for key in (None, 1) for day in (0, 1)]
+    assert tuples(merged) == [*kept, (2, 1, 0, "updated"), (2, 1, 1, "updated"), (3, 1, 5, "inserted")]
