@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from balcao.functions.numeric import tally
 from balcao.operators.frames import stack
+from balcao.operators.slices import tasks_for
+
+# So many pairs of a value and a subtotal take about the memory of one ordinary row.
+_PAIRS_PER_ROW = 8
 
 
 def exact_cube(
@@ -18,7 +22,8 @@ def exact_cube(
 
     For four fields and two distinct counts, Spark's own cube shuffles 48 copies of every row. Here sums
     are rolled up from the finest cells, and each counted value is reduced to its distinct cells before it
-    is copied to their subtotals. Both steps are keyed by value and cell, so no value's rows are gathered.
+    is copied to their subtotals. Only then are a value's cells gathered, so the copies are never shuffled, and
+    the number of tasks grows with them.
     Subtotals go by 64-bit codes meanwhile; should two ever share one, the job fails and does not miscount.
     """
     hashes = ", ".join(f"xxhash64({position}, {field})" for position, field in enumerate(fields))
@@ -34,6 +39,7 @@ def exact_cube(
     )
 
     parts = [f"_part{position}" for position in range(len(fields))]
+    tasks = tasks_for(rows.sparkSession, rows.count() * len(distinct) * 2 ** len(fields) // _PAIRS_PER_ROW)
     counts = (
         rows.select(
             *(cell[position].alias(part) for position, part in enumerate(parts)),
@@ -41,6 +47,7 @@ def exact_cube(
         )
         .where(F.col("_member").isNotNull())
         .distinct()
+        .repartition(tasks, "_member")
         .withColumn("_cell", F.array(*parts))
         .selectExpr("_member", "_kind", f"explode({codes}) AS _code")
         .distinct()

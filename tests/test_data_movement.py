@@ -17,6 +17,7 @@ from balcao.model.fact import sales_fact
 from balcao.model.metrics import sales_metrics
 from balcao.model.star import Star
 from balcao.operators import merge
+from balcao.operators.cube import exact_cube
 from balcao.operators.sieve import Sieve
 from balcao.operators.slices import TASK_ROWS_SETTING, Slices
 from balcao.plans.full_load import full_load
@@ -176,3 +177,11 @@ def test_rows_that_many_updates_leave_alone_bypass_the_join(spark, large_scale_p
     assert "BroadcastHashJoin LeftAnti" in plan_of(merged)
     kept = [(key, 0, day, "kept") for key in (None, 1) for day in (0, 1)]
     assert tuples(merged) == [*kept, (2, 1, 0, "updated"), (2, 1, 1, "updated"), (3, 1, 5, "inserted")]
+
+
+def test_the_cube_copies_values_to_subtotals_after_their_shuffle_in_tasks_that_grow_in_number(spark):
+    rows = spark.range(1_000).selectExpr("id % 3 AS a", "id % 4 AS b", "id % 5 AS c", "id", "string(id) AS x")
+    with settings(spark, {TASK_ROWS_SETTING: "1"}):
+        cube = exact_cube(rows, ["a", "b", "c"], "level", ["id"], {"xs": "x"})
+    assert not any("_member" in columns and "_code" in columns for columns in shuffles(cube))
+    assert re.search(r"hashpartitioning\(_member#\d+, 1001\)", plan_of(cube))
