@@ -9,6 +9,7 @@ from balcao.model.rules import valid_sales
 from balcao.operators.frames import stack
 from balcao.operators.joins import LookupTable, lookup
 from balcao.operators.ranking import greatest_per_key, running_totals, top_per_group
+from balcao.operators.slices import Slices
 from balcao.session import materialize
 
 # Ever narrower groups of SKUs: the whole shop, a brand's category, and the variants of one parent there.
@@ -24,7 +25,7 @@ def recommend(history: DataFrame, count: int, weights: Sequence[float] = LEVEL_W
     group there in proportion to its buyers. ``nota`` is the resulting probability, to which every purchase of
     every customer contributes. Within a group a more popular SKU never scores less on the group's account, so
     whoever owns n of its SKUs need only be offered its n + ``count`` most popular. The result is the exact top
-    over all SKUs at a cost linear in the purchases, and no step gathers a customer's rows.
+    over all SKUs at a cost linear in the purchases, and no step gathers the rows of a very large buyer.
     """
     sales = valid_sales(history, "cpf_hash", "cod_material")
     bought = materialize(sales.select("cpf_hash", "cod_material").distinct())
@@ -52,7 +53,12 @@ def recommend(history: DataFrame, count: int, weights: Sequence[float] = LEVEL_W
         offered = ranked.attach(visits.withColumn("lugar", F.explode(F.sequence(F.lit(1), "alcance"))))
         offers.append(offered.selectExpr("cpf_hash", "cod_material", "por_comprador * compradores AS nota"))
 
-    candidates = stack([*offers, bought.withColumn("comprado", F.lit(True))]).groupBy("cpf_hash", "cod_material")
-    scored = candidates.agg(F.max("nota").alias("nota"), F.count("comprado").alias("comprado")).where("comprado = 0")
-    best = top_per_group(scored, ["cpf_hash"], [F.desc("nota"), "cod_material"], count, "posicao")
+    def best_unbought(candidates: DataFrame) -> DataFrame:
+        pairs = candidates.groupBy("cpf_hash", "cod_material")
+        scored = pairs.agg(F.max("nota").alias("nota"), F.count("comprado").alias("comprado")).where("comprado = 0")
+        return top_per_group(scored, ["cpf_hash"], [F.desc("nota"), "cod_material"], count, "posicao")
+
+    # One shuffle by customer serves both the scoring and the ranking. Each purchase brings several offers.
+    customers = Slices(bought, "cpf_hash", weight=len(LEVELS) + 1)
+    best = customers.reduce(stack([*offers, bought.withColumn("comprado", F.lit(True))]), best_unbought)
     return best.select("cpf_hash", "posicao", "cod_material", "nota")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from balcao.audits.reconciliation import differences_from_rebuild
+from balcao.learning.recommendations import recommend
 from balcao.marts.customer import customer_mart
 from balcao.marts.daily import DAILY_LABELS, DAILY_METRICS, daily_mart
 from balcao.marts.product import product_mart
@@ -185,3 +186,10 @@ def test_the_cube_copies_values_to_subtotals_after_their_shuffle_in_tasks_that_g
         cube = exact_cube(rows, ["a", "b", "c"], "level", ["id"], {"xs": "x"})
     assert not any("_member" in columns and "_code" in columns for columns in shuffles(cube))
     assert re.search(r"hashpartitioning\(_member#\d+, 1001\)", plan_of(cube))
+
+
+def test_offers_are_scored_and_ranked_after_one_shuffle(spark, loaded):
+    whole = recommend(loaded.read(tables.TRUSTED), 2)
+    assert len(shuffles(whole)) == 1
+    with settings(spark, TINY_TASKS):
+        assert_same_rows(recommend(loaded.read(tables.TRUSTED), 2), whole)
