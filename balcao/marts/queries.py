@@ -19,7 +19,7 @@ from balcao.sources.tables import DAILY_MART
 
 def mart_vendas_diarias(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:
     """Sales per day, channel, brand, category and state, stored by sale date."""
-    return as_stored(DAILY_MART, daily_mart(sales_star(spark, data_dir, run_date)))
+    return as_stored(DAILY_MART, daily_mart(sales_star(spark, data_dir, run_date)), gathered=True)
 
 
 def mart_vendas_mensais(spark: SparkSession, data_dir: str, run_date: date = LOAD_DATE) -> DataFrame:

@@ -14,6 +14,7 @@ from balcao.learning.recommendations import recommend
 from balcao.marts.customer import customer_mart
 from balcao.marts.daily import DAILY_LABELS, DAILY_METRICS, daily_mart
 from balcao.marts.product import product_mart
+from balcao.marts.queries import mart_vendas_diarias
 from balcao.model.fact import sales_fact
 from balcao.model.metrics import sales_metrics
 from balcao.model.star import Star
@@ -23,6 +24,7 @@ from balcao.operators.sieve import Sieve
 from balcao.operators.slices import TASK_ROWS_SETTING, Slices
 from balcao.plans.full_load import full_load
 from balcao.plans.run import Run
+from balcao.session import shuffle_partitions
 from balcao.sources import schemas, tables
 from balcao.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, data_files, frame, item, plan_of, settings, tuples, write_table
@@ -193,3 +195,13 @@ def test_offers_are_scored_and_ranked_after_one_shuffle(spark, loaded):
     assert len(shuffles(whole)) == 1
     with settings(spark, TINY_TASKS):
         assert_same_rows(recommend(loaded.read(tables.TRUSTED), 2), whole)
+
+
+def test_the_daily_mart_is_stored_by_the_tasks_that_total_it_and_they_grow_in_number(spark, written, tmp_path):
+    write_table(tmp_path / "tb_vendas.parquet", SALES, schemas.SALES)
+    with settings(spark, {TASK_ROWS_SETTING: "3"}):
+        mart_vendas_diarias(spark, str(tmp_path))
+    tasks = max(spark.sparkContext.defaultParallelism, 20)
+    of_mart, of_calendar = (str(tasks), "REPARTITION_BY_NUM"), (str(shuffle_partitions(spark)), "ENSURE_REQUIREMENTS")
+    found = re.findall(r"hashpartitioning\(.*, (\d+)\), (\w+)", plan_of(written[-1]))
+    assert found == [of_mart, of_mart, of_calendar]
