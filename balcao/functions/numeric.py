@@ -37,12 +37,14 @@ def ratio(numerator: ColumnOrName, denominator: ColumnOrName, scale: int = 1) ->
 
     Null for a zero divisor. Both double and decimal division approximate before the result is cut
     to cents, which tips near-ties the wrong way. Dividing without the remainder gives whole thousandths
-    exactly, and the third decimal alone decides the direction.
+    exactly, and the third decimal alone decides the direction. Whole cents do that many times faster
+    than decimals, which serve where cents would overflow.
     """
-    divisor = F.nullif(as_column(denominator).cast(TOTAL), F.lit(0))
-    scaled = as_column(numerator).cast(TOTAL) * (1000 * scale)
-    thousandths = (scaled - scaled % divisor) / divisor
-    return F.round(thousandths, -1).cast("double") / 1000
+    dividend, divisor = as_column(numerator).cast(TOTAL), F.nullif(as_column(denominator).cast(TOTAL), F.lit(0))
+    of_cents = F.call_function("div", F.try_multiply(_cents(dividend), F.lit(1000 * scale)), _cents(divisor))
+    scaled = dividend * (1000 * scale)
+    of_decimals = (scaled - scaled % divisor) / divisor
+    return F.coalesce(*(F.round(thousandths, -1).cast("double") for thousandths in (of_cents, of_decimals))) / 1000
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -60,5 +62,9 @@ def percent_change(current: ColumnOrName, earlier: ColumnOrName) -> Column:
     return percent(as_column(current) - as_column(earlier), earlier)
 
 
+def _cents(amount: Column) -> Column:
+    return (amount * 100).try_cast("bigint")
+
+
 def _only(value: ColumnOrName, where: Column | None) -> ColumnOrName:
     return value if where is None else F.when(where, as_column(value))

@@ -3,12 +3,14 @@
 import operator
 import re
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from balcao.operators.frames import stack
+from balcao.operators.sieve import Sieve
 from balcao.session import materialize_observing, run_concurrently, shuffle_partitions
 
 # A key on more rows than this session setting allows is spread over many tasks.
@@ -16,6 +18,8 @@ HOT_KEY_ROWS_SETTING = "spark.balcao.hotKeyRows"
 HOT_KEY_ROWS = 25_000
 # Only so many of the heaviest keys are spread; any other holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# The most that is broadcast of a table known to be far smaller than the rows that are joined to it.
+SMALL_SIDE_BYTES = 2**26
 
 _SALTS_PER_TASK = 4
 _FIELD_BYTES = 16
@@ -51,10 +55,13 @@ class LookupTable:
     It is broadcast if its measured size is within ``spark.sql.autoBroadcastJoinThreshold``, which
     spares the large side its shuffle; the optimiser alone would learn the size of an aggregate only
     after starting that shuffle. Otherwise both sides are shuffled, with hot keys salted.
+
+    ``small_side`` says that the table is by its nature a sliver of the other side. It is then broadcast
+    up to ``SMALL_SIDE_BYTES`` too, unless the session has switched broadcasts off.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], null_safe: bool = False):
-        self.keys = list(keys)
+    def __init__(self, table: DataFrame, keys: Sequence[str], null_safe: bool = False, small_side: bool = False):
+        self.keys, self._small_side = list(keys), small_side
         self._join = join_null_safe if null_safe else _join_plain
         row_bytes = sum(_size_in_bytes(F.col(field.name), field.dataType) for field in table.schema)
         self.table, measured = materialize_observing(table, size=F.sum(row_bytes), count=F.count("*"))
@@ -66,7 +73,8 @@ class LookupTable:
 
     @property
     def fits_broadcast(self) -> bool:
-        return self.size_in_bytes <= _broadcast_limit(self.table.sparkSession)
+        limit = _broadcast_limit(self.table.sparkSession)
+        return self.size_in_bytes <= (max(limit, SMALL_SIDE_BYTES) if self._small_side and limit > 0 else limit)
 
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` to this table: ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -85,6 +93,17 @@ class LookupTable:
         copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
         return self._join(salted, copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def attach_to_few(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Like :meth:`attach`, where few rows find a match: those that a sieve rules out are never shuffled."""
+        if self.fits_broadcast:
+            return self.attach(rows, how)
+        joined = self.attach(self._sieve.candidates(rows), how)
+        return stack([joined, self._sieve.others(rows)]) if how in ("left", "left_anti") else joined
+
+    @cached_property
+    def _sieve(self) -> Sieve:
+        return Sieve(self.table, self.keys)
+
     def _check_key_types(self, rows: DataFrame) -> None:
         row_types, table_types = dict(rows.dtypes), dict(self.table.dtypes)
         if any(row_types[key] != table_types[key] for key in self.keys):

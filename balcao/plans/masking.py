@@ -5,13 +5,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from balcao.functions.numeric import tally
 from balcao.model.dimensions import channel_key
 from balcao.operators.frames import stack
-from balcao.operators.joins import lookup
+from balcao.operators.joins import LookupTable, lookup
 from balcao.plans.erasure import SALES_TABLES, warn_of_abandoned_staging
 from balcao.plans.full_load import derive
 from balcao.plans.run import Run, trusted_table
-from balcao.session import materialize, run_concurrently
+from balcao.session import run_concurrently
 from balcao.sources.privacy import TAXPAYER_NUMBER, free_text_in, masked, record_masking
 from balcao.sources.tables import CHANNELS, COUPON_MART, FACT, ITEM_KEY, TRUSTED, Table
 from balcao.sources.warehouse import Warehouse, partitions_of
@@ -39,23 +40,27 @@ def mask_taxpayer_numbers(warehouse: Warehouse, run: Run) -> None:
 
 def free_text_values(warehouse: Warehouse) -> DataFrame:
     """How many rows have each coupon and medium in the trusted table, the fact, the channels and the coupon mart."""
-    found = warehouse.read_all([TRUSTED, FACT, CHANNELS, COUPON_MART])
-    found[FACT] = lookup(found[FACT], found[CHANNELS].select("id_canal", "des_midia_canal"), ["id_canal"])
+    found = {
+        table: rows.groupBy(*free_text_in(rows), *(["id_canal"] if table is FACT else [])).count()
+        for table, rows in warehouse.read_all([TRUSTED, FACT, CHANNELS, COUPON_MART]).items()
+    }
+    found[FACT] = lookup(found[FACT], warehouse.read(CHANNELS).select("id_canal", "des_midia_canal"), ["id_canal"])
     values = stack(
-        rows.withColumn("tabela", F.lit(table.name)).unpivot("tabela", free_text_in(rows), "campo", "valor")
+        rows.withColumn("tabela", F.lit(table.name)).unpivot(["tabela", "count"], free_text_in(rows), "campo", "valor")
         for table, rows in found.items()
     )
-    return values.groupBy("tabela", "campo", "valor").agg(F.count("*").alias("linhas"))
+    return values.groupBy("tabela", "campo", "valor").agg(tally("count").alias("linhas"))
 
 
 def _mask_fact(warehouse: Warehouse) -> None:
     keys = [*ITEM_KEY, "dt_venda", "id_canal"]
     exposed = warehouse.read(TRUSTED).where(F.col("des_midia_canal").rlike(TAXPAYER_NUMBER))
     new_keys = masked(exposed.withColumn("id_canal", channel_key())).groupBy(*keys)
-    new_keys = materialize(new_keys.agg(F.min(channel_key()).alias("_masked_key")))
+    new_keys = new_keys.agg(F.min(channel_key()).alias("_masked_key"))
+    new_keys = LookupTable(new_keys, keys, null_safe=True, small_side=True)
     fact = warehouse.read(FACT)
-    if dates := partitions_of(FACT, stack([fact.where(_holds_number(fact)), new_keys])):
-        rows = lookup(masked(warehouse.read(FACT, dates)), new_keys, keys, null_safe=True)
+    if dates := partitions_of(FACT, stack([fact.where(_holds_number(fact)), new_keys.table])):
+        rows = new_keys.attach_to_few(masked(warehouse.read(FACT, dates)))
         warehouse.replace(FACT, rows.withColumn("id_canal", F.coalesce("_masked_key", "id_canal")), dates)
 
 
