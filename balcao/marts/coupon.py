@@ -3,22 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from balcao.functions.numeric import ratio, total
+from balcao.functions.numeric import ratio, tally, total
 from balcao.functions.periods import MONTH_FLAGS
+from balcao.model.metrics import orders_in_slice
 from balcao.model.star import Star
+from balcao.operators.slices import SLICE, Slices
 
 
 def coupon_mart(star: Star) -> DataFrame:
-    """Valid sales per month, coupon, channel label and brand. A null coupon holds the sales without one."""
+    """Valid sales per month, coupon, channel label and brand. A null coupon holds the sales without one.
+
+    Items are totalled where they lie. A large group is cut into slices by order, whose counts add up.
+    """
     month = ("ano_mes", "ano", "mes", "nome_mes", *MONTH_FLAGS)
-    totals = (
-        star.valid()
-        .items(*month, "canal_semantico", "marca")
-        .groupBy(*month, "des_cupom", "canal_semantico", "marca")
-        .agg(
-            F.count_distinct("cod_pedido").alias("pedidos"),
-            total("receita_liquida").alias("receita_liquida"),
-            total("desconto").alias("desconto_total"),
-        )
+    labels = (*month, "des_cupom", "canal_semantico", "marca")
+    items = star.valid().items(*month, "canal_semantico", "marca").withColumn("_group", F.xxhash64(*labels))
+    groups = Slices(items, "_group")
+    parts = items.groupBy("_group", *labels, groups.by("cod_pedido").alias(SLICE)).agg(
+        orders_in_slice().alias("pedidos"),
+        total("receita_liquida").alias("receita_liquida"),
+        total("desconto").alias("desconto_total"),
+    )
+    totals = parts.groupBy(*labels).agg(
+        tally("pedidos").alias("pedidos"), *(total(name).alias(name) for name in ("receita_liquida", "desconto_total"))
     )
     return totals.fillna(0, list(MONTH_FLAGS)).withColumn("ticket_medio", ratio("receita_liquida", "pedidos"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from balcao.functions.numeric import ratio, tally, total
+from balcao.model.metrics import orders_in_slice
 from balcao.model.rules import COMBO, INDIVIDUAL
 from balcao.model.star import Star
 from balcao.operators.series import share_of_total
@@ -15,17 +16,17 @@ def product_mart(star: Star) -> DataFrame:
     """Valid sales of each SKU per commercial cycle and month, as a single item and inside combos.
 
     The cycle code is the item's own, while the campaign name is the calendar's for that day.
-    Items are shuffled once, by SKU. A best seller is cut into slices by order, whose counts add up.
+    Items are totalled where they lie. A best seller is cut into slices by order, whose counts add up.
     """
     valid = star.valid()
     skus = Slices(valid.fact, "cod_material")
-    items = star.label(skus.gather(valid.items("marca", "categoria"), skus.by("cod_pedido")), "des_ciclo", "ano_mes")
+    items = valid.items("marca", "categoria", "des_ciclo", "ano_mes").withColumn(SLICE, skus.by("cod_pedido"))
     presentation = F.when(F.col("flg_combo") == 1, COMBO).otherwise(INDIVIDUAL)
     parts = (
         items.withColumn("apresentacao_combo", presentation)
         .groupBy(*PRODUCT_MART.grain, SLICE)
         .agg(
-            F.count_distinct("cod_pedido").alias("pedidos"),
+            orders_in_slice().alias("pedidos"),
             F.count("*").alias("itens_vendidos"),
             total("receita_liquida").alias("receita_liquida"),
             total("desconto").alias("desconto_total"),

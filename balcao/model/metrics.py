@@ -86,6 +86,14 @@ def sales_metrics(
     return totals.select(*by, *(RATIOS[name].column().alias(name) if name in RATIOS else name for name in metrics))
 
 
+def orders_in_slice() -> Column:
+    """Aggregate: the distinct orders of a group that slices keep small.
+
+    A distinct count would shuffle the group's labels and sums once for every order. A set takes just the order codes.
+    """
+    return F.size(F.collect_set("cod_pedido"))
+
+
 def condensed(items: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Fact rows merged into one for each combination of ``keep``, for use before rows are copied to many groups.
 
