@@ -3,7 +3,8 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +16,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def file_metadata(rows: DataFrame) -> Column | None:
+    """The struct that tells each row's Parquet file and its number in it; None unless rows come straight from such."""
+    try:
+        metadata = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    return metadata if "row_index" in rows.select(metadata).schema[0].dataType.names else None
+
+
 def literal_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
     """One row per value of a short fixed list, for results that must show every entry."""
     return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))

@@ -31,7 +31,7 @@ class ErasedCustomers:
 
     def __init__(self, warehouse: Warehouse):
         digests = warehouse.read_or_empty(ERASED_CUSTOMERS).selectExpr("resumo AS _digest", "true AS _erased")
-        self._digests = LookupTable(digests, ["_digest"])
+        self._digests = LookupTable(digests, ["_digest"], small_side=True)
 
     def concerned(self, rows: DataFrame) -> DataFrame:
         """The rows of these customers."""
@@ -48,7 +48,7 @@ class ErasedCustomers:
         return self._join(rows, "left").withColumns(blanked).drop("_erased")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        return self._digests.attach(rows.withColumn("_digest", _digest()), how).drop("_digest")
+        return self._digests.attach_to_few(rows.withColumn("_digest", _digest()), how).drop("_digest")
 
 
 def _digest() -> Column:

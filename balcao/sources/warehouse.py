@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from balcao.files import Location, ScratchFolder
+from balcao.operators.frames import file_metadata
 from balcao.session import scratch_path, set_unless_configured
 from balcao.sources.schemas import SchemaError, check_schema, ddl, forbidden_columns_in
 from balcao.sources.tables import CORE_TABLES, Table
@@ -42,23 +43,46 @@ def gather_partitions(table: Table, rows: DataFrame) -> DataFrame:
     return _gather(table, rows, *_layout(table, rows))
 
 
-def _layout(table: Table, rows: DataFrame) -> tuple[list[str], list[str]]:
-    """The partitions, as text, in which these rows fall, and those of them that need a shuffle to be written well."""
-    placed = rows.select(table.partition_by, F.spark_partition_id().alias("_task"))
-    found = placed.groupBy(table.partition_by).agg(F.count("*"), F.collect_set("_task")).collect()
-    filled = sorted(str(value) for value, _, _ in found)
-    busy = {task for _, _, tasks in found for task in tasks}
+def _layout(table: Table, rows: DataFrame) -> tuple[list[str], list[str], list[int]]:
+    """The partitions, as text, in which these rows fall, and those of them that need a shuffle to be written well.
+
+    Third come the pieces of the latter that are large enough to be written from where they lie all the same.
+    """
+    placed = rows.select(table.partition_by, _piece(table, rows).alias("_piece"), F.spark_partition_id().alias("_task"))
+    pieces = placed.groupBy(table.partition_by, "_piece").agg(
+        F.count("*").alias("_size"), F.collect_set("_task").alias("_tasks")
+    )
+    is_large = F.col("_size") >= F.size("_tasks").cast("bigint") * _ROWS_PER_EXTRA_FILE
+    totals = pieces.groupBy(table.partition_by).agg(
+        F.sum("_size"),
+        F.array_distinct(F.flatten(F.collect_set("_tasks"))),
+        F.collect_list(F.when(is_large, F.col("_piece"))),
+    )
+    found = {str(value): figures for value, *figures in totals.collect()}
+    filled = sorted(found)
+    busy = {task for _, tasks, _ in found.values() for task in tasks}
     if 2 * len(busy) < min(rows.sparkSession.sparkContext.defaultParallelism, len(filled)):
-        return filled, filled
-    return filled, sorted(str(value) for value, size, tasks in found if len(tasks) > 1 + size // _ROWS_PER_EXTRA_FILE)
+        return filled, filled, []
+    scattered = {
+        value: large for value, (size, tasks, large) in found.items() if len(tasks) > 1 + size // _ROWS_PER_EXTRA_FILE
+    }
+    return filled, sorted(scattered), sorted(piece for large in scattered.values() for piece in large)
+
+
+def _piece(table: Table, rows: DataFrame) -> Column:
+    """A number for the rows that one file holds of one partition. Unlike a task's, it is the same in every scan."""
+    source = file_metadata(rows)
+    return F.xxhash64(table.partition_by, F.lit("") if source is None else source["file_name"])
 
 
-def _gather(table: Table, rows: DataFrame, filled: list[str], scattered: list[str]) -> DataFrame:
+def _gather(table: Table, rows: DataFrame, filled: list[str], scattered: list[str], large: list[int]) -> DataFrame:
     if not scattered:
         return rows
-    if scattered == filled:
+    if scattered == filled and not large:
         return rows.hint("rebalance", table.partition_by)
     moves = F.coalesce(in_partitions(table, scattered), F.lit(True))
+    if large:
+        moves = ~_piece(table, rows).isin(large) & moves
     return rows.where(~moves).unionByName(rows.where(moves).hint("rebalance", table.partition_by))
 
 
@@ -218,7 +242,7 @@ class Warehouse:
             return
         staged, path = self._scan(table, f"{self.root}/{pending['staged']}"), self.path(table)
         scattered = [] if pending["files"] else pending.get("scattered", pending["filled"])
-        rows = _gather(table, staged, pending["filled"], scattered)
+        rows = _gather(table, staged, pending["filled"], scattered, pending.get("large", []))
         if pending["partitions"] is None:
             self._save(table, rows, "overwrite", path, gathered=True)
         else:
@@ -246,11 +270,11 @@ class Warehouse:
         except Exception:
             staged.discard()
             raise
-        filled, scattered = _layout(table, self._scan(table, staged.path))
+        filled, scattered, large = _layout(table, self._scan(table, staged.path))
         partitions = None if named is None else sorted(named.union(filled))
         self.finish_pending(table)
         place = staged.path.removeprefix(f"{self.root}/")
-        layout = {"filled": filled, "scattered": scattered, "files": files}
+        layout = {"filled": filled, "scattered": scattered, "large": large, "files": files}
         self._set_pending(table, {"staged": place, "partitions": partitions, **layout})
         self.finish_pending(table)
         staged.discard()
