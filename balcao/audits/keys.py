@@ -1,6 +1,7 @@
 """Whether keys identify what they should: grain, foreign keys, hashed keys and orders."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from balcao.model.dimensions import HASHED_DIMENSIONS, HashedDimension
 from balcao.model.rules import has_item_key, having, valid_revenue
 from balcao.model.star import Star
 from balcao.operators.frames import stack
-from balcao.operators.joins import lookup, lookup_all
+from balcao.operators.joins import LookupTable, lookup, lookup_all
 from balcao.semantic.dictionary import GUIDE
 from balcao.sources.tables import DIMENSIONS, ITEM_KEY, TRUSTED, Table
 
@@ -87,7 +88,7 @@ def missing_dimension_rows(star: Star) -> DataFrame:
         (star.dimension(table).select(*table.grain, F.lit(True).alias(table.name)).distinct(), table.grain)
         for table in DIMENSIONS
     )
-    items = lookup_all(star.fact, known_keys)
+    items = lookup_all(star.fact, (partial(LookupTable, *known) for known in known_keys))
     findings = []
     for table in DIMENSIONS:
         no_key, unmatched = F.col(table.grain[0]).isNull(), F.col(table.name).isNull()

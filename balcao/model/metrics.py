@@ -117,8 +117,12 @@ def _totals_by_slice(items: DataFrame, by: Sequence[str], members: list[str], sl
     gathered = slices.gather(items, F.explode(F.array_distinct(F.array(*map(slices.by, members)))))
     copies = _copies(gathered, members).where(slices.by("_member") == F.col(SLICE))
     parts = _totals_by_member(copies, [*by, SLICE], members).drop(SLICE)
-    added = ((total if name in SUMS else tally)(name).alias(name) for name in parts.columns if name not in by)
-    return parts.repartition(slices.tasks, slices.key).groupBy(*by).agg(*added)
+
+    def added_up(several: DataFrame) -> DataFrame:
+        added = ((total if name in SUMS else tally)(name).alias(name) for name in parts.columns if name not in by)
+        return several.repartition(slices.tasks, slices.key).groupBy(*by).agg(*added)
+
+    return slices.apart(parts, lambda whole: whole, added_up)
 
 
 def _totals_by_member(copies: DataFrame, by: Sequence[str], members: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from balcao.functions.periods import PERIOD_FLAGS
 from balcao.model.dimensions import build_dimension
 from balcao.model.fact import fact_rows
 from balcao.model.rules import is_valid_sale
-from balcao.operators.joins import lookup_all
+from balcao.operators.joins import LookupTable, lookup_all
 from balcao.sources.tables import CALENDAR, CHANNELS, CUSTOMERS, FACT, PLACES, PRODUCTS, Table
 from balcao.sources.warehouse import Warehouse
 
@@ -78,16 +78,18 @@ class Star:
             raise ValueError(f"No dimension has {', '.join(unknown)}.")
         rows = rows.drop(*set(labels).intersection(rows.columns))
         needed = [table for table, offered in LOOKUP_LABELS.items() if offered.keys() & labels]
-        rows = lookup_all(rows, ((self._labels_of(table, labels), table.grain) for table in needed))
+        rows = lookup_all(rows, (partial(self._labels_of, table, labels) for table in needed))
         if from_calendar := [label for label in labels if label in CALENDAR_LABELS]:
             # The calendar has one row per day of its span, whatever the volume of sales.
             days = F.broadcast(self.dimension(CALENDAR).select("dt_venda", *from_calendar))
             rows = rows.join(days, "dt_venda", "left")
         return rows
 
-    def _labels_of(self, table: Table, labels: Sequence[str]) -> DataFrame:
+    def _labels_of(self, table: Table, labels: Sequence[str]) -> LookupTable:
         columns = [F.col(column).alias(label) for label, column in LOOKUP_LABELS[table].items() if label in labels]
-        return self.dimension(table).select(*table.grain, *columns)
+        members = self.dimension(table).select(*table.grain, *columns)
+        # Customers grow in step with the sales; products, channels and places do not.
+        return LookupTable(members, table.grain, small_side=table is not CUSTOMERS)
 
 
 def wide_items(star: Star) -> DataFrame:

@@ -2,8 +2,8 @@
 
 import operator
 import re
-from collections.abc import Iterable, Sequence
-from functools import cached_property, partial, reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,12 +117,12 @@ def lookup(
     return LookupTable(table, keys, null_safe).attach(rows, how)
 
 
-def lookup_all(rows: DataFrame, tables: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
-    """Left-join several tables, each given with its keys, computing them side by side.
+def lookup_all(rows: DataFrame, tables: Iterable[Callable[[], LookupTable]]) -> DataFrame:
+    """Left-join several tables, each given by the function that makes it, computing them side by side.
 
     The largest goes first: if it needs a search for hot keys, that search then has no joins to repeat.
     """
-    measured = run_concurrently(rows.sparkSession, (partial(LookupTable, table, keys) for table, keys in tables))
+    measured = run_concurrently(rows.sparkSession, tables)
     for table in sorted(measured, key=lambda table: -table.size_in_bytes):
         rows = table.attach(rows)
     return rows

@@ -36,6 +36,7 @@ class Slices:
         sizes = rows.groupBy(self._digest.alias("digest")).count()
         total, heavy = sizes.agg(F.sum(size), F.collect_list(F.when(size > limit, F.struct("digest", size)))).first()
         self.tasks = tasks_for(rows.sparkSession, total or 0)
+        self._all_heavy = total == sum(count for _, count in heavy)
         # Numbers of slices are powers of two, so a row's key is looked up in just a few sets.
         self._heavy = defaultdict(list)
         for digest, count in heavy:
@@ -55,11 +56,18 @@ class Slices:
 
         Ordinary keys are shuffled once for all steps. Heavy ones are not gathered: each step spreads them anew.
         """
+        return self.apart(rows, lambda ordinary: per_key(ordinary.repartition(self.tasks, self.key)), per_key)
+
+    def apart(
+        self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], heavy: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """The results of ``ordinary`` for the rows of keys with one slice, and of ``heavy`` for the others."""
         if not self._heavy:
-            return per_key(rows.repartition(self.tasks, self.key))
+            return ordinary(rows)
+        if self._all_heavy:
+            return heavy(rows)
         is_heavy = self._digest.isin([digest for digests in self._heavy.values() for digest in digests])
-        ordinary = rows.where(~is_heavy).repartition(self.tasks, self.key)
-        return per_key(ordinary).unionByName(per_key(rows.where(is_heavy)))
+        return ordinary(rows.where(~is_heavy)).unionByName(heavy(rows.where(is_heavy)))
 
 
 def _task_rows(spark: SparkSession) -> int:
