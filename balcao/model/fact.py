@@ -10,6 +10,7 @@ from balcao.model.dimensions import HASHED_DIMENSIONS, PRODUCT
 from balcao.model.rules import is_cancelled, is_combo
 from balcao.operators.frames import stack
 from balcao.operators.joins import hot_key_rows
+from balcao.operators.marks import mark_in_place
 from balcao.operators.ranking import mark_first_row
 from balcao.operators.sieve import Sieve
 from balcao.operators.slices import SLICE, Slices
@@ -28,6 +29,13 @@ def sales_fact(trusted: DataFrame, by_date: bool = False) -> DataFrame:
     return marked.selectExpr(*FACT.columns)
 
 
+def fact_of_stored(trusted: DataFrame) -> DataFrame:
+    """:func:`sales_fact` by date, of the stored trusted table. Its rows lie by date already and stay where they are."""
+    items = fact_rows(trusted)
+    marked = mark_in_place(items, "cod_pedido", "cod_material", _row_digest(items), ORDER_MARKER)
+    return (_marked_by_date(items) if marked is None else marked).selectExpr(*FACT.columns)
+
+
 def with_order_marker(items: DataFrame) -> DataFrame:
     """Mark one item of each order, so that summing the marks counts orders.
 

@@ -11,7 +11,7 @@ from balcao.marts.daily import daily_mart
 from balcao.marts.monthly import monthly_mart
 from balcao.marts.product import product_mart
 from balcao.model.dimensions import build_dimension
-from balcao.model.fact import sales_fact
+from balcao.model.fact import fact_of_stored
 from balcao.model.star import Star
 from balcao.model.trusted import clean_sales
 from balcao.plans.run import CATCH_UP_STATE, REFRESH_STATE, STREAM_STATE, Run
@@ -61,7 +61,7 @@ def derive(warehouse: Warehouse, table: Table, run: Run) -> DataFrame:
     if table in tables.DIMENSIONS:
         return build_dimension(table, warehouse.read(tables.TRUSTED), run.run_date, run.calendar_start)
     if table is tables.FACT:
-        return run.stamp(table, sales_fact(warehouse.read(tables.TRUSTED), by_date=True))
+        return run.stamp(table, fact_of_stored(warehouse.read(tables.TRUSTED)))
     if table is tables.MONTHLY_MART:
         return monthly_mart(warehouse.read(tables.DAILY_MART))
     from_star = {
