@@ -9,7 +9,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import cache, lru_cache, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from balcao.functions.text import WHITE_SPACE
 from balcao.llm.arrays import rolling_hashes
 from balcao.llm.tables import stored
-from balcao.llm.tasks import flat_bytes, prepare_workers, text_of, with_computed
+from balcao.llm.tasks import flat_bytes, map_batches, prepare_workers, text_of, with_computed
 
 CHUNK_BYTES = 512
 
@@ -69,7 +69,7 @@ class BytePairs:
     def encode(self, text: str) -> list[int]:
         """The ids of a text in one go. The strings of special tokens become those tokens."""
         if len(text) > _LONGEST_MATCHED:
-            return _library_tokenizer(self._definition).encode(text, add_special_tokens=False).ids
+            return self._library_tokenizer.encode(text, add_special_tokens=False).ids
         return self._merger.encode(text, allowed_special="all", disallowed_special=())
 
     def append(self, ids: array, chunk: array) -> None:
@@ -90,6 +90,13 @@ class BytePairs:
                 ids[start:stop] = array("i", again)
                 return
 
+    @cached_property
+    def _library_tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def _splits(self, ids: array, at: int) -> bool:
         """Whether a word ends before this token. A white space character has three bytes at most."""
         return self._starts_space[ids[at]] and not self._spell(ids[max(0, at - 3) : at]).endswith(_SPACES)
@@ -111,26 +118,16 @@ def _check_supported(spec: dict) -> None:
         raise ValueError("The tokenizer must leave the text as it is and number its tokens in the order of the merges.")
 
 
-@cache
-def _library_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-@lru_cache(maxsize=2)
-def _parsed(definition: str) -> BytePairs:
-    return BytePairs(definition)
-
-
 def shared_vocabulary(spark: SparkSession, tokenizer_path: str) -> Callable[[], BytePairs]:
-    """Send a tokenizer file to the executors. The function returned gives its vocabulary inside a task."""
+    """Send a tokenizer file to the executors. The function returned builds its vocabulary: call it once in a task.
+
+    Python workers outlive their tasks, so a vocabulary that they kept would take memory from all later steps.
+    """
     prepare_workers(spark)
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     _check_supported(json.loads(definition))
     shared = spark.sparkContext.broadcast(definition)
-    return lambda: _parsed(shared.value)
+    return lambda: BytePairs(shared.value)
 
 
 def content_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[str]]:
@@ -197,11 +194,14 @@ def shared_chunks(
         found = [(digest, chunk) for digest, chunk in dict(digested(batch)).items() if digest in wanted.value]
         return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct({"digest": "binary", "chunk": "string"})))
 
-    def encode_chunks(chunks: pa.Array) -> dict[str, pa.Array]:
-        packed = [array("i", vocabulary().encode(chunk)).tobytes() for chunk in chunks.to_pylist()]
-        return {"ids": pa.array(packed, pa.binary())}
+    def encode_chunks(batches: Iterator[pa.Array]) -> Iterator[dict[str, pa.Array]]:
+        pairs = vocabulary()
+        for chunks in batches:
+            packed = [array("i", pairs.encode(chunk)).tobytes() for chunk in chunks.to_pylist()]
+            yield {"ids": pa.array(packed, pa.binary())}
 
-    seen = texts.mapInArrow(partial(map, measure), "digest binary, size bigint").groupBy("digest", "size").count()
+    measured = texts.mapInArrow(partial(map_batches, measure), "digest binary, size bigint")
+    seen = measured.groupBy("digest", "size").count()
     # Priorities are coarse, so that the cut-off comes from a histogram of at most 64 * 256 rows.
     priority = F.floor(F.log2("count")) * 256 + F.pmod(F.xxhash64("digest"), 256)
     repeated = stored(seen.where(f"count > 1 AND size <= {_LONGEST_REUSED}").withColumn("priority", priority))
@@ -211,8 +211,8 @@ def shared_chunks(
     chosen = repeated.where(F.col("priority") >= lowest).select("digest").toArrow()["digest"]
     wanted = texts.sparkSession.sparkContext.broadcast(frozenset(chosen.to_pylist()))
 
-    chunks = texts.mapInArrow(partial(map, partial(fetch, wanted)), "digest binary, chunk string").distinct()
-    return with_computed(chunks, partial(map, encode_chunks), F.col("chunk"), "ids binary").drop("chunk")
+    chunks = texts.mapInArrow(partial(map_batches, partial(fetch, wanted)), "digest binary, chunk string").distinct()
+    return with_computed(chunks, encode_chunks, F.col("chunk"), "ids binary").drop("chunk")
 
 
 def _encode_batches(
@@ -244,10 +244,11 @@ def decode(rows: DataFrame, tokenizer_path: str, ids_col: str = "ids") -> DataFr
     A null list gives an empty text. Null and unknown ids are skipped, and bytes that do not form a character
     become U+FFFD. Every row stays, and an earlier ``decoded`` column is replaced.
     """
-    vocabulary = shared_vocabulary(rows.sparkSession, tokenizer_path)
+    spellings = BytePairs(Path(tokenizer_path).read_text(encoding="utf-8")).tokens
+    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*spellings, b""], pa.binary()))
 
     def decode_batches(batches: Iterator[pa.Array]) -> Iterator[dict[str, pa.Array]]:
-        tokens = pa.array([*vocabulary().tokens, b""], pa.binary())
+        tokens = shared.value
         unknown = len(tokens) - 1
         for lists in batches:
             ids = lists.flatten().fill_null(unknown).to_numpy()

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from balcao.llm.bpe import BytePairs, shared_vocabulary
-from balcao.llm.tasks import prepare_workers, text_of
+from balcao.llm.tasks import once_per_task, prepare_workers, text_of
 from balcao.operators.joins import LookupTable
 from balcao.operators.ranking import running_totals
 from balcao.session import shuffle_partitions
@@ -90,7 +90,7 @@ def format_windows(
     """
     if budget.history_turns > segment_turns:
         raise ValueError("A segment must be at least as long as the history that a window repeats.")
-    vocabulary = shared_vocabulary(turns.sparkSession, tokenizer_path)
+    vocabulary = once_per_task(shared_vocabulary(turns.sparkSession, tokenizer_path))
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     rows = turns.select("conv_id", turn.alias("turn"), text_of("role").alias("role"), text_of("text").alias("text"))
     lengths = rows.groupBy("conv_id").agg(F.count("*").alias("turns")).where(F.col("turns") > segment_turns)

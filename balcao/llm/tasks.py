@@ -1,11 +1,14 @@
 """Running NumPy and Arrow code inside Spark tasks, in bounded memory."""
 
+import ctypes
 import io
 import re
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from balcao.files import Location
 from balcao.session import scratch_path, set_unless_configured
 
+T = TypeVar("T")
+
 BATCH_BYTES = 2**21
 
 _PACKAGE = Path(__file__).parents[1]
@@ -55,10 +60,36 @@ def with_computed(
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for columns in compute(batches):
             yield pa.RecordBatch.from_pydict(columns).to_struct_array()
+        release_memory()
 
     return with_fields(rows, computed(argument))
 
 
+def map_batches(compute: Callable[[pa.RecordBatch], T], batches: Iterator[pa.RecordBatch]) -> Iterator[T]:
+    """``compute`` of each of a task's batches, after which the worker shrinks again."""
+    yield from map(compute, batches)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give the system what a task has freed, which the allocators of an idle worker would otherwise hold on to."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
+def once_per_task(make: Callable[[], T]) -> Callable[[], T]:
+    """A function that remembers the result of ``make``. Each task gets its own copy, which ends with the task."""
+    made = []
+
+    def get() -> T:
+        if not made:
+            made.append(make())
+        return made[0]
+
+    return get
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add every field of the struct ``record`` as a column, evaluating the struct once."""
     name = unused_name(rows, "record")
