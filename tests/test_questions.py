@@ -110,7 +110,7 @@ def test_a_top_question_equals_sql_on_the_views(spark, loaded):
 def test_a_window_of_the_daily_mart_prunes_the_fact_and_does_not_shuffle_it_to_join(loaded):
     plan = plan_of(daily_mart(Star.stored(loaded).where("dt_venda >= DATE '2023-12-18'")))
     assert re.search(r"PartitionFilters: .*dt_venda#\d+ >= 2023-12-18", plan)
-    assert (operators(plan, "BroadcastHashJoin"), operators(plan, "Exchange"), operators(plan, "Expand")) == (4, 2, 0)
+    assert (operators(plan, "BroadcastHashJoin"), operators(plan, "Exchange"), operators(plan, "Expand")) == (4, 1, 0)
     assert "des_cupom" not in plan
 
 
